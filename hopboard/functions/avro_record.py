@@ -1,0 +1,113 @@
+"""Reads one Avro binary record inside a Spark task.
+
+Spark's ``from_avro`` needs an extra package, takes one schema per column and lets invalid UTF-8 through,
+while every message names its own schema and must be rejected when it is damaged.
+"""
+
+import json
+from collections.abc import Callable
+from io import BytesIO
+
+Reader = Callable[[BytesIO], object]
+
+
+def _take(data: BytesIO, count: int) -> bytes:
+    chunk = data.read(count)
+    if len(chunk) != count:
+        raise ValueError("the record ends early")
+    return chunk
+
+
+def _integer(data: BytesIO, bits: int = 64) -> int:
+    zigzag = 0
+    for shift in range(0, bits, 7):
+        byte = _take(data, 1)[0]
+        zigzag |= (byte & 0x7F) << shift
+        if byte < 0x80 and not zigzag >> bits:
+            return (zigzag >> 1) ^ -(zigzag & 1)
+    raise ValueError("the number is too long")
+
+
+def _choice(index: int, options: list) -> object:
+    if not 0 <= index < len(options):
+        raise ValueError("there is no such alternative")
+    return options[index]
+
+
+def _skip_blocks(data: BytesIO, parts: list[Reader]) -> None:
+    while count := _integer(data):
+        if count < 0:
+            _integer(data)
+        for _ in range(abs(count)):
+            start = data.tell()
+            for part in parts:
+                part(data)
+            if data.tell() == start:
+                break
+
+
+# Only integers and strings come back as int and str; no job uses the values of other types.
+_PRIMITIVES: dict[str, Reader] = {
+    "null": lambda data: None,
+    "boolean": lambda data: _choice(_take(data, 1)[0], [False, True]),
+    "int": lambda data: _integer(data, 32),
+    "long": _integer,
+    "float": lambda data: _take(data, 4),
+    "double": lambda data: _take(data, 8),
+    "bytes": lambda data: _take(data, _integer(data)),
+    "string": lambda data: _take(data, _integer(data)).decode(),
+}
+
+
+def _reader(schema: str | list | dict, named: dict[str, Reader], namespace: str) -> Reader:
+    if isinstance(schema, str):
+        return _PRIMITIVES.get(schema) or named.get(f"{namespace}.{schema}") or named[schema]
+    if isinstance(schema, list):
+        branches = [_reader(branch, named, namespace) for branch in schema]
+        return lambda data: _choice(_integer(data), branches)(data)
+
+    kind = schema["type"]
+    if kind in ("array", "map"):
+        kinds = [schema["items"]] if kind == "array" else ["string", schema["values"]]
+        parts = [_reader(part, named, namespace) for part in kinds]
+        return lambda data: _skip_blocks(data, parts)
+    if kind not in ("record", "enum", "fixed"):
+        return _reader(kind, named, namespace)
+
+    name = schema["name"]
+    if "." not in name:
+        name = f"{schema.get('namespace', namespace) or ''}.{name}".lstrip(".")
+    if kind == "enum":
+        symbols = [None] * len(schema["symbols"])
+        named[name] = lambda data: _choice(_integer(data), symbols)
+    elif kind == "fixed":
+        size = int(schema["size"])
+        named[name] = lambda data: _take(data, size)
+    else:
+        fields: dict[str, Reader] = {}
+        named[name] = lambda data: {field: read(data) for field, read in fields.items()}
+        for field in schema["fields"]:
+            fields[field["name"]] = _reader(field["type"], named, name.rpartition(".")[0])
+        if len(fields) != len(schema["fields"]):
+            raise ValueError("a field name is used twice")
+    return named[name]
+
+
+def record_reader(schema_text: str | None) -> Reader | None:
+    """A reader of the records written under a schema, or None if the text is no valid record schema."""
+    try:
+        schema = json.loads(schema_text)
+        return _reader(schema, {}, "") if schema["type"] == "record" else None
+    except (ValueError, KeyError, TypeError, RecursionError):
+        return None
+
+
+def read_fields(reader: Reader | None, body: bytes, wanted: dict[str, type]) -> dict:
+    """A ``status`` and those ``wanted`` fields that the record holds with the wanted type."""
+    if reader is None:
+        return {"status": "unknown_schema"}
+    try:
+        record = reader(BytesIO(body))
+    except (ValueError, RecursionError):
+        return {"status": "bad_body"}
+    return {"status": "ok", **{name: record[name] for name, kind in wanted.items() if type(record.get(name)) is kind}}
