@@ -7,37 +7,52 @@ unusually heavy site traffic get little weight in everything that is learnt.
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hopboard.functions.clock import HOUR, midnight, utc_date
+from hopboard.functions.clock import HOUR, midnight
+from hopboard.models.holdout import held_out_day
 from hopboard.operators.skew import lookup_join
 from hopboard.sinks.tables import Table
 from hopboard.sources.logs import read_views
 from hopboard.storage import materialize, scratch_folder
 
 HOURS_PER_DAY = 24
+SIGNALS = ("usual", "previous", "sustained")
+# Every signal keeps some say, so that even a model of thin history forecasts more after more views.
+MIN_COEFFICIENT = 0.02
+SOLVER_SWEEPS = 500
 
 
 def _hour(instant: Column | str) -> Column:
     return F.floor(F.unix_seconds(instant) / HOUR)
 
 
-def _views_at(hours_later: int) -> Column:
-    """A page's views some hours after, or before, a row's hour."""
-    that_hour = Window.partitionBy("pageid").orderBy("hour").rangeBetween(hours_later, hours_later)
-    return F.coalesce(F.max("views").over(that_hour), F.lit(0))
-
-
 def _usual_traffic(rhythm: list[int], hour: Column) -> Column:
     return F.get(F.lit(rhythm), F.pmod(hour, HOURS_PER_DAY).cast("int"))
 
 
-def _features(rhythm: list[int], hour: Column, last_hour: Column, hour_before_last: Column) -> Column:
-    usual = F.col("share") * _usual_traffic(rhythm, hour)
-    return F.array(usual, last_hour, F.least(last_hour, hour_before_last)).alias("features")
+def _with_signals(rows: DataFrame, rhythm: list[int]) -> DataFrame:
+    """Complete the signals of rows that have ``share``, ``hour``, ``previous`` and ``second_previous``."""
+    usual = F.col("share") * _usual_traffic(rhythm, F.col("hour"))
+    return rows.withColumns({"usual": usual, "sustained": F.least("previous", "second_previous")})
+
+
+def _fit_coefficients(examples: DataFrame) -> list[float]:
+    """Weighted least squares with a lower bound, which MLlib's regression lacks.
+
+    One aggregation reduces all examples to the twelve sums of the normal equations.
+    """
+    products = [f"coalesce(sum(weight * {row} * {column}), 0)" for row in SIGNALS for column in (*SIGNALS, "label")]
+    sums = np.array(examples.selectExpr(*products).first()).reshape(len(SIGNALS), -1)
+    gram, target = sums[:, :-1], sums[:, -1]
+    coefficients = np.full(len(SIGNALS), 1 / len(SIGNALS))
+    for _ in range(SOLVER_SWEEPS):
+        for index in np.flatnonzero(gram.diagonal()):
+            step = (target[index] - gram[index] @ coefficients) / gram[index, index]
+            coefficients[index] = max(MIN_COEFFICIENT, coefficients[index] + step)
+    return coefficients.tolist()
 
 
 def hourly_views(views: DataFrame) -> DataFrame:
@@ -46,72 +61,71 @@ def hourly_views(views: DataFrame) -> DataFrame:
     return pages.groupBy("pageid", _hour("ts").alias("hour")).agg(F.count("*").alias("views"))
 
 
-def fit_forecast(hourly: DataFrame, before: date, path: str) -> None:
-    """Learn from the :func:`hourly_views` before a date, and save the model in the new folder ``path``."""
-    spark = hourly.sparkSession
-    hour, views, weight = F.col("hour"), F.col("views"), F.col("weight")
-    past = hourly.where(hour < _hour(midnight(before)))
-    site = past.groupBy("hour").agg(F.sum(views).alias("traffic"))
+def fit_forecast(hourly: DataFrame, before: date, model: Table) -> None:
+    """Learn from the :func:`hourly_views` before a date, and save the result as ``model``."""
+    hour, views, calm = F.col("hour"), F.col("views"), F.col("calm")
+    is_past = hour < _hour(midnight(before))
+    past = hourly.where(is_past)
+    site = materialize(past.groupBy("hour").agg(F.sum(views).alias("traffic")))
     medians = dict(site.groupBy(F.pmod(hour, HOURS_PER_DAY)).agg(F.percentile_approx("traffic", 0.5)).collect())
     rhythm = [medians.get(hour_of_day, 0) for hour_of_day in range(HOURS_PER_DAY)]
 
-    calm = F.least(F.lit(1.0), _usual_traffic(rhythm, hour) / F.col("traffic")) ** 2
-    weights = materialize(site.withColumn("weight", calm))
-    weighted = lookup_join(past, weights, ["hour"])
-    site_total = weights.agg(F.sum(F.col("traffic") * weight)).first()[0]
-    shares = weighted.groupBy("pageid").agg((F.sum(views * weight) / F.lit(site_total)).alias("share"))
-    shares = Table(spark, f"{path}/usual").replace(shares, rhythm=rhythm)
+    site = site.withColumn("calm", F.least(F.lit(1.0), _usual_traffic(rhythm, hour) / F.col("traffic")) ** 2)
+    calm_traffic = site.agg(F.sum(F.col("traffic") * calm)).first()[0]
+    shares = materialize(
+        lookup_join(past, site, ["hour"])
+        .groupBy("pageid")
+        .agg((F.sum(views * calm) / F.lit(calm_traffic)).alias("share"))
+    )
+
+    def views_at(distance: int) -> Column:
+        that_hour = Window.partitionBy("pageid").orderBy("hour").rangeBetween(distance, distance)
+        return F.coalesce(F.max(views).over(that_hour), F.lit(0))
 
     # Every hour in which a page was viewed gives an example: the hour that follows it.
-    examples = (
+    following = (
         past.join(shares, "pageid")
-        .select((hour + 1).alias("next"), _features(rhythm, hour + 1, views, _views_at(-1)), _views_at(1).alias("label"))
-        .withColumnRenamed("next", "hour")
+        .withColumns({"second_previous": views_at(-1), "previous": views, "label": views_at(1)})
+        .withColumn("hour", hour + 1)
+        .where(is_past)
     )
-    # A faint example of a page that stays at its usual level lets the fit succeed on next to no history.
-    prior = spark.range(1).select(F.lit([1.0, 1.0, 1.0]), F.lit(1), F.lit(0.001))
-    training = lookup_join(examples, weights, ["hour"]).select("features", "label", weight**2).union(prior)
-    training = training.toDF("features", "label", "weight").withColumn("features", array_to_vector("features"))
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-6, solver="normal")
-    regression.fit(materialize(training)).save(f"{path}/regression")
+    examples = lookup_join(following, site, ["hour"], "left").withColumn("weight", F.coalesce(calm**2, F.lit(1.0)))
+    model.replace(shares, rhythm=rhythm, coefficients=_fit_coefficients(_with_signals(examples, rhythm)))
 
 
-def predict_day(hourly: DataFrame, day: date, path: str) -> DataFrame:
-    """Forecast each hour of ``day``, from the hours before it, for all pages that the saved model knows."""
-    usual = Table(hourly.sparkSession, f"{path}/usual")
+def predict_day(hourly: DataFrame, day: date, model: Table) -> DataFrame:
+    """Forecast each hour of ``day``, from the hours before it, for all pages that the saved ``model`` knows."""
     hour, first = F.col("hour"), _hour(midnight(day))
-    recent = hourly.where(hour.between(first - 2, first + HOURS_PER_DAY - 1)).groupBy("pageid").agg(
-        F.map_from_entries(F.collect_list(F.struct("hour", "views"))).alias("counts")
+    last = first + HOURS_PER_DAY - 1
+    recent = (
+        hourly.where(hour.between(first - 2, last))
+        .groupBy("pageid")
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "views"))).alias("counts"))
     )
 
-    def views_at(which: Column) -> Column:
-        return F.coalesce(F.try_element_at("counts", which), F.lit(0))
+    def views_at(distance: int) -> Column:
+        return F.coalesce(F.try_element_at("counts", hour + distance), F.lit(0))
 
-    features = _features(usual.notes()["rhythm"], hour, views_at(hour - 1), views_at(hour - 2))
+    learnt = model.notes()
     grid = (
-        usual.read()
+        model.read()
         .join(recent, "pageid", "left")
-        .withColumn("hour", F.explode(F.sequence(first, first + HOURS_PER_DAY - 1)))
-        .withColumn("features", array_to_vector(features))
+        .withColumn("hour", F.explode(F.sequence(first, last)))
+        .withColumns({"previous": views_at(-1), "second_previous": views_at(-2)})
     )
-    predictions = LinearRegressionModel.load(f"{path}/regression").transform(grid)
-    return predictions.select(
+    prediction = sum(F.col(name) * weight for name, weight in zip(SIGNALS, learnt["coefficients"], strict=True))
+    return _with_signals(grid, learnt["rhythm"]).select(
         "pageid",
         F.timestamp_seconds(hour * HOUR).alias("hour_start"),
-        views_at(hour).alias("actual_views"),
-        F.greatest("prediction", F.lit(0.0)).alias("predicted_views"),
+        views_at(0).alias("actual_views"),
+        prediction.alias("predicted_views"),
     )
 
 
-def last_date(views: DataFrame) -> date:
-    """The UTC date of the latest view, which models hold out for testing. Without views, any date will do."""
-    return views.agg(utc_date(F.max("ts"))).first()[0] or date(1970, 1, 1)
-
-
 def page_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from all days but the last, and forecast each of its hours beside the actual views."""
     hourly = materialize(hourly_views(read_views(spark, data_dir)))
-    day = last_date(hourly.select(F.timestamp_seconds(F.col("hour") * HOUR).alias("ts")))
-    path = scratch_folder(spark, "forecast")
-    fit_forecast(hourly, day, path)
-    return predict_day(hourly, day, path)
+    day = held_out_day(hourly.select(F.timestamp_seconds(F.col("hour") * HOUR).alias("ts")))
+    model = Table(spark, scratch_folder(spark, "forecast"))
+    fit_forecast(hourly, day, model)
+    return predict_day(hourly, day, model)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopboard.functions.clock import midnight
-from hopboard.models.forecast import last_date
+from hopboard.models.holdout import held_out_day
 from hopboard.operators.ordered import GroupOrder
 from hopboard.operators.ranking import TOP, top_k
 from hopboard.operators.skew import lookup_join
@@ -75,5 +75,5 @@ def recommend(views: DataFrame, neighbours: DataFrame, top: int = TOP) -> DataFr
 def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from all days but the last, and store ten unseen pages for each user."""
     views = identified_views(read_views(spark, data_dir))
-    past = views.where(F.col("ts") < midnight(last_date(views)))
+    past = views.where(F.col("ts") < midnight(held_out_day(views)))
     return stored(recommend(past, stored(fit_neighbours(past), "neighbours")), "recommendations")

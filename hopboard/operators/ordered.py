@@ -1,6 +1,8 @@
 """Running aggregates and as-of lookups over groups that may be too large for one task."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,16 +38,22 @@ class GroupOrder:
             texts = [row[0] for row in sample.select(F.to_json("position")).collect()]
             stride = max(1, SAMPLES_PER_SLICE * len(texts) // wanted)
             cuts = texts[stride::stride]
-            self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema[0].dataType))
+            position_type = positions.schema[0].dataType.toNullable()
+            self._position = self._position.cast(position_type)
+            self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(position_type))
             self._cut_count = len(cuts)
 
-    def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add each named fold over the group's earlier rows; it is null where there are none."""
-        return self._fold(rows, folds, backward=True)
+    def preceding(self, rows: DataFrame, with_copies: DataFrame | None = None, **folds: Fold) -> DataFrame:
+        """Add each named fold over the group's earlier rows; it is null where there are none.
+
+        Copies do not change a minimum or maximum. For those folds, passing the rows as they were before
+        deduplication in ``with_copies`` saves doing it a second time for the slices' totals.
+        """
+        return self._fold(rows, rows if with_copies is None else with_copies, folds, backward=True)
 
     def following(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add each named fold over the group's later rows; it is null where there are none."""
-        return self._fold(rows, folds, backward=False)
+        return self._fold(rows, rows, folds, backward=False)
 
     def running_sums(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add the sum of each named value over the group's rows up to and including this one."""
@@ -54,17 +62,18 @@ class GroupOrder:
         sums = {name: F.coalesce(earlier[name], F.lit(0)) + value for name, value in values.items()}
         return rows.withColumns(sums).drop(*earlier.values())
 
-    def _fold(self, rows: DataFrame, folds: dict[str, Fold], backward: bool) -> DataFrame:
+    def _fold(self, rows: DataFrame, totalled: DataFrame, folds: dict[str, Fold], backward: bool) -> DataFrame:
         columns = rows.columns
         inputs = {f"_{name}": aggregate for name, (aggregate, _) in folds.items()}
-        rows = rows.withColumns({f"_{name}": value for name, (_, value) in folds.items()})
+        values = {f"_{name}": value for name, (_, value) in folds.items()}
+        rows = rows.withColumns(values)
         groups = self._keys
         order = [F.asc(name) if backward else F.desc(name) for name in self._order]
         real = F.lit(True)
 
         if self._cut_count:
-            contributing = F.greatest(F.lit(False), *[F.isnotnull(name) for name in inputs])
-            hot_rows = self._with_slice(rows.where(is_hot(self._hot, self._keys) & contributing))
+            contributing = reduce(or_, map(F.isnotnull, inputs))
+            hot_rows = self._with_slice(totalled.withColumns(values).where(is_hot(self._hot, self._keys) & contributing))
             groups = [*self._keys, "_slice"]
             totals = hot_rows.groupBy(*groups).agg(*[fold(name).alias(name) for name, fold in inputs.items()])
             step, last = (1, self._cut_count + 1) if backward else (-1, -1)
@@ -88,19 +97,21 @@ class GroupOrder:
 
 
 def join_asof(
-    events: DataFrame, versions: DataFrame, key: str, time: str, value: str, forward: bool = False
+    events: DataFrame, versions: DataFrame, key: str, time: str, before: str, after: str | None = None
 ) -> DataFrame:
-    """Give each event the greatest ``value`` among its key's versions at or before its ``time``.
+    """Give each event the greatest value of column ``before`` among its key's versions up to its ``time``.
 
-    With ``forward``, give it the least ``value`` among those strictly after. ``value`` is usually a struct
-    whose leading fields say which version wins; it is null for an event without a match. Both sides are
-    merged in one ordered pass, so an event is never paired with every version of its key.
+    If ``after`` is named, also give it the least value of that column among the strictly later versions.
+    The values are usually structs whose leading fields say which version wins; an event without a match
+    gets null. Both sides are merged in order, so an event is never paired with every version of its key.
     """
-    aggregate = F.min if forward else F.max
-    per_instant = versions.groupBy(key, time).agg(aggregate(value).alias("_version"))
+    choices = {before: F.max, **({after: F.min} if after else {})}
+    per_instant = versions.groupBy(key, time).agg(*[pick(name).alias(f"_own_{name}") for name, pick in choices.items()])
     # Versions have a null tie-breaker, which puts them before the events of the same instant.
-    merged = events.withColumn("_tie", scatter(events)).unionByName(per_instant, allowMissingColumns=True)
-    order = GroupOrder(merged, [key], [time, "_tie"])
-    fold = order.following if forward else order.preceding
-    matched = fold(merged, **{value: (aggregate, F.col("_version"))})
-    return matched.where(F.col("_tie").isNotNull()).select(*events.columns, value)
+    tied = events.withColumn("_tie", scatter(events))
+    order = GroupOrder(tied.unionByName(versions, allowMissingColumns=True), [key], [time, "_tie"])
+    merged = tied.unionByName(per_instant, allowMissingColumns=True)
+    merged = order.preceding(merged, **{before: (F.max, F.col(f"_own_{before}"))})
+    if after:
+        merged = order.following(merged, **{after: (F.min, F.col(f"_own_{after}"))})
+    return merged.where(F.isnotnull("_tie")).select(*events.columns, *choices)

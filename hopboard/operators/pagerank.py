@@ -1,5 +1,7 @@
 """Weighted PageRank by power iteration on DataFrames."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,45 +10,58 @@ from hopboard.session import session_settings, task_count
 from hopboard.storage import cached, materialize
 
 # Steps chained into one Spark job, between two stored results.
-STEPS_PER_PASS = 10
+STEPS_PER_PASS = 14
 # Rescaling removes the slowest error early on; plain steps afterwards converge on any graph.
-RESCALED_PASSES = 6
+RESCALED_PASSES = 4
+MIN_LINKS_PER_TASK = 30_000
+
+
+def _transitions(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of each link, plus one row from every node to itself that holds its chance to ``jump``."""
+    outflows = links.groupBy("node").agg(F.sum("weight").alias("outflow"))
+    chance = damping * F.col("weight") / F.col("outflow")
+    jump = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
+    moves = lookup_join(links, outflows, ["node"]).select("node", "target", chance.alias("chance"))
+    stays = nodes.join(outflows, "node", "left").select(
+        "node", F.col("node").alias("target"), F.lit(0.0).alias("chance"), jump.alias("jump")
+    )
+    return moves.unionByName(stays, allowMissingColumns=True)
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
-    """The long-run ``score`` of each ``node`` for a walk along ``links`` (``node``, ``target``, ``weight``).
+def _step(state: DataFrame, transitions: DataFrame, lanes: Lanes) -> DataFrame:
+    flows = transitions.join(lanes.copy(state.select("node", "visits")).hint("shuffle_hash"), lanes.keys)
+    return flows.groupBy(F.col("target").alias("node")).agg(
+        F.expr("1 + sum(visits * chance) AS visits"),
+        F.expr("max(visits) FILTER (WHERE jump IS NOT NULL) AS earlier"),
+        F.expr("max(jump) AS jump"),
+    )
+
+
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """The long-run ``score`` of each ``node`` for a walk along stored ``links`` (``node``, ``target``, ``weight``).
 
     The walk follows a link with probability ``damping``, and otherwise, or from a dead end, jumps to any
     node. Both jumps are uniform, so the scores are proportional to the solution of
-    ``visits = 1 + damping * inflow`` and a step needs no global sum. Iteration ends when a whole pass
-    changes no score by more than ``tolerance`` of its value.
+    ``visits = 1 + damping * inflow`` and a step needs no global sum. Iteration ends when a step changes
+    no score by more than ``tolerance`` of its value.
     """
     spark = nodes.sparkSession
-    outflows = links.groupBy("node").agg(F.sum("weight").alias("outflow"))
-    nodes = materialize(nodes.join(outflows, "node", "left"))
     lanes = Lanes(find_hot_keys(links, ["node"]), ["node"])
-    chances = lookup_join(links, nodes, ["node"]).select(
-        "node", "target", (damping * F.col("weight") / F.col("outflow")).alias("chance")
-    )
-    tasks = task_count(spark)
+    transitions = materialize(_transitions(nodes, links, damping))
+    tasks = min(task_count(spark), 1 + transitions.count() // MIN_LINKS_PER_TASK)
     # The links keep one fixed partitioning, so that each step shuffles only the flows.
     fixed_layout = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    visits, jump = F.col("visits"), F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
-
-    with session_settings(spark, fixed_layout), cached(lanes.spread(chances).repartition(tasks, *lanes.keys)) as chances:
-        state = nodes.withColumns({"visits": F.lit(1.0), "earlier": F.lit(0.0)})
-        passes = 0
-        while True:
-            total, balance, change = state.agg(
-                F.sum(visits), F.count("*") / F.sum(visits * jump), F.max(F.abs(1 - F.col("earlier") / visits))
-            ).first()
-            if total is None or change <= tolerance:
-                return state.select("node", (visits / F.lit(total)).alias("score"))
-            start = state.select("node", "outflow", (visits * (balance if passes < RESCALED_PASSES else 1)).alias("earlier"))
-            current = start.select("node", F.col("earlier").alias("visits"))
+    state = transitions.where(F.isnotnull("jump")).select("node", F.lit(1.0).alias("visits"), "jump")
+    change = None
+
+    with session_settings(spark, fixed_layout), cached(lanes.spread(transitions).repartition(tasks, *lanes.keys)) as laid_out:
+        for finished_passes in count():
+            total, balance = state.selectExpr("sum(visits)", "count(*) / sum(visits * jump)").first()
+            if total is None or (change is not None and change <= tolerance):
+                return state.select("node", (F.col("visits") / F.lit(total)).alias("score"))
+            if finished_passes < RESCALED_PASSES:
+                state = state.withColumn("visits", F.col("visits") * balance)
             for _ in range(STEPS_PER_PASS):
-                flows = chances.join(lanes.copy(current).hint("shuffle_hash"), lanes.keys)
-                arrivals = nodes.select("node", F.lit(1.0).alias("visits")).union(flows.select("target", visits * F.col("chance")))
-                current = arrivals.groupBy("node").agg(F.sum(visits).alias("visits"))
-            state = materialize(start.join(current.hint("shuffle_hash"), "node"))
-            passes += 1
+                state = _step(state, laid_out, lanes)
+            state = materialize(state)
+            change = state.selectExpr("max(abs(1 - earlier / visits))").first()[0]

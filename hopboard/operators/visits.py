@@ -22,7 +22,7 @@ def page_moves(views: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     order = GroupOrder(views, ["userid"], ["ts", "log_offset"])
     previous = F.col("previous")
     return (
-        order.preceding(views.distinct(), previous=(F.max, F.struct("ts", "log_offset", "pageid")))
+        order.preceding(views.distinct(), views, previous=(F.max, F.struct("ts", "log_offset", "pageid")))
         .where((previous["pageid"] != F.col("pageid")) & (F.col("ts") <= add_seconds(previous["ts"], gap)))
         .select("userid", previous["pageid"].alias("from_page"), F.col("pageid").alias("to_page"))
     )

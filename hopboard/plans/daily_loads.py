@@ -15,7 +15,7 @@ from hopboard.operators.ranking import BOARD_KEY, TOP, rerank, touched_boards
 from hopboard.operators.windows import HOPPING_MINUTE, Hopping
 from hopboard.plans.common import LOGS_SQL, WITH_KEPT_SQL, boards_sql, hopped_sql
 from hopboard.schemas import ENRICHED_VIEW
-from hopboard.sinks.tables import BatchLog, Table, dates_in, newest_revision
+from hopboard.sinks.tables import LATEST_OFFSET, BatchLog, MergeKey, Table, dates_in
 from hopboard.sources.logs import read_changes, read_views
 from hopboard.storage import materialize, scratch_folder
 
@@ -33,7 +33,8 @@ class LeaderboardLoader:
     def __init__(self, spark: SparkSession, home: str, windows: Hopping = HOPPING_MINUTE, top: int = TOP):
         self._windows, self._top = windows, top
         self._views = Table(spark, f"{home}/enriched_views", utc_date("ts"))
-        self._boards = Table(spark, f"{home}/top_pages", utc_date("window_start"), newest_revision(BOARD_KEY, "last_load"))
+        latest_load = MergeKey(BOARD_KEY, "last_load", whole_groups=True)
+        self._boards = Table(spark, f"{home}/top_pages", utc_date("window_start"), latest_load)
 
     def load(self, views: DataFrame, users: DataFrame, day: date) -> None:
         """Add the views received on ``day``, joined to the lookup table ``users``. Dates must come in order."""
@@ -59,7 +60,7 @@ class UserLoader:
 
     def __init__(self, spark: SparkSession, home: str):
         # Deletes stay in the table, so that an older change which arrives later cannot revive a key.
-        self._users = Table(spark, f"{home}/users", merge=latest_changes)
+        self._users = Table(spark, f"{home}/users", key=LATEST_OFFSET)
         self._net_changes = BatchLog(spark, f"{home}/net_changes")
 
     def load(self, changes: DataFrame, day: date) -> None:

@@ -6,7 +6,9 @@ system with atomic renames and one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,9 +16,9 @@ from pyspark.sql.types import StructType
 
 from hopboard.storage import OwnPath, SharedPath
 
-UNDATED = ""
-# A date is rewritten as one piece when it has more than this many, which bounds the cost of reading it.
-MAX_PIECES = 8
+# This many pieces of one date and generation are merged into one of the next generation. Both the number
+# of pieces and the number of times a row is rewritten then grow only with the logarithm of the upserts.
+PIECES_PER_MERGE = 8
 
 
 def _evaluate(rows: DataFrame) -> None:
@@ -29,16 +31,6 @@ def dates_in(rows: DataFrame, date: Column) -> list[str]:
     return sorted(row[0] for row in rows.select(date.cast("string")).distinct().collect())
 
 
-def newest_revision(keys: list[str], revision: str = "revision") -> Callable[[DataFrame], DataFrame]:
-    """A merge rule under which a key's rows of the highest ``revision`` replace all its others."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        newest = F.col(revision) == F.max(revision).over(Window.partitionBy(*keys))
-        return rows.withColumn("_newest", newest).where("_newest").drop("_newest")
-
-    return merge
-
-
 class BatchLog:
     """An append-only table with one folder ``batch=N`` per write. Any Parquet reader can open it."""
 
@@ -72,126 +64,151 @@ class BatchLog:
         return self._spark.readStream.schema(schema).parquet(str(self._root.make_folder()), recursiveFileLookup=True)
 
 
+class MergeKey(NamedTuple):
+    """Of the rows that agree in ``columns``, the one with the greatest ``newest`` is current.
+
+    With ``whole_groups``, all rows with that greatest value are, so that one ranking replaces another.
+    """
+
+    columns: list[str]
+    newest: str = "revision"
+    whole_groups: bool = False
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        place = F.rank() if self.whole_groups else F.row_number()
+        by_age = Window.partitionBy(*self.columns).orderBy(F.desc(self.newest))
+        return rows.withColumn("_place", place.over(by_age)).where("_place = 1").drop("_place")
+
+
+LATEST_OFFSET = MergeKey(["record_key"], "log_offset")
+
+
+class _Piece(NamedTuple):
+    folder: str
+    date: str | None
+    generation: int
+
+
 class Table:
     """A table that jobs replace or upsert into, optionally divided by the date that ``date`` computes.
 
-    Each version is a small JSON file that lists, per date, the folders (*pieces*) that hold its rows.
-    An upsert only adds a piece, so it costs as much as the change; ``merge`` reduces the rows of
-    several pieces to the current ones. Earlier versions stay readable until :meth:`vacuum`.
+    Each version is a small JSON file that lists the folders (*pieces*) holding its rows. An upsert adds
+    pieces, so it costs as much as the change; ``key`` decides which rows are current. A reader needs only
+    the path. Earlier versions stay readable until :meth:`vacuum`.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        date: Column | None = None,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-    ):
-        self._spark, self._date, self._merge = spark, date, merge
+    def __init__(self, spark: SparkSession, path: str, date: Column | None = None, key: MergeKey | None = None):
+        self._spark, self._date, self._key = spark, date, key
         self._root = SharedPath(spark, path)
-        self._written: dict[str, tuple[OwnPath, str | None]] = {}
+        self._listings = self._root / "versions"
+        self._own_pieces: dict[str, OwnPath] = {}
+        self._own_listings: dict[int, OwnPath] = {}
 
     def versions(self) -> list[int]:
         """The numbers of the published versions, in order."""
-        return sorted(map(int, (self._root / "versions").labels("version")))
+        return sorted(map(int, self._listings.labels("version")))
 
     def notes(self, before: int | None = None) -> dict:
         """The small values that were saved with the newest version, or the newest one below ``before``."""
-        return self._listing(before)["notes"]
+        return self._newest(before).get("notes", {})
 
-    def read(self, dates: Iterable[str] | None = None, before: int | None = None) -> DataFrame | None:
+    def read(self, dates: Collection[str] | None = None, before: int | None = None) -> DataFrame | None:
         """The rows of the newest version, or of the newest one below ``before``; None if there is none."""
-        listing = self._listing(before)
-        return None if listing["schema"] is None else self._rows(listing, dates)
+        listing = self._newest(before)
+        if "schema" not in listing:
+            return None
+        return self._rows(listing, [piece for piece in listing["pieces"] if dates is None or piece.date in dates])
 
     def replace(
-        self, rows: DataFrame, version: int | None = None, dates: Iterable[str] | None = None, **notes: object
+        self, rows: DataFrame, version: int | None = None, dates: Collection[str] | None = None, **notes: object
     ) -> DataFrame:
-        """Replace the whole table, or only ``dates``, unless ``version`` exists. Return that version."""
-        version = self._number(version)
-        if version not in self.versions():
-            earlier = self._listing()["pieces"]
-            kept = {} if dates is None else {date: earlier[date] for date in earlier.keys() - set(dates)}
-            pieces = self._add_pieces(kept, self._write(rows))
-            self._publish(version, {"schema": rows.schema.jsonValue(), "pieces": pieces, "notes": notes})
-        return self.read(before=version + 1)
-
-    def upsert(self, rows: DataFrame, version: int | None = None, **notes: object) -> DataFrame:
-        """Merge ``rows`` into the table, unless ``version`` exists. Return the rows as stored."""
-        version = self._number(version)
-        if version in self.versions():
+        """Replace the whole table, or only ``dates``, unless ``version`` exists. Return ``rows`` as stored."""
+        version, exists = self._claim(version)
+        if not exists:
+            kept = [] if dates is None else [piece for piece in self._newest()["pieces"] if piece.date not in dates]
+            self._publish(version, kept, rows, notes)
+        return self._added_by(version)
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Merge ``rows`` into the table, unless ``version`` exists. Return them as stored."""
+        version, exists = self._claim(version)
+        if exists:
             _evaluate(rows)
         else:
-            listing = self._listing()
-            crowded = [date for date, pieces in listing["pieces"].items() if len(pieces) >= MAX_PIECES]
-            pieces = {date: names for date, names in listing["pieces"].items() if date not in crowded}
-            if crowded:
-                pieces = self._add_pieces(pieces, self._write(self._rows(listing, crowded)))
-            added = self._write(rows)
-            listing = {"schema": rows.schema.jsonValue(), "pieces": self._add_pieces(pieces, added), "notes": notes}
-            self._publish(version, {**listing, "added": list(added.values())})
-        listing = self._listing(version + 1)
-        return self._scan(listing, listing["added"])
+            self._publish(version, self._compacted(self._newest()), rows, {})
+        return self._added_by(version)
 
     def vacuum(self, keep: int = 2) -> None:
-        """Remove the pieces that this object wrote and that none of the newest ``keep`` versions uses.
+        """Remove what this object wrote and the newest ``keep`` versions do not need.
 
         Two versions are enough for a stream to retry its last batch. Files of other runs are never removed.
         """
-        for name in self._written.keys() - self._pieces_of(self.versions()[-keep:]):
-            folder, child = self._written.pop(name)
-            folder.remove(child)
+        recent = self.versions()[-keep:]
+        for version in self._own_listings.keys() - set(recent):
+            self._own_listings.pop(version).remove()
+        for folder in self._own_pieces.keys() - self._folders_of(recent):
+            self._own_pieces.pop(folder).remove()
 
     def leftovers(self) -> list[str]:
-        """The paths of replaced pieces that still exist, for whoever manages the storage to remove."""
-        versions = self.versions()
-        replaced = self._pieces_of(versions[:-1]) - self._pieces_of(versions[-1:])
-        return sorted(str(path) for name in replaced if (path := self._root / name).exists())
+        """The paths of pieces that the newest version does not use, for whoever manages the storage to remove."""
+        found = [piece.folder for name in self._root.labels("rows") for piece in self._pieces_in(f"rows={name}")]
+        return [f"{self._root}/{folder}" for folder in sorted(set(found) - self._folders_of(self.versions()[-1:]))]
 
-    def _pieces_of(self, versions: list[int]) -> set[str]:
-        listings = [self._listing(before=version + 1) for version in versions]
-        return {name for listing in listings for names in listing["pieces"].values() for name in names}
-
-    def _number(self, version: int | None) -> int:
+    def _claim(self, version: int | None) -> tuple[int, bool]:
         versions = self.versions()
-        if version is None:
-            return max(versions, default=-1) + 1
-        if versions and version < versions[-1] and version not in versions:
+        following = max(versions, default=-1) + 1
+        if version is not None and version < following and version not in versions:
             raise ValueError(f"{self._root} is already past version {version}")
-        return version
+        return following if version is None else version, version in versions
+
+    def _listing(self, version: int) -> dict:
+        listing = json.loads((self._listings / f"version={version}").read_text())
+        return listing | {name: [_Piece(*piece) for piece in listing[name]] for name in ("pieces", "added")}
 
-    def _listing(self, before: int | None = None) -> dict:
+    def _newest(self, before: int | None = None) -> dict:
         versions = [version for version in self.versions() if before is None or version < before]
-        if not versions:
-            return {"schema": None, "pieces": {}, "notes": {}}
-        return json.loads((self._root / f"versions/version={versions[-1]}").read_text())
+        return self._listing(versions[-1]) if versions else {"pieces": []}
 
-    def _publish(self, version: int, listing: dict) -> None:
-        (self._root / "versions").add_file(f"version={version}", json.dumps(listing))
+    def _folders_of(self, versions: list[int]) -> set[str]:
+        return {piece.folder for version in versions for piece in self._listing(version)["pieces"]}
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write new pieces and return their names by date."""
-        folder = OwnPath(self._root, "rows")
-        if self._date is None:
-            rows.write.parquet(str(folder))
-            children = {UNDATED: None}
-        else:
-            rows.withColumn("date", self._date).write.partitionBy("date").parquet(str(folder))
-            children = {date: f"date={date}" for date in folder.labels("date")}
-        names = {date: f"{folder.name}/{child}" if child else folder.name for date, child in children.items()}
-        self._written.update({names[date]: (folder, child) for date, child in children.items()})
-        return names
-
-    @staticmethod
-    def _add_pieces(pieces: dict[str, list[str]], added: dict[str, str]) -> dict[str, list[str]]:
-        return {**pieces, **{date: [*pieces.get(date, []), name] for date, name in added.items()}}
+    def _added_by(self, version: int) -> DataFrame:
+        listing = self._listing(version)
+        return self._rows(listing, listing["added"])
 
-    def _scan(self, listing: dict, names: list[str]) -> DataFrame:
+    def _rows(self, listing: dict, pieces: list[_Piece]) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(listing["schema"]))
-        return reader.parquet(*[f"{self._root}/{name}" for name in names])
+        rows = reader.parquet(*[f"{self._root}/{piece.folder}" for piece in pieces])
+        overlapping = len({piece.date for piece in pieces}) < len(pieces)
+        return MergeKey(*listing["key"]).current(rows) if listing["key"] and overlapping else rows
 
-    def _rows(self, listing: dict, dates: Iterable[str] | None) -> DataFrame:
+    def _compacted(self, listing: dict) -> list[_Piece]:
         pieces = listing["pieces"]
-        chosen = list(pieces.values()) if dates is None else [pieces[date] for date in dates if date in pieces]
-        rows = self._scan(listing, [name for names in chosen for name in names])
-        return self._merge(rows) if self._merge and any(len(names) > 1 for names in chosen) else rows
+        for (date, generation), count in Counter((piece.date, piece.generation) for piece in pieces).items():
+            if count >= PIECES_PER_MERGE:
+                merged = [piece for piece in pieces if (piece.date, piece.generation) == (date, generation)]
+                others = [piece for piece in pieces if piece not in merged]
+                pieces = others + self._write(self._rows(listing, merged), generation + 1)
+        return pieces
+
+    def _pieces_in(self, folder: str, generation: int = 0) -> list[_Piece]:
+        path = self._root / folder
+        dated = [_Piece(f"{folder}/date={date}", date, generation) for date in path.labels("date")]
+        return dated if self._date is not None or dated else [_Piece(folder, None, generation)]
+
+    def _write(self, rows: DataFrame, generation: int = 0) -> list[_Piece]:
+        folder = OwnPath(self._root, "rows=")
+        if self._date is None:
+            rows.write.parquet(str(folder))
+        else:
+            rows.withColumn("date", self._date).write.partitionBy("date").parquet(str(folder))
+        pieces = self._pieces_in(folder.name, generation)
+        for piece in pieces:
+            self._own_pieces[piece.folder] = folder.child(f"date={piece.date}") if piece.date else folder
+        return pieces
+
+    def _publish(self, version: int, kept: list[_Piece], rows: DataFrame, notes: dict) -> None:
+        added = self._write(rows)
+        layout = {"schema": rows.schema.jsonValue(), "key": self._key}
+        listing = json.dumps({**layout, "pieces": kept + added, "added": added, "notes": notes})
+        self._own_listings[version] = self._listings.add_file(f"version={version}", listing)

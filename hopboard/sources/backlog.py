@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopboard.storage import SharedPath, scratch_folder
+from hopboard.storage import own_scratch
 
 SLICES = 3
 
@@ -26,8 +26,8 @@ class Backlog:
     def __init__(self, log: DataFrame, position: Column, cuts: Sequence[object]):
         self._log = log
         self.slices = range(len(cuts) + 1)
-        folder = SharedPath(log.sparkSession, scratch_folder(log.sparkSession, "backlog"))
-        self._waiting, self._delivered = folder / "waiting", (folder / "delivered").make_folder()
+        folder = own_scratch(log.sparkSession, "backlog")
+        self._waiting, self._delivered = folder.child("waiting"), (folder.path / "delivered").make_folder()
         number = sum(((position >= F.lit(cut)).cast("int") for cut in cuts), F.lit(0))
         log.withColumn("slice", number).write.partitionBy("slice").parquet(str(self._waiting))
 
@@ -43,7 +43,7 @@ class Backlog:
 
     def deliver(self, number: int) -> None:
         """Make one slice visible to the stream, all at once."""
-        part = self._waiting / f"slice={number}"
-        if not part.exists():
+        part = self._waiting.child(f"slice={number}")
+        if not part.path.exists():
             self._log.limit(0).write.parquet(str(part))
         part.publish_as(self._delivered / f"slice-{number}")

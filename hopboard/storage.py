@@ -1,8 +1,9 @@
 """Paths on the cluster's shared file system, and working space inside its checkpoint folder."""
 
+import copy
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,18 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 class SharedPath:
     """A file or folder on any file system that Spark can reach."""
 
-    def __init__(self, spark: SparkSession, path: "str | SharedPath"):
-        self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._path_class(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self.spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._path_class(self._path, name)
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -40,40 +43,44 @@ class SharedPath:
         return sorted(name.partition("=")[2] for name in names if name.startswith(f"{column}="))
 
     def read_text(self) -> str:
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def add_file(self, name: str, text: str) -> None:
+    def add_file(self, name: str, text: str) -> "OwnPath":
         """Add a small file to this folder. It appears whole or not at all, and never replaces another."""
-        draft = OwnPath(self, "_draft")
-        stream = self._system.create(draft._path, False)
-        try:
+        draft = OwnPath(self, "_draft-")
+        with closing(self._system.create(draft.path._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         draft.publish_as(self / name)
+        return draft
 
-    def publish_as(self, target: "SharedPath") -> None:
-        """Make finished output visible under a name that is still free, by one atomic rename."""
-        if target.exists() or not self._system.rename(self._path, target._path):
-            raise FileExistsError(f"cannot publish {target}; is another job writing there?")
 
+class OwnPath:
+    """A file or folder that this run makes under a new random name. Nothing else is ever moved or removed."""
+
+    def __init__(self, parent: SharedPath, prefix: str):
+        self.name = f"{prefix}{uuid4().hex}"
+        self.path = parent / self.name
 
-class OwnPath(SharedPath):
-    """A path under a new random name. It can only hold this run's files, so it alone may be removed."""
+    def __str__(self) -> str:
+        return str(self.path)
 
-    def __init__(self, parent: SharedPath, purpose: str):
-        self.name = f"{purpose}-{uuid4().hex}"
-        super().__init__(parent.spark, f"{parent}/{self.name}")
+    def child(self, name: str) -> "OwnPath":
+        child = copy.copy(self)
+        child.name, child.path = name, self.path / name
+        return child
 
-    def remove(self, child: str | None = None) -> None:
-        self._system.delete((self / child if child else self)._path, True)
+    def publish_as(self, target: SharedPath) -> None:
+        """Make finished output visible under a name that is still free, by one atomic rename."""
+        if target.exists() or not self.path._system.rename(self.path._path, target._path):
+            raise FileExistsError(f"cannot publish {target}; is another job writing there?")
+        self.path = target
+
+    def remove(self) -> None:
+        self.path._system.delete(self.path._path, True)
 
     def remove_at_exit(self) -> None:
-        self._system.deleteOnExit(self._path)
+        self.path._system.deleteOnExit(self.path._path)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -88,12 +95,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def own_scratch(spark: SparkSession, purpose: str) -> OwnPath:
     """Make a new folder under the checkpoint root, which lasts as long as the application."""
-    folder = OwnPath(SharedPath(spark, checkpoint_root(spark)), purpose)
-    folder.make_folder()
+    folder = OwnPath(SharedPath(spark, checkpoint_root(spark)), f"{purpose}-")
+    folder.path.make_folder()
     folder.remove_at_exit()
-    return str(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new :func:`own_scratch` folder."""
+    return str(own_scratch(spark, purpose))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

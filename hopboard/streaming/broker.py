@@ -10,7 +10,7 @@ from hopboard.functions.avro import encode_record, framed
 from hopboard.operators.profiles import enrich, latest_changes, lookup_table
 from hopboard.operators.ranking import BOARD_KEY
 from hopboard.schemas import CHANGE_LOG, ENRICHED_VIEW, PROFILE, TOP_PAGE, TOP_PAGE_AVRO, VIEW
-from hopboard.sinks.tables import BatchLog, Table
+from hopboard.sinks.tables import LATEST_OFFSET, BatchLog, Table
 from hopboard.sources.logs import read_writer_schemas
 from hopboard.sources.messages import decode_messages, sort_changes, sort_views
 from hopboard.sources.registry import Registry, TableRegistry
@@ -47,7 +47,7 @@ class BrokerJob(StreamJob):
         super().__init__(spark, home, options)
         self._topics, self._registry, self._names = topics, registry, names
         self._schema_id = registry.register(f"{names.top_pages}-value", TOP_PAGE_AVRO)
-        self._users = Table(spark, f"{home}/users", merge=latest_changes)
+        self._users = Table(spark, f"{home}/users", key=LATEST_OFFSET)
         self._enriched = BatchLog(spark, f"{home}/enriched_views")
         self.add_stage("users", topics.consume(names.users), self._merge_users)
         self.add_stage("views", topics.consume(names.views), self._enrich_views)

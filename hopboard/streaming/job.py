@@ -115,13 +115,16 @@ class StreamJob:
             self.catch_up_stage(stage)
 
     def replay(self, *backlogs: Backlog) -> None:
-        """Feed equally cut backlogs to the first stage slice by slice, and :meth:`finish`."""
+        """Feed equally cut backlogs to the first stage slice by slice, and :meth:`finish` with the last."""
+        *earlier, last = backlogs[0].slices
         with self._query(next(iter(self._stages)), processingTime="0 seconds") as query:
-            for number in backlogs[0].slices:
+            for number in earlier if self._clocks else backlogs[0].slices:
                 for backlog in backlogs:
                     backlog.deliver(number)
                 query.processAllAvailable()
         if self._clocks:
+            for backlog in backlogs:
+                backlog.deliver(last)
             self.finish()
 
     def run(self, stop: threading.Event | None = None) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hopboard.functions.clock import utc_date
 from hopboard.operators.profiles import latest_changes
 from hopboard.plans.common import LOGS_SQL
-from hopboard.sinks.tables import BatchLog, Table
+from hopboard.sinks.tables import LATEST_OFFSET, BatchLog, Table
 from hopboard.sources.backlog import Backlog
 from hopboard.sources.logs import read_changes, read_views, stream_views
 from hopboard.storage import scratch_folder
@@ -69,7 +69,7 @@ class UserTableJob(StreamJob):
 
     def __init__(self, changes: DataFrame, home: str, options: StreamOptions):
         super().__init__(changes.sparkSession, home, options)
-        self.users = Table(self.spark, f"{home}/users", merge=latest_changes)
+        self.users = Table(self.spark, f"{home}/users", key=LATEST_OFFSET)
         flat = changes.select("record_key", "log_offset", F.isnull("profile").alias("deleted"), "profile.*")
         self.add_stage("users", flat, self._merge)
 

@@ -8,7 +8,7 @@ from hopboard.operators.ranking import BOARD_KEY, ENTRY_KEY, rank_pages
 from hopboard.operators.skew import lookup_join
 from hopboard.operators.windows import Hopping
 from hopboard.plans.common import WITH_KEPT_SQL, hopped_sql, stats_sql
-from hopboard.sinks.tables import Table, dates_in, newest_revision
+from hopboard.sinks.tables import MergeKey, Table, dates_in
 from hopboard.sources.backlog import Backlog
 from hopboard.sources.logs import read_views
 from hopboard.storage import cached, scratch_folder
@@ -39,7 +39,7 @@ class PageStatsJob(StreamJob):
 
     def __init__(self, views: DataFrame, home: str, options: StreamOptions):
         super().__init__(views.sparkSession, home, options)
-        self.page_stats = Table(self.spark, f"{home}/page_stats", utc_date("window_start"), newest_revision(ENTRY_KEY))
+        self.page_stats = Table(self.spark, f"{home}/page_stats", utc_date("window_start"), MergeKey(ENTRY_KEY))
         if options.lateness is not None:
             views = views.withWatermark("ts", f"{options.lateness} seconds")
         self.add_stage("stats", changing_page_stats(views, options.windows), self._update, "update")
@@ -63,7 +63,8 @@ class RevisedTopPagesJob(PageStatsJob):
 
     def __init__(self, views: DataFrame, home: str, options: StreamOptions):
         super().__init__(views, home, options)
-        self.top_pages = Table(self.spark, f"{home}/top_pages", utc_date("window_start"), newest_revision(BOARD_KEY))
+        latest_revision = MergeKey(BOARD_KEY, whole_groups=True)
+        self.top_pages = Table(self.spark, f"{home}/top_pages", utc_date("window_start"), latest_revision)
 
     def _publish(self, changed: DataFrame, batch: int) -> None:
         published = self.top_pages.read(dates_in(changed, utc_date("window_start")), before=batch)
