@@ -5,8 +5,10 @@ Samples here only decide where rows are processed. Results never depend on them.
 
 import math
 from collections.abc import Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,15 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def scatter(rows: DataFrame) -> Column:
-    """A hash that also separates exact copies read by different tasks, and is the same when a task is retried."""
+    """A hash that separates even exact copies, yet gives every row the same value when a task is retried.
+
+    Rows straight from Parquet files are told apart by their position there. Others may come in any order,
+    so only their content and their partition can be used.
+    """
+    with suppress(AnalysisException):
+        position = rows.metadataColumn("_metadata")
+        if "row_index" in rows.select(position).schema[0].dataType.names:
+            return F.xxhash64(position["row_index"])
     return F.xxhash64(F.spark_partition_id(), *rows.columns)
 
 

@@ -129,13 +129,13 @@ class Table:
             self._publish(version, kept, rows, notes)
         return self._added_by(version)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, version: int | None = None, **notes: object) -> DataFrame:
         """Merge ``rows`` into the table, unless ``version`` exists. Return them as stored."""
         version, exists = self._claim(version)
         if exists:
             _evaluate(rows)
         else:
-            self._publish(version, self._compacted(self._newest()), rows, {})
+            self._publish(version, self._compacted(self._newest()), rows, notes)
         return self._added_by(version)
 
     def vacuum(self, keep: int = 2) -> None:
