@@ -4,13 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hopboard.functions.clock import MINUTE
 from hopboard.models import forecast, recommendations, segments
-from hopboard.operators.profiles import lookup_table
+from hopboard.operators.profiles import enrich_stream, lookup_table
 from hopboard.operators.ranking import TOP
 from hopboard.operators.stream_time import RETENTION
 from hopboard.operators.windows import HOPPING_MINUTE, Hopping, approx_page_stats, page_stats
@@ -52,6 +53,7 @@ REPORTS = {
         emissions.top_pages_emission_log,
         board_analysis.leaderboard_moves,
         board_analysis.leaderboard_streaks,
+        board_analysis.leaderboard_cut_margins,
         board_analysis.leaderboard_gender_overlap,
         board_analysis.leaderboard_dominant_viewers,
         board_analysis.leaderboard_audience_overlap,
@@ -61,11 +63,13 @@ REPORTS = {
         enrichment.enrich_views_asof,
         enrichment.dropped_views_report,
         enrichment.profile_drift_report,
+        messages.message_schema_usage,
         users.users_latest,
         users.user_profile_history,
         users.audience_size_daily,
         users.user_identity_groups,
         window_stats.window_traffic,
+        window_stats.window_page_stats_replay,
         window_stats.window_user_sets,
         window_stats.window_stats_updates,
         pages.page_stats_rollup,
@@ -148,7 +152,7 @@ def _windows(args: Arguments) -> Hopping:
 
 
 def _options(args: Arguments) -> StreamOptions:
-    given = {name: getattr(args, name) for name in ("top", "lateness", "interval", "console_rows", "zone") if name in args}
+    given = {field.name: getattr(args, field.name) for field in fields(StreamOptions) if field.name in args}
     if "retention" in args:
         given["lateness"] = max(0, args.retention - args.window)
     return StreamOptions(_windows(args), **given)
@@ -171,7 +175,7 @@ def _change_stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _kept_stream(spark: SparkSession, args: Arguments) -> DataFrame:
-    return top_pages.enrich_stream(_view_stream(spark, args), _changes(spark, args), _views(spark, args))
+    return enrich_stream(_view_stream(spark, args), _changes(spark, args), _views(spark, args))
 
 
 @command("views", "users", "format", "output", *RANKING, "as-of")

@@ -98,7 +98,7 @@ def record_reader(schema_text: str | None) -> Reader | None:
     try:
         schema = json.loads(schema_text)
         return _reader(schema, {}, "") if schema["type"] == "record" else None
-    except (ValueError, KeyError, TypeError, RecursionError):
+    except (ValueError, KeyError, TypeError, OverflowError, RecursionError):
         return None
 
 
@@ -108,6 +108,6 @@ def read_fields(reader: Reader | None, body: bytes, wanted: dict[str, type]) ->
         return {"status": "unknown_schema"}
     try:
         record = reader(BytesIO(body))
-    except (ValueError, RecursionError):
+    except (ValueError, OverflowError, RecursionError):
         return {"status": "bad_body"}
     return {"status": "ok", **{name: record[name] for name, kind in wanted.items() if type(record.get(name)) is kind}}

@@ -16,6 +16,8 @@ from hopboard.storage import materialize
 NEIGHBOURS = 20
 # Added to a page's number of links, so that a few chance moves do not look like strong ties.
 SHRINKAGE = 20
+# Votes are summed as whole numbers, so that ties come out the same in any order of addition.
+VOTE_UNITS = 1_000_000
 
 
 def fit_neighbours(views: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -56,8 +58,7 @@ def recommend(views: DataFrame, neighbours: DataFrame, top: int = TOP) -> DataFr
     order of popularity, so a list is short only when the user has seen nearly everything.
     """
     history = materialize(identified_views(views).groupBy("userid", "pageid").agg(F.count("*").alias("views")))
-    # Votes are summed as decimals, so that ties come out the same in any order of addition.
-    vote = (F.sqrt("views") * F.col("affinity")).cast("decimal(18, 9)")
+    vote = F.ceil(F.sqrt("views") * F.col("affinity") * VOTE_UNITS)
     votes = lookup_join(history, neighbours, ["pageid"]).select(
         "userid", F.col("neighbour").alias("pageid"), vote.alias("vote")
     )
@@ -65,7 +66,7 @@ def recommend(views: DataFrame, neighbours: DataFrame, top: int = TOP) -> DataFr
         votes.unionByName(_popular_pages(history, top), allowMissingColumns=True)
         .unionByName(history, allowMissingColumns=True)
         .groupBy("userid", "pageid")
-        .agg(F.coalesce(F.sum("vote").cast("double"), F.max("fallback")).alias("score"), F.max("views").alias("seen"))
+        .agg(F.coalesce(F.sum("vote") / VOTE_UNITS, F.max("fallback")).alias("score"), F.max("views").alias("seen"))
         .where(F.isnull("seen"))
         .drop("seen")
     )

@@ -32,8 +32,11 @@ def viewing_habits(views: DataFrame) -> DataFrame:
 
 def _nearest(centres: Centres) -> Column:
     """The number of the centre that is closest to a row's habits, on a logarithmic scale."""
-    squares = [[f"pow(log1p({name}) - {at!r}D, 2)" for name, at in zip(HABITS, centre, strict=True)] for centre in centres]
-    distances = F.array(*[F.expr(" + ".join(terms)) for terms in squares]).cast("array<double>")
+
+    def squared_distance(centre: list[float]) -> Column:
+        return F.expr(" + ".join(f"pow(log1p({name}) - {at!r}D, 2)" for name, at in zip(HABITS, centre, strict=True)))
+
+    distances = F.array(*map(squared_distance, centres)).cast("array<double>")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 

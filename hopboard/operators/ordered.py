@@ -16,6 +16,16 @@ SAMPLES_PER_SLICE = 16
 Fold = tuple[Callable[[Column | str], Column], Column]
 
 
+def with_slice_number(rows: DataFrame, position: Column, cuts: Column, cut_count: int, name: str) -> DataFrame:
+    """Add how many of the sorted array ``cuts`` lie at or before each row's ``position``, by binary search."""
+    rows = rows.withColumns({"_position": position, name: F.lit(0)})
+    for bit in reversed(range(cut_count.bit_length())):
+        further = F.col(name) + (1 << bit)
+        passed = F.get(cuts, further - 1) <= F.col("_position")
+        rows = rows.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
+    return rows.drop("_position")
+
+
 class GroupOrder:
     """An order of rows within groups, for window aggregates that spread hot groups over many tasks.
 
@@ -72,8 +82,8 @@ class GroupOrder:
         real = F.lit(True)
 
         if self._cut_count:
-            contributing = reduce(or_, map(F.isnotnull, inputs))
-            hot_rows = self._with_slice(totalled.withColumns(values).where(is_hot(self._hot, self._keys) & contributing))
+            contributing = is_hot(self._hot, self._keys) & reduce(or_, map(F.isnotnull, inputs))
+            hot_rows = self._with_slice(totalled.withColumns(values).where(contributing))
             groups = [*self._keys, "_slice"]
             totals = hot_rows.groupBy(*groups).agg(*[fold(name).alias(name) for name, fold in inputs.items()])
             step, last = (1, self._cut_count + 1) if backward else (-1, -1)
@@ -87,13 +97,8 @@ class GroupOrder:
         return rows.withColumns(results).where(real).select(*columns, *folds)
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or before each row by binary search. No cut falls inside an ordinary group."""
-        rows = rows.withColumns({"_position": self._position, "_slice": F.lit(0)})
-        for bit in reversed(range(self._cut_count.bit_length())):
-            further = F.col("_slice") + (1 << bit)
-            passed = F.get(self._cuts, further - 1) <= F.col("_position")
-            rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-        return rows.drop("_position")
+        # Positions begin with the group's hash, so no cut falls inside an ordinary group.
+        return with_slice_number(rows, self._position, self._cuts, self._cut_count, "_slice")
 
 
 def join_asof(

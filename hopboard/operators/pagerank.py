@@ -10,7 +10,7 @@ from hopboard.session import session_settings, task_count
 from hopboard.storage import cached, materialize
 
 # Steps chained into one Spark job, between two stored results.
-STEPS_PER_PASS = 14
+STEPS_PER_PASS = 11
 # Rescaling removes the slowest error early on; plain steps afterwards converge on any graph.
 RESCALED_PASSES = 4
 MIN_LINKS_PER_TASK = 30_000
@@ -49,12 +49,17 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     lanes = Lanes(find_hot_keys(links, ["node"]), ["node"])
     transitions = materialize(_transitions(nodes, links, damping))
     tasks = min(task_count(spark), 1 + transitions.count() // MIN_LINKS_PER_TASK)
-    # The links keep one fixed partitioning, so that each step shuffles only the flows.
-    fixed_layout = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    # The links keep one fixed partitioning, so each step shuffles only the flows and runs the same compiled code.
+    fixed_layout = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
     state = transitions.where(F.isnotnull("jump")).select("node", F.lit(1.0).alias("visits"), "jump")
+    laid_out = lanes.spread(transitions).repartition(tasks, *lanes.keys)
     change = None
 
-    with session_settings(spark, fixed_layout), cached(lanes.spread(transitions).repartition(tasks, *lanes.keys)) as laid_out:
+    with session_settings(spark, fixed_layout), cached(laid_out):
         for finished_passes in count():
             total, balance = state.selectExpr("sum(visits)", "count(*) / sum(visits * jump)").first()
             if total is None or (change is not None and change <= tolerance):

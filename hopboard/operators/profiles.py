@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hopboard.operators.ordered import join_asof
 from hopboard.operators.skew import lookup_join
+from hopboard.storage import materialize
 
 ENRICHED_COLUMNS = ["log_offset", "ts", "received_at", "gender", "regionid", "pageid", "viewtime", "userid"]
 
@@ -59,6 +60,11 @@ def enrich(views: DataFrame, users: DataFrame, typical_views: DataFrame | None =
     return lookup_join(countable_views(views), users, ["lookup_key"], typical_facts=typical).select(*ENRICHED_COLUMNS)
 
 
+def enrich_stream(views: DataFrame, changes: DataFrame, typical_views: DataFrame | None = None) -> DataFrame:
+    """Load the user table now, and :func:`enrich` the stream ``views`` from it. Later changes need a restart."""
+    return enrich(views, materialize(lookup_table(changes)), typical_views)
+
+
 def with_change_in_force(views: DataFrame, changes: DataFrame, clock: str = "ts") -> DataFrame:
     """Add to :func:`countable_views` the ``change`` (``log_offset``, ``profile``) in force for each.
 

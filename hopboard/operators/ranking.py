@@ -48,11 +48,11 @@ def top_k_at_each_step(
     block can rank at none of its steps, so only block winners are copied: ``k`` per step and width.
     """
     columns = [name for name in versions.columns if name not in ("first_step", "end_step")]
-    widths = F.expr("transform(sequence(0, length(bin(end_step - first_step)) - 1), bit -> shiftleft(1L, bit))")
     low, high = F.expr("(first_step + width - 1) div width"), F.expr("end_step div width")
     outer_blocks = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))
     blocks = (
-        versions.withColumn("width", F.explode(widths))
+        versions.withColumn("bit", F.expr("explode(sequence(0, length(bin(end_step - first_step)) - 1))"))
+        .withColumn("width", F.expr("shiftleft(1L, bit)"))
         .where(low < high)
         .select(*columns, "width", F.explode(outer_blocks).alias("block"))
         .where(F.col("block").isNotNull())

@@ -89,10 +89,14 @@ class Lanes:
         return table.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._count - 1)))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of ``rows``, as Spark derives it from the files or cached blocks behind them."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size of ``table``, derived from its files, is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    """Whether ``table`` is within the session's broadcast threshold."""
+    return stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup_join(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopboard.functions.clock import DAY, HOUR, MINUTE, add_seconds, floor_time, utc_date
-from hopboard.operators.ranking import BOARD_KEY, ENTRY_KEY, rank_pages, top_pages
+from hopboard.operators.ranking import BOARD_KEY, ENTRY_KEY, TOP, rank_pages, top_pages
 from hopboard.operators.skew import lookup_join
 from hopboard.operators.windows import DAILY, HOPPING_MINUTE, HOURLY, MINUTELY, page_totals
 from hopboard.plans.common import WITH_KEPT_SQL, boards_sql, hopped_sql, kept_views, reusable_kept_views, stats_sql
@@ -50,6 +50,24 @@ def rank_streaks(boards: DataFrame, hop: int) -> DataFrame:
     )
 
 
+def contested_cuts(totals: DataFrame, top: int = TOP) -> DataFrame:
+    """For each leaderboard that leaves pages out: its last page, the best one left out, and the ``margin``.
+
+    A margin of 0 means that only the order of page ids decided which of the two is shown.
+    """
+    last, runner_up = (
+        [F.max(F.when(F.col("rank") == rank, F.col(name))) for name in ("pageid", "total_viewtime")]
+        for rank in (top, top + 1)
+    )
+    return (
+        rank_pages(totals, top + 1)
+        .where(F.col("rank") >= top)
+        .groupBy(*BOARD_KEY)
+        .agg(last[0].alias("last_page"), runner_up[0].alias("runner_up"), (last[1] - runner_up[1]).alias("margin"))
+        .where(F.isnotnull("runner_up"))
+    )
+
+
 def gender_overlap(boards: DataFrame) -> DataFrame:
     """How alike each two genders' leaderboards of the same window are. Each joined pair is one result row."""
     lists = boards.groupBy(*BOARD_KEY).agg(F.sort_array(F.collect_list(F.struct("rank", "pageid")))["pageid"])
@@ -134,6 +152,11 @@ def leaderboard_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_streaks(rank_pages(page_totals(kept_views(spark, data_dir))), HOPPING_MINUTE.hop)
 
 
+def leaderboard_cut_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How narrowly the tenth page of each hopping-minute leaderboard beat the eleventh."""
+    return contested_cuts(page_totals(kept_views(spark, data_dir)))
+
+
 def leaderboard_gender_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the genders' hourly leaderboards are."""
     boards = rank_pages(page_totals(kept_views(spark, data_dir), HOURLY))
@@ -168,6 +191,13 @@ SELECT gender, pageid, min(window_start) AS first_start, max(window_start) AS la
        min(rank) AS best_rank, count(*) FILTER (rank = 1) AS windows_led
 FROM numbered GROUP BY gender, pageid, streak"""
 
+CUT_MARGINS_SQL = f"""{WITH_KEPT_SQL}
+SELECT window_start, gender, pageid AS last_page, lead(pageid) OVER board AS runner_up,
+       total_viewtime - lead(total_viewtime) OVER board AS margin
+FROM ({stats_sql(hopped_sql())})
+WINDOW board AS (PARTITION BY window_start, gender ORDER BY total_viewtime DESC, pageid)
+QUALIFY row_number() OVER board = 10 AND runner_up IS NOT NULL"""
+
 GENDER_OVERLAP_SQL = f"""{WITH_KEPT_SQL},
 boards AS ({boards_sql(hopped_sql(size=HOUR, hop=HOUR))})
 SELECT a.window_start AS hour_start, a.gender AS gender_a, b.gender AS gender_b,

@@ -15,6 +15,7 @@ from hopboard.sinks.tables import Table, dates_in
 from hopboard.sources.logs import read_changes, read_views
 from hopboard.storage import materialize, scratch_folder
 
+# The default for the moment up to which the first publication knew profile changes.
 FIRST_PUBLISHED_AT = datetime(2024, 10, 28, tzinfo=UTC)
 RESTATED_FIELDS = {"rank": "rank", "viewtime": "total_viewtime", "users": "unique_users"}
 
@@ -97,10 +98,9 @@ class ViewHistory:
             self.table.replace(remaining.select(*affected.columns), dates=dates)
         self.table.vacuum(keep=1)
 
-        after = materialize(self.table.read().groupBy(view_date).count())
-        return before.join(after, "view_date", "left").select(
-            "view_date", "views_before", "views_erased", F.coalesce("count", F.lit(0)).alias("views_after"), "users_erased"
-        )
+        after = materialize(self.table.read().groupBy(view_date).agg(F.count("*").alias("views_after")))
+        report = before.join(after, "view_date", "left").fillna(0)
+        return report.select("view_date", "views_before", "views_erased", "views_after", "users_erased")
 
 
 def leaderboard_restatement(

@@ -47,11 +47,13 @@ class LeaderboardLoader:
         return self._boards.read()
 
     def _apply(self, views: DataFrame, users: DataFrame, day: date) -> None:
-        arrived = views.where((F.col("received_at") >= midnight(day)) & (F.col("received_at") < midnight(day + ONE_DAY)))
+        arrival = F.col("received_at")
+        arrived = views.where((arrival >= midnight(day)) & (arrival < midnight(day + ONE_DAY)))
         added = self._views.upsert(enrich(arrived, users).select(*ENRICHED_VIEW.names), day.toordinal())
         touched = materialize(touched_boards(added, self._windows))
-        covered = touched.select(F.explode(F.sequence(utc_date("window_start"), utc_date(self._windows.end()))).alias("day"))
-        boards = rerank(self._views.read(dates_in(covered, F.col("day"))), touched, self._windows, self._top)
+        days_covered = F.explode(F.sequence(utc_date("window_start"), utc_date(self._windows.end())))
+        dates = dates_in(touched.select(days_covered.alias("day")), F.col("day"))
+        boards = rerank(self._views.read(dates), touched, self._windows, self._top)
         self._boards.upsert(boards.withColumn("last_load", utc_date(midnight(day))), day.toordinal())
 
 
@@ -88,8 +90,8 @@ class UserLoader:
             is_new &= F.col("received_at") >= midnight(date.fromordinal(loaded[-1] + 1))
         arrived = changes.where(is_new)
 
-        change = F.struct("log_offset", "profile")
-        daily = arrived.groupBy("record_key", utc_date("received_at").alias("load_date")).agg(F.max(change).alias("change"))
+        change, load_date = F.struct("log_offset", "profile"), utc_date("received_at").alias("load_date")
+        daily = arrived.groupBy("record_key", load_date).agg(F.max(change).alias("change"))
         if loaded:
             before = self._users.read().join(arrived.select("record_key").distinct(), "record_key", "left_semi")
             daily = daily.unionByName(before.select("record_key", change.alias("change")), allowMissingColumns=True)

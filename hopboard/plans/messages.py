@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from hopboard.functions.avro import encode_record
+from hopboard.functions.avro import encode_record, schema_id
 from hopboard.functions.clock import utc_date
 from hopboard.functions.keys import message_key
 from hopboard.operators.profiles import enrich, lookup_table
 from hopboard.operators.ranking import TOP, top_pages
+from hopboard.operators.skew import lookup_join
 from hopboard.operators.windows import HOPPING_MINUTE, Hopping
 from hopboard.plans.leaderboards import TOP_PAGES_SQL
 from hopboard.plans.users import current_profiles
@@ -56,6 +57,20 @@ def rank_messages(
     return Table(views.sparkSession, f"{output}/top_pages").replace(records)
 
 
+def schema_usage(messages: DataFrame, writer_schemas: DataFrame) -> DataFrame:
+    """Per arrival date, sender and schema id in the header, the number of messages. No body is decoded.
+
+    ``subject`` and ``schema_version`` are null for an id that is not registered, and so is the id for a
+    message without a sound header.
+    """
+    counts = messages.groupBy(
+        utc_date("received_at").alias("arrival_date"), "record_key", schema_id(F.col("payload")).alias("schema_id")
+    ).agg(F.count("*").alias("messages"))
+    return lookup_join(counts, writer_schemas, ["schema_id"], "left").select(
+        "arrival_date", "record_key", F.hex("schema_id").alias("schema_id"), "subject", "schema_version", "messages"
+    )
+
+
 def rank_avro_files(
     spark: SparkSession, views: str, users: str, output: str, windows: Hopping = HOPPING_MINUTE, top: int = TOP
 ) -> DataFrame:
@@ -77,6 +92,11 @@ def pageview_messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("log_offset", "ts", "status", *VIEW.names)
 
 
+def message_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which nodes still send views under which schema version, to know when an old one can be retired."""
+    return schema_usage(read_messages(spark, data_dir, "pageview_messages"), read_writer_schemas(spark, data_dir))
+
+
 def user_messages_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the user lookup table from raw messages. An unreadable message leaves the earlier one in force."""
     output = scratch_folder(spark, "users")
@@ -107,3 +127,10 @@ def top_pages_avro_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPORTED_PAGES_SQL = f"""
 SELECT window_start::DATE AS window_date, gender, pageid, total_viewtime, unique_users FROM ({TOP_PAGES_SQL})"""
+
+SCHEMA_USAGE_SQL = """
+SELECT make_timestamp(epoch_us(received_at))::DATE AS arrival_date, record_key, named_id AS schema_id,
+       subject, schema_version, count(*) AS messages
+FROM (SELECT *, nullif(regexp_extract(hex(payload), '^00(.{8})', 1), '') AS named_id FROM pageview_messages)
+LEFT JOIN writer_schemas ON hex(writer_schemas.schema_id) = named_id
+GROUP BY ALL"""

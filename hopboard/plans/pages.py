@@ -30,8 +30,9 @@ def stats_rollup(views: DataFrame) -> DataFrame:
     hour = F.col("hour_start")
     visits = _hourly_visits(views)
     newcomers, levels = [], []
-    for scope, keys in {"gender": ["gender"], "overall": []}.items():
-        visits = visits.withColumn(f"last_{scope}", F.lag(hour).over(Window.partitionBy("pageid", "userid", *keys).orderBy(hour)))
+    for scope, keys in {"overall": [], "gender": ["gender"]}.items():
+        own_visits = Window.partitionBy("pageid", "userid", *keys).orderBy(hour)
+        visits = visits.withColumn(f"last_{scope}", F.lag(hour).over(own_visits))
         last_visit = F.col(f"last_{scope}")
         for grain, period in periods(hour).items():
             first = last_visit.isNull() | (periods(last_visit)[grain] != period)
@@ -61,8 +62,8 @@ def gender_affinity(views: DataFrame) -> DataFrame:
             F.count("*").alias("views"), F.count_distinct("userid").alias("unique_users")
         )
     )
-    site_share = F.col("views") / pages.agg(F.sum("views")).scalar()
-    genders = pages.groupBy("gender").agg(F.sum("views").alias("views")).select("gender", site_share.alias("site_share"))
+    site_share = (F.col("views") / pages.agg(F.sum("views")).scalar()).alias("site_share")
+    genders = pages.groupBy("gender").agg(F.sum("views").alias("views")).select("gender", site_share)
     return (
         lookup_join(pages, genders, ["gender"])
         .withColumn("gender_share", F.col("views") / F.sum("views").over(Window.partitionBy("pageid")))

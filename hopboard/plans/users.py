@@ -72,7 +72,8 @@ def daily_audience(changes: DataFrame) -> DataFrame:
         .where(F.col("accounts") > 0)
         .withColumn("calendar", changes.agg(F.collect_set("day")).scalar())
     )
-    unchanged = F.filter("calendar", lambda day: (day >= levels.day) & (levels.next_day.isNull() | (day < levels.next_day)))
+    since, until = F.col("day"), F.col("next_day")
+    unchanged = F.filter("calendar", lambda day: (day >= since) & (until.isNull() | (day < until)))
     return levels.select(F.explode(unchanged).alias("report_date"), *segment, "accounts", "unique_users")
 
 
@@ -82,7 +83,8 @@ def identity_groups(changes: DataFrame) -> DataFrame:
     identifiers = links.select(F.explode(F.array("a", "b")).alias("identifier")).dropna().distinct()
     members = connected_components(links).toDF("identifier", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = identifiers.join(members, "identifier", "left").withColumn("group_id", F.coalesce("group_id", "identifier"))
+    least_member = F.coalesce("group_id", "identifier")
+    grouped = identifiers.join(members, "identifier", "left").withColumn("group_id", least_member)
     return lookup_join(grouped, sizes, ["group_id"], "left", typical_facts=members).select(
         "identifier", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )

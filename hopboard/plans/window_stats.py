@@ -4,8 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopboard.operators.ranking import ENTRY_KEY
-from hopboard.operators.windows import HOPPING_MINUTE, Hopping, in_each_window, running_page_stats, window_totals
-from hopboard.plans.common import LOGS_SQL, WITH_KEPT_SQL, hopped_sql, kept_views, reusable_kept_views, stored
+from hopboard.operators.windows import (
+    HOPPING_MINUTE,
+    Hopping,
+    in_each_window,
+    page_stats,
+    running_page_stats,
+    window_totals,
+)
+from hopboard.plans.common import (
+    LOGS_SQL,
+    WITH_KEPT_SQL,
+    hopped_sql,
+    kept_views,
+    reusable_kept_views,
+    stats_sql,
+    stored,
+)
 from hopboard.sources.logs import read_views
 
 
@@ -37,6 +52,11 @@ def window_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_traffic(read_views(spark, data_dir))
 
 
+def window_page_stats_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View time and distinct users of every page, ranked or not, per hopping minute and gender, in one run."""
+    return page_stats(kept_views(spark, data_dir))
+
+
 def window_user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the aggregate records with their audiences, and list each record's users in order."""
     records = stored(audience_records(kept_views(spark, data_dir)), "audiences")
@@ -55,6 +75,8 @@ SELECT window_start, window_end, count(*) AS views, coalesce(sum(viewtime), 0)::
        count(DISTINCT userid) AS unique_users, count(DISTINCT pageid) AS unique_pages
 FROM {hopped_sql("views")} GROUP BY ALL"""
 
+PAGE_STATS_SQL = f"{WITH_KEPT_SQL} {stats_sql(hopped_sql())}"
+
 USER_SETS_SQL = f"""{WITH_KEPT_SQL}
 SELECT window_start, window_end, gender, pageid,
        sum(viewtime)::BIGINT AS total_viewtime, list_sort(list(DISTINCT userid)) AS users

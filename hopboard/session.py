@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every micro-batch runs the same plans, whose generated classes outnumber the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -1,48 +1,71 @@
 """Feeding a stored log to a streaming job in order, one slice at a time."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopboard.operators.ordered import with_slice_number
+from hopboard.operators.skew import stored_bytes
+from hopboard.session import task_count
 from hopboard.storage import own_scratch
 
-SLICES = 3
+# How much of the stored log one task takes on per micro-batch.
+BYTES_PER_TASK = 128 * 2**20
+# A replay in log order is meant to pass through intermediate results, however small the log.
+MIN_ORDERED_SLICES = 3
 
 
-def even_cuts(log: DataFrame, position: Column, slices: int = SLICES) -> list[int]:
+def slices_needed(log: DataFrame) -> int:
+    """Into how many micro-batches a stored log must be cut to keep each within the cluster's means."""
+    return 1 + stored_bytes(log) // (BYTES_PER_TASK * task_count(log.sparkSession))
+
+
+def even_cuts(log: DataFrame, position: Column, slices: int) -> list[int]:
     """The integer positions that divide ``log`` into at most ``slices`` parts of about equal size."""
+    if slices < 2:
+        return []
     shares = [part / slices for part in range(1, slices)]
-    return sorted(set(log.agg(F.percentile_approx(position, shares, 1000)).first()[0] or [])) if shares else []
+    return sorted(set(log.agg(F.percentile_approx(position, shares, 20 * slices)).first()[0] or []))
 
 
 class Backlog:
     """A log cut into consecutive slices, which :meth:`deliver` hands to :meth:`stream` as whole micro-batches.
 
-    A file stream reads files by age, whatever rows they hold. Jobs that need the log's order read a
-    backlog instead. Cutting takes one pass and no shuffle, and rows of equal position stay together.
+    A file stream reads files by age, whatever rows they hold. Jobs that need an order read a backlog
+    instead. Cutting takes one pass and no shuffle, and rows of equal position stay together.
     """
 
     def __init__(self, log: DataFrame, position: Column, cuts: Sequence[object]):
         self._log = log
-        self.slices = range(len(cuts) + 1)
+        self._sliced = with_slice_number(log, position, F.lit(list(cuts)), len(cuts), "slice")
+        self.undelivered = list(range(len(cuts) + 1))
         folder = own_scratch(log.sparkSession, "backlog")
         self._waiting, self._delivered = folder.child("waiting"), (folder.path / "delivered").make_folder()
-        number = sum(((position >= F.lit(cut)).cast("int") for cut in cuts), F.lit(0))
-        log.withColumn("slice", number).write.partitionBy("slice").parquet(str(self._waiting))
+        self._sliced.write.partitionBy("slice").parquet(str(self._waiting))
 
     @classmethod
-    def by_offset(cls, log: DataFrame, slices: int = SLICES) -> "Backlog":
+    def by_offset(cls, log: DataFrame) -> "Backlog":
         """Cut ``log`` evenly by ``log_offset``."""
-        return cls(log, F.col("log_offset"), even_cuts(log, F.col("log_offset"), slices))
+        offset = F.col("log_offset")
+        return cls(log, offset, even_cuts(log, offset, max(MIN_ORDERED_SLICES, slices_needed(log))))
+
+    def lateness(self) -> int:
+        """A watermark delay that refuses no row: just over the most that any trails an earlier slice."""
+        second = F.unix_seconds("ts")
+        spans = sorted(self._sliced.groupBy("slice").agg(F.min(second), F.max(second)).collect())
+        reached = accumulate((last for _, _, last in spans[:-1]), max)
+        return 2 + max([0, *(time - first for time, (_, first, _) in zip(reached, spans[1:], strict=True))])
 
     def stream(self) -> DataFrame:
         """The delivered slices as a stream."""
         reader = self._log.sparkSession.readStream.schema(self._log.schema)
         return reader.parquet(str(self._delivered), recursiveFileLookup=True)
 
-    def deliver(self, number: int) -> None:
-        """Make one slice visible to the stream, all at once."""
+    def deliver(self) -> None:
+        """Make the next slice visible to the stream, all at once."""
+        number = self.undelivered.pop(0)
         part = self._waiting.child(f"slice={number}")
         if not part.path.exists():
             self._log.limit(0).write.parquet(str(part))

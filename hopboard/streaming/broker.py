@@ -16,9 +16,12 @@ from hopboard.sources.messages import decode_messages, sort_changes, sort_views
 from hopboard.sources.registry import Registry, TableRegistry
 from hopboard.sources.topics import FolderTopics, Topics
 from hopboard.storage import cached, scratch_folder
-from hopboard.streaming.job import REPLAY, StreamJob, StreamOptions
+from hopboard.streaming.job import StreamJob, StreamOptions
 from hopboard.streaming.top_pages import add_ranking_stage
 
+# The views stage reads the user table while the users stage moves it on.
+KEPT_USER_VERSIONS = 60
+
 
 class TopicNames(NamedTuple):
     """The topics that the job consumes and produces."""
@@ -66,6 +69,7 @@ class BrokerJob(StreamJob):
             changes, rejects = sort_changes(decoded)
             self.quarantine(self._names.users).append(rejects, batch)
             self._users.upsert(latest_changes(changes), batch)
+        self._users.vacuum(KEPT_USER_VERSIONS)
 
     def _enrich_views(self, messages: DataFrame, batch: int) -> None:
         changes = self._users.read()
@@ -90,6 +94,6 @@ def top_pages_broker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = FolderTopics(spark, data_dir, f"{home}/topics")
     registry = TableRegistry(read_writer_schemas(spark, data_dir), f"{home}/registry")
     names = TopicNames("pageview_messages", "user_messages")
-    BrokerJob(spark, topics, registry, home, REPLAY, names).finish()
+    BrokerJob(spark, topics, registry, home, StreamOptions(), names).finish()
     produced = topics.produced(names.top_pages).read().toDF("message_key", "payload")
     return decode_messages(produced, registry.schemas(), TOP_PAGE).select("message_key", *TOP_PAGE.names)

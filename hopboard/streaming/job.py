@@ -2,7 +2,7 @@
 
 import signal
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -23,6 +23,9 @@ from hopboard.storage import SharedPath
 FOREVER = 20_000 * 365 * DAY
 END_OF_TIME = 2 * FOREVER
 
+# In a replay, the stages after the first take this many slices at a time.
+SLICES_PER_LATER_BATCH = 3
+
 # Used unless the session sets them. RocksDB keeps state off the heap and checkpoints only what changed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,6 +35,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BatchSink = Callable[[DataFrame, int], object]
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -50,11 +55,6 @@ class StreamOptions:
     zone: str = "UTC"
 
 
-# For stored logs: no view is late, and windows close when the input ends.
-REPLAY = StreamOptions(lateness=None)
-ECHOED_REPLAY = StreamOptions(lateness=None, console_rows=20)
-
-
 class StreamJob:
     """One or more streaming queries, called *stages*, that keep checkpoints and tables under ``home``.
 
@@ -66,7 +66,7 @@ class StreamJob:
         self._stages: dict[str, DataStreamWriter] = {}
         self._clocks: dict[str, SharedPath] = {}
 
-    def add_stage(self, name: str, rows: DataFrame, sink: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+    def add_stage(self, name: str, rows: DataFrame, sink: BatchSink, mode: str = "append") -> None:
         """Add a stage that passes each micro-batch and its number to ``sink``, again after a failure."""
         self.add_writer(name, rows.writeStream.outputMode(mode).foreachBatch(sink))
 
@@ -81,10 +81,14 @@ class StreamJob:
         ticks = seconds.select(F.timestamp_seconds(F.col("value").cast("long")).alias(column))
         return rows.unionByName(ticks, allowMissingColumns=True)
 
-    def with_watermark(self, stage: str, rows: DataFrame) -> DataFrame:
-        """Let the stage's windows close once event time, or a tick, has passed them by the allowed lateness."""
+    def with_watermark(self, rows: DataFrame) -> DataFrame:
+        """Let state be dropped once event time has passed it by the allowed lateness."""
         days, seconds = divmod(FOREVER if self.options.lateness is None else self.options.lateness, DAY)
-        return self.with_ticks(stage, rows, "ts").withWatermark("ts", f"{days} days {seconds} seconds")
+        return rows.withWatermark("ts", f"{days} days {seconds} seconds")
+
+    def with_clock(self, stage: str, rows: DataFrame) -> DataFrame:
+        """A watermark that ticks can move too, for a stage that publishes windows only when they close."""
+        return self.with_watermark(self.with_ticks(stage, rows, "ts"))
 
     def echo(self, rows: DataFrame) -> None:
         """Print the first of the records that a batch has published."""
@@ -114,18 +118,29 @@ class StreamJob:
                 self._clocks[stage].add_file(f"tick-{uuid4().hex}", str(seconds))
             self.catch_up_stage(stage)
 
-    def replay(self, *backlogs: Backlog) -> None:
-        """Feed equally cut backlogs to the first stage slice by slice, and :meth:`finish` with the last."""
-        *earlier, last = backlogs[0].slices
-        with self._query(next(iter(self._stages)), processingTime="0 seconds") as query:
-            for number in earlier if self._clocks else backlogs[0].slices:
+    def feed(self, backlogs: Sequence[Backlog], slices: int) -> None:
+        """Give the first stage the next ``slices`` of equally cut backlogs, one per micro-batch, and stop."""
+        first_stage, *later_stages = self._stages
+        with self._query(first_stage, processingTime="0 seconds") as query:
+            for delivered in range(1, slices + 1):
                 for backlog in backlogs:
-                    backlog.deliver(number)
+                    backlog.deliver()
                 query.processAllAvailable()
-        if self._clocks:
-            for backlog in backlogs:
-                backlog.deliver(last)
-            self.finish()
+                if delivered % SLICES_PER_LATER_BATCH == 0:
+                    for stage in later_stages:
+                        self.catch_up_stage(stage)
+
+    def replay(self, *backlogs: Backlog) -> None:
+        """Work off all that is left of the backlogs, and close every window."""
+        slices = len(backlogs[0].undelivered)
+        if not self._clocks:
+            self.feed(backlogs, slices)
+            return
+        if slices > 1:
+            self.feed(backlogs, slices - 1)
+        for backlog in backlogs:
+            backlog.deliver()
+        self.finish()
 
     def run(self, stop: threading.Event | None = None) -> None:
         """Run all stages until ``stop`` is set or, without one, until SIGINT or SIGTERM. A failure is raised."""
@@ -142,7 +157,10 @@ class StreamJob:
     @contextmanager
     def _query(self, stage: str, **trigger: object) -> Iterator[StreamingQuery]:
         settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-        with session_settings(self.spark, {**settings, "spark.sql.shuffle.partitions": str(task_count(self.spark))}):
+        settings["spark.sql.shuffle.partitions"] = str(task_count(self.spark))
+        # Only a stage with a clock has anything to publish in a batch without input.
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(stage in self._clocks)
+        with session_settings(self.spark, settings):
             query = self._stages[stage].trigger(**trigger).start()
         try:
             yield query

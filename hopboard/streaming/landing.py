@@ -8,9 +8,10 @@ from hopboard.operators.profiles import latest_changes
 from hopboard.plans.common import LOGS_SQL
 from hopboard.sinks.tables import LATEST_OFFSET, BatchLog, Table
 from hopboard.sources.backlog import Backlog
-from hopboard.sources.logs import read_changes, read_views, stream_views
+from hopboard.sources.logs import read_changes, stream_views
 from hopboard.storage import scratch_folder
-from hopboard.streaming.job import REPLAY, StreamJob, StreamOptions
+from hopboard.streaming.job import StreamJob, StreamOptions
+from hopboard.streaming.replay import QUIET, replay_by_offset
 
 # Records that agree in these fields are the same view, whatever their offset and arrival time.
 VIEW_IDENTITY = ["ts", "record_key", "userid", "pageid", "viewtime"]
@@ -43,17 +44,16 @@ class DeduplicationJob(StreamJob):
     """Appends each view once to ``views``, under the lowest offset of the first batch that holds it.
 
     ``dropDuplicates`` would keep an arbitrary offset from that batch, so views are aggregated instead.
-    With a finite lateness, views older than that are forgotten and refused.
+    Repeats share their ``ts``, so a view is remembered for exactly as long as one could still be accepted.
     """
 
     def __init__(self, views: DataFrame, home: str, options: StreamOptions):
         super().__init__(views.sparkSession, home, options)
         self.views = BatchLog(self.spark, f"{home}/views")
-        if options.lateness is not None:
-            views = views.withWatermark("ts", f"{options.lateness} seconds")
         # In a stream the current timestamp identifies the micro-batch, also when that is retried.
         first_sightings = (
-            views.withColumn("batch_time", F.current_timestamp())
+            self.with_watermark(views)
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy(*VIEW_IDENTITY)
             .agg(F.min("log_offset").alias("log_offset"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
             .where("is_new")
@@ -80,7 +80,7 @@ class UserTableJob(StreamJob):
 
 def pageviews_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the view stream in a dated table, quarantining records that lack a required field."""
-    job = IngestJob(stream_views(spark, data_dir), scratch_folder(spark, "ingest"), REPLAY)
+    job = IngestJob(stream_views(spark, data_dir), scratch_folder(spark, "ingest"), QUIET)
     job.catch_up()
     landed = job.read("views").unionByName(job.read("quarantine"))
     return landed.select("log_offset", "ts", "view_date", "userid", "pageid", "viewtime", "status")
@@ -88,16 +88,13 @@ def pageviews_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pageviews_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove redeliveries and sender retries from the view stream, however far apart they arrive."""
-    backlog = Backlog.by_offset(read_views(spark, data_dir))
-    job = DeduplicationJob(backlog.stream(), scratch_folder(spark, "deduplication"), REPLAY)
-    job.replay(backlog)
-    return job.views.read()
+    return replay_by_offset(spark, data_dir, DeduplicationJob).views.read()
 
 
 def users_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a user table current from the streamed changelog, and return it with its deleted keys."""
     backlog = Backlog.by_offset(read_changes(spark, data_dir))
-    job = UserTableJob(backlog.stream(), scratch_folder(spark, "user-table"), REPLAY)
+    job = UserTableJob(backlog.stream(), scratch_folder(spark, "user-table"), QUIET)
     job.replay(backlog)
     return job.users.read()
 

@@ -7,13 +7,11 @@ from hopboard.functions.clock import utc_date
 from hopboard.operators.ranking import BOARD_KEY, ENTRY_KEY, rank_pages
 from hopboard.operators.skew import lookup_join
 from hopboard.operators.windows import Hopping
-from hopboard.plans.common import WITH_KEPT_SQL, hopped_sql, stats_sql
+from hopboard.plans.window_stats import PAGE_STATS_SQL
 from hopboard.sinks.tables import MergeKey, Table, dates_in
-from hopboard.sources.backlog import Backlog
-from hopboard.sources.logs import read_views
-from hopboard.storage import cached, scratch_folder
-from hopboard.streaming.job import ECHOED_REPLAY, REPLAY, StreamJob, StreamOptions
-from hopboard.streaming.top_pages import stream_kept_views
+from hopboard.storage import cached
+from hopboard.streaming.job import StreamJob, StreamOptions
+from hopboard.streaming.replay import ECHOED, on_kept_views, replay_by_offset
 
 
 def changing_page_stats(views: DataFrame, windows: Hopping) -> DataFrame:
@@ -40,9 +38,8 @@ class PageStatsJob(StreamJob):
     def __init__(self, views: DataFrame, home: str, options: StreamOptions):
         super().__init__(views.sparkSession, home, options)
         self.page_stats = Table(self.spark, f"{home}/page_stats", utc_date("window_start"), MergeKey(ENTRY_KEY))
-        if options.lateness is not None:
-            views = views.withWatermark("ts", f"{options.lateness} seconds")
-        self.add_stage("stats", changing_page_stats(views, options.windows), self._update, "update")
+        stats = changing_page_stats(self.with_watermark(views), options.windows)
+        self.add_stage("stats", stats, self._update, "update")
 
     def _update(self, changed: DataFrame, batch: int) -> None:
         stored = self.page_stats.upsert(changed.withColumn("revision", F.lit(batch).cast("long")), batch)
@@ -79,7 +76,8 @@ class RevisedTopPagesJob(PageStatsJob):
         with cached(compared.join(updates, ENTRY_KEY, "left")) as entries:
             new = F.col("new_viewtime")
             candidates = changed.unionByName(entries.where(new.isNull()).select(*changed.columns))
-            unsure = entries.where((new < F.col("total_viewtime")) & (new <= F.col("cut"))).select(*BOARD_KEY).distinct()
+            fell_to_cut = (new < F.col("total_viewtime")) & (new <= F.col("cut"))
+            unsure = entries.where(fell_to_cut).select(*BOARD_KEY).distinct()
             if dates := dates_in(unsure, utc_date("window_start")):
                 all_pages = lookup_join(self.page_stats.read(dates), unsure, BOARD_KEY, typical_facts=changed)
                 outsiders = all_pages.where(F.col("revision") < batch).join(entries, ENTRY_KEY, "left_anti")
@@ -94,18 +92,14 @@ class RevisedTopPagesJob(PageStatsJob):
 
 def window_page_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep view time and distinct users per hopping minute, gender and page current over the streamed log."""
-    backlog = Backlog.by_offset(read_views(spark, data_dir))
-    job = PageStatsJob(stream_kept_views(spark, data_dir, backlog), scratch_folder(spark, "page-stats"), ECHOED_REPLAY)
-    job.replay(backlog)
+    job = replay_by_offset(spark, data_dir, on_kept_views(PageStatsJob, data_dir), ECHOED)
     return job.page_stats.read().drop("revision")
 
 
 def top_pages_revised_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish leaderboards without waiting, revise them for late views, and return their last revisions."""
-    backlog = Backlog.by_offset(read_views(spark, data_dir))
-    job = RevisedTopPagesJob(stream_kept_views(spark, data_dir, backlog), scratch_folder(spark, "revisions"), REPLAY)
-    job.replay(backlog)
-    return job.top_pages.read()
+    return replay_by_offset(spark, data_dir, on_kept_views(RevisedTopPagesJob, data_dir)).top_pages.read()
 
 
-PAGE_STATS_SQL = f"{WITH_KEPT_SQL} {stats_sql(hopped_sql())}"
+# Once all views are in, the updated table equals the batch result.
+FINAL_PAGE_STATS_SQL = PAGE_STATS_SQL

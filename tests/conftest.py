@@ -16,6 +16,12 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Inputs are tiny, so the JVM's optimizing compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.maxPlanStringLength": "20000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "2",
             # A zone with summer time and an odd offset exposes any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",

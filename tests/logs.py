@@ -24,7 +24,8 @@ def seconds_of(instant):
 
 
 def _envelope(offset, t, received, key):
-    return {"log_offset": offset, "ts": at(t), "received_at": at(t if received is None else received), "record_key": key}
+    arrival = t if received is None else received
+    return {"log_offset": offset, "ts": at(t), "received_at": at(arrival), "record_key": key}
 
 
 def view(offset, t, userid, pageid, viewtime=1, received=None, node="node"):
@@ -44,7 +45,8 @@ def message(offset, t, payload, key="node"):
     return _envelope(offset, t, None, key) | {"payload": payload}
 
 
-USERS = [change(n, -100, f"u{n}", gender) for n, gender in enumerate(["FEMALE", "FEMALE", "MALE", "OTHER", "FEMALE"], 1)]
+GENDERS = {"u1": "FEMALE", "u2": "FEMALE", "u3": "MALE", "u4": "OTHER", "u5": "FEMALE"}
+USERS = [change(offset, -100, key, gender) for offset, (key, gender) in enumerate(GENDERS.items(), 1)]
 
 
 def arrow_table(rows, schema):
@@ -90,7 +92,8 @@ REGISTRY = [
 
 def as_message(row):
     """A view or change as a message under the schemas in ``REGISTRY``."""
-    schema_id, layout, record = (PROFILE_SCHEMA_ID, PROFILE, row["profile"]) if "profile" in row else (VIEW_SCHEMA_ID, VIEW, row)
+    schema_id, layout = (PROFILE_SCHEMA_ID, PROFILE) if "profile" in row else (VIEW_SCHEMA_ID, VIEW)
+    record = row.get("profile", row)
     body = record and payload(schema_id, *[avro(0) if record[n] is None else avro(1, record[n]) for n in layout.names])
     return {name: row[name] for name in ENVELOPE.names} | {"payload": body}
 

@@ -16,6 +16,7 @@ from tests.expected import rows_of
 from tests.logs import USERS, at, change, view, write_logs
 
 VIEWS = [view(1, 5, "u1", "a", 10), view(2, 6, "u2", "b", 20), view(3, 900, "u3", "c")]
+FILE_STREAMS = [command for command, options in cli.COMMANDS.items() if "files-per-batch" in options]
 ROOT = Path(__file__).parent.parent
 
 
@@ -60,7 +61,7 @@ def test_an_erasure_fails_while_files_of_an_earlier_run_remain(spark, logs, tmp_
     assert sorted(rows_of(Table(spark, f"{tmp_path}/out/views").read(), "userid")) == [("u2",), ("u3",)]
 
 
-@pytest.mark.parametrize("command", [command for command, options in cli.COMMANDS.items() if "files-per-batch" in options])
+@pytest.mark.parametrize("command", FILE_STREAMS)
 def test_every_file_stream_command_builds_its_job(spark, logs, command):
     words = shlex.split(logs)
     wanted = [word for pair in zip(words[::2], words[1::2]) if pair[0][2:] in cli.COMMANDS[command] for word in pair]

@@ -30,8 +30,9 @@ def test_sample_logs(spark, sample_dir):
 @pytest.mark.parametrize("hold", [60, 15])
 def test_heavy_disorder_chains_many_timers(spark, hold):
     rng = random.Random(hold)
+    users = ["u1", "u2", "u3"]
     views = [
-        view(n, n // 3 - rng.choice([0, rng.randrange(130)]), rng.choice(["u1", "u2", "u3"]), rng.choice("abcdef"), n % 9 - 3)
+        view(n, n // 3 - rng.choice([0, rng.randrange(130)]), rng.choice(users), rng.choice("abcdef"), n % 9 - 3)
         for n in range(600)
     ]
     kept = materialize(enrich(frame(spark, views, VIEW_LOG), lookup_table(frame(spark, USERS, CHANGE_LOG))))

@@ -112,7 +112,8 @@ def test_similar_pages_of_the_sample_logs(spark, sample_dir):
 
 
 def test_pairs_on_the_threshold_are_found_beside_a_crawler(spark, large_cluster):
-    visits = [(f"{n}{side}", f"u{n}-{user + shift}") for n in range(60) for side, shift in (("a", 0), ("b", 4)) for user in range(11)]
+    sides = {"a": range(11), "b": range(4, 15)}
+    visits = [(f"{n}{side}", f"u{n}-{user}") for n in range(60) for side, users in sides.items() for user in users]
     visits += [(page, user) for page in {page for page, _ in visits} for user in ("crawler", "crawler", "", None)]
     views = [view(offset, 0, user, page) for offset, (page, user) in enumerate(visits)]
     assert_similar_pages(navigation.similar_pages(frame(spark, views, VIEW_LOG)), views)

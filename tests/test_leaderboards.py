@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from hopboard.functions.clock import clock_text
 from hopboard.operators.profiles import enrich, enrich_asof, lookup_table
@@ -155,7 +154,7 @@ def test_impossible_windows_are_rejected(shape):
 
 def test_clock_text_ignores_the_sessions_summer_time(spark):
     # 02:30 does not exist in the session's zone on the first date, and comes twice in Berlin on the second.
-    instants = [datetime(2024, month, day, hour, 30, tzinfo=UTC) for month, day, hour in [(3, 10, 2), (10, 27, 0), (10, 27, 1)]]
+    instants = [datetime(2024, *hour, 30, tzinfo=UTC) for hour in [(3, 10, 2), (10, 27, 0), (10, 27, 1)]]
     texts = spark.createDataFrame([(instant,) for instant in instants], "ts timestamp")
     assert rows_of(texts, clock_text("ts").alias("utc"), clock_text("ts", "Europe/Berlin").alias("local")) == [
         ("2024-03-10T02:30:00", "2024-03-10T03:30:00"),

@@ -29,7 +29,12 @@ def interrupt(*arguments):
 
 
 def test_view_loads_correct_old_windows_and_can_be_repeated_or_resumed(spark, tmp_path, monkeypatch):
-    log = [view(1, 5, "u1", "a", 10), view(2, 6, "u1", "b", 7), view(3, 7, "u2", "b", 7, DAY), view(4, 2 * DAY, "u1", "c")]
+    log = [
+        view(1, 5, "u1", "a", 10),
+        view(2, 6, "u1", "b", 7),
+        view(3, 7, "u2", "b", 7, received=DAY),
+        view(4, 2 * DAY, "u1", "c"),
+    ]
     inputs = frame(spark, log, VIEW_LOG), lookup_table(frame(spark, USERS, CHANGE_LOG))
     first, second, third = (date(2024, 10, day) for day in (26, 27, 28))
     loader = LeaderboardLoader(spark, str(tmp_path), MINUTELY, top=1)

@@ -16,7 +16,7 @@ from hopboard.sources import registry
 from hopboard.sources.logs import AVRO_FILES, read_changes, read_views
 from hopboard.sources.topics import FolderTopics, from_kafka_records
 from hopboard.streaming.broker import BrokerJob, top_pages_broker_stream
-from hopboard.streaming.job import REPLAY
+from hopboard.streaming.job import StreamOptions
 from hopboard.streaming.top_pages import KEYED_TOP_PAGES_SQL
 from tests.expected import assert_matches_sql, read_rows, rows_of
 from tests.logs import (
@@ -164,11 +164,11 @@ def test_the_topic_job_follows_users_and_new_schemas_across_a_restart(spark, tmp
 
     users.add(as_message(change(1, 0, "u1", "MALE")))
     views.add(as_message(view(1, 5, "u1", "a", 10)), message(2, 5, b"junk"))
-    BrokerJob(spark, topics, schemas, f"{tmp_path}/job", REPLAY).catch_up()
+    BrokerJob(spark, topics, schemas, f"{tmp_path}/job", StreamOptions(lateness=None)).catch_up()
     newer = schemas.register("pageviews-value", record_schema(pageid="string", userid="string", viewtime="long"))
     users.add(as_message(change(2, 6, "u1", "OTHER")))
     views.add(message(3, 7, payload(newer, "b", "u1", 20)), message(4, 8, payload(newer, "c", "u1", 30)))
-    job = BrokerJob(spark, topics, schemas, f"{tmp_path}/job", REPLAY)
+    job = BrokerJob(spark, topics, schemas, f"{tmp_path}/job", StreamOptions(lateness=None))
     job.finish()
 
     output_id = schemas.register("top_pages-value", TOP_PAGE_AVRO)
@@ -190,7 +190,8 @@ def test_kafka_records_become_a_message_log(spark):
 
 
 def test_the_registry_client_pages_through_schemas_and_registers(spark, monkeypatch):
-    listed = [{"id": number, "subject": subject, "version": 1, "schema": "{}"} for number, subject in [(1, "a"), (1, "b"), (300, "c")]]
+    ids = {"a": 1, "b": 1, "c": 300}
+    listed = [{"id": number, "subject": subject, "version": 1, "schema": "{}"} for subject, number in ids.items()]
 
     def respond(request, timeout):
         if request.data:

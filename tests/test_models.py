@@ -91,7 +91,8 @@ def test_segments_are_settled_and_beat_a_split_by_volume(spark, request, folder)
         by_user[row["userid"]].append(row)
     rows = sorted(rows_of(viewer_segments(spark, data_dir)), key=lambda row: (row[1], row[0]))
     assert {row[0]: row[1:4] for row in rows} == {
-        user: (len(own), len({row["pageid"] for row in own}), len(set(map(hour_of, own)))) for user, own in by_user.items()
+        user: (len(own), len({row["pageid"] for row in own}), len(set(map(hour_of, own))))
+        for user, own in by_user.items()
     }
 
     points = np.log1p([row[1:4] for row in rows])

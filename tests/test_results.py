@@ -18,6 +18,8 @@ from hopboard.plans import (
     users,
     window_stats,
 )
+from hopboard.sources import backlog
+from hopboard.sources.logs import read_views
 from hopboard.streaming import activity, broker, landing, live_profiles, retention, revisions, top_pages
 from tests.expected import assert_matches_sql
 
@@ -31,6 +33,7 @@ JOBS = {
     leaderboards.top_pages_by_reach: leaderboards.TOP_PAGES_BY_REACH_SQL,
     board_analysis.leaderboard_moves: board_analysis.RANK_MOVES_SQL,
     board_analysis.leaderboard_streaks: board_analysis.RANK_STREAKS_SQL,
+    board_analysis.leaderboard_cut_margins: board_analysis.CUT_MARGINS_SQL,
     board_analysis.leaderboard_gender_overlap: board_analysis.GENDER_OVERLAP_SQL,
     board_analysis.leaderboard_dominant_viewers: board_analysis.DOMINANT_VIEWERS_SQL,
     board_analysis.leaderboard_audience_overlap: board_analysis.AUDIENCE_OVERLAP_SQL,
@@ -44,6 +47,7 @@ JOBS = {
     enrichment.profile_drift_report: enrichment.PROFILE_DRIFT_SQL,
     lateness.lateness_report: lateness.LATENESS_SQL,
     lateness.leaderboard_late_corrections: lateness.LATE_CORRECTIONS_SQL,
+    messages.message_schema_usage: messages.SCHEMA_USAGE_SQL,
     messages.top_pages_avro_files: messages.EXPORTED_PAGES_SQL,
     navigation.page_transitions: navigation.NEXT_PAGES_SQL,
     pages.page_stats_rollup: pages.STATS_ROLLUP_SQL,
@@ -55,6 +59,7 @@ JOBS = {
     users.audience_size_daily: users.DAILY_AUDIENCE_SQL,
     users.user_identity_groups: users.IDENTITY_GROUPS_SQL,
     window_stats.window_traffic: window_stats.SITE_TRAFFIC_SQL,
+    window_stats.window_page_stats_replay: window_stats.PAGE_STATS_SQL,
     window_stats.window_user_sets: window_stats.USER_SETS_SQL,
     window_stats.window_stats_updates: window_stats.STATS_UPDATES_SQL,
     activity.trending_pages_stream: activity.TRENDING_PAGES_SQL,
@@ -66,7 +71,7 @@ JOBS = {
     live_profiles.top_pages_live_profiles_stream: live_profiles.TOP_PAGES_ON_ARRIVAL_SQL,
     live_profiles.late_profile_recovery_stream: live_profiles.RECOVERED_VIEWS_SQL,
     retention.top_pages_late_cutoff_stream: retention.TOP_PAGES_WITHIN_RETENTION_SQL,
-    revisions.window_page_stats_stream: revisions.PAGE_STATS_SQL,
+    revisions.window_page_stats_stream: revisions.FINAL_PAGE_STATS_SQL,
     top_pages.top_pages_stream: top_pages.KEYED_TOP_PAGES_SQL,
     top_pages.top_pages_restart_stream: top_pages.TOP_PAGES_ACROSS_RESTART_SQL,
     top_pages.top_pages_minute_report_stream: top_pages.MINUTE_REPORTS_SQL,
@@ -95,6 +100,21 @@ def test_odd_and_skewed_logs_on_a_large_cluster(spark, odd_dir, large_cluster, j
     assert assert_matches_sql(job(spark, odd_dir), odd_dir, JOBS[job]) > 0
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        top_pages.top_pages_stream,
+        top_pages.top_pages_restart_stream,
+        retention.top_pages_late_cutoff_stream,
+        live_profiles.top_pages_live_profiles_stream,
+    ],
+)
+def test_logs_too_large_for_a_few_batches(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(backlog, "BYTES_PER_TASK", 3000)
+    assert backlog.slices_needed(read_views(spark, odd_dir)) > backlog.MIN_ORDERED_SLICES
+    assert assert_matches_sql(job(spark, odd_dir), odd_dir, JOBS[job]) > 0
+
+
 @pytest.mark.parametrize("job", [*JOBS, *JOBS_WITHOUT_SQL])
 def test_empty_logs_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

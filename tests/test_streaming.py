@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from hopboard.operators.profiles import enrich_stream
 from hopboard.operators.windows import MINUTELY, Hopping
 from hopboard.plans.leaderboards import TOP_PAGES_SQL
 from hopboard.schemas import CHANGE_LOG
@@ -15,15 +16,16 @@ from hopboard.sinks.tables import Table
 from hopboard.sources.backlog import Backlog
 from hopboard.sources.logs import read_views
 from hopboard.streaming import activity, landing
-from hopboard.streaming.job import REPLAY, StreamJob, StreamOptions
+from hopboard.streaming.job import StreamJob, StreamOptions
 from hopboard.streaming.live_profiles import LiveProfilesJob, ProfileRecoveryJob
 from hopboard.streaming.retention import BoundedRetentionJob
 from hopboard.streaming.revisions import RevisedTopPagesJob, top_pages_revised_stream
-from hopboard.streaming.top_pages import TopPagesJob, enrich_stream
+from hopboard.streaming.top_pages import TopPagesJob
 from tests.expected import assert_matches_sql, rows_of
 from tests.logs import DAY, HOUR, USERS, Inbox, at, change, frame, view
 
-BY_MINUTE = replace(REPLAY, windows=MINUTELY)
+PATIENT = StreamOptions(lateness=None)
+BY_MINUTE = replace(PATIENT, windows=MINUTELY)
 ENTRY = ["pageid", "total_viewtime", "unique_users"]
 
 
@@ -124,9 +126,9 @@ def test_last_revisions_equal_a_full_rebuild(spark, odd_dir, large_cluster):
     assert len(revisions) == len({revision[:2] for revision in revisions})
 
 
-def test_retention_follows_stream_time_within_a_batch_and_across_restarts(spark, views, kept, home, catch_up_with_crash):
+def test_retention_follows_stream_time_within_and_across_batches(spark, views, kept, home, catch_up_with_crash):
     def job():
-        return BoundedRetentionJob(kept, home, REPLAY)
+        return BoundedRetentionJob(kept, home, PATIENT)
 
     views.add(view(1, 5, "u1", "p", 1), view(2, DAY - 30, "u1", "z"), view(3, 5, "u1", "p", 10))
     job().catch_up()
@@ -151,12 +153,13 @@ def test_views_wait_for_a_lagging_changelog(views, changes, home, catch_up_with_
     job().finish()
 
     genders = rows_of(job().top_pages.read(), "pageid", "gender", "total_viewtime")
-    assert sorted(genders) == [("at 10", "MALE", 1), ("at 20", "OTHER", 1), ("at 30", "OTHER", 1), ("late", "FEMALE", 1)]
+    expected = [("at 10", "MALE", 1), ("at 20", "OTHER", 1), ("at 30", "OTHER", 1), ("late", "FEMALE", 1)]
+    assert sorted(genders) == expected
 
 
 def test_waiting_views_survive_a_restart_and_expire_beside_a_quiet_changelog(views, changes, home):
     def job():
-        return ProfileRecoveryJob(views.stream(), changes.stream(), home, REPLAY, patience=60)
+        return ProfileRecoveryJob(views.stream(), changes.stream(), home, PATIENT, patience=60)
 
     views.add(view(1, 0, "in time", "p"), view(2, 0, "too late", "p"))
     job().catch_up()
@@ -171,7 +174,7 @@ def test_waiting_views_survive_a_restart_and_expire_beside_a_quiet_changelog(vie
 
 def test_repeats_are_recognised_across_restarts(views, home, catch_up_with_crash):
     def job():
-        return landing.DeduplicationJob(views.stream(), home, REPLAY)
+        return landing.DeduplicationJob(views.stream(), home, PATIENT)
 
     views.add(view(2, 0, None, "p"), view(1, 0, None, "p"), view(3, 400 * DAY, "u1", "p"))
     job().catch_up()
@@ -182,7 +185,7 @@ def test_repeats_are_recognised_across_restarts(views, home, catch_up_with_crash
 
 def test_an_older_change_delivered_later_revives_nobody(changes, home, catch_up_with_crash):
     def job():
-        return landing.UserTableJob(changes.stream(), home, REPLAY)
+        return landing.UserTableJob(changes.stream(), home, PATIENT)
 
     changes.add(change(5, 0, "gone", None), change(6, 0, "here", "MALE"))
     job().catch_up()
@@ -195,7 +198,7 @@ def test_an_older_change_delivered_later_revives_nobody(changes, home, catch_up_
 def test_ingestion_resumes_and_divides_by_date(views, home, tmp_path):
     for offset, t in ((1, -1), (3, 0)):
         views.add(view(offset, t, None, "p"), view(offset + 1, t, "u1", None))
-        job = landing.IngestJob(views.stream(), home, REPLAY)
+        job = landing.IngestJob(views.stream(), home, PATIENT)
         job.catch_up()
     assert sorted(rows_of(job.read("views"), "log_offset")) == [(1,), (3,)]
     assert Counter(rows_of(job.read("quarantine"), "status")) == {("no_pageid",): 2}
@@ -235,7 +238,7 @@ def test_results_are_whole_when_state_is_evicted_along_the_way(spark, odd_dir, h
 def test_a_live_run_stops_on_request_and_raises_failures(spark, views, home):
     views.add(view(1, 0, "u1", "p"))
     stop = threading.Event()
-    healthy, failing = StreamJob(spark, home, REPLAY), StreamJob(spark, home, REPLAY)
+    healthy, failing = StreamJob(spark, home, PATIENT), StreamJob(spark, home, PATIENT)
     healthy.add_stage("healthy", views.stream(), lambda rows, batch: stop.set())
     failing.add_stage("bystander", views.stream(), lambda rows, batch: None)
     failing.add_stage("failing", views.stream(), lambda rows, batch: 1 / 0)
