@@ -14,7 +14,7 @@ from hopboard.models import forecast, recommendations, segments
 from hopboard.operators.profiles import enrich_stream, lookup_table
 from hopboard.operators.ranking import TOP
 from hopboard.operators.stream_time import RETENTION
-from hopboard.operators.windows import HOPPING_MINUTE, Hopping, approx_page_stats, page_stats
+from hopboard.operators.windows import HOPPING_MINUTE, Hopping, approx_page_aggregation, exact_page_aggregation
 from hopboard.plans import (
     board_analysis,
     corrections,
@@ -92,6 +92,11 @@ def _seconds_or_any(text: str) -> int | None:
     return None if text == "any" else int(text)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
@@ -115,6 +120,7 @@ OPTIONS = {
     "date": {"type": date.fromisoformat, "required": True, "help": "UTC arrival date to load"},
     "published-at": {"type": _instant, "required": True, "help": "arrival time up to which the table knows profiles"},
     "lateness": {"type": _seconds_or_any, "default": MINUTE, "help": "seconds that a view may be late, or 'any'"},
+    "memory": {"type": int, "dest": "lateness", "help": "seconds to remember views, refusing older ones; else forever"},
     "retention": {"type": int, "default": RETENTION, "help": "seconds after its start until a window refuses views"},
     "patience": {"type": _seconds_or_any, "default": MINUTE, "help": "seconds to wait for a quiet changelog, or 'any'"},
     "interval": {"type": int, "default": MINUTE, "help": "least seconds between micro-batches"},
@@ -127,6 +133,7 @@ OPTIONS = {
         "help": "run until a signal, until the present input is read, or also close all windows for good",
     },
     "servers": {"required": True, "help": "Kafka bootstrap servers"},
+    "kafka": {"type": _setting, "action": "append", "metavar": "NAME=VALUE", "help": "an option of the connector"},
     "registry": {"required": True, "help": "URL of the schema registry"},
     "topics": {"nargs": 3, "default": broker.TopicNames(), "metavar": "TOPIC", "help": "views, users and output topic"},
 }
@@ -249,7 +256,7 @@ def show(spark: SparkSession, args: Arguments) -> None:
 @command("views", "users", *FILE_STREAM, *RANKING, "lateness", "approximate")
 def stream(spark: SparkSession, args: Arguments) -> StreamJob:
     """Publish each leaderboard once, when its window has closed."""
-    stats = approx_page_stats if args.approximate else page_stats
+    stats = approx_page_aggregation if args.approximate else exact_page_aggregation
     return top_pages.TopPagesJob(_kept_stream(spark, args), args.output, _options(args), stats)
 
 
@@ -272,10 +279,10 @@ def stream_live_profiles(spark: SparkSession, args: Arguments) -> StreamJob:
     return live_profiles.LiveProfilesJob(*streams, args.output, _options(args), args.patience)
 
 
-@command("servers", "registry", "topics", *STREAM, *RANKING, "lateness")
+@command("servers", "kafka", "registry", "topics", *STREAM, *RANKING, "lateness")
 def stream_topics(spark: SparkSession, args: Arguments) -> StreamJob:
     """Consume views and users from Kafka, and produce encoded leaderboard records."""
-    topics, registry = KafkaTopics(spark, args.servers), HttpRegistry(spark, args.registry)
+    topics, registry = KafkaTopics(spark, args.servers, dict(args.kafka or [])), HttpRegistry(spark, args.registry)
     return broker.BrokerJob(spark, topics, registry, args.output, _options(args), broker.TopicNames(*args.topics))
 
 
@@ -298,7 +305,7 @@ def stream_ingest(spark: SparkSession, args: Arguments) -> StreamJob:
     return landing.IngestJob(_view_stream(spark, args), args.output, _options(args))
 
 
-@command("views", *FILE_STREAM, "lateness")
+@command("views", *FILE_STREAM, "memory")
 def stream_dedup(spark: SparkSession, args: Arguments) -> StreamJob:
     """Remove redeliveries and retries from the view stream."""
     return landing.DeduplicationJob(_view_stream(spark, args), args.output, _options(args))
@@ -331,7 +338,7 @@ def stream_sessions(spark: SparkSession, args: Arguments) -> StreamJob:
 def parse(argv: Sequence[str] | None = None) -> Arguments:
     """Read a command line."""
     parser = argparse.ArgumentParser(prog="hopboard", description=__doc__)
-    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=_setting, action="append", metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, options in COMMANDS.items():
         summary = inspect.getdoc(function)
@@ -357,13 +364,13 @@ def execute(spark: SparkSession, args: Arguments) -> None:
     elif args.until == "caught-up":
         job.catch_up()
     else:
-        job.finish(rate_limited=bool(getattr(args, "files_per_batch", None)))
+        job.finish(rate_limited=True)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 0 after success or a requested stop, and 1 after a failure."""
     args = parse(argv)
-    spark = build_session(f"hopboard {args.command.__name__}", dict(pair.split("=", 1) for pair in args.conf))
+    spark = build_session(f"hopboard {args.command.__name__}", dict(args.conf or []))
     try:
         execute(spark, args)
     except Exception:

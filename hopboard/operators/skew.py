@@ -45,7 +45,9 @@ def scatter(rows: DataFrame) -> Column:
     """
     with suppress(AnalysisException):
         position = rows.metadataColumn("_metadata")
-        if "row_index" in rows.select(position).schema[0].dataType.names:
+        # A deduplicated row has the position of whichever copy happened to come first.
+        stable = "Deduplicate" not in rows._jdf.queryExecution().analyzed().toString()
+        if stable and "row_index" in rows.select(position).schema[0].dataType.names:
             return F.xxhash64(position["row_index"])
     return F.xxhash64(F.spark_partition_id(), *rows.columns)
 

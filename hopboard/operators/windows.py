@@ -6,8 +6,9 @@ only once per bundle: fewer than two times instead of six for the hopping minute
 state shrink by the same factor, and bundles are unpacked into windows once they are aggregated.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,78 +74,99 @@ def in_each_window(rows: DataFrame, windows: Hopping) -> DataFrame:
 
 def _bundled(rows: DataFrame, windows: Hopping, closed_until: str | None = None) -> tuple[DataFrame, dict[int, Column]]:
     """Copy rows to their bundles, and give the condition for lying in the window at each offset."""
-    bundle_start = F.unix_seconds("span.start")
-    elapsed = F.unix_seconds("ts") - bundle_start
-    inside = {offset: elapsed.between(offset, offset + windows.size - 1) for offset in windows.offsets}
+    latest_start = F.unix_seconds("ts")
+    too_early = latest_start - windows.size
     if closed_until:
-        last_closed = F.unix_seconds(closed_until) - bundle_start
-        inside = {offset: condition & (last_closed < offset) for offset, condition in inside.items()}
-    return rows.select(windows.span().alias("span"), "*"), inside
-
-
-def _unbundled(
-    bundles: DataFrame, windows: Hopping, keys: Sequence[str], measures: Sequence[str], occupied: Column
-) -> DataFrame:
-    """Turn the columns ``<measure>_<offset>`` of each bundle into one row per occupied window."""
-    each_window = [
-        F.struct(
-            add_seconds("span.start", offset).alias("window_start"),
-            *[F.col(f"{name}_{offset}").alias(name) for name in measures],
-        )
-        for offset in windows.offsets
-    ]
+        too_early = F.greatest(too_early, F.unix_seconds(closed_until))
+    first_start = F.unix_seconds("span.start")
+    bundled = rows.select(windows.span().alias("span"), "*").withColumns(
+        {"_after": too_early - first_start, "_up_to": latest_start - first_start}
+    )
+    return bundled, {offset: F.expr(f"_after < {offset} AND {offset} <= _up_to") for offset in windows.offsets}
+
+
+def _unbundled(bundles: DataFrame, windows: Hopping, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Turn the columns ``<measure>_<offset>`` into one row per window in which the first measure is set."""
+    fields = {offset: ", ".join(f"{name}_{offset} AS {name}" for name in measures) for offset in windows.offsets}
+    each_window = [F.expr(f"struct({offset} AS offset, {fields[offset]})") for offset in fields]
     return (
-        bundles.select(*keys, F.inline(F.array(*each_window)))
-        .where(occupied)
+        bundles.select("span", *keys, F.inline(F.array(*each_window)))
+        .where(F.isnotnull(measures[0]))
+        .withColumn("window_start", add_seconds("span.start", F.col("offset")))
         .select("window_start", windows.end(), *keys, *measures)
     )
 
 
+class Aggregation(NamedTuple):
+    """A window aggregate in two steps: ``partials`` per bundle, and a function that completes them.
+
+    Only the first step needs state in a stream. A bundle's partials are all released in the same
+    micro-batch, so ``complete`` can run on that batch as ordinary batch code.
+    """
+
+    partials: DataFrame
+    complete: Callable[[DataFrame], DataFrame]
+
+    def result(self) -> DataFrame:
+        return self.complete(self.partials)
+
+
+class Distinct(NamedTuple):
+    """Asks for the column ``name``: ``tally`` applied to the distinct non-null values of ``column``."""
+
+    name: str
+    column: str
+    tally: Callable[[Column], Column] = F.count
+
+
 def window_totals(
     rows: DataFrame,
     windows: Hopping,
     keys: Sequence[str],
     sums: Mapping[str, Column],
-    distinct: tuple[str, str] | None = None,
+    distinct: Distinct | None = None,
     closed_until: str | None = None,
-) -> DataFrame:
-    """Sum named values per window and ``keys``. The first of ``sums`` must never be null.
+) -> Aggregation:
+    """Sum named values per window and ``keys``. Rows in which the first of ``sums`` is null do not count.
 
-    ``distinct=(name, column)`` adds the exact number of non-null values of a column. It is counted by
-    grouping twice rather than by collecting sets, so a huge audience is spread over all tasks and no
-    state row grows with it. ``closed_until`` names a timestamp column: windows that start at or before it
-    refuse the row.
+    ``distinct`` values are found by grouping twice rather than by collecting sets, so a huge audience is
+    spread over all tasks and no state row grows with it. ``closed_until`` names a timestamp column:
+    windows that start at or before it refuse the row.
     """
     bundled, inside = _bundled(rows, windows, closed_until)
     parts = {f"{name}_{offset}": F.when(inside[offset], value) for name, value in sums.items() for offset in inside}
-    part_sums = [F.sum(value).alias(name) for name, value in parts.items()]
+    groups = bundled.groupBy("span", *keys, *([distinct.column] if distinct else []))
+    partials = groups.agg(*[F.sum(part).alias(name) for name, part in parts.items()])
     witness = next(iter(sums))
-    if distinct is None:
-        bundles = bundled.groupBy("span", *keys).agg(*part_sums)
-        return _unbundled(bundles, windows, keys, list(sums), F.isnotnull(witness))
 
-    count_name, member = distinct
-    counts = [
-        F.count(F.when(F.isnotnull(f"{witness}_{offset}"), F.col(member))).alias(f"{count_name}_{offset}")
-        for offset in inside
-    ]
-    per_member = bundled.groupBy("span", *keys, member).agg(*part_sums)
-    bundles = per_member.groupBy("span", *keys).agg(*[F.sum(name).alias(name) for name in parts], *counts)
-    return _unbundled(bundles, windows, keys, [*sums, count_name], F.isnotnull(witness))
+    def complete(bundles: DataFrame) -> DataFrame:
+        if distinct is None:
+            return _unbundled(bundles, windows, keys, list(sums))
+        members = {offset: F.expr(f"nvl2({witness}_{offset}, {distinct.column}, null)") for offset in inside}
+        tallies = [distinct.tally(member).alias(f"{distinct.name}_{offset}") for offset, member in members.items()]
+        totals = bundles.groupBy("span", *keys).agg(*[F.sum(name).alias(name) for name in parts], *tallies)
+        return _unbundled(totals, windows, keys, [*sums, distinct.name])
 
+    return Aggregation(partials, complete)
 
-def page_stats(
+
+def exact_page_aggregation(
     views: DataFrame, windows: Hopping = HOPPING_MINUTE, segment: str = "gender", closed_until: str | None = None
-) -> DataFrame:
+) -> Aggregation:
     """``total_viewtime`` and exact ``unique_users`` of enriched views per window, segment and page."""
-    sums = {"total_viewtime": F.col("viewtime")}
-    return window_totals(views, windows, [segment, "pageid"], sums, ("unique_users", "userid"), closed_until)
+    sums, users = {"total_viewtime": F.col("viewtime")}, Distinct("unique_users", "userid")
+    return window_totals(views, windows, [segment, "pageid"], sums, users, closed_until)
+
+
+def page_stats(views: DataFrame, windows: Hopping = HOPPING_MINUTE, segment: str = "gender") -> DataFrame:
+    """The result of :func:`exact_page_aggregation`."""
+    return exact_page_aggregation(views, windows, segment).result()
 
 
 def page_totals(views: DataFrame, windows: Hopping = HOPPING_MINUTE, closed_until: str | None = None) -> DataFrame:
     """:func:`page_stats` without the user count, which saves a shuffle."""
     sums = {"total_viewtime": F.col("viewtime")}
-    return window_totals(views, windows, ["gender", "pageid"], sums, closed_until=closed_until)
+    return window_totals(views, windows, ["gender", "pageid"], sums, closed_until=closed_until).result()
 
 
 def running_page_stats(views: DataFrame, windows: Hopping = HOPPING_MINUTE) -> DataFrame:
@@ -162,7 +184,7 @@ def running_page_stats(views: DataFrame, windows: Hopping = HOPPING_MINUTE) -> D
     rows = GroupOrder(layout, page, ["log_offset"]).running_sums(rows, **steps)
 
     keys = ["log_offset", "gender", "pageid"]
-    return _unbundled(rows, windows, keys, ["total_viewtime", "unique_users"], F.isnotnull("total_viewtime"))
+    return _unbundled(rows, windows, keys, ["total_viewtime", "unique_users"])
 
 
 def user_sketch(counted: Column | None = None) -> Column:
@@ -171,12 +193,12 @@ def user_sketch(counted: Column | None = None) -> Column:
     return F.hll_sketch_agg(user if counted is None else F.when(counted, user), SKETCH_BITS)
 
 
-def approx_page_stats(views: DataFrame, windows: Hopping = HOPPING_MINUTE) -> DataFrame:
-    """:func:`page_stats` with ``approx_users`` from a sketch, whose size is bounded whatever the audience."""
+def approx_page_aggregation(views: DataFrame, windows: Hopping = HOPPING_MINUTE) -> Aggregation:
+    """Exact ``total_viewtime``, and ``approx_users`` from a sketch whose size is bounded whatever the audience."""
     bundled, inside = _bundled(views, windows)
     keys = ["gender", "pageid"]
     bundles = bundled.groupBy("span", *keys).agg(
         *[F.sum(F.when(inside[offset], F.col("viewtime"))).alias(f"total_viewtime_{offset}") for offset in inside],
         *[F.hll_sketch_estimate(user_sketch(inside[offset])).alias(f"approx_users_{offset}") for offset in inside],
     )
-    return _unbundled(bundles, windows, keys, ["total_viewtime", "approx_users"], F.isnotnull("total_viewtime"))
+    return Aggregation(bundles, lambda closed: _unbundled(closed, windows, keys, ["total_viewtime", "approx_users"]))

@@ -7,7 +7,7 @@ from hopboard.functions.clock import DAY, HOUR, MINUTE
 from hopboard.functions.keys import composite_key, key_head, message_key
 from hopboard.operators.profiles import enrich, enrich_asof, lookup_table
 from hopboard.operators.ranking import BOARD_KEY, TOP, longest_viewed, top_k, top_pages
-from hopboard.operators.windows import HOPPING_MINUTE, HOURLY, Hopping, page_stats, window_totals
+from hopboard.operators.windows import HOPPING_MINUTE, HOURLY, Distinct, Hopping, page_stats, window_totals
 from hopboard.plans.common import (
     WITH_KEPT_ASOF_SQL,
     WITH_KEPT_SQL,
@@ -50,8 +50,8 @@ def board_documents(views: DataFrame, windows: Hopping = HOPPING_MINUTE, top: in
     entry = F.struct("pageid", "total_viewtime", "unique_users").alias("entry")
     viewtime = {"all_viewtime": F.col("viewtime")}
     ranked = top_pages(views, windows, top).select(*BOARD_KEY, F.struct("rank", entry).alias("ranked"))
-    audience = window_totals(views, windows, ["gender"], viewtime, ("all_users", "userid"))
-    catalogue = window_totals(views, windows, ["gender"], viewtime, ("page_count", "pageid"))
+    audience = window_totals(views, windows, ["gender"], viewtime, Distinct("all_users", "userid")).result()
+    catalogue = window_totals(views, windows, ["gender"], viewtime, Distinct("page_count", "pageid")).result()
     return (
         ranked.unionByName(audience, allowMissingColumns=True)
         .unionByName(catalogue, allowMissingColumns=True)

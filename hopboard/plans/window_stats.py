@@ -3,15 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopboard.operators.ranking import ENTRY_KEY
-from hopboard.operators.windows import (
-    HOPPING_MINUTE,
-    Hopping,
-    in_each_window,
-    page_stats,
-    running_page_stats,
-    window_totals,
-)
+from hopboard.operators.windows import HOPPING_MINUTE, Distinct, Hopping, page_stats, running_page_stats, window_totals
 from hopboard.plans.common import (
     LOGS_SQL,
     WITH_KEPT_SQL,
@@ -28,8 +20,8 @@ def site_traffic(views: DataFrame, windows: Hopping = HOPPING_MINUTE) -> DataFra
     """Views, view time, distinct users and distinct pages of the raw log, per window."""
     count = {"views": F.lit(1)}
     viewtime = {"total_viewtime": F.coalesce("viewtime", F.lit(0))}
-    users = window_totals(views, windows, [], count | viewtime, ("unique_users", "userid"))
-    pages = window_totals(views, windows, [], count, ("unique_pages", "pageid"))
+    users = window_totals(views, windows, [], count | viewtime, Distinct("unique_users", "userid")).result()
+    pages = window_totals(views, windows, [], count, Distinct("unique_pages", "pageid")).result()
     return users.join(pages.select("window_start", "unique_pages"), "window_start")
 
 
@@ -39,12 +31,10 @@ def audience_records(views: DataFrame, windows: Hopping = HOPPING_MINUTE) -> Dat
     A record holds its whole audience by definition. Views are reduced to one row per user before that,
     so only the audience itself, never the traffic, is gathered in one place.
     """
-    per_user = in_each_window(views, windows).groupBy(*ENTRY_KEY, "userid").agg(F.sum("viewtime").alias("viewtime"))
-    members = F.sort_array(F.collect_list("userid"))
-    return per_user.groupBy("window_start", windows.end(), "gender", "pageid").agg(
-        F.sum("viewtime").alias("total_viewtime"),
-        F.map_from_arrays(members, F.array_repeat(F.lit(True), F.size(members))).alias("users"),
-    )
+    sums, users = {"total_viewtime": F.col("viewtime")}, Distinct("users", "userid", F.collect_list)
+    records = window_totals(views, windows, ["gender", "pageid"], sums, users).result()
+    members = F.sort_array("users")
+    return records.withColumn("users", F.map_from_arrays(members, F.array_repeat(F.lit(True), F.size("users"))))
 
 
 def window_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from hopboard.operators.pagerank import page_rank
-from hopboard.operators.windows import approx_page_stats, page_stats
+from hopboard.operators.windows import approx_page_aggregation, page_stats
 from hopboard.plans import navigation, summaries
 from hopboard.plans.leaderboards import TOP_PAGES_SQL
 from hopboard.plans.pages import STATS_ROLLUP_SQL, stats_rollup
@@ -44,7 +44,8 @@ def test_streamed_rankings_are_exact_and_their_user_counts_close(spark, odd_dir)
 
 
 def test_user_counts_of_large_audiences_are_close(crowd):
-    estimates, exact = (by_other_columns(rows_of(stats(crowd))) for stats in (approx_page_stats, page_stats))
+    estimates = by_other_columns(rows_of(approx_page_aggregation(crowd).result()))
+    exact = by_other_columns(rows_of(page_stats(crowd)))
     assert max(exact.values()) > 30_000
     assert_close_counts(estimates, exact)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hopboard.operators import ranking
 from hopboard.operators.components import connected_components
 from hopboard.operators.ordered import GroupOrder, join_asof
-from hopboard.operators.skew import Lanes, find_hot_keys, fits_broadcast, lookup_join
+from hopboard.operators.skew import Lanes, find_hot_keys, fits_broadcast, lookup_join, scatter
 from hopboard.session import session_settings
 from hopboard.storage import materialize
 from tests.expected import rows_of
@@ -44,6 +44,19 @@ def test_exact_copies_get_different_lanes(spark, sixteen_tasks):
     assert Lanes(find_hot_keys(copies, ["key"]), ["key"]).spread(copies).distinct().count() >= 8
 
 
+def test_copies_within_one_file_get_different_lanes(spark, sixteen_tasks):
+    copies = materialize(spark.range(20_000, numPartitions=1).select(F.lit(1).alias("key")))
+    assert Lanes(find_hot_keys(copies, ["key"]), ["key"]).spread(copies).distinct().count() >= 16
+
+
+def test_salts_do_not_depend_on_the_order_in_which_rows_reach_a_task(spark, sixteen_tasks):
+    forward, backward = (
+        materialize(spark.range(*ends, numPartitions=1).selectExpr("id % 50 AS key")).distinct()
+        for ends in ((0, 200, 1), (199, -1, -1))
+    )
+    assert sorted(rows_of(forward, "key", scatter(forward))) == sorted(rows_of(backward, "key", scatter(backward)))
+
+
 def test_a_hot_group_is_ordered_by_many_tasks(spark, sixteen_tasks):
     rows = a_third_in_key_zero(spark)
     counted = GroupOrder(rows, ["key"], ["id"]).running_sums(rows, place=F.lit(1))

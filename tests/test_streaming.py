@@ -137,7 +137,7 @@ def test_retention_follows_stream_time_within_and_across_batches(spark, views, k
 
     totals = dict(rows_of(job().top_pages.read(), "window_start", "total_viewtime"))
     assert totals == {at(-50): 1, at(-40): 1, at(-30): 1, at(-20): 111, at(-10): 111, at(0): 111}
-    state = spark.read.load(f"{home}/checkpoints/rank", "statestore", operatorId=1)
+    state = spark.read.load(f"{home}/checkpoints/rank", "statestore")
     assert set(rows_of(state, "key.pageid")) == {("z",)}
 
 
