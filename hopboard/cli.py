@@ -117,6 +117,7 @@ OPTIONS = {
     "top": {"type": int, "default": TOP, "help": "pages per ranking"},
     "as-of": {"action": "store_true", "help": "use the profile valid at each view instead of the newest"},
     "approximate": {"action": "store_true", "help": "estimate distinct users, which bounds the state"},
+    "revised": {"action": "store_true", "help": "produce rankings at once, and again whenever they change"},
     "date": {"type": date.fromisoformat, "required": True, "help": "UTC arrival date to load"},
     "published-at": {"type": _instant, "required": True, "help": "arrival time up to which the table knows profiles"},
     "lateness": {"type": _seconds_or_any, "default": MINUTE, "help": "seconds that a view may be late, or 'any'"},
@@ -279,11 +280,12 @@ def stream_live_profiles(spark: SparkSession, args: Arguments) -> StreamJob:
     return live_profiles.LiveProfilesJob(*streams, args.output, _options(args), args.patience)
 
 
-@command("servers", "kafka", "registry", "topics", *STREAM, *RANKING, "lateness")
+@command("servers", "kafka", "registry", "topics", *STREAM, *RANKING, "lateness", "revised")
 def stream_topics(spark: SparkSession, args: Arguments) -> StreamJob:
     """Consume views and users from Kafka, and produce encoded leaderboard records."""
     topics, registry = KafkaTopics(spark, args.servers, dict(args.kafka or [])), HttpRegistry(spark, args.registry)
-    return broker.BrokerJob(spark, topics, registry, args.output, _options(args), broker.TopicNames(*args.topics))
+    names = broker.TopicNames(*args.topics)
+    return broker.BrokerJob(spark, topics, registry, args.output, _options(args), names, args.revised)
 
 
 @command("views", "users", *FILE_STREAM, *RANKING, "retention")

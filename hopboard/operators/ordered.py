@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 from hopboard.operators.skew import SAMPLE_SEED, find_hot_keys, is_hot, key_hash, scatter
 
 SAMPLES_PER_SLICE = 16
+SLICES_SEEDED_PER_TASK = 128
 
 # An aggregate that can be applied again to its own partial results (sum, min or max), and its input.
 Fold = tuple[Callable[[Column | str], Column], Column]
@@ -39,19 +40,9 @@ class GroupOrder:
         self._keys, self._order = list(keys), list(order)
         self._position = F.struct(key_hash(keys).alias("_group"), *order)
         self._hot = find_hot_keys(rows, keys)
-        self._cut_count = 0
+        self._cuts, self._cut_count = F.array(), 0
         if self._hot:
-            wanted = SAMPLES_PER_SLICE * sum(key.lanes for key in self._hot)
-            fraction = min(1.0, wanted / sum(key.rows for key in self._hot))
-            positions = rows.where(is_hot(self._hot, keys)).select(self._position.alias("position"))
-            sample = positions.sample(fraction, SAMPLE_SEED).orderBy("position").limit(2 * wanted)
-            texts = [row[0] for row in sample.select(F.to_json("position")).collect()]
-            stride = max(1, SAMPLES_PER_SLICE * len(texts) // wanted)
-            cuts = texts[stride::stride]
-            position_type = positions.schema[0].dataType.toNullable()
-            self._position = self._position.cast(position_type)
-            self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(position_type))
-            self._cut_count = len(cuts)
+            self._choose_cuts(rows)
 
     def preceding(self, rows: DataFrame, with_copies: DataFrame | None = None, **folds: Fold) -> DataFrame:
         """Add each named fold over the group's earlier rows; it is null where there are none.
@@ -72,30 +63,49 @@ class GroupOrder:
         sums = {name: F.coalesce(earlier[name], F.lit(0)) + value for name, value in values.items()}
         return rows.withColumns(sums).drop(*earlier.values())
 
+    def _choose_cuts(self, rows: DataFrame) -> None:
+        wanted = SAMPLES_PER_SLICE * sum(key.lanes for key in self._hot)
+        fraction = min(1.0, wanted / sum(key.rows for key in self._hot))
+        positions = rows.where(is_hot(self._hot, self._keys)).select(self._position.alias("position"))
+        sample = positions.sample(fraction, SAMPLE_SEED).orderBy("position").limit(2 * wanted)
+        # As JSON, thousands of structs become one array literal without a call to the JVM for each.
+        texts = [row[0] for row in sample.select(F.to_json("position")).collect()]
+        stride = max(1, SAMPLES_PER_SLICE * len(texts) // wanted)
+        cuts = texts[stride::stride]
+        position_type = positions.schema[0].dataType.toNullable()
+        self._position = self._position.cast(position_type)
+        self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(position_type))
+        self._cut_count = len(cuts)
+
     def _fold(self, rows: DataFrame, totalled: DataFrame, folds: dict[str, Fold], backward: bool) -> DataFrame:
         columns = rows.columns
-        inputs = {f"_{name}": aggregate for name, (aggregate, _) in folds.items()}
         values = {f"_{name}": value for name, (_, value) in folds.items()}
-        rows = rows.withColumns(values)
-        groups = self._keys
+        rows, groups, real = rows.withColumns(values), self._keys, F.lit(True)
         order = [F.asc(name) if backward else F.desc(name) for name in self._order]
-        real = F.lit(True)
-
         if self._cut_count:
-            contributing = is_hot(self._hot, self._keys) & reduce(or_, map(F.isnotnull, inputs))
-            hot_rows = self._with_slice(totalled.withColumns(values).where(contributing))
-            groups = [*self._keys, "_slice"]
-            totals = hot_rows.groupBy(*groups).agg(*[fold(name).alias(name) for name, fold in inputs.items()])
-            step, last = (1, self._cut_count + 1) if backward else (-1, -1)
-            seeds = totals.withColumn("_slice", F.explode(F.sequence(F.col("_slice") + step, F.lit(last))))
+            seeds = self._seeds(totalled.withColumns(values), folds, backward)
             rows = self._with_slice(rows).withColumn("_real", real).unionByName(seeds, allowMissingColumns=True)
-            real = F.col("_real")
+            groups, real = [*groups, "_slice"], F.col("_real")
             order = [real.asc_nulls_first(), *order]
 
         others = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         results = {name: aggregate(f"_{name}").over(others) for name, (aggregate, _) in folds.items()}
         return rows.withColumns(results).where(real).select(*columns, *folds)
 
+    def _seeds(self, rows: DataFrame, folds: dict[str, Fold], backward: bool) -> DataFrame:
+        """The totals of each slice of a hot group, addressed to every slice that must take them into account."""
+        inputs = {f"_{name}": aggregate for name, (aggregate, _) in folds.items()}
+        contributing = is_hot(self._hot, self._keys) & reduce(or_, map(F.isnotnull, inputs))
+        totals = (
+            self._with_slice(rows.where(contributing))
+            .groupBy(*self._keys, "_slice")
+            .agg(*[aggregate(name).alias(name) for name, aggregate in inputs.items()])
+        )
+        if self._cut_count > SLICES_SEEDED_PER_TASK:
+            totals = totals.repartition(self._cut_count // SLICES_SEEDED_PER_TASK + 1, "_slice")
+        step, last = (1, self._cut_count + 1) if backward else (-1, -1)
+        return totals.withColumn("_slice", F.explode(F.sequence(F.col("_slice") + step, F.lit(last))))
+
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         # Positions begin with the group's hash, so no cut falls inside an ordinary group.
         return with_slice_number(rows, self._position, self._cuts, self._cut_count, "_slice")

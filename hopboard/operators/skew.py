@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopboard.session import task_count
+from hopboard.storage import stored_bytes
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 17
@@ -91,11 +92,6 @@ class Lanes:
         return table.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._count - 1)))
 
 
-def stored_bytes(rows: DataFrame) -> int:
-    """The size of ``rows``, as Spark derives it from the files or cached blocks behind them."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's broadcast threshold."""
     return stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -37,6 +37,7 @@ class RestatableLeaderboards:
         Only leaderboards that a changed account leaves or joins are ranked again. Returns the entries that
         were inserted, updated or deleted, with their old and new values.
         """
+        # The region plays no part in these leaderboards, so moving house is no change.
         old_users, new_users = (
             materialize(lookup_table(log).withColumn("regionid", F.lit(""))) for log in (published_changes, changes)
         )

@@ -1,5 +1,8 @@
 """Page figures from summaries of bounded size, for when exact state would grow with the audience."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,11 +44,9 @@ def reach_from_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _sketch_cells() -> Column:
+def _sketch_cells() -> list[Column]:
     """The counter that a page adds to in each row of the sketch."""
-    return F.array(
-        *[F.pmod(F.xxhash64(F.lit(row), "pageid"), SKETCH_WIDTH) + row * SKETCH_WIDTH for row in range(SKETCH_ROWS)]
-    )
+    return [F.pmod(F.xxhash64(F.lit(row), "pageid"), SKETCH_WIDTH) + row * SKETCH_WIDTH for row in range(SKETCH_ROWS)]
 
 
 def heavy_pages(views: DataFrame, one_in: int = 100) -> DataFrame:
@@ -62,7 +63,7 @@ def heavy_pages(views: DataFrame, one_in: int = 100) -> DataFrame:
     is_heavy = F.col("viewtime").cast("decimal(20, 0)") * one_in >= F.col("group_viewtime")
     first_row_viewtime = F.when(F.col("cell") < SKETCH_WIDTH, F.col("viewtime"))
     heavy_cells = materialize(
-        positive.withColumn("cell", F.explode(_sketch_cells()))
+        positive.withColumn("cell", F.explode(F.array(*_sketch_cells())))
         .groupBy(*group, "cell")
         .agg(F.sum("viewtime").alias("viewtime"))
         .withColumn("group_viewtime", F.sum(first_row_viewtime).over(Window.partitionBy(*group)))
@@ -72,7 +73,7 @@ def heavy_pages(views: DataFrame, one_in: int = 100) -> DataFrame:
     )
     return (
         lookup_join(positive, heavy_cells, group)
-        .where(F.forall(_sketch_cells(), lambda cell: F.array_contains("heavy_cells", cell)))
+        .where(reduce(and_, [F.array_contains("heavy_cells", cell) for cell in _sketch_cells()]))
         .groupBy(*group, "pageid", "group_viewtime")
         .agg(F.sum("viewtime").alias("viewtime"))
         .where(is_heavy)

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopboard.operators.ordered import with_slice_number
-from hopboard.operators.skew import stored_bytes
 from hopboard.session import task_count
-from hopboard.storage import own_scratch
+from hopboard.storage import own_scratch, stored_bytes
 
 # How much of the stored log one task takes on per micro-batch.
 BYTES_PER_TASK = 128 * 2**20

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hopboard.schemas import CHANGE_LOG, MESSAGE_LOG, VIEW_LOG, WRITER_SCHEMAS
-from hopboard.storage import SharedPath
+from hopboard.storage import SharedPath, stored_bytes
 
 # Spark ships this file format, but registers its short name only with the optional Avro package.
 AVRO_FILES = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -34,8 +34,7 @@ def read_log(spark: SparkSession, path: str, schema: StructType, file_format: st
     every job would then quietly drop all rows.
     """
     log = spark.read.load(path, _provider(file_format), schema)
-    files = log.inputFiles()
-    if files:
+    if stored_bytes(log):
         missing = list(_missing_fields(schema, spark.read.load(path, _provider(file_format)).schema))
         if missing:
             raise ValueError(f"{path} lacks the fields {', '.join(missing)}")

@@ -39,8 +39,8 @@ class SharedPath:
 
     def labels(self, column: str) -> list[str]:
         """The values of the entries named ``column=value`` in this folder, in text order."""
-        names = [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
-        return sorted(name.partition("=")[2] for name in names if name.startswith(f"{column}="))
+        entries = self._system.globStatus((self / f"{column}=*")._path)
+        return sorted(entry.getPath().getName().partition("=")[2] for entry in entries)
 
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
@@ -108,6 +108,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(own_scratch(spark, purpose))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of ``rows``, as Spark derives it from the files or cached blocks behind them."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage.
 

@@ -4,9 +4,9 @@ import threading
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hopboard.functions.avro import encode_record, framed
+from hopboard.functions.keys import message_key
 from hopboard.operators.profiles import enrich, latest_changes, lookup_table
 from hopboard.operators.ranking import BOARD_KEY
 from hopboard.schemas import CHANGE_LOG, ENRICHED_VIEW, PROFILE, TOP_PAGE, TOP_PAGE_AVRO, VIEW
@@ -17,6 +17,7 @@ from hopboard.sources.registry import Registry, TableRegistry
 from hopboard.sources.topics import FolderTopics, Topics
 from hopboard.storage import cached, scratch_folder
 from hopboard.streaming.job import StreamJob, StreamOptions
+from hopboard.streaming.revisions import RevisionStage
 from hopboard.streaming.top_pages import add_ranking_stage
 
 # The views stage reads the user table while the users stage moves it on.
@@ -32,8 +33,9 @@ class TopicNames(NamedTuple):
 
 
 class BrokerJob(StreamJob):
-    """Follows the users topic into a table, joins each batch of views to it, and produces closed rankings.
+    """Follows the users topic into a table, joins each batch of views to it, and produces rankings.
 
+    A ranking is produced once its window has closed or, if ``revised``, anew after every change.
     The users topic is caught up before the first view. Schemas are fetched anew for every batch, so
     senders may move to new versions at any time; unreadable messages go to ``quarantine``.
     """
@@ -46,6 +48,7 @@ class BrokerJob(StreamJob):
         home: str,
         options: StreamOptions,
         names: TopicNames = TopicNames(),
+        revised: bool = False,
     ):
         super().__init__(spark, home, options)
         self._topics, self._registry, self._names = topics, registry, names
@@ -54,7 +57,8 @@ class BrokerJob(StreamJob):
         self._enriched = BatchLog(spark, f"{home}/enriched_views")
         self.add_stage("users", topics.consume(names.users), self._merge_users)
         self.add_stage("views", topics.consume(names.views), self._enrich_views)
-        self.top_pages = add_ranking_stage(self, self._enriched.stream(ENRICHED_VIEW), forward=self._produce)
+        add_last_stage = RevisionStage if revised else add_ranking_stage
+        add_last_stage(self, self._enriched.stream(ENRICHED_VIEW), forward=self._produce)
 
     def run(self, stop: threading.Event | None = None) -> None:
         self.catch_up_stage("users")
@@ -84,7 +88,7 @@ class BrokerJob(StreamJob):
         # Records carry no rank, so each ranking is sent by one task, best page first.
         in_order = ranked.repartition(*BOARD_KEY).sortWithinPartitions(*BOARD_KEY, "rank")
         value = framed(encode_record(TOP_PAGE), self._schema_id)
-        records = in_order.select(F.col("message_key").alias("key"), value.alias("value"))
+        records = in_order.select(message_key(self.options.zone).alias("key"), value.alias("value"))
         self._topics.produce(self._names.top_pages, records, batch)
 
 

@@ -121,10 +121,12 @@ class StreamJob:
     def feed(self, backlogs: Sequence[Backlog], slices: int) -> None:
         """Give the first stage the next ``slices`` of equally cut backlogs, one per micro-batch, and stop."""
         first_stage, *later_stages = self._stages
-        with self._query(first_stage, processingTime="0 seconds") as query:
+        with ExitStack() as running:
             for delivered in range(1, slices + 1):
                 for backlog in backlogs:
                     backlog.deliver()
+                if delivered == 1:
+                    query = running.enter_context(self._query(first_stage, processingTime="0 seconds"))
                 query.processAllAvailable()
                 if delivered % SLICES_PER_LATER_BATCH == 0:
                     for stage in later_stages:
@@ -136,8 +138,8 @@ class StreamJob:
         if not self._clocks:
             self.feed(backlogs, slices)
             return
-        if slices > 1:
-            self.feed(backlogs, slices - 1)
+        # The closing tick shares a micro-batch with the last slice.
+        self.feed(backlogs, slices - 1)
         for backlog in backlogs:
             backlog.deliver()
         self.finish()

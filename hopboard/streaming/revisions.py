@@ -10,7 +10,7 @@ from hopboard.operators.windows import Hopping
 from hopboard.plans.window_stats import PAGE_STATS_SQL
 from hopboard.sinks.tables import MergeKey, Table, dates_in
 from hopboard.storage import cached
-from hopboard.streaming.job import StreamJob, StreamOptions
+from hopboard.streaming.job import BatchSink, StreamJob, StreamOptions
 from hopboard.streaming.replay import ECHOED, on_kept_views, replay_by_offset
 
 
@@ -32,25 +32,19 @@ def changing_page_stats(views: DataFrame, windows: Hopping) -> DataFrame:
     )
 
 
-class PageStatsJob(StreamJob):
-    """Upserts the aggregates that each batch of enriched views changes into the table ``page_stats``."""
-
-    def __init__(self, views: DataFrame, home: str, options: StreamOptions):
-        super().__init__(views.sparkSession, home, options)
-        self.page_stats = Table(self.spark, f"{home}/page_stats", utc_date("window_start"), MergeKey(ENTRY_KEY))
-        stats = changing_page_stats(self.with_watermark(views), options.windows)
-        self.add_stage("stats", stats, self._update, "update")
+def add_stats_stage(job: StreamJob, views: DataFrame, forward: BatchSink) -> Table:
+    """Upsert the aggregates that each batch of enriched ``views`` changes into ``page_stats``, and ``forward`` them."""
+    table = Table(job.spark, f"{job.home}/page_stats", utc_date("window_start"), MergeKey(ENTRY_KEY))
 
-    def _update(self, changed: DataFrame, batch: int) -> None:
-        stored = self.page_stats.upsert(changed.withColumn("revision", F.lit(batch).cast("long")), batch)
-        self.page_stats.vacuum()
-        self._publish(stored, batch)
+    def update(changed: DataFrame, batch: int) -> None:
+        forward(table.upsert(changed.withColumn("revision", F.lit(batch).cast("long")), batch), batch)
+        table.vacuum()
 
-    def _publish(self, changed: DataFrame, batch: int) -> None:
-        self.echo(changed)
+    job.add_stage("stats", changing_page_stats(job.with_watermark(views), job.options.windows), update, "update")
+    return table
 
 
-class RevisedTopPagesJob(PageStatsJob):
+class RevisionStage:
     """Republishes the whole ranking of each changed window and gender under the batch's ``revision``.
 
     A new ranking normally follows from the old one and the changed pages. Only when negative view time
@@ -58,18 +52,19 @@ class RevisedTopPagesJob(PageStatsJob):
     totals of all their pages.
     """
 
-    def __init__(self, views: DataFrame, home: str, options: StreamOptions):
-        super().__init__(views, home, options)
+    def __init__(self, job: StreamJob, views: DataFrame, forward: BatchSink | None = None):
+        self._job, self._forward = job, forward
         latest_revision = MergeKey(BOARD_KEY, whole_groups=True)
-        self.top_pages = Table(self.spark, f"{home}/top_pages", utc_date("window_start"), latest_revision)
+        self.top_pages = Table(job.spark, f"{job.home}/top_pages", utc_date("window_start"), latest_revision)
+        self._page_stats = add_stats_stage(job, views, self._revise)
 
-    def _publish(self, changed: DataFrame, batch: int) -> None:
+    def _revise(self, changed: DataFrame, batch: int) -> None:
         published = self.top_pages.read(dates_in(changed, utc_date("window_start")), before=batch)
         if published is None:
             self._store(changed, batch)
             return
         ranked = published.join(changed.select(*BOARD_KEY).distinct(), BOARD_KEY, "left_semi")
-        last_place = F.when(F.col("rank") == self.options.top, F.col("total_viewtime"))
+        last_place = F.when(F.col("rank") == self._job.options.top, F.col("total_viewtime"))
         updates = changed.select(*ENTRY_KEY, F.col("total_viewtime").alias("new_viewtime"))
         compared = ranked.withColumn("cut", F.max(last_place).over(Window.partitionBy(*BOARD_KEY)))
 
@@ -79,17 +74,36 @@ class RevisedTopPagesJob(PageStatsJob):
             fell_to_cut = (new < F.col("total_viewtime")) & (new <= F.col("cut"))
             unsure = entries.where(fell_to_cut).select(*BOARD_KEY).distinct()
             if dates := dates_in(unsure, utc_date("window_start")):
-                all_pages = lookup_join(self.page_stats.read(dates), unsure, BOARD_KEY, typical_facts=changed)
+                all_pages = lookup_join(self._page_stats.read(dates), unsure, BOARD_KEY, typical_facts=changed)
                 outsiders = all_pages.where(F.col("revision") < batch).join(entries, ENTRY_KEY, "left_anti")
                 candidates = candidates.unionByName(outsiders)
             self._store(candidates, batch)
 
     def _store(self, candidates: DataFrame, batch: int) -> None:
-        rankings = rank_pages(candidates.drop("revision"), self.options.top)
-        self.echo(self.top_pages.upsert(rankings.withColumn("revision", F.lit(batch).cast("long")), batch))
+        rankings = rank_pages(candidates.drop("revision"), self._job.options.top)
+        published = self.top_pages.upsert(rankings.withColumn("revision", F.lit(batch).cast("long")), batch)
+        if self._forward:
+            self._forward(published, batch)
+        self._job.echo(published)
         self.top_pages.vacuum()
 
 
+class PageStatsJob(StreamJob):
+    """Keeps the table ``page_stats`` current from a stream of enriched views."""
+
+    def __init__(self, views: DataFrame, home: str, options: StreamOptions):
+        super().__init__(views.sparkSession, home, options)
+        self.page_stats = add_stats_stage(self, views, lambda changed, batch: self.echo(changed))
+
+
+class RevisedTopPagesJob(StreamJob):
+    """Keeps the table ``top_pages`` current from a stream of enriched views, revising at most once per interval."""
+
+    def __init__(self, views: DataFrame, home: str, options: StreamOptions):
+        super().__init__(views.sparkSession, home, options)
+        self.top_pages = RevisionStage(self, views).top_pages
+
+
 def window_page_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep view time and distinct users per hopping minute, gender and page current over the streamed log."""
     job = replay_by_offset(spark, data_dir, on_kept_views(PageStatsJob, data_dir), ECHOED)

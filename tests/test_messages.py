@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hopboard.functions.avro import encode_record
 from hopboard.functions.avro_record import read_fields, record_reader
+from hopboard.operators.windows import MINUTELY
 from hopboard.plans import messages
 from hopboard.plans.users import CURRENT_PROFILES_SQL
 from hopboard.schemas import MESSAGE_LOG, TOP_PAGE, TOP_PAGE_AVRO, WRITER_SCHEMAS
@@ -20,6 +21,7 @@ from hopboard.streaming.job import StreamOptions
 from hopboard.streaming.top_pages import KEYED_TOP_PAGES_SQL
 from tests.expected import assert_matches_sql, read_rows, rows_of
 from tests.logs import (
+    DAY,
     REGISTRY,
     Inbox,
     as_message,
@@ -182,6 +184,23 @@ def test_the_topic_job_follows_users_and_new_schemas_across_a_restart(spark, tmp
     ]
 
 
+def test_the_topic_job_can_resend_whole_rankings_for_late_views(spark, tmp_path):
+    views, users = (Inbox(spark, tmp_path / f"{topic}.parquet", MESSAGE_LOG) for topic in ("pageviews", "users"))
+    topics = FolderTopics(spark, str(tmp_path), str(tmp_path))
+    schemas = registry.TableRegistry(frame(spark, REGISTRY, WRITER_SCHEMAS), f"{tmp_path}/registry")
+    job = BrokerJob(spark, topics, schemas, f"{tmp_path}/job", StreamOptions(MINUTELY, lateness=DAY), revised=True)
+
+    users.add(as_message(change(1, 0, "u1", "MALE")))
+    views.add(as_message(view(1, 5, "u1", "a", 10)), as_message(view(2, 9000, "u1", "z")))
+    job.catch_up()
+    views.add(as_message(view(3, 6, "u1", "b", 20)))
+    job.catch_up()
+
+    sent = topics.produced("top_pages").read().where(F.col("key") == "2024-10-26T00:00:00:MALE")
+    bodies = Counter(value[5:] for _, value in rows_of(sent))
+    assert bodies == {avro("MALE", "a", 10, 1): 2, avro("MALE", "b", 20, 1): 1}
+
+
 def test_kafka_records_become_a_message_log(spark):
     layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     log = from_kafka_records(spark.createDataFrame([(b"u1", None, "users", 0, 9, at(5))], layout))
