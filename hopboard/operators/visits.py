@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hopboard.functions.clock import MINUTE, add_seconds, floor_time
 from hopboard.operators.ordered import GroupOrder
 from hopboard.operators.skew import lookup_join
+from hopboard.operators.windows import Hopping, in_each_window, window_keys
 
 # A longer pause than this ends a visit.
 VISIT_GAP = 30 * MINUTE
@@ -41,8 +42,8 @@ def session_fragments(views: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """Total batch or streaming views per user, page and slot of ``gap`` seconds. No session ends within a slot."""
     position = F.struct("ts", "log_offset")
     single = {"first": position, "last": position, "views": F.lit(1), "viewtime": F.coalesce("viewtime", F.lit(0))}
-    slot = F.window("ts", f"{gap} seconds")
-    return views.withColumns(single).groupBy(slot, "userid", "pageid").agg(*_fragment_totals()).drop("window")
+    slotted = in_each_window(views.withColumns(single), Hopping(gap, gap))
+    return slotted.groupBy(*window_keys(views), "userid", "pageid").agg(*_fragment_totals()).drop(*window_keys(views))
 
 
 def join_fragments(fragments: DataFrame, gap: int = VISIT_GAP) -> DataFrame:

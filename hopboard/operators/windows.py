@@ -22,6 +22,11 @@ MAX_BUNDLE = 20
 # 4,096 registers give a standard error of about 1.6%.
 SKETCH_BITS = 12
 
+# Spark's watermark starts in 1970 and refuses anything up to then, such as views from a reset clock.
+# Streams therefore keep it on a copy of the event time that runs this many seconds ahead.
+STREAM_CLOCK = "stream_clock"
+CLOCK_LEAD = 10_000 * 365 * DAY
+
 
 @dataclass(frozen=True)
 class Hopping:
@@ -48,14 +53,6 @@ class Hopping:
         count = self.bundle or min(-(-self.size // self.hop), MAX_BUNDLE)
         return range(0, count * self.hop, self.hop)
 
-    def window(self) -> Column:
-        """Each window that holds a row's ``ts``."""
-        return F.window("ts", f"{self.size} seconds", f"{self.hop} seconds")
-
-    def span(self) -> Column:
-        """The time covered by each bundle that holds a row's ``ts``."""
-        return F.window("ts", f"{self.offsets[-1] + self.size} seconds", f"{self.offsets.stop} seconds")
-
     def end(self) -> Column:
         """The ``window_end`` that belongs to a row's ``window_start``."""
         return add_seconds("window_start", self.size).alias("window_end")
@@ -67,19 +64,37 @@ HOURLY = Hopping(HOUR, HOUR)
 DAILY = Hopping(DAY, DAY)
 
 
+def watermarked(rows: DataFrame, lateness: int) -> DataFrame:
+    """Let a stream's windows close once ``ts`` has passed them by ``lateness`` seconds."""
+    days, seconds = divmod(lateness, DAY)
+    clocked = rows.withColumn(STREAM_CLOCK, add_seconds("ts", CLOCK_LEAD))
+    return clocked.withWatermark(STREAM_CLOCK, f"{days} days {seconds} seconds")
+
+
 def in_each_window(rows: DataFrame, windows: Hopping) -> DataFrame:
-    """One copy of each row per window that holds it, with ``window_start``."""
-    return rows.select(windows.window(), "*").select(F.col("window.start").alias("window_start"), *rows.columns)
+    """One copy of each row per window that holds it, with the :func:`window_keys`."""
+    time, lead = (STREAM_CLOCK, CLOCK_LEAD) if STREAM_CLOCK in rows.columns else ("ts", 0)
+    window = F.window(time, *[f"{seconds} seconds" for seconds in (windows.size, windows.hop, lead % windows.hop)])
+    copies = rows.select(window, "*").withColumn("window_start", add_seconds("window.start", -lead))
+    return copies.select(*window_keys(rows), *rows.columns)
+
+
+def window_keys(rows: DataFrame) -> list[str]:
+    """The columns to group windows by. A stream also needs the one that carries its watermark."""
+    return ["window", "window_start"] if rows.isStreaming else ["window_start"]
 
 
 def _bundled(rows: DataFrame, windows: Hopping, closed_until: str | None = None) -> tuple[DataFrame, dict[int, Column]]:
-    """Copy rows to their bundles, and give the condition for lying in the window at each offset."""
+    """Copy rows to their bundles, and give the condition for lying in the window at each offset.
+
+    A bundle is itself a longer hopping window, so ``window_start`` is that of its first window.
+    """
     latest_start = F.unix_seconds("ts")
     too_early = latest_start - windows.size
     if closed_until:
         too_early = F.greatest(too_early, F.unix_seconds(closed_until))
-    first_start = F.unix_seconds("span.start")
-    bundled = rows.select(windows.span().alias("span"), "*").withColumns(
+    first_start = F.unix_seconds("window_start")
+    bundled = in_each_window(rows, Hopping(windows.offsets[-1] + windows.size, windows.offsets.stop)).withColumns(
         {"_after": too_early - first_start, "_up_to": latest_start - first_start}
     )
     return bundled, {offset: F.expr(f"_after < {offset} AND {offset} <= _up_to") for offset in windows.offsets}
@@ -90,9 +105,9 @@ def _unbundled(bundles: DataFrame, windows: Hopping, keys: Sequence[str], measur
     fields = {offset: ", ".join(f"{name}_{offset} AS {name}" for name in measures) for offset in windows.offsets}
     each_window = [F.expr(f"struct({offset} AS offset, {fields[offset]})") for offset in fields]
     return (
-        bundles.select("span", *keys, F.inline(F.array(*each_window)))
+        bundles.select("window_start", *keys, F.inline(F.array(*each_window)))
         .where(F.isnotnull(measures[0]))
-        .withColumn("window_start", add_seconds("span.start", F.col("offset")))
+        .withColumn("window_start", add_seconds("window_start", F.col("offset")))
         .select("window_start", windows.end(), *keys, *measures)
     )
 
@@ -135,7 +150,7 @@ def window_totals(
     """
     bundled, inside = _bundled(rows, windows, closed_until)
     parts = {f"{name}_{offset}": F.when(inside[offset], value) for name, value in sums.items() for offset in inside}
-    groups = bundled.groupBy("span", *keys, *([distinct.column] if distinct else []))
+    groups = bundled.groupBy(*window_keys(bundled), *keys, *([distinct.column] if distinct else []))
     partials = groups.agg(*[F.sum(part).alias(name) for name, part in parts.items()])
     witness = next(iter(sums))
 
@@ -144,7 +159,7 @@ def window_totals(
             return _unbundled(bundles, windows, keys, list(sums))
         members = {offset: F.expr(f"nvl2({witness}_{offset}, {distinct.column}, null)") for offset in inside}
         tallies = [distinct.tally(member).alias(f"{distinct.name}_{offset}") for offset, member in members.items()]
-        totals = bundles.groupBy("span", *keys).agg(*[F.sum(name).alias(name) for name in parts], *tallies)
+        totals = bundles.groupBy("window_start", *keys).agg(*[F.sum(name).alias(name) for name in parts], *tallies)
         return _unbundled(totals, windows, keys, [*sums, distinct.name])
 
     return Aggregation(partials, complete)
@@ -173,7 +188,7 @@ def running_page_stats(views: DataFrame, windows: Hopping = HOPPING_MINUTE) -> D
     """:func:`page_stats` as they stand after each ``log_offset``, for the windows and page it updates."""
     layout, _ = _bundled(views, windows)
     rows, inside = _bundled(merge_copies(views), windows)
-    page = ["span", "gender", "pageid"]
+    page = ["window_start", "gender", "pageid"]
 
     seen = {f"seen_{offset}": (F.max, inside[offset]) for offset in inside}
     rows = GroupOrder(layout, [*page, "userid"], ["log_offset"]).preceding(rows, **seen)
@@ -197,7 +212,7 @@ def approx_page_aggregation(views: DataFrame, windows: Hopping = HOPPING_MINUTE)
     """Exact ``total_viewtime``, and ``approx_users`` from a sketch whose size is bounded whatever the audience."""
     bundled, inside = _bundled(views, windows)
     keys = ["gender", "pageid"]
-    bundles = bundled.groupBy("span", *keys).agg(
+    bundles = bundled.groupBy(*window_keys(bundled), *keys).agg(
         *[F.sum(F.when(inside[offset], F.col("viewtime"))).alias(f"total_viewtime_{offset}") for offset in inside],
         *[F.hll_sketch_estimate(user_sketch(inside[offset])).alias(f"approx_users_{offset}") for offset in inside],
     )

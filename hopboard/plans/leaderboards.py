@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hopboard.functions.clock import DAY, HOUR, MINUTE
 from hopboard.functions.keys import composite_key, key_head, message_key
 from hopboard.operators.profiles import enrich, enrich_asof, lookup_table
-from hopboard.operators.ranking import BOARD_KEY, TOP, longest_viewed, top_k, top_pages
+from hopboard.operators.ranking import BOARD_KEY, TOP, longest_viewed, rank_pages, top_k, top_pages
 from hopboard.operators.windows import HOPPING_MINUTE, HOURLY, Distinct, Hopping, page_stats, window_totals
 from hopboard.plans.common import (
     WITH_KEPT_ASOF_SQL,
@@ -48,10 +48,13 @@ def with_consumer_keys(boards: DataFrame, zone: str) -> DataFrame:
 def board_documents(views: DataFrame, windows: Hopping = HOPPING_MINUTE, top: int = TOP) -> DataFrame:
     """One row per leaderboard: its ordered ``entries``, and totals over all pages, ranked or not."""
     entry = F.struct("pageid", "total_viewtime", "unique_users").alias("entry")
-    viewtime = {"all_viewtime": F.col("viewtime")}
-    ranked = top_pages(views, windows, top).select(*BOARD_KEY, F.struct("rank", entry).alias("ranked"))
-    audience = window_totals(views, windows, ["gender"], viewtime, Distinct("all_users", "userid")).result()
-    catalogue = window_totals(views, windows, ["gender"], viewtime, Distinct("page_count", "pageid")).result()
+    stats = page_stats(views, windows)
+    ranked = rank_pages(stats, top).select(*BOARD_KEY, F.struct("rank", entry).alias("ranked"))
+    # Using both measures, as the ranking does, lets Spark compute the page statistics once for the two.
+    catalogue = stats.groupBy(*BOARD_KEY).agg(
+        F.count_if(F.col("unique_users") > 0).alias("page_count"), F.sum("total_viewtime").alias("all_viewtime")
+    )
+    audience = window_totals(views, windows, ["gender"], {"views": F.lit(1)}, Distinct("all_users", "userid")).result()
     return (
         ranked.unionByName(audience, allowMissingColumns=True)
         .unionByName(catalogue, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hopboard.functions.clock import DAY, MINUTE
 from hopboard.operators.ranking import TOP
-from hopboard.operators.windows import HOPPING_MINUTE, Hopping
+from hopboard.operators.windows import HOPPING_MINUTE, Hopping, watermarked
 from hopboard.session import session_settings, task_count
 from hopboard.sources.backlog import Backlog
 from hopboard.storage import SharedPath
@@ -83,8 +83,7 @@ class StreamJob:
 
     def with_watermark(self, rows: DataFrame) -> DataFrame:
         """Let state be dropped once event time has passed it by the allowed lateness."""
-        days, seconds = divmod(FOREVER if self.options.lateness is None else self.options.lateness, DAY)
-        return rows.withWatermark("ts", f"{days} days {seconds} seconds")
+        return watermarked(rows, FOREVER if self.options.lateness is None else self.options.lateness)
 
     def with_clock(self, stage: str, rows: DataFrame) -> DataFrame:
         """A watermark that ticks can move too, for a stage that publishes windows only when they close."""

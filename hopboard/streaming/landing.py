@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hopboard.functions.clock import utc_date
 from hopboard.operators.profiles import latest_changes
+from hopboard.operators.windows import STREAM_CLOCK
 from hopboard.plans.common import LOGS_SQL
 from hopboard.sinks.tables import LATEST_OFFSET, BatchLog, Table
 from hopboard.sources.backlog import Backlog
@@ -54,7 +55,7 @@ class DeduplicationJob(StreamJob):
         first_sightings = (
             self.with_watermark(views)
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*VIEW_IDENTITY)
+            .groupBy(STREAM_CLOCK, *VIEW_IDENTITY)
             .agg(F.min("log_offset").alias("log_offset"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
             .where("is_new")
         )

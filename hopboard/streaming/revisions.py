@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hopboard.functions.clock import utc_date
 from hopboard.operators.ranking import BOARD_KEY, ENTRY_KEY, rank_pages
 from hopboard.operators.skew import lookup_join
-from hopboard.operators.windows import Hopping
+from hopboard.operators.windows import Hopping, in_each_window, window_keys
 from hopboard.plans.window_stats import PAGE_STATS_SQL
 from hopboard.sinks.tables import MergeKey, Table, dates_in
 from hopboard.storage import cached
@@ -20,15 +20,14 @@ def changing_page_stats(views: DataFrame, windows: Hopping) -> DataFrame:
     That mode allows one aggregation, so a deduplicated copy of the stream supplies each user's first visit
     to be counted. Every state row has a fixed size, however large a page's audience.
     """
-    windowed = views.select(windows.window(), "gender", "pageid", "viewtime", "userid")
-    first_visits = windowed.drop("viewtime").dropDuplicates()
+    windowed, entry = in_each_window(views, windows), [*window_keys(views), "gender", "pageid"]
+    first_visits = windowed.select(*entry, "userid").dropDuplicates()
     return (
-        windowed.drop("userid")
+        windowed.select(*entry, "viewtime")
         .unionByName(first_visits, allowMissingColumns=True)
-        .groupBy("window", "gender", "pageid")
+        .groupBy(*entry)
         .agg(F.sum("viewtime").alias("total_viewtime"), F.count("userid").alias("unique_users"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*")
-        .drop("window")
+        .select("window_start", windows.end(), "gender", "pageid", "total_viewtime", "unique_users")
     )
 
 

@@ -156,6 +156,8 @@ def odd_logs(seed=3):
         page = rng.choice([*pages, None, *["/"] * 9])
         viewtime = rng.choice([None, 0, -5000, 2**33, *[5000] * 6, *[rng.randrange(20000)] * 6])
         views.append(view(0, t, user, page, viewtime, t + delay, rng.choice(["n1", "n2", "", None])))
+    # Clocks that were reset to the epoch, and a view time that no double can hold.
+    views += [view(0, t - START.timestamp(), "robot", "reset", 2**53 + 1, 0) for t in (0, -DAY - 0.5)]
     for key in [*keys[:-3], "robot"]:
         changes.append(change(0, -3 * DAY, key, "FEMALE"))
     for _ in range(150):
