@@ -111,6 +111,7 @@ def lookup_join(
     that follows an aggregate on the same key nor to a stateful stream.
 
     A stream cannot be sampled, so its hot keys are learnt from ``typical_facts``, a batch of earlier rows.
+    The table is cached in join order, so that micro-batches shuffle only their own rows.
     """
     keys = list(keys)
     if fits_broadcast(table):
@@ -118,4 +119,8 @@ def lookup_join(
     sampled = facts if typical_facts is None else typical_facts
     hot = [] if sampled.isStreaming else find_hot_keys(sampled, keys)
     lanes = Lanes(hot, keys)
-    return lanes.spread(facts).join(lanes.copy(table), lanes.keys, how).drop("_lane")
+    table = lanes.copy(table)
+    if facts.isStreaming:
+        table = table.repartition(task_count(table.sparkSession), *lanes.keys).sortWithinPartitions(*lanes.keys).cache()
+        table.count()
+    return lanes.spread(facts).join(table, lanes.keys, how).drop("_lane")

@@ -6,6 +6,7 @@ only once per bundle: fewer than two times instead of six for the hopping minute
 state shrink by the same factor, and bundles are unpacked into windows once they are aggregated.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -32,9 +33,9 @@ CLOCK_LEAD = 10_000 * 365 * DAY
 class Hopping:
     """Windows of ``size`` seconds, end excluded, that start every ``hop`` seconds from the epoch.
 
-    ``bundle`` is the number of windows aggregated together, by default those that overlap. It never
-    changes results, but a stream publishes a bundle when its last window closes: once a minute for the
-    default windows. Set it to 1 to publish after every hop, at the cost of more state.
+    ``bundle`` is the number of windows aggregated together, by default those that overlap. In a stream
+    they also close together, with the last of them: once a minute for the default windows. Set it to 1 to
+    close and publish a window after every hop, at the cost of more state.
     """
 
     size: int = MINUTE
@@ -50,7 +51,7 @@ class Hopping:
     @property
     def offsets(self) -> range:
         """When each window of a bundle starts, in seconds after the first."""
-        count = self.bundle or min(-(-self.size // self.hop), MAX_BUNDLE)
+        count = self.bundle or min(math.ceil(self.size / self.hop), MAX_BUNDLE)
         return range(0, count * self.hop, self.hop)
 
     def end(self) -> Column:

@@ -17,7 +17,7 @@ from hopboard.plans.common import LOGS_SQL, WITH_KEPT_SQL, boards_sql, hopped_sq
 from hopboard.schemas import ENRICHED_VIEW
 from hopboard.sinks.tables import LATEST_OFFSET, BatchLog, MergeKey, Table, dates_in
 from hopboard.sources.logs import read_changes, read_views
-from hopboard.storage import materialize, scratch_folder
+from hopboard.storage import materialize, require_same_settings, scratch_folder
 
 ONE_DAY = timedelta(days=1)
 
@@ -31,6 +31,7 @@ class LeaderboardLoader:
     """Keeps stored leaderboards equal to a full rebuild while ranking only the windows that a load touches."""
 
     def __init__(self, spark: SparkSession, home: str, windows: Hopping = HOPPING_MINUTE, top: int = TOP):
+        require_same_settings(spark, home, window=windows.size, hop=windows.hop, top=top)
         self._windows, self._top = windows, top
         self._views = Table(spark, f"{home}/enriched_views", utc_date("ts"))
         latest_load = MergeKey(BOARD_KEY, "last_load", whole_groups=True)

@@ -67,12 +67,17 @@ def _number_late_updates(updates: DataFrame) -> DataFrame:
 
 def _page_versions(early: DataFrame, late: DataFrame) -> DataFrame:
     """A page's totals at each ``emission`` that changes them, and the ``next_emission`` that does."""
-    updates = late.unionByName(early.withColumn("emission", F.lit(1)).select(*late.columns))
-    arrivals = updates.groupBy(*ENTRY_KEY, "userid").agg(F.min("emission").alias("emission"))
+    # A user arrives with their first emission, which also shows all of their early view time.
+    arrivals = (
+        early.select(*ENTRY_KEY, "userid", "viewtime", F.lit(1).alias("emission"))
+        .unionByName(late.withColumn("viewtime", F.lit(0)))
+        .groupBy(*ENTRY_KEY, "userid")
+        .agg(F.min("emission").alias("emission"), F.sum("viewtime").alias("viewtime"))
+    )
     gains = (
-        updates.unionByName(arrivals, allowMissingColumns=True)
+        arrivals.unionByName(late.drop("userid"), allowMissingColumns=True)
         .groupBy(*ENTRY_KEY, "emission")
-        .agg(F.sum("viewtime").alias("viewtime"), F.count_if(F.isnull("viewtime")).alias("new_users"))
+        .agg(F.sum("viewtime").alias("viewtime"), F.count("userid").alias("new_users"))
     )
     order = GroupOrder(late, ENTRY_KEY, ["emission"])
     totals = order.running_sums(gains, total_viewtime=F.col("viewtime"), unique_users=F.col("new_users"))

@@ -1,6 +1,7 @@
 """Paths on the cluster's shared file system, and working space inside its checkpoint folder."""
 
 import copy
+import json
 import tempfile
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -83,6 +84,15 @@ class OwnPath:
         self.path._system.deleteOnExit(self.path._path)
 
 
+def require_same_settings(spark: SparkSession, home: str, **settings: object) -> None:
+    """Record the settings that shape a job's saved state, and refuse to resume it under others."""
+    folder, wanted = SharedPath(spark, home), json.dumps(settings)
+    if not (folder / "settings.json").exists():
+        folder.add_file("settings.json", wanted)
+    elif (saved := (folder / "settings.json").read_text()) != wanted:
+        raise ValueError(f"{home} was written with the settings {saved}; use a new folder for {wanted}")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names for checkpoints. Only a local session may go without one."""
     context = spark.sparkContext

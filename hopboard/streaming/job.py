@@ -4,7 +4,7 @@ import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
 from uuid import uuid4
 
@@ -17,7 +17,7 @@ from hopboard.operators.ranking import TOP
 from hopboard.operators.windows import HOPPING_MINUTE, Hopping, watermarked
 from hopboard.session import session_settings, task_count
 from hopboard.sources.backlog import Backlog
-from hopboard.storage import SharedPath
+from hopboard.storage import SharedPath, require_same_settings
 
 # In seconds: a delay longer than the calendar, and an instant that is later still by more than that.
 FOREVER = 20_000 * 365 * DAY
@@ -65,6 +65,7 @@ class StreamJob:
         self.spark, self.home, self.options = spark, home, options
         self._stages: dict[str, DataStreamWriter] = {}
         self._clocks: dict[str, SharedPath] = {}
+        require_same_settings(spark, home, windows=astuple(options.windows), top=options.top)
 
     def add_stage(self, name: str, rows: DataFrame, sink: BatchSink, mode: str = "append") -> None:
         """Add a stage that passes each micro-batch and its number to ``sink``, again after a failure."""

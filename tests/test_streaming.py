@@ -87,6 +87,13 @@ def test_open_windows_survive_restarts_and_are_published_once(views, kept, home,
     assert "2024-10-26T00:00:00:FEMALE" in capsys.readouterr().out
 
 
+def test_saved_state_is_not_resumed_under_other_windows(kept, home):
+    TopPagesJob(kept, home, StreamOptions(Hopping(60, 10)))
+    TopPagesJob(kept, home, StreamOptions(Hopping(60, 10), lateness=5, interval=1))
+    with pytest.raises(ValueError, match="use a new folder"):
+        TopPagesJob(kept, home, StreamOptions(Hopping(120, 20)))
+
+
 def test_a_late_view_counts_only_in_windows_that_are_still_open(views, kept, home):
     job = TopPagesJob(kept, home, StreamOptions(Hopping(bundle=1), lateness=0))
     views.add(view(1, 5, "u1", "p1", 10), view(2, 35, "u1", "z"))
