@@ -11,6 +11,7 @@ import pytest
 
 from hopboard import cli
 from hopboard.sinks.tables import Table
+from hopboard.sources.logs import AVRO_FILES
 from hopboard.streaming.job import StreamJob
 from tests.expected import rows_of
 from tests.logs import USERS, at, change, view, write_logs
@@ -48,6 +49,26 @@ def test_a_date_is_loaded(spark, logs, tmp_path):
     assert [Table(spark, f"{tmp_path}/out/{name}").read().count() for name in ("top_pages", "users")] == [3, 5]
 
 
+def test_stored_leaderboards_are_restated(spark, logs, tmp_path):
+    write_logs(tmp_path, VIEWS, [*USERS, change(9, 5000, "u3", None)])
+    run(spark, f"restate {logs} --hop 60 --published-at 2024-10-26T01:00")
+    assert rows_of(Table(spark, f"{tmp_path}/out/corrections").read(), "pageid", "new_rank") == [("c", None)]
+
+
+def test_encoded_inputs_are_ranked(spark, logs, tmp_path):
+    messages = f"--views {tmp_path}/pageview_messages.parquet --users {tmp_path}/user_messages.parquet"
+    run(spark, f"rebuild-from-messages {messages} --schemas {tmp_path}/writer_schemas.parquet --output {tmp_path}/out")
+    assert Table(spark, f"{tmp_path}/out/top_pages").read().count() == 18
+
+    for log in ("views", "users"):
+        Table(spark, f"{tmp_path}/out/{log}/decoded").read().write.save(f"{tmp_path}/{log}", AVRO_FILES)
+    files = f"--views {tmp_path}/views --users {tmp_path}/users"
+    run(spark, f"export-avro {files} --output {tmp_path}/export")
+    run(spark, f"stream-stats {files} --format avro --output {tmp_path}/stats --until caught-up")
+    assert spark.read.load(f"{tmp_path}/export", AVRO_FILES).count() == 18
+    assert Table(spark, f"{tmp_path}/stats/page_stats").read().count() == 18
+
+
 def test_a_report_is_stored(spark, logs, tmp_path):
     run(spark, f"report --name dropped_views_report --data {tmp_path} --output {tmp_path}/out")
     assert rows_of(Table(spark, f"{tmp_path}/out").read()) == [(at(0), "kept", 3, 3, 31)]
