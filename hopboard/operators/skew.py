@@ -81,10 +81,10 @@ class Lanes:
             by_hash = F.map_from_arrays(F.lit([key.hash for key in hot]), F.lit([key.lanes for key in hot]))
             self._count = F.when(is_hot(hot, keys), by_hash[key_hash(keys)]).otherwise(1)
 
-    def spread(self, facts: DataFrame) -> DataFrame:
+    def spread(self, facts: DataFrame, salt: Column | None = None) -> DataFrame:
         if self._count is None:
             return facts
-        return facts.withColumn("_lane", F.pmod(scatter(facts), self._count).cast("int"))
+        return facts.withColumn("_lane", F.pmod(scatter(facts) if salt is None else F.xxhash64(salt), self._count).cast("int"))
 
     def copy(self, table: DataFrame) -> DataFrame:
         if self._count is None:
@@ -103,6 +103,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     typical_facts: DataFrame | None = None,
+    salt: Column | None = None,
 ) -> DataFrame:
     """Inner or left equi-join of ``facts``, which may have hot keys, with a table of any size.
 
@@ -123,4 +124,4 @@ def lookup_join(
     if facts.isStreaming:
         table = table.repartition(task_count(table.sparkSession), *lanes.keys).sortWithinPartitions(*lanes.keys).cache()
         table.count()
-    return lanes.spread(facts).join(table, lanes.keys, how).drop("_lane")
+    return lanes.spread(facts, salt).join(table, lanes.keys, how).drop("_lane")
