@@ -25,18 +25,17 @@ WINDOW = 32
 WINDOWS_PER_CHUNK = 128
 LEARNING_RATE = 0.01
 MAX_GRADIENT_NORM = 1.0
-TOKENS_SCORED_AT_ONCE = 8192
+TOKENS_SCORED_AT_ONCE = 4096
 # The bias of tokens that a small vocabulary does not have.
 ABSENT = -40.0
 
 
 class Weights(NamedTuple):
-    """Named views of one flat vector. The last row of each output matrix is its bias."""
+    """Named views of one flat vector. Inputs and states get a last entry of 1, which meets the biases."""
 
     embedding: np.ndarray
     from_input: np.ndarray
     from_state: np.ndarray
-    gate_bias: np.ndarray
     to_class: np.ndarray
     to_member: np.ndarray
 
@@ -47,9 +46,8 @@ class Weights(NamedTuple):
 
 _SHAPES = [
     (START + 1, EMBEDDING),
-    (3 * HIDDEN, EMBEDDING),
+    (3 * HIDDEN, EMBEDDING + 1),
     (3 * HIDDEN, HIDDEN),
-    (3 * HIDDEN, 1),
     (HIDDEN + 1, CLASSES),
     (CLASSES - 1, HIDDEN + 1, CLASS_SIZE),
 ]
@@ -69,93 +67,100 @@ def initial_parameters(frequent: np.ndarray, rare: float, seed: int = 0) -> np.n
     return vector
 
 
-def _step(weights: Weights, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Advance one token in each column of ``state``. Returns the new state and what its gradient needs."""
-    echo = weights.from_state @ state
-    gates = np.tanh(0.5 * (drive[: 2 * HIDDEN] + echo[: 2 * HIDDEN]))
-    gates += 1
-    gates *= 0.5
-    keep, reset, echo = gates[:HIDDEN], gates[HIDDEN:], echo[2 * HIDDEN :]
-    proposal = np.tanh(drive[2 * HIDDEN :] + reset * echo)
-    return proposal + keep * (state - proposal), keep, reset, echo, proposal
+def _embeddings(weights: Weights) -> np.ndarray:
+    return np.pad(weights.embedding, [(0, 0), (0, 1)], constant_values=1)
 
 
-def _softmax(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The log probability of each row's target. Leaves the gradient of its negative in ``logits``."""
-    rows = np.arange(len(targets))
-    chosen = np.clip(logits, -80, 80, out=logits)[rows, targets]
+def _step(weights: Weights, embedded: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Advance each column of ``state`` by one row of ``embedded``. Returns the new state and what its gradient needs."""
+    drive, echo = weights.from_input @ embedded.T, weights.from_state @ state
+    gates, proposal = drive[: 2 * HIDDEN], drive[2 * HIDDEN :]
+    gates += echo[: 2 * HIDDEN]
+    # A logistic function, in a form that cannot overflow.
+    np.tanh(gates, out=gates)
+    gates += 1
+    gates *= 0.5
+    keep, reset = gates[:HIDDEN], gates[HIDDEN:]
+    recalled = reset * echo[2 * HIDDEN :]
+    proposal += recalled
+    np.tanh(proposal, out=proposal)
+    kept = keep * (state - proposal)
+    return proposal + kept, keep, kept, reset, recalled, proposal
+
+
+def _softmax(logits: np.ndarray, targets: np.ndarray, learning: bool) -> np.ndarray:
+    """The log probability of each row's target. When ``learning``, leaves its negative's gradient in ``logits``."""
+    cells = np.arange(len(targets)) * logits.shape[1] + targets
+    if logits.max(initial=0) > 60:
+        logits -= logits.max(axis=1, keepdims=True)
+    chosen = logits.take(cells)
     totals = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
-    logits *= (1 / totals)[:, None]
-    logits[rows, targets] -= 1
+    if learning:
+        logits *= (1 / totals)[:, None]
+        logits.reshape(-1)[cells] -= 1
     return chosen - np.log(totals)
 
 
 def _output(
     weights: Weights, states: np.ndarray, targets: np.ndarray, gradient: Weights | None = None
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of each target after its row of ``states``. With ``gradient``, also fill in that of the
-    output matrices and return that of the states."""
-    features = np.ones((len(targets), HIDDEN + 1), states.dtype)
-    features[:, :-1] = states
-    classes, members = np.divmod(targets, CLASS_SIZE)
-    by_class = features @ weights.to_class
-    log_probabilities = _softmax(by_class, classes)
-
-    bounds = offsets_of(np.bincount(classes, minlength=CLASSES)[:-1]).tolist()
+    """The log probability of each target after its row of ``states``.
+
+    With ``gradient``, also fill in that of the output matrices and return that of the states.
+    """
+    order, places = np.argsort(targets.astype(np.int16), kind="stable"), np.empty(len(targets), np.int64)
+    places[order] = np.arange(len(targets))
+    states, (classes, members) = states.take(order, axis=0), np.divmod(targets[order], CLASS_SIZE)
+    bounds = np.searchsorted(classes, np.arange(CLASSES, dtype=classes.dtype)).tolist()
     groups = [(number, slice(a, b)) for number, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-    frequent = np.argsort(classes.astype(np.uint8), kind="stable")[: bounds[-1]]
-    grouped, by_member = features[frequent], np.empty((len(frequent), CLASS_SIZE), states.dtype)
+
+    by_class, by_member = states @ weights.to_class, np.empty((bounds[-1], CLASS_SIZE), states.dtype)
     for number, rows in groups:
-        np.matmul(grouped[rows], weights.to_member[number], out=by_member[rows])
-    log_probabilities[frequent] += _softmax(by_member, members[frequent])
+        np.matmul(states[rows], weights.to_member[number], out=by_member[rows])
+    log_probabilities = _softmax(by_class, classes, gradient is not None)
+    log_probabilities[: bounds[-1]] += _softmax(by_member, members[: bounds[-1]], gradient is not None)
     if gradient is None:
-        return log_probabilities, None
+        return log_probabilities[places], None
 
-    gradient.to_class[:] = features.T @ by_class
+    gradient.to_class[:], errors = states.T @ by_class, by_class @ weights.to_class.T
     for number, rows in groups:
-        gradient.to_member[number] = grouped[rows].T @ by_member[rows]
-        grouped[rows] = by_member[rows] @ weights.to_member[number].T
-    errors = by_class @ weights.to_class.T
-    errors[frequent] += grouped
-    return log_probabilities, errors[:, :-1]
+        gradient.to_member[number] = states[rows].T @ by_member[rows]
+        errors[rows] += by_member[rows] @ weights.to_member[number].T
+    return log_probabilities[places], errors.take(places, axis=0)
 
 
 def window_gradient(
     vector: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed loss, its gradient and the final state for one window of tokens, laid out as time by lane.
-
-    Negative targets are padding.
-    """
+    """The summed loss, its gradient and the final state for one window of tokens, laid out as time by lane."""
     weights, flat_gradient = Weights.over(vector), np.zeros_like(vector)
     gradient = Weights.over(flat_gradient)
-    embedded, carries = weights.embedding[inputs], (inputs != START).astype(vector.dtype)
-    states, tape = np.empty((*inputs.shape, HIDDEN), vector.dtype), []
+    embedded, carries = _embeddings(weights).take(inputs, axis=0), (inputs != START).astype(vector.dtype)
+    states, tape = np.ones((*inputs.shape, HIDDEN + 1), vector.dtype), []
     for time, carry in enumerate(carries):
         before = state * carry
-        state, *gates = _step(weights, weights.from_input @ embedded[time].T + weights.gate_bias, before)
-        states[time] = state.T
+        state, *gates = _step(weights, embedded[time], before)
+        states[time, :, :-1] = state.T
         tape.append((before, *gates))
 
-    real, errors = targets >= 0, np.zeros_like(states)
-    log_probabilities, errors[real] = _output(weights, states[real], targets[real], gradient)
-
-    error, input_errors = np.zeros_like(state), np.empty((EMBEDDING, *inputs.shape), vector.dtype)
+    log_probabilities, errors = _output(weights, states.reshape(inputs.size, -1), targets.ravel(), gradient)
+    errors, error = errors.reshape(states.shape), np.zeros_like(state)
+    input_errors = np.empty((EMBEDDING, *inputs.shape), vector.dtype)
     for time in reversed(range(len(tape))):
-        before, keep, reset, echo, proposal = tape[time]
-        error = error + errors[time].T
+        before, keep, kept, reset, recalled, proposal = tape[time]
+        error += errors[time, :, :-1].T
         passed = error * (1 - keep)
         at_proposal = passed * (1 - proposal * proposal)
-        at_echo = at_proposal * reset
-        at_gates = np.concatenate([passed * keep * (before - proposal), at_echo * echo * (1 - reset), at_proposal])
+        at_gates = np.concatenate([passed * kept, at_proposal * recalled * (1 - reset), at_proposal])
+        at_gates[: 2 * HIDDEN] *= 2
         gradient.from_input[:] += at_gates @ embedded[time]
-        gradient.gate_bias[:] += at_gates.sum(axis=1, keepdims=True)
-        input_errors[:, time] = weights.from_input.T @ at_gates
-        at_gates[2 * HIDDEN :] = at_echo
+        input_errors[:, time] = weights.from_input[:, :-1].T @ at_gates
+        at_gates[2 * HIDDEN :] *= reset
         gradient.from_state[:] += at_gates @ before.T
-        error = (error * keep + weights.from_state.T @ at_gates) * carries[time]
+        error = (error - passed + weights.from_state.T @ at_gates) * carries[time]
+    rows = inputs.ravel().astype(np.int64)
     for column, column_errors in enumerate(input_errors):
-        gradient.embedding[:, column] = np.bincount(inputs.ravel(), column_errors.ravel(), START + 1)
+        gradient.embedding[:, column] = np.bincount(rows, column_errors.ravel(), START + 1)
     return -float(log_probabilities.sum()), flat_gradient, state
 
 
@@ -175,10 +180,9 @@ class Trainer:
     def learn(self, tokens: np.ndarray, lengths: np.ndarray) -> None:
         """Pass once over all tokens of texts with the given ``lengths``, cut into lanes that advance side by side."""
         lanes = math.ceil(len(tokens) / (WINDOW * WINDOWS_PER_CHUNK))
-        inputs, targets = (
-            np.pad(row, (0, -len(row) % lanes), constant_values=padding).reshape(lanes, -1).T.copy()
-            for row, padding in ((_inputs(tokens, lengths), START), (tokens, -1))
-        )
+        # The last lane is filled up from the beginning.
+        shape = lanes, math.ceil(len(tokens) / lanes)
+        inputs, targets = (np.resize(row, shape).T.copy() for row in (_inputs(tokens, lengths), tokens))
         state = np.zeros((HIDDEN, lanes), np.float32)
         for first in range(0, len(inputs), WINDOW):
             window = slice(first, first + WINDOW)
@@ -202,7 +206,7 @@ def log_likelihoods(parameters: np.ndarray, tokens: np.ndarray, lengths: np.ndar
     from its first token to its last.
     """
     weights, inputs = Weights.over(parameters), _inputs(tokens, lengths)
-    order = np.argsort(-lengths, kind="stable")
+    embeddings, order = _embeddings(weights), np.argsort(-lengths, kind="stable")
     firsts = offsets_of(lengths)[order]
     active = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     state, totals = np.zeros((HIDDEN, len(lengths)), parameters.dtype), np.zeros(len(lengths))
@@ -211,9 +215,9 @@ def log_likelihoods(parameters: np.ndarray, tokens: np.ndarray, lengths: np.ndar
         time = np.repeat(np.arange(window.start, window.stop), active[window])
         lane = np.arange(bounds[-1]) - bounds[time - window.start]
         at = firsts[lane] + time
-        drive = weights.from_input @ weights.embedding[inputs[at]].T + weights.gate_bias
-        states = np.empty((HIDDEN, len(at)), parameters.dtype)
+        embedded, states = embeddings.take(inputs[at], axis=0), np.ones((len(at), HIDDEN + 1), parameters.dtype)
         for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
-            state = states[:, a:b] = _step(weights, drive[:, a:b], state[:, : b - a])[0]
-        totals += np.bincount(order[lane], _output(weights, states.T, tokens[at])[0], len(lengths))
+            state = _step(weights, embedded[a:b], state[:, : b - a])[0]
+            states[a:b, :-1] = state.T
+        totals += np.bincount(order[lane], _output(weights, states, tokens[at])[0], len(lengths))
     return totals
