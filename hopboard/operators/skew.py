@@ -5,10 +5,8 @@ Samples here only decide where rows are processed. Results never depend on them.
 
 import math
 from collections.abc import Sequence
-from contextlib import suppress
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 17
 # A key with fewer sampled rows is too small to hold up a task, whatever its share.
 MIN_SAMPLED_ROWS = 20
-# Any further key holds under a thousandth of the rows and takes the ordinary route.
-MAX_HOT_KEYS = 1000
 # Lanes are hashed to tasks, so a lane is kept well below a task's fair share.
 LANES_PER_TASK = 4
 
@@ -39,26 +35,21 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def scatter(rows: DataFrame) -> Column:
-    """A hash that separates even exact copies, yet gives every row the same value when a task is retried.
+    """A hash of a row's content and partition, which stays the same when a task is retried.
 
-    Rows straight from Parquet files are told apart by their position there. Others may come in any order,
-    so only their content and their partition can be used.
+    Exact copies share it only within one partition, so they never add up to more than a task's load.
     """
-    with suppress(AnalysisException):
-        position = rows.metadataColumn("_metadata")
-        # A deduplicated row has the position of whichever copy happened to come first.
-        stable = "Deduplicate" not in rows._jdf.queryExecution().analyzed().toString()
-        if stable and "row_index" in rows.select(position).schema[0].dataType.names:
-            return F.xxhash64(position["row_index"])
     return F.xxhash64(F.spark_partition_id(), *rows.columns)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[HotKey]:
     """Estimate from a sample which keys would overload a task."""
     sample = rows.select(key_hash(keys).alias("hash")).sample(SAMPLE_FRACTION, SAMPLE_SEED)
-    largest = sample.rollup("hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
+    tasks = task_count(rows.sparkSession)
+    # Fewer keys than tasks can exceed a fair share, so this holds all of them and the total.
+    largest = sample.rollup("hash").count().orderBy(F.desc("count")).limit(tasks + 1)
     counts = {row["hash"]: row["count"] for row in largest.collect()}
-    fair_share = counts.pop(None, 0) / task_count(rows.sparkSession)
+    fair_share = counts.pop(None, 0) / tasks
     return [
         HotKey(key, count / SAMPLE_FRACTION, math.ceil(LANES_PER_TASK * count / fair_share))
         for key, count in counts.items()
@@ -84,7 +75,8 @@ class Lanes:
     def spread(self, facts: DataFrame, salt: Column | None = None) -> DataFrame:
         if self._count is None:
             return facts
-        return facts.withColumn("_lane", F.pmod(scatter(facts) if salt is None else F.xxhash64(salt), self._count).cast("int"))
+        draw = scatter(facts) if salt is None else F.xxhash64(salt)
+        return facts.withColumn("_lane", F.pmod(draw, self._count).cast("int"))
 
     def copy(self, table: DataFrame) -> DataFrame:
         if self._count is None:
@@ -109,7 +101,8 @@ def lookup_join(
 
     A table that passes the size check is broadcast. Otherwise both sides are shuffled, with :class:`Lanes`
     for the hot keys. Adaptive skew handling cannot stand in for those, as it applies neither to a join
-    that follows an aggregate on the same key nor to a stateful stream.
+    that follows an aggregate on the same key nor to a stateful stream. ``salt`` picks a fact's lane
+    instead of :func:`scatter`, and must not change when a task is retried.
 
     A stream cannot be sampled, so its hot keys are learnt from ``typical_facts``, a batch of earlier rows.
     The table is cached in join order, so that micro-batches shuffle only their own rows.

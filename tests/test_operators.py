@@ -46,7 +46,13 @@ def test_exact_copies_get_different_lanes(spark, sixteen_tasks):
 
 def test_copies_within_one_file_get_different_lanes(spark, sixteen_tasks):
     copies = materialize(spark.range(20_000, numPartitions=1).select(F.lit(1).alias("key")))
-    assert Lanes(find_hot_keys(copies, ["key"]), ["key"]).spread(copies).distinct().count() >= 16
+    lanes = Lanes(find_hot_keys(copies, ["key"]), ["key"])
+    assert lanes.spread(copies, F.col("_metadata.row_index")).distinct().count() >= 16
+
+
+def test_every_key_above_a_fair_share_is_hot_on_a_very_large_cluster(spark, large_cluster, monkeypatch):
+    monkeypatch.setattr("hopboard.operators.skew.task_count", lambda session: 5000)
+    assert len(find_hot_keys(spark.range(15_000).selectExpr("id % 1500 AS key"), ["key"])) == 1500
 
 
 def test_salts_do_not_depend_on_the_order_in_which_rows_reach_a_task(spark, sixteen_tasks):
