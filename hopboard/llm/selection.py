@@ -4,30 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopboard.llm.expressions import replace_spans, text_or_empty
+from hopboard.operators.membership import screened
 from hopboard.operators.skew import fits_broadcast, lookup_join
 from hopboard.storage import materialize
 
-# A Bloom filter has at most this many words of 64 bits, however many keys it holds.
-MAX_FILTER_WORDS = 1 << 21
-KEYS_PER_FILTER_WORD = 6
-
 
 def document_key() -> Column:
     """Tells documents apart even where ``doc_id`` is null or repeated. Repeated rows share a key."""
     return F.struct(F.col("doc_id"), F.xxhash64(text_or_empty()).alias("version"))
 
 
-def _screened(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Add ``maybe``, which is false only where a Bloom filter shows that ``table`` lacks the row's ``key``."""
-    size = min(table.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
-    word = F.pmod(F.xxhash64("key"), F.lit(size))
-    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(F.lit(n), "key")) for n in range(3))
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    tested = rows.withColumn("word", word).join(F.broadcast(words), "word", "left")
-    return tested.select(*rows.columns, F.col("bits").bitwiseAND(bits).eqNullSafe(bits).alias("maybe"))
-
-
 def look_up(rows: DataFrame, key: Column, table: DataFrame, how: str = "inner") -> DataFrame:
     """Inner or left join of ``rows`` with a stored ``table`` that has one row per ``key``, for a minority of keys.
 
@@ -37,17 +23,17 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, how: str = "inner")
     packed = rows.select(key.alias("key"), F.struct("*").alias("row"))
     if fits_broadcast(table):
         return lookup_join(packed, table, ["key"], how)
-    screened = _screened(packed, table)
-    joined = lookup_join(screened.where("maybe").drop("maybe"), table, ["key"], how, salt=F.spark_partition_id())
+    tested = screened(packed, table, ["key"])
+    joined = lookup_join(tested.where("maybe").drop("maybe"), table, ["key"], how, salt=F.spark_partition_id())
     if how == "inner":
         return joined
-    return joined.unionByName(screened.where("not maybe").drop("maybe"), allowMissingColumns=True)
+    return joined.unionByName(tested.where("not maybe").drop("maybe"), allowMissingColumns=True)
 
 
 def one_row_per_key(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     """An inner :func:`look_up` for rows that are copies if they share a key. Each task sends on only one of them."""
-    screened = _screened(rows.select(key.alias("key"), F.struct("*").alias("row")), table)
-    return screened.where("maybe").drop("maybe").dropDuplicates(["key"]).join(table, "key")
+    tested = screened(rows.select(key.alias("key"), F.struct("*").alias("row")), table, ["key"])
+    return tested.where("maybe").drop("maybe").dropDuplicates(["key"]).join(table, "key")
 
 
 def with_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
@@ -69,4 +55,4 @@ def with_spans_replaced(documents: DataFrame, key: Column, spans: DataFrame, fil
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(F.col("spans").isNull(), F.col("row.n_chars")).otherwise(length))
-    return edited.select(F.inline(F.array(row)))
+    return edited.select(row.alias("row")).select("row.*")
