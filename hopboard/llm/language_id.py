@@ -45,11 +45,10 @@ def _features(words: pa.Array, kind: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LanguageProfiles(NamedTuple):
-    """All known ``features`` in order and, per language, its log10 prior, the places of the features it has
-    ``seen``, and the ``gains`` of their log10 frequencies over the floor."""
+    """All known ``features`` in order and, per language, the places of the features it has ``seen`` and the
+    ``gains`` of their log10 frequencies over the floor."""
 
     languages: list[str]
-    priors: np.ndarray
     features: np.ndarray
     seen: list[np.ndarray]
     gains: list[np.ndarray]
@@ -66,12 +65,12 @@ class LanguageProfiles(NamedTuple):
         return tuple(np.hstack(pairs))
 
     def classify(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """The best language of each text, and its posterior probability."""
+        """The best language of each text, and its probability if all languages are equally likely beforehand."""
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), pa.repeat(0.0, len(texts))
         words, tokens, owners = _vocabulary(texts)
         word, feature = self._evidence(words)
-        shares, scores = 1 / np.bincount(word)[word], np.tile(self.priors, (len(texts), 1))
+        shares, scores = 1 / np.bincount(word)[word], np.zeros((len(texts), len(self.languages)))
         for language, (seen, gains) in enumerate(zip(self.seen, self.gains)):
             by_feature = np.zeros(len(self.features), np.float32)
             by_feature[seen] = gains
@@ -112,18 +111,18 @@ def _balanced_sample(labelled: DataFrame, sizes: dict[str, int], characters: int
 def learn_profiles(labelled: DataFrame, sample_characters: int = SAMPLE_CHARACTERS) -> LanguageProfiles:
     """Learn from the rows of ``labelled`` (``text``, ``lang``) that have a language and a letter.
 
-    Priors come from all of them. Frequencies come from a sample of distinct whole texts, shared equally among the
-    languages, of at most ``sample_characters`` plus one text per language. That bounds the profiles, which
-    keep every feature of the sample and are sent to all executors.
+    Frequencies come from a sample of distinct whole texts, shared equally among the languages, of at most
+    ``sample_characters`` plus one text per language. That bounds the profiles, which keep every feature of the
+    sample and are sent to all executors.
     """
     labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    totals = labelled.groupBy("lang").agg(F.count("*").alias("texts"), F.sum(F.length("text")).alias("size"))
+    totals = labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("size"))
     totals = totals.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values; is it the right column?")
     if not totals:
-        return LanguageProfiles([], np.empty(0), np.empty(0, np.int64), [], [])
+        return LanguageProfiles([], np.empty(0, np.int64), [], [])
 
     sample = _balanced_sample(labelled, {row["lang"]: row["size"] for row in totals}, sample_characters)
     counted = sample.mapInArrow(_count_features, "language short, kind byte, feature long, count long")
@@ -137,7 +136,6 @@ def learn_profiles(labelled: DataFrame, sample_characters: int = SAMPLE_CHARACTE
     rows = [np.flatnonzero(language == number) for number in range(len(totals))]
     return LanguageProfiles(
         languages=[row["lang"] for row in totals],
-        priors=np.log10([row["texts"] for row in totals]),
         features=features,
         seen=[places[own].astype(np.int32) for own in rows],
         gains=[gains[own] for own in rows],
