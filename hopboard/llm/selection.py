@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hopboard.llm.expressions import replace_spans, text_or_empty
 from hopboard.operators.membership import screened
-from hopboard.operators.skew import fits_broadcast, lookup_join
+from hopboard.operators.skew import lookup_join
 from hopboard.storage import materialize
 
 
@@ -17,12 +17,10 @@ def document_key() -> Column:
 def look_up(rows: DataFrame, key: Column, table: DataFrame, how: str = "inner") -> DataFrame:
     """Inner or left join of ``rows`` with a stored ``table`` that has one row per ``key``, for a minority of keys.
 
-    Each input row comes back as the struct ``row``, so its columns cannot clash with the table's. If the table
-    is too large to broadcast, rows that surely have no partner still bypass the shuffle. Hot keys are salted.
+    Each input row comes back as the struct ``row``, so its columns cannot clash with the table's. Rows that
+    surely have no partner bypass the join and its shuffle. Hot keys are salted.
     """
     packed = rows.select(key.alias("key"), F.struct("*").alias("row"))
-    if fits_broadcast(table):
-        return lookup_join(packed, table, ["key"], how)
     tested = screened(packed, table, ["key"])
     joined = lookup_join(tested.where("maybe").drop("maybe"), table, ["key"], how, salt=F.spark_partition_id())
     if how == "inner":
