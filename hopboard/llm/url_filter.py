@@ -1,8 +1,8 @@
 """URL filtering by explicit rules and by path templates that are learnt per host. DataFrame functions only.
 
 The paths of a host form a tree. Numbers and identifiers in a segment become placeholders. Then, level by level
-from the root, a node's rare children and those whose labels resemble their siblings' are merged into one
-wildcard branch, together with their subtrees. A leaf is a template, and is rejected if the smoothed share of
+from the root, a node's rare children become a wildcard, and children whose labels resemble each other's are
+merged, together with their subtrees. A leaf is a template, and is rejected if the smoothed share of
 bad pages under it is high. Every step aggregates by tree node first, so no task ever holds a whole host.
 """
 
@@ -18,7 +18,7 @@ from hopboard.operators.skew import lookup_join
 from hopboard.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
-WILDCARD = "{*}"
+WILDCARD, WORSE, BETTER = "{*}", "{worse}", "{better}"
 # The tree has at most this many levels. The rest of a deeper path is one last segment.
 MAX_DEPTH = 8
 # A segment with fewer distinct pages beneath it is a value, not a section of the site.
@@ -48,10 +48,10 @@ class UrlRule(NamedTuple):
 
 
 class TemplateTree(NamedTuple):
-    """For each level the ``literals`` (``host``, ``template``, ``segment``) that keep a branch of their own, and the
-    leaves (``host``, ``template``, ``n_pages``, ``n_labelled``, ``n_bad``, ``purity``)."""
+    """For each level the ``branches`` (``host``, ``template``, ``segment``, ``branch``) other than the wildcard,
+    and the leaves (``host``, ``template``, ``n_pages``, ``n_labelled``, ``n_bad``, ``purity``)."""
 
-    literals: list[DataFrame]
+    branches: list[DataFrame]
     templates: DataFrame
 
 
@@ -90,31 +90,58 @@ def _totals(prefix: str = "n") -> list[Column]:
     return [F.sum(f"n_{name}").alias(f"{prefix}_{name}") for name in ("pages", "labelled", "bad")]
 
 
+def _smoothed(prefix: str, prior: Column | float) -> Column:
+    return (F.col(f"{prefix}_bad") + PRIOR_PAGES * prior) / (F.col(f"{prefix}_labelled") + PRIOR_PAGES)
+
+
 def _log_likelihood(bad: Column, labelled: Column) -> Column:
     """Of some labels under their own share of bad ones."""
     first, second = (F.when(part > 0, part * F.log(part / labelled)).otherwise(0.0) for part in (bad, labelled - bad))
     return first + second
 
 
-def _literals(paths: DataFrame, level: int) -> DataFrame:
-    """The children that stay apart: frequent ones without evidence of being like their siblings, by a G-test."""
-    children = paths.groupBy(*_NODE, F.get("segments", level).alias("segment")).agg(*_totals())
-    children = materialize(children.where(F.col("segment").isNotNull()))
-    families = children.groupBy(*_NODE).agg(*_totals("family"))
-    bad, labelled, all_bad, all_labelled = map(F.col, ("n_bad", "n_labelled", "family_bad", "family_labelled"))
-    apart = _log_likelihood(bad, labelled) + _log_likelihood(all_bad - bad, all_labelled - labelled)
-    differs = 2 * (apart - _log_likelihood(all_bad, all_labelled)) > DIFFERENT_FROM_SIBLINGS
-    untestable = (labelled == 0) | (labelled == all_labelled)
-    frequent = lookup_join(children.where(F.col("n_pages") >= MIN_SUPPORT), families, _NODE)
-    return materialize(frequent.where(differs | untestable).select(*_NODE, "segment"))
+def _resembles(pool: str, is_member: Column) -> Column:
+    """Whether a G-test finds a child's labels like those of the other children in a ``pool``, if both have some."""
+    bad, labelled = F.col("n_bad"), F.col("n_labelled")
+    other_bad = F.col(f"{pool}.bad") - bad * is_member.cast("int")
+    other_labelled = F.col(f"{pool}.labelled") - labelled * is_member.cast("int")
+    apart = _log_likelihood(bad, labelled) + _log_likelihood(other_bad, other_labelled)
+    together = _log_likelihood(bad + other_bad, labelled + other_labelled)
+    return (labelled > 0) & (other_labelled > 0) & (2 * (apart - together) <= DIFFERENT_FROM_SIBLINGS)
 
 
-def _descend(rows: DataFrame, literals: DataFrame, level: int) -> DataFrame:
-    """Extend each row's ``template`` by its segment at ``level`` if that is a literal, and else by the wildcard."""
+def _branches(paths: DataFrame, level: int) -> DataFrame:
+    """The ``branch`` of each child that does not go under its node's wildcard.
+
+    Children are pooled by whether they are worse than their node. The pool with more of them is the wildcard's,
+    which takes all that resemble it and all rare ones. Those that resemble the other pool share a second branch,
+    and the rest keep their names.
+    """
+    children = paths.groupBy(*_NODE, F.get("segments", level).alias("segment")).agg(*_totals())
+    children = materialize(children.where(F.col("segment").isNotNull()))
+    worse = F.try_divide("n_bad", "n_labelled") > F.try_divide("node_bad", "node_labelled")
+    sided = lookup_join(children, children.groupBy(*_NODE).agg(*_totals("node")), _NODE)
+    sided = materialize(sided.select(*children.columns, worse.alias("worse")))
+
+    def pool(side: bool) -> Column:
+        member = F.col("worse").eqNullSafe(side)
+        sums = [F.sum(F.col(f"n_{name}") * member.cast("int")).alias(name) for name in ("labelled", "bad")]
+        return F.struct(F.count_if(member).alias("children"), F.lit(not side).alias("better"), *sums)
+
+    both = pool(True), pool(False)
+    pools = sided.groupBy(*_NODE).agg(F.greatest(*both).alias("usual"), F.least(*both).alias("unusual"))
+    is_usual = ~F.col("worse").eqNullSafe(F.col("usual.better"))
+    merged = F.when(~is_usual & _resembles("unusual", ~is_usual), F.when(F.col("worse"), WORSE).otherwise(BETTER))
+    frequent = lookup_join(sided.where(F.col("n_pages") >= MIN_SUPPORT), pools, _NODE)
+    apart = frequent.where(~_resembles("usual", is_usual))
+    return materialize(apart.select(*_NODE, "segment", F.coalesce(merged, "segment").alias("branch")))
+
+
+def _descend(rows: DataFrame, branches: DataFrame, level: int) -> DataFrame:
+    """Extend each row's ``template`` by the branch of its segment at ``level``."""
     stepping = rows.withColumn("segment", F.get("segments", level))
-    known = literals.withColumn("literal", F.col("segment"))
-    joined = lookup_join(stepping.where(F.col("segment").isNotNull()), known, [*_NODE, "segment"], "left")
-    longer = joined.withColumn("template", F.concat_ws("/", "template", F.coalesce("literal", F.lit(WILDCARD))))
+    joined = lookup_join(stepping.where(F.col("segment").isNotNull()), branches, [*_NODE, "segment"], "left")
+    longer = joined.withColumn("template", F.concat_ws("/", "template", F.coalesce("branch", F.lit(WILDCARD))))
     return longer.select(*rows.columns).union(rows.where(F.size("segments") <= level))
 
 
@@ -129,16 +156,16 @@ def learn_templates(labelled: DataFrame) -> TemplateTree:
     paths = materialize(pages.groupBy("host", F.lit("").alias("template"), _segments().alias("segments")).agg(*counts))
     depth, _, all_labelled, all_bad = (value or 0 for value in paths.agg(F.max(F.size("segments")), *_totals()).first())
 
-    literals = []
+    branches = []
     for level in range(depth):
-        literals.append(_literals(paths, level))
-        paths = materialize(_descend(paths, literals[-1], level))
+        branches.append(_branches(paths, level))
+        paths = materialize(_descend(paths, branches[-1], level))
 
     leaves, hosts = paths.groupBy(*_NODE).agg(*_totals()), paths.groupBy("host").agg(*_totals("host"))
-    host_purity = (F.col("host_bad") + PRIOR_PAGES * all_bad / (all_labelled + 1)) / (F.col("host_labelled") + PRIOR_PAGES)
-    purity = (F.col("n_bad") + PRIOR_PAGES * host_purity) / (F.col("n_labelled") + PRIOR_PAGES)
-    templates = lookup_join(leaves, hosts, ["host"], typical_facts=paths).select(*leaves.columns, purity.alias("purity"))
-    return TemplateTree(literals, materialize(templates))
+    host_purity = _smoothed("host", all_bad / (all_labelled + 1))
+    purity = _smoothed("n", host_purity).alias("purity")
+    templates = lookup_join(leaves, hosts, ["host"], typical_facts=paths).select(*leaves.columns, purity)
+    return TemplateTree(branches, materialize(templates))
 
 
 def judge_urls(
@@ -152,9 +179,9 @@ def judge_urls(
     also where ids are null or repeated. Other columns are ignored, and no rows give no rows.
     """
     rows = pages.select("page_id", *_host_and_path()).withColumns({"segments": _segments(), "template": F.lit("")})
-    for level, literals in enumerate(tree.literals):
-        rows = materialize(_descend(rows, literals, level))
-    deeper = F.repeat(F.lit(f"/{WILDCARD}"), F.size("segments") - len(tree.literals))
+    for level, branches in enumerate(tree.branches):
+        rows = materialize(_descend(rows, branches, level))
+    deeper = F.repeat(F.lit(f"/{WILDCARD}"), F.size("segments") - len(tree.branches))
     rows = lookup_join(rows.withColumn("template", F.concat("template", deeper)), tree.templates, _NODE, "left")
     learnt = F.when((F.col("n_bad") > 0) & (F.col("purity") >= reject_purity), BLOCK).otherwise(ALLOW)
     return rows.withColumn("rule", _matching_rule(rules)).select(
