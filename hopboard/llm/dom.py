@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from html.parser import HTMLParser
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 
@@ -33,52 +35,80 @@ SHAPES = {
     "landmark": "aside dialog footer form header menu nav",
 }
 # Elements whose content a reader never sees as text, elements without content, and those of them that end a line.
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BREAKS = frozenset(["br", "hr"])
 # Opening one of these ends an open sibling of the given kinds.
-ENDS_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+ENDS_SIBLING = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 _HINT = {token: 1 << bit for bit, tokens in enumerate(PURPOSES.values()) for token in tokens.split()}
 _SHAPE = {tag: number for number, tags in enumerate(SHAPES.values()) for tag in tags.split()}
 _CONTENT = _HINT["content"]
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class _Node(NamedTuple):
+    """``hints`` has a bit for each purpose that the node hints at, ``inherited`` adds those of its ancestors, and
+    ``hinted`` is the nearest of them with any. The last four fields are counts in a block of text."""
+
+    parent: int
+    depth: int
+    shape: int
+    hints: int
+    inherited: int
+    hinted: int
+    characters: int = 0
+    linked: int = 0
+    punctuation: int = 0
+    inline_tags: int = 0
+
+
 class _PageReader(HTMLParser):
-    """Appends a page's nodes in document order, each as [parent, end of its subtree, depth, shape, hints,
-    hints of all ancestors, nearest node with a hint, characters, linked characters, punctuation, inline tags]."""
+    """Appends a page's ``nodes`` and ``blocks`` in document order, and notes the ``ends`` of its elements."""
 
-    def __init__(self, nodes: list[list[int]], blocks: list[str]):
+    def __init__(self, nodes: list[_Node], ends: dict[int, int], blocks: list[str]):
         super().__init__()
-        self._nodes, self._blocks = nodes, blocks
+        self._nodes, self._ends, self._blocks = nodes, ends, blocks
         self._open, self._counts = [("", len(nodes))], Counter()
-        self._pieces, self._linked, self._inline, self._in_link = [], 0, 0, False
+        self._pieces, self._linked, self._inline = [], 0, 0
+        # How many elements were open when the current link began; 0 outside links.
+        self._link_depth = 0
         self._unseen, self._unseen_open = None, Counter()
-        nodes.append([len(nodes), 0, 0, _SHAPE["div"], 0, 0, len(nodes), 0, 0, 0, 0])
+        nodes.append(_Node(parent=len(nodes), depth=0, shape=_SHAPE["div"], hints=0, inherited=0, hinted=len(nodes)))
 
     def read(self, html: str) -> None:
-        # A browser takes any marked section for a comment, whereas this parser rejects unknown ones.
-        self.feed(html.replace("<![", "<!?["))
+        # Unlike a browser, the parser fails on unknown marked sections and on references with endless digits.
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!?[")))
         self.close()
         while self._open:
             self._leave()
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            parent = self._open[-1][1]
-            _, _, depth, shape, _, inherited, hinted, *_ = self._nodes[parent]
-            measures = len(text), min(self._linked, len(text)), text.count(".") + text.count(","), self._inline
-            self._nodes.append([parent, len(self._nodes) + 1, depth + 1, shape, 0, inherited, hinted, *measures])
+            outer = self._nodes[parent := self._open[-1][1]]
+            counts = len(text), min(self._linked, len(text)), text.count(".") + text.count(","), self._inline
+            self._nodes.append(_Node(parent, outer.depth + 1, outer.shape, 0, outer.inherited, outer.hinted, *counts))
             self._blocks.append(text)
         self._pieces, self._linked, self._inline = [], 0, 0
 
     def _leave(self) -> str:
         self._end_block()
+        if self._link_depth == len(self._open):
+            self._link_depth = 0
         tag, node = self._open.pop()
         self._counts[tag] -= 1
-        self._nodes[node][1] = len(self._nodes)
+        self._ends[node] = len(self._nodes)
         return tag
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
@@ -89,8 +119,9 @@ class _PageReader(HTMLParser):
         for name in attributes.keys() & {"class", "id", "role", "itemprop"}:
             for token in _TOKEN.findall(attributes[name] or ""):
                 hints |= _HINT.get(token.lower(), 0)
-        _, _, depth, _, _, inherited, hinted, *_ = self._nodes[parent]
-        self._nodes.append([parent, 0, depth + 1, _SHAPE[tag], hints, inherited | hints, node if hints else hinted, 0, 0, 0, 0])
+        outer = self._nodes[parent]
+        hinted = node if hints else outer.hinted
+        self._nodes.append(_Node(parent, outer.depth + 1, _SHAPE[tag], hints, outer.inherited | hints, hinted))
         self._open.append((tag, node))
         self._counts[tag] += 1
 
@@ -107,7 +138,8 @@ class _PageReader(HTMLParser):
             self._end_block()
         else:
             self._inline += 1
-            self._in_link |= tag == "a" and "href" in attributes
+            if tag == "a" and "href" in attributes:
+                self._link_depth = len(self._open)
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen and self._unseen_open[tag]:
@@ -118,26 +150,28 @@ class _PageReader(HTMLParser):
             while self._leave() != tag:
                 pass
         elif tag == "a":
-            self._in_link = False
+            self._link_depth = 0
         elif tag in ("p", "br") and not self._unseen:
             self._end_block()
 
     def handle_data(self, data: str) -> None:
         if not self._unseen:
             self._pieces.append(data)
-            self._linked += len(data) if self._in_link else 0
+            self._linked += len(data) if self._link_depth else 0
 
 
 class Forest:
     """The nodes of some pages in document order. A node's subtree reaches from itself up to its ``end``."""
 
     def __init__(self, pages: Iterable[str | None]):
-        nodes, self.blocks = [], []
+        nodes, ends, self.blocks = [], {}, []
         for html in pages:
-            _PageReader(nodes, self.blocks).read(html or "")
-        columns = np.array(nodes, np.int64).T.copy()
-        self.parent, self.end, self._depth, self._shape, self._hints, self._inherited, self._hinted = columns[:7]
-        self._characters, self._linked, self._punctuation, self._inline = columns[7:]
+            _PageReader(nodes, ends, self.blocks).read(html or "")
+        columns = np.fromiter(chain.from_iterable(nodes), np.int64).reshape(len(nodes), -1).T.copy()
+        self.parent, self._depth, self._shape, self._hints, self._inherited, self._hinted = columns[:6]
+        self._characters, self._linked, self._punctuation, self._inline = columns[6:]
+        self.end = np.arange(1, len(nodes) + 1)
+        self.end[list(ends)] = list(ends.values())
         self.is_text, self.roots = self._characters > 0, np.flatnonzero(self._depth == 0)
         self.page = np.cumsum(self._depth == 0) - 1
 
@@ -168,7 +202,8 @@ class Forest:
     def _main_container(self, prose: np.ndarray) -> np.ndarray:
         """Each node's score as the holder of paragraphs, as a share of its page's best."""
         holders = self.parent[self.parent]
-        scores = sum(np.bincount(at, prose * worth, len(prose)) for at, worth in ((self.parent, 0.6), (holders, 1), (self.parent[holders], 0.4)))
+        generations = (self.parent, 0.6), (holders, 1), (self.parent[holders], 0.4)
+        scores = sum(np.bincount(ancestors, prose * worth, len(prose)) for ancestors, worth in generations)
         return scores / np.maximum.reduceat(scores, self.roots)[self.page].clip(min=1e-9)
 
     def features(self) -> np.ndarray:

@@ -3,6 +3,7 @@
 The extractor looks at structure, lengths and punctuation, never at wording, so the words are mere filler.
 """
 
+from collections.abc import Callable
 from random import Random
 
 from hopboard.llm.dom import PURPOSES
@@ -23,14 +24,18 @@ class Layout:
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
 
-    def _some(self, part, least: int, most: int) -> str:
+    def _maybe(self, part: str, probability: float) -> str:
+        return part if self._chance(probability) else ""
+
+    def _some(self, part: Callable[[], str], least: int, most: int) -> str:
         return "".join(part() for _ in range(self._random.randint(least, most)))
 
     def _phrase(self, most: int = 4) -> str:
-        return " ".join(f"w{self._random.getrandbits(self._random.randint(4, 24))}" for _ in range(self._random.randint(1, most)))
+        return self._some(lambda: f" w{self._random.getrandbits(self._random.randint(4, 24))}", 1, most).strip()
 
     def _prose(self, most: int = 3) -> str:
-        return self._some(lambda: self._phrase(16) + self._random.choice([". ", ", "]), 0, most - 1) + self._phrase(16) + "."
+        clauses = self._some(lambda: self._phrase(16) + self._random.choice([". ", ", "]), 0, most - 1)
+        return f"{clauses}{self._phrase(16)}."
 
     def _link(self, most: int = 3) -> str:
         return f'<a href="/">{self._phrase(most)}</a>'
@@ -50,22 +55,25 @@ class Layout:
         tag = landmark or self._random.choice(["div", "div", "section"])
         return f'<{tag} class="{name}">{self._box(inner) if self._chance(0.15) else inner}</{tag}>'
 
+    def _widget(self) -> str:
+        return self._links(9) if self._chance(0.6) else self._paragraphs(3)
+
     def _comment(self) -> str:
         body = self._paragraphs(3) if self._chance(0.7) else f"<p>{self._prose(12)}</p>"
         body = self._box(body, self._random.choice(["content", "comment", None])) if self._chance(0.5) else body
-        inner = f"<div>{self._link(2)} {self._phrase()}</div>" * self._chance(0.7) + body
+        inner = self._maybe(f"<div>{self._link(2)} {self._phrase()}</div>", 0.7) + body
         return self._box(inner, "comment" if self._chance(0.7) else None, "article" if self._chance(0.3) else None)
 
     def _furniture(self, purpose: str) -> str:
-        heading = f"<h3>{self._phrase()}</h3>" * self._chance(0.5)
+        heading = self._maybe(f"<h3>{self._phrase()}</h3>", 0.5)
         brand = self._random.choice([f"<h1>{self._link()}</h1>", f"<div>{self._phrase()}</div>", self._link()])
         parts = {
             "menu": lambda: self._links(2),
-            "header": lambda: brand + f"<p>{self._phrase(10)}</p>" * self._chance(0.4) + self._links(2) * self._chance(0.5),
-            "footer": lambda: self._paragraphs(2) + self._links(2) * self._chance(0.5),
-            "sidebar": lambda: heading + self._some(lambda: self._links(9) if self._chance(0.6) else self._paragraphs(3), 1, 2),
+            "header": lambda: brand + self._maybe(f"<p>{self._phrase(10)}</p>", 0.4) + self._maybe(self._links(2), 0.5),
+            "footer": lambda: self._paragraphs(2) + self._maybe(self._links(2), 0.5),
+            "sidebar": lambda: heading + self._some(self._widget, 1, 2),
             "advert": lambda: self._paragraphs(1) if self._chance(0.7) else self._link(10),
-            "notice": lambda: self._paragraphs(2) + self._link() * self._chance(0.5),
+            "notice": lambda: self._paragraphs(2) + self._maybe(self._link(), 0.5),
             "form": lambda: f"{heading}<p>{self._prose(1)}</p><label>{self._phrase()}</label><input>",
             "comment": lambda: heading + self._some(self._comment, 1, 6),
         }
@@ -98,7 +106,8 @@ class Layout:
             (0.5, lambda: "<table>" + self._some(row, 1, 3) + "</table>"),
         ]
         if self._named or self._semantic:
-            kinds.append((1.5, lambda: self._furniture(self._random.choice(["advert", "sidebar", "form", "notice", "menu"]))))
+            intruders = ["advert", "sidebar", "form", "notice", "menu"]
+            kinds.append((1.5, lambda: self._furniture(self._random.choice(intruders))))
         weights, parts = zip(*kinds)
         return self._random.choices(parts, weights)[0]()
 
@@ -107,24 +116,28 @@ class Layout:
         if title and self._semantic and self._chance(0.2):
             title = f"<header>{title}</header>"
         tag = self._random.choice(["p"] * 6 + ["div", ""])
-        body = self._main(tag, self._prose(6)) + self._some(lambda: self._passage(tag), 0, self._random.choice([1, 6, 14]))
+        body = self._main(tag, self._prose(6))
+        body += self._some(lambda: self._passage(tag), 0, self._random.choice([1, 6, 14]))
         body = self._box(body, "content") if self._chance(0.3) else body
         if self._named or self._semantic:
             body += self._furnishings("advert footer comment", 0.15)
         if title.startswith("<h1>") and self._chance(0.15):
             return self._box(title + self._box(body, "content", "article"))
-        return self._box(title + body, "content" if self._chance(0.85) else None, self._random.choice(["article"] * 3 + ["main", None]))
+        purpose = "content" if self._chance(0.85) else None
+        return self._box(title + body, purpose, self._random.choice(["article"] * 3 + ["main", None]))
 
     def page(self) -> tuple[str, str]:
         """The HTML of a page, and its main text."""
-        middle = self._furnishings("menu advert", 0.2) + self._article() + self._furnishings("sidebar form comment", 0.3)
+        middle = self._furnishings("menu advert", 0.2) + self._article()
+        middle += self._furnishings("sidebar form comment", 0.3)
         if self._chance(0.5):
             middle = self._box(middle, self._random.choice(["content", None]), self._random.choice(["main", None]))
         middle = self._furnishings("sidebar", 0.25) + middle + self._furnishings("sidebar advert", 0.35)
         middle = self._box(middle) if self._chance(0.4) else middle
-        top = self._furnishings("notice", 0.25) + self._furnishings("header menu", 0.7) + self._furnishings("advert", 0.3)
+        top = self._furnishings("notice", 0.25) + self._furnishings("header menu", 0.7)
+        top += self._furnishings("advert", 0.3)
         body = top + middle + self._furnishings("footer", 0.85) + self._furnishings("notice", 0.15)
         if self._chance(0.3):
             tag = self._random.choice(["div", "div", "div", "form"])
             body = f'<{tag} class="{self._random.choice(_MISLEADING_NAMES + _NEUTRAL_NAMES)}">{body}</{tag}>'
-        return f"<html><body>{self._link() * self._chance(0.1)}{body}</body></html>", "\n".join(self._lines)
+        return f"<html><body>{self._maybe(self._link(), 0.1)}{body}</body></html>", "\n".join(self._lines)
