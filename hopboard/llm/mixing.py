@@ -74,8 +74,10 @@ def mix_sources(
     """
     rates = repetition_rates(documents, weights, temperature, epochs)
     identity = F.xxhash64(F.lit(seed), "doc_id", "text")
-    packed = documents.select(F.struct("source").alias("key"), identity.alias("identity"), F.struct("*").alias("row"))
-    rated = lookup_join(packed, rates.select(F.struct("source").alias("key"), "rate"), ["key"], salt=F.col("identity"))
+    # Repeated rows hash alike. Where they came from keeps them apart in the join and in the final sort.
+    key, origin = F.struct("source").alias("key"), F.spark_partition_id().alias("origin")
+    packed = documents.select(key, origin, identity.alias("identity"), F.struct("*").alias("row"))
+    rated = lookup_join(packed, rates.select(key, "rate"), ["key"], salt=F.struct("identity", "origin"))
 
     n_draws = F.greatest(F.ceil(F.col("rate") / MAX_RATE_PER_DRAW), F.lit(1))
     draws = rated.withColumn("draw", F.explode(F.sequence(F.lit(0), n_draws - 1)))
@@ -88,4 +90,4 @@ def mix_sources(
     copies = draws.select("*", F.posexplode(F.array_repeat(F.lit(True), count)))
     copy_id = F.col("pos") * n_draws + F.col("draw")
     row = F.col("row").withField("copy_id", copy_id).withField("shuffle_key", F.xxhash64(copy_id, "identity"))
-    return copies.select(row.alias("row")).select("row.*").orderBy("shuffle_key")
+    return copies.select(row.alias("row"), "origin").orderBy("row.shuffle_key", "origin").select("row.*")
