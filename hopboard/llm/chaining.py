@@ -84,7 +84,8 @@ def _runs(text: np.ndarray, source: np.ndarray, length: int) -> tuple[list[Match
         kmers = first[at][by_kmer]
         turn[by_kmer] = np.arange(len(at)) - np.searchsorted(kmers, kmers)
     partner = order[first[at] + turn % choices]
-    heads = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1] + 1) | (partner[1:] != partner[:-1] + 1), [True]]))
+    jumps = (at[1:] != at[:-1] + 1) | (partner[1:] != partner[:-1] + 1)
+    heads = np.flatnonzero(np.concatenate([[True], jumps, [True]]))
     lengths = heads[1:] - heads[:-1] + length - 1
     return list(map(Match, at[heads[:-1]].tolist(), partner[heads[:-1]].tolist(), lengths.tolist())), ambiguous
 
@@ -158,10 +159,13 @@ def _extended(text: np.ndarray, source: np.ndarray, core: Passage) -> Passage:
     back, source_back, edits_before = _flank(text[: core.start][::-1], source[: core.source_start][::-1])
     on, source_on, edits_after = _flank(text[core.end :], source[core.source_end :])
     edits = edits_before + core.edits + edits_after
-    return Passage(core.start - back, core.end + on, core.source_start - source_back, core.source_end + source_on, edits)
+    source_range = core.source_start - source_back, core.source_end + source_on
+    return Passage(core.start - back, core.end + on, *source_range, edits)
 
 
-def _aligned(text: np.ndarray, source: np.ndarray, chain: list[Match], min_words: int, min_identity: float) -> Iterator[Passage]:
+def _aligned(
+    text: np.ndarray, source: np.ndarray, chain: list[Match], min_words: int, min_identity: float
+) -> Iterator[Passage]:
     """Align the gaps of a chain, and cut it at its worst gaps until the pieces are faithful enough."""
     gaps = np.array([_gap_edits(text, source, *pair) for pair in zip(chain, chain[1:])])
     pieces = [(0, len(chain) - 1)]

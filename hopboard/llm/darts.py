@@ -21,7 +21,7 @@ def weight_of(counts: np.ndarray) -> np.ndarray:
 
 
 class Shingles(NamedTuple):
-    """Text ``i`` has the sorted shingle ``hashes`` and their ``counts`` from ``offsets[i]`` up to ``offsets[i + 1]``."""
+    """Text ``i`` has the sorted shingle ``hashes`` and their ``counts`` from ``offsets[i]`` to ``offsets[i + 1]``."""
 
     hashes: np.ndarray
     counts: np.ndarray

@@ -57,7 +57,8 @@ def _shared_terms(index: DataFrame, items: DataFrame) -> DataFrame:
     items = items.toDF("block", "term", "item_positions", "items")
     if fits_broadcast(items):
         return index.join(F.broadcast(items), "term")
-    sizes = materialize(index.groupBy("term").agg(F.sum(F.length("positions")).alias("size")).join(items, "term", "semi"))
+    sizes = index.groupBy("term").agg(F.sum(F.length("positions")).alias("size"))
+    sizes = materialize(sizes.join(items, "term", "semi"))
     share = F.when(F.col("term") == DIRECTORY, 1).otherwise(F.col("size") / (sizes.agg(F.sum("size")).first()[0] or 1))
     most = task_count(index.sparkSession)
     # Only terms with more than one task's share are listed, so there are no more of them than tasks.

@@ -27,7 +27,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.pow(2, step).cast("int")
         return F.transform(totals, lambda own, i: F.when(i < reach, own).otherwise(combine(totals[i - reach], own)))
 
-    return let(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, widen))
+    def scan(bound: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, widen)
+
+    return let(values, scan)
 
 
 def replace_spans(text: Column, spans: Column, filler: str) -> Column:

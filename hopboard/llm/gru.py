@@ -72,7 +72,7 @@ def _embeddings(weights: Weights) -> np.ndarray:
 
 
 def _step(weights: Weights, embedded: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Advance each column of ``state`` by one row of ``embedded``. Returns the new state and what its gradient needs."""
+    """Advance each column of ``state`` by a row of ``embedded``. Returns the new state and what its gradient needs."""
     drive, echo = weights.from_input @ embedded.T, weights.from_state @ state
     gates, proposal = drive[: 2 * HIDDEN], drive[2 * HIDDEN :]
     gates += echo[: 2 * HIDDEN]

@@ -170,7 +170,8 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     sums = "network double, all_logs double, rare_logs double"
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     partial = texts.mapInArrow(score_chunks, f"doc_id long, n_tokens long, n_rare long, {sums}, unlisted array<long>")
-    partial = materialize(partial.withColumns({"row": F.monotonically_increasing_id(), "n_unlisted": F.size("unlisted")}))
+    partial = partial.withColumns({"row": F.monotonically_increasing_id(), "n_unlisted": F.size("unlisted")})
+    partial = materialize(partial)
     found = lookup_join(partial.select("row", F.explode("unlisted").alias("token")), model.counts, ["token"])
     found = found.groupBy("row").agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
 

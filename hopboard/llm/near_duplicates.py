@@ -143,7 +143,9 @@ def _tiles(members: DataFrame) -> DataFrame:
     stray, load = F.col("stray"), F.greatest("weight", F.lit(LEAST_SHINGLES))
     stray_blocks, settled_blocks = (F.ceil(F.sum(load * kind.cast("int")) / BLOCK_SHINGLES) for kind in (stray, ~stray))
     blocks = members.groupBy("pivot").agg(
-        stray_blocks.alias("strays"), settled_blocks.alias("settled"), (F.min("component") < F.max("component")).alias("mixed")
+        stray_blocks.alias("strays"),
+        settled_blocks.alias("settled"),
+        (F.min("component") < F.max("component")).alias("mixed"),
     )
     strays, settled, draw = F.col("strays"), F.col("settled"), F.xxhash64("node")
     own = F.when(stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, settled))

@@ -7,7 +7,7 @@ three times or more are seeded again at every word, with k-mers as long as the s
 exact repeat is missed. Every pair is then chained and aligned; see :mod:`hopboard.llm.chaining`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +63,8 @@ def _short_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _seed_rows(chunk["doc_id"], owners[at], _minimizers(words.hashes())[at])
 
 
-def _shared_seeds(texts: DataFrame, seeding) -> DataFrame:
-    """The seeds that several documents hold, with the number of their ``holders`` and the first as ``source_doc_id``."""
+def _shared_seeds(texts: DataFrame, seeding: Callable) -> DataFrame:
+    """The seeds that several documents hold, with the number of ``holders`` and the first as ``source_doc_id``."""
     seeds = materialize(texts.mapInArrow(seeding, "doc_id long, seed long, reach int"))
     firsts = seeds.groupBy(F.col("seed").alias("key")).agg(
         F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("holders")
@@ -104,7 +104,8 @@ def _paired_texts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     # A document has no more sources than words, so this list is bounded by its own length.
     wanted = pairs.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list("source_doc_id").alias("sources"))
     later = look_up(texts, F.col("doc_id"), materialize(wanted)).select("row.*", "sources")
-    later = later.select("doc_id", "text", document_key()["version"].alias("version"), F.explode("sources").alias("source_doc_id"))
+    version = document_key()["version"].alias("version")
+    later = later.select("doc_id", "text", version, F.explode("sources").alias("source_doc_id"))
     earlier = with_keys(texts, F.col("doc_id"), pairs.select("source_doc_id")).toDF("source_doc_id", "source_text")
     earlier = materialize(earlier.distinct())
     return lookup_join(later, earlier, ["source_doc_id"], typical_facts=pairs, salt=F.col("doc_id"))
@@ -151,7 +152,8 @@ def _align_pairs(pairs: pa.RecordBatch, min_words: int, min_identity: float) ->
         starts, ends = side.character_spans()
         return starts[side.offsets[row] + first], ends[side.offsets[row] + after - 1]
 
-    measures = (*in_characters(words, start, end), *in_characters(source_words, source_start, source_end), end - start, edits)
+    ranges = *in_characters(words, start, end), *in_characters(source_words, source_start, source_end)
+    measures = *ranges, end - start, edits
     names = {name: pairs[name].take(row) for name in ("doc_id", "version", "source_doc_id")}
     identity = np.array([passage.identity for _, passage in found], float)
     return pa.record_batch({**names, **dict(zip(_MEASURES, measures)), "identity": identity})

@@ -134,7 +134,8 @@ def _label_histogram(measured: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id")
     known = materialize(known.agg(F.max((F.col("quality") > 0).cast("int")).alias("good")))
     passed = measured.where("not base_failed").select("key.*", "stratum", _levels().alias("levels"))
-    texts = lookup_join(passed, known, ["doc_id"]).groupBy("stratum", "version", "levels").agg(F.max("good").alias("good"))
+    copies = lookup_join(passed, known, ["doc_id"]).groupBy("stratum", "version", "levels")
+    texts = copies.agg(F.max("good").alias("good"))
     levels = texts.select("stratum", "good", F.inline("levels")).groupBy("stratum", "rule", "level")
     return materialize(levels.agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")))
 
@@ -179,7 +180,7 @@ def calibrate(measured: DataFrame, labels: DataFrame, guarantee: Guarantee = Gua
 def judge_quality(
     documents: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
 ) -> DataFrame:
-    """Judge documents (``doc_id``, ``text``, ``stratum``) by cutoffs calibrated on ``labels`` (``doc_id``, ``quality``).
+    """Judge documents (``doc_id``, ``text``, a ``stratum``) by cutoffs fitted to ``labels`` (``doc_id``, ``quality``).
 
     Returns one row per input row: ``doc_id``, the columns of :func:`measure`, ``failed_rules`` and ``kept``.
     A ratio equal to its cutoff passes. A null text is empty and so fails the base rules; texts of any length

@@ -72,7 +72,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict under rules that are calibrated per language."""
     judged = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    reasons = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,13 +32,18 @@ class Rule(NamedTuple):
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 # Publicly documented formats of keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END \1PRIVATE KEY-----"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Rule("prefixed_token", r"(?:gh[pousr]_|xox[abprs]-|[sr]k_live_|AIza)[\w-]{24,}"),
     Rule("bearer", r"Bearer\x20+([\w.~+/-]{20,}=*)", 1),
@@ -111,7 +116,8 @@ class BlobLedger:
         found = found.withColumn("place", F.array_position(self._versions, F.col("rule"))).where("place > 0")
         kind = F.lit([rule.kind for rule in self._rules])[F.col("place") - 1]
         ordered = F.sort_array(F.collect_set(F.struct("start", "place", "end", kind.alias("kind"))))
-        spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+        fields = ["kind", "start", "end"]
+        spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
         return found.groupBy(F.col("blob").alias("key")).agg(spans.alias("spans"))
 
     def scan(self, versions: DataFrame) -> DataFrame:
@@ -125,7 +131,8 @@ class BlobLedger:
         places = versions.withColumn("blob", text_digest()).drop("text")
         places = materialize(places.select(F.col("blob").alias("key"), F.struct("*").alias("row")))
         joined = lookup_join(places, spans, ["key"], "left", salt=F.spark_partition_id())
-        return joined.select(F.col("row").withField("findings", F.coalesce("spans", F.array())).alias("row")).select("row.*")
+        found = F.col("row").withField("findings", F.coalesce("spans", F.array()))
+        return joined.select(found.alias("row")).select("row.*")
 
     def redact(self, versions: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
         """Update the ledger and return all versions with their secrets replaced, and ``n_chars`` to match."""
