@@ -1,76 +1,60 @@
-"""Pairs of similar sets, proposed by MinHash and verified exactly."""
-
-import math
+"""All pairs of similar sets, found through their rarest members (prefix filtering; Xiao et al., 2008)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopboard.operators.ordered import GroupOrder
 from hopboard.operators.skew import lookup_join
-from hopboard.session import task_count
 from hopboard.storage import materialize
 
-HASHES_PER_BAND = 4
-# The chance of missing a pair that lies exactly on the threshold. It falls steeply above it.
-MISS_RATE = 0.002
-MEMBERS_PER_TASK = 100_000
-# The low bits of each min-hash tell which member produced it.
-MEMBER_TAG = 0xFFFF
+PAIR = ["item_a", "item_b", "size_a", "size_b"]
+# Filters are loosened by this factor, so that rounding cannot lose a pair that lies on the threshold.
+SLACK = 1 - 1e-12
 
 
-def _buckets(members: DataFrame, bands: int, variety: int) -> DataFrame:
-    """One ``bucket`` per item and band. Items share it when all of the band's min-hashes agree.
+def candidate_pairs(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """A superset of the similar pairs among distinct rows (``item``, ``member``), the smaller set first.
 
-    A member of nearly all sets, such as a crawler, would put unrelated items into one huge bucket. So a
-    band counts only if its min-hashes come from at least ``variety`` different members.
+    Every set is ordered from its rarest member to its most common. From their first common member on, two similar
+    sets must both have enough members left for the overlap they need. So only the fronts of the sets are joined,
+    and members of nearly all sets, such as crawlers, come too late to pair anything.
     """
-    code = F.col("code")
-    tag = code.bitwiseAND(MEMBER_TAG)
-    minima = [
-        F.min(F.xxhash64(code, F.col("band") * HASHES_PER_BAND + row).bitwiseAND(~MEMBER_TAG) + tag)
-        for row in range(HASHES_PER_BAND)
-    ]
-    share = F.pmod(code, F.ceil(F.col("size") / MEMBERS_PER_TASK))
-    tags = F.transform("minima", lambda minimum: minimum.bitwiseAND(MEMBER_TAG))
+    sizes = members.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    sized = materialize(lookup_join(members, sizes, ["item"]))
+    counted = materialize(lookup_join(sized, sized.groupBy("member").agg(F.count("*").alias("sets")), ["member"]))
+    placed = GroupOrder(counted, ["item"], ["sets", "member"]).running_sums(counted, place=F.lit(1))
+    fronts = placed.where("sets > 1").select("member", "item", "size", F.expr("size - place + 1").alias("rest"))
+    fronts = materialize(fronts.where(F.col("rest") >= SLACK * threshold * F.col("size")))
+
+    share = SLACK * threshold / (1 + threshold)
+    smaller, larger = (fronts.toDF("member", f"item_{side}", f"size_{side}", f"rest_{side}") for side in "ab")
     return (
-        members.select("item", "size", F.xxhash64("member").alias("code"))
-        .repartition(task_count(members.sparkSession), "item", share)
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("item", "size", "band")
-        .agg(F.array(*minima).alias("minima"))
-        .where(F.size(F.array_distinct(tags)) >= variety)
-        .select(F.xxhash64("band", "minima").alias("bucket"), "item", "size")
+        lookup_join(larger, smaller.where(F.col("rest_a") >= 2 * share * F.col("size_a")), ["member"])
+        .where(F.struct("size_a", "item_a") < F.struct("size_b", "item_b"))
+        .where(F.least("rest_a", "rest_b") >= share * (F.col("size_a") + F.col("size_b")))
+        .select(*PAIR)
+        .distinct()
     )
 
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """Pairs of items whose sets of members have a Jaccard similarity of at least ``threshold``.
+    """All pairs of items, the lesser first, whose members have a Jaccard similarity of at least ``threshold``.
 
     ``memberships`` has the columns ``item`` and ``member``, and may repeat rows. Items with fewer than
-    ``min_size`` members are left out. Every reported figure is exact; a few pairs may be missed.
+    ``min_size`` members are left out.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     distinct = materialize(memberships.distinct())
-    sizes = distinct.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**HASHES_PER_BAND)))
-    least_overlap = math.ceil(2 * min_size * threshold / (1 + threshold))
-    variety = min(HASHES_PER_BAND - 1, least_overlap // 2)
-    buckets = materialize(_buckets(lookup_join(distinct, sizes, ["item"]), bands, variety))
-
-    pair = ["item_a", "item_b", "size_a", "size_b"]
-    first, second = (buckets.toDF("bucket", f"item_{side}", f"size_{side}") for side in "ab")
-    alike_in_size = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
-    candidates = materialize(
-        lookup_join(first, second, ["bucket"])
-        .where((F.col("item_a") < F.col("item_b")) & alike_in_size)
-        .select(*pair)
-        .distinct()
-    )
+    candidates = materialize(candidate_pairs(distinct, threshold, min_size))
     shared = F.count("*")
+    sides = [F.struct(F.col(f"item_{side}").alias("item"), F.col(f"size_{side}").alias("size")) for side in "ab"]
+    in_order = [pick(*sides)[field] for field in ("item", "size") for pick in (F.least, F.greatest)]
     return (
         lookup_join(distinct.withColumnRenamed("item", "item_a"), candidates, ["item_a"])
         .join(distinct.withColumnRenamed("item", "item_b"), ["item_b", "member"])
-        .groupBy(*pair)
+        .groupBy(*PAIR)
         .agg(shared.alias("shared"), (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
+        .withColumns(dict(zip(PAIR, in_order, strict=True)))
     )

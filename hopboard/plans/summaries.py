@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopboard.functions.clock import HOUR, floor_time, utc_date
-from hopboard.operators.ordered import GroupOrder
 from hopboard.operators.skew import lookup_join
 from hopboard.operators.windows import user_sketch
 from hopboard.plans.common import WITH_KEPT_SQL, kept_views, reusable_kept_views, stored
@@ -17,10 +16,9 @@ from hopboard.storage import materialize
 # Shape of the count-min sketch kept per day and gender.
 SKETCH_ROWS = 3
 SKETCH_WIDTH = 2048
-# A reported quantile is off by at most one part in this many of the group's views.
-QUANTILE_ACCURACY = 2000
+# Groups up to this size are exact. In larger ones a quantile's rank has a standard error of about 0.02%.
+QUANTILE_SKETCH_SIZE = 6000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-EXACT_IN_DOUBLE = 2**53
 
 
 def hourly_summaries(views: DataFrame) -> DataFrame:
@@ -83,31 +81,13 @@ def heavy_pages(views: DataFrame, one_in: int = 100) -> DataFrame:
     )
 
 
-def _exact_quantiles(views: DataFrame, group: list[str]) -> DataFrame:
-    counts = views.groupBy(*group, "views", "viewtime").count()
-    ranked = GroupOrder(views, group, ["viewtime"]).running_sums(counts, reached=F.col("count"))
-    firsts = {name: F.col("reached") >= share * F.col("views") for name, share in QUANTILES.items()}
-    return ranked.groupBy(*group, "views").agg(
-        *[F.min(F.when(is_reached, F.col("viewtime"))).alias(name) for name, is_reached in firsts.items()]
-    )
-
-
 def viewtime_quantiles(views: DataFrame) -> DataFrame:
-    """Per gender and page, the number of views and the view times at the ``QUANTILES``.
-
-    The summary holds doubles. The rare groups with a view time too large for one are ranked exactly.
-    """
-    group = ["gender", "pageid"]
-    summary = F.percentile_approx("viewtime", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    estimates = views.groupBy(*group).agg(
-        F.count("*").alias("views"), *[summary[index].alias(name) for index, name in enumerate(QUANTILES)]
+    """Per gender and page, the number of views and the view times at the ``QUANTILES``, from a KLL sketch."""
+    sketch = F.kll_sketch_agg_bigint("viewtime", QUANTILE_SKETCH_SIZE)
+    values = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values())))
+    return views.groupBy("gender", "pageid").agg(
+        F.count("*").alias("views"), *[values[index].alias(name) for index, name in enumerate(QUANTILES)]
     )
-    extreme = views.where(~F.col("viewtime").between(-EXACT_IN_DOUBLE, EXACT_IN_DOUBLE)).select(*group)
-    if extreme.isEmpty():
-        return estimates
-    affected = materialize(estimates.select(*group, "views").join(extreme.distinct(), group))
-    exact = _exact_quantiles(lookup_join(views, affected, group), group)
-    return estimates.join(affected, group, "left_anti").unionByName(exact)
 
 
 def reach_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:

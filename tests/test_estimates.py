@@ -1,6 +1,5 @@
 """Approximate and iterative results, against exact ones."""
 
-import math
 import random
 from collections import defaultdict
 from itertools import combinations
@@ -9,6 +8,7 @@ import numpy as np
 import pytest
 
 from hopboard.operators.pagerank import page_rank
+from hopboard.operators.similarity import candidate_pairs
 from hopboard.operators.windows import approx_page_aggregation, page_stats
 from hopboard.plans import navigation, summaries
 from hopboard.plans.leaderboards import TOP_PAGES_SQL
@@ -104,8 +104,7 @@ def assert_similar_pages(result, views):
     expected = {pair for pair in pairs if pair[-1] >= 0.5}
     found = [tuple(row) for row in result.collect()]
     assert expected
-    assert len(found) == len(set(found) & expected)
-    assert len(expected) - len(found) <= math.ceil(len(expected) / 10)
+    assert sorted(found) == sorted(expected)
 
 
 def test_similar_pages_of_the_sample_logs(spark, sample_dir):
@@ -120,6 +119,12 @@ def test_pairs_on_the_threshold_are_found_beside_a_crawler(spark, large_cluster)
     assert_similar_pages(navigation.similar_pages(frame(spark, views, VIEW_LOG)), views)
 
 
+def test_crawlers_make_no_candidates(spark):
+    member = "if(id % 10 < 3, -(id % 10), if(id % 10 < 5, id div 20 * 20 + id % 10, id)) AS member"
+    members = spark.range(40_000).selectExpr("id div 10 AS item", member)
+    assert candidate_pairs(members, threshold=0.5, min_size=10).isEmpty()
+
+
 def stationary_scores(nodes, links):
     index = {node: position for position, node in enumerate(nodes)}
     weights = np.zeros((len(nodes), len(nodes)))
