@@ -1,13 +1,11 @@
 """Narrowing a large table to the keys of a smaller one before anything is shuffled."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopboard.operators.skew import fits_broadcast
-from hopboard.storage import cached
 
 # A Bloom filter has at most this many words of 64 bits, however many keys it holds.
 MAX_FILTER_WORDS = 1 << 21
@@ -28,16 +26,24 @@ def screened(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFram
     return tested.select(*rows.columns, F.col("bits").bitwiseAND(bits).eqNullSafe(bits).alias("maybe"))
 
 
-@contextmanager
-def key_filter(keys: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Inside the block, a function that keeps those rows of a table that agree with a row of ``keys``."""
-    with cached(keys.distinct()) as wanted:
-        wanted.count()
+class KeyFilter:
+    """The distinct rows of ``keys``, cached inside a ``with`` block, for narrowing tables to them."""
 
-        def narrow(rows: DataFrame) -> DataFrame:
-            if fits_broadcast(wanted):
-                return rows.join(F.broadcast(wanted), keys.columns, "left_semi").select(*rows.columns)
-            likely = screened(rows, wanted, keys.columns).where("maybe")
-            return likely.join(wanted, keys.columns, "left_semi").select(*rows.columns)
+    def __init__(self, keys: DataFrame):
+        self.keys, self.count = keys.distinct(), 0
 
-        yield narrow
+    def __enter__(self) -> "KeyFilter":
+        self.count = self.keys.persist().count()
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.keys.unpersist()
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Those ``rows`` that agree with one of the keys in all its columns."""
+        # A new plan sees the size of the cached blocks.
+        keys = self.keys.select("*")
+        if fits_broadcast(keys):
+            return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+        likely = screened(rows, keys, keys.columns).where("maybe")
+        return likely.join(keys, keys.columns, "left_semi").select(*rows.columns)

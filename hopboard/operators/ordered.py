@@ -1,5 +1,7 @@
 """Running aggregates and as-of lookups over groups that may be too large for one task."""
 
+import json
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
@@ -8,10 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from hopboard.operators.skew import SAMPLE_SEED, find_hot_keys, is_hot, key_hash, scatter
+from hopboard.operators.skew import SAMPLE_SEED, by_hot_key, find_hot_keys, is_hot, key_hash, scatter
 
 SAMPLES_PER_SLICE = 16
-SLICES_SEEDED_PER_TASK = 128
 
 # An aggregate that can be applied again to its own partial results (sum, min or max), and its input.
 Fold = tuple[Callable[[Column | str], Column], Column]
@@ -40,7 +41,7 @@ class GroupOrder:
         self._keys, self._order = list(keys), list(order)
         self._position = F.struct(key_hash(keys).alias("_group"), *order)
         self._hot = find_hot_keys(rows, keys)
-        self._cuts, self._cut_count = F.array(), 0
+        self._cuts, self._cut_groups = F.array(), []
         if self._hot:
             self._choose_cuts(rows)
 
@@ -75,14 +76,14 @@ class GroupOrder:
         position_type = positions.schema[0].dataType.toNullable()
         self._position = self._position.cast(position_type)
         self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(position_type))
-        self._cut_count = len(cuts)
+        self._cut_groups = [json.loads(cut)["_group"] for cut in cuts]
 
     def _fold(self, rows: DataFrame, totalled: DataFrame, folds: dict[str, Fold], backward: bool) -> DataFrame:
         columns = rows.columns
         values = {f"_{name}": value for name, (_, value) in folds.items()}
         rows, groups, real = rows.withColumns(values), self._keys, F.lit(True)
         order = [F.asc(name) if backward else F.desc(name) for name in self._order]
-        if self._cut_count:
+        if self._cut_groups:
             seeds = self._seeds(totalled.withColumns(values), folds, backward)
             rows = self._with_slice(rows).withColumn("_real", real).unionByName(seeds, allowMissingColumns=True)
             groups, real = [*groups, "_slice"], F.col("_real")
@@ -93,7 +94,10 @@ class GroupOrder:
         return rows.withColumns(results).where(real).select(*columns, *folds)
 
     def _seeds(self, rows: DataFrame, folds: dict[str, Fold], backward: bool) -> DataFrame:
-        """The totals of each slice of a hot group, addressed to every slice that must take them into account."""
+        """For each slice of a hot group, one row with the total of the slices that it must take into account.
+
+        A slice's running total serves all slices up to the next one that contributes a value itself.
+        """
         inputs = {f"_{name}": aggregate for name, (aggregate, _) in folds.items()}
         contributing = is_hot(self._hot, self._keys) & reduce(or_, map(F.isnotnull, inputs))
         totals = (
@@ -101,14 +105,16 @@ class GroupOrder:
             .groupBy(*self._keys, "_slice")
             .agg(*[aggregate(name).alias(name) for name, aggregate in inputs.items()])
         )
-        if self._cut_count > SLICES_SEEDED_PER_TASK:
-            totals = totals.repartition(self._cut_count // SLICES_SEEDED_PER_TASK + 1, "_slice")
-        step, last = (1, self._cut_count + 1) if backward else (-1, -1)
-        return totals.withColumn("_slice", F.explode(F.sequence(F.col("_slice") + step, F.lit(last))))
+        step, find = (1, bisect_right) if backward else (-1, bisect_left)
+        in_turn = Window.partitionBy(key_hash(self._keys), *self._keys).orderBy(step * F.col("_slice"))
+        outermost = by_hot_key(self._hot, self._keys, [find(self._cut_groups, key.hash) + step for key in self._hot])
+        served = F.sequence(F.col("_slice") + step, F.coalesce(F.lead("_slice").over(in_turn), outermost))
+        running = {name: aggregate(name).over(in_turn) for name, aggregate in inputs.items()}
+        return totals.withColumns({**running, "_slice": served}).withColumn("_slice", F.explode("_slice"))
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         # Positions begin with the group's hash, so no cut falls inside an ordinary group.
-        return with_slice_number(rows, self._position, self._cuts, self._cut_count, "_slice")
+        return with_slice_number(rows, self._position, self._cuts, len(self._cut_groups), "_slice")
 
 
 def join_asof(

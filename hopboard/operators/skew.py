@@ -62,6 +62,11 @@ def is_hot(hot: Sequence[HotKey], keys: Sequence[str]) -> Column:
     return key_hash(keys).isin([key.hash for key in hot])
 
 
+def by_hot_key(hot: Sequence[HotKey], keys: Sequence[str], values: list[int]) -> Column:
+    """For rows with a hot key, the one of ``values`` that stands in the same place as the key does in ``hot``."""
+    return F.map_from_arrays(F.lit([key.hash for key in hot]), F.lit(values))[key_hash(keys)]
+
+
 class Lanes:
     """Salting for a join on ``keys``: the facts of a hot key are spread over lanes, its table rows copied to all."""
 
@@ -69,8 +74,7 @@ class Lanes:
         self.keys = [*keys, "_lane"] if hot else list(keys)
         self._count = None
         if hot:
-            by_hash = F.map_from_arrays(F.lit([key.hash for key in hot]), F.lit([key.lanes for key in hot]))
-            self._count = F.when(is_hot(hot, keys), by_hash[key_hash(keys)]).otherwise(1)
+            self._count = F.when(is_hot(hot, keys), by_hot_key(hot, keys, [key.lanes for key in hot])).otherwise(1)
 
     def spread(self, facts: DataFrame, salt: Column | None = None) -> DataFrame:
         if self._count is None:

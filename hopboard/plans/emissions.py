@@ -6,7 +6,9 @@ emissions. Rather than replay this view by view, the job works out which emissio
 and ranks all emissions at once.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopboard.functions.clock import add_seconds
@@ -25,24 +27,22 @@ HOLD_SECONDS = 60
 def _timers(updates: DataFrame) -> DataFrame:
     """Per ranking, the ``timers`` that ran for a while and so made later updates wait for their emission.
 
-    Whether an update sets a timer depends on the timer before it. But one that is already due holds
-    nothing back, and of the others only the first at each value of stream time can be set. That leaves at
-    most one candidate per clock tick of a window's length, however many views the ranking has.
+    Whether an update sets a timer depends on the timer before it. One that is already due holds nothing back,
+    and of the others only the first at each value of stream time can be set. Each pass takes every ranking's
+    earliest candidate as its next timer, by a grouped minimum, and discards those that come while it runs.
     """
-    candidates = (
+    candidates = materialize(
         updates.where(F.col("early") | (F.col("due") > F.col("time_before")))
         .groupBy(*BOARD_KEY, F.when(~F.col("early"), F.col("time_before")).alias("set_at"))
         .agg(F.min("log_offset").alias("log_offset"), F.min_by("due", "log_offset").alias("due"))
-        .groupBy(*BOARD_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("log_offset", "set_at", "due"))).alias("candidates"))
     )
-
-    def set_if_idle(timers: Column, candidate: Column) -> Column:
-        idle = candidate["set_at"] >= F.element_at(timers, -1)["due"]
-        return F.when(idle, F.concat(timers, F.array(candidate))).otherwise(timers)
-
-    timers = F.aggregate("candidates", F.slice("candidates", 1, 1), set_if_idle)
-    return candidates.select(*BOARD_KEY, timers.alias("timers"))
+    fields, passes = ["log_offset", "set_at", "due"], []
+    while not passes or not candidates.isEmpty():
+        earliest = [F.min_by(name, "log_offset").alias(name) for name in fields]
+        passes.append(materialize(candidates.groupBy(*BOARD_KEY).agg(*earliest)))
+        waiting = lookup_join(candidates, passes[-1].select(*BOARD_KEY, F.col("due").alias("idle_from")), BOARD_KEY)
+        candidates = materialize(waiting.where("set_at >= idle_from").drop("idle_from"))
+    return reduce(DataFrame.union, passes).groupBy(*BOARD_KEY).agg(F.collect_list(F.struct(*fields)).alias("timers"))
 
 
 def _number_late_updates(updates: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hopboard.operators import ranking
 from hopboard.operators.components import connected_components
+from hopboard.operators.membership import KeyFilter, screened
 from hopboard.operators.ordered import GroupOrder, join_asof
 from hopboard.operators.skew import Lanes, find_hot_keys, fits_broadcast, lookup_join, scatter
 from hopboard.session import session_settings
@@ -70,6 +71,19 @@ def test_a_hot_group_is_ordered_by_many_tasks(spark, sixteen_tasks):
     assert sorted(rows_of(counted.where("key = 0"), "id", "place")) == [(3 * n, n + 1) for n in range(30_000)]
 
 
+def test_each_slice_of_a_hot_group_gets_one_seed(spark, large_cluster, monkeypatch):
+    monkeypatch.setattr("hopboard.operators.skew.task_count", lambda session: 500)
+    rows = spark.range(60_000).selectExpr("id % 3 AS key", "id", "1 AS _place")
+    seeds = rows_of(GroupOrder(rows, ["key"], ["id"])._seeds(rows, {"place": (F.sum, F.lit(1))}, True), "key", "_slice")
+    assert 1500 < len(seeds) == len(set(seeds)) < 2500
+
+
+def test_few_rows_without_a_partner_pass_the_key_filter_before_the_shuffle(spark, large_cluster):
+    with KeyFilter(spark.range(0, 100_000, 100)) as keys:
+        assert screened(spark.range(100_000), keys.keys, ["id"]).where("maybe").count() < 5000
+        assert sorted(rows_of(keys.narrow(spark.range(100_000)))) == [(n,) for n in range(0, 100_000, 100)]
+
+
 def test_only_tables_within_the_threshold_are_broadcast(spark):
     table = materialize(spark.range(50_000))
     assert fits_broadcast(table)
