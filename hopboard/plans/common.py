@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopboard.operators.profiles import enrich, lookup_table
 from hopboard.operators.skew import fits_broadcast
-from hopboard.sinks.tables import Table
+from hopboard.sinks.tables import replace_output
 from hopboard.sources.logs import read_changes, read_views
 from hopboard.storage import materialize, scratch_folder
 
@@ -27,8 +27,7 @@ def reusable_kept_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` as a table in a new scratch folder and read them back."""
-    spark = rows.sparkSession
-    return Table(spark, scratch_folder(spark, name)).replace(rows)
+    return replace_output(rows, scratch_folder(rows.sparkSession, name))
 
 
 # The logs with plain UTC timestamps, and each key's newest change.

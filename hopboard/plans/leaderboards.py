@@ -16,7 +16,7 @@ from hopboard.plans.common import (
     kept_views,
     reusable_kept_views,
 )
-from hopboard.sinks.tables import Table
+from hopboard.sinks.tables import replace_output
 from hopboard.sources.logs import read_changes, read_views
 from hopboard.storage import scratch_folder
 
@@ -34,7 +34,7 @@ def rebuild_leaderboards(
     Views count under their user's newest profile or, with ``as_of``, under the one valid at their time.
     """
     kept = enrich_asof(views, changes) if as_of else enrich(views, lookup_table(changes))
-    return Table(views.sparkSession, output).replace(top_pages(kept, windows, top))
+    return replace_output(top_pages(kept, windows, top), output)
 
 
 def with_consumer_keys(boards: DataFrame, zone: str) -> DataFrame:

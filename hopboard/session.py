@@ -22,6 +22,18 @@ def build_session(app_name: str = "hopboard", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process, rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """A stream keeps this number for good, so it must not depend on how many executors have started by now."""
+    if not is_local(spark) and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        raise RuntimeError("set spark.sql.shuffle.partitions to the number of partitions for a stream's state")
+    return task_count(spark)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks should share a shuffle: the configured number, or else one per core."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

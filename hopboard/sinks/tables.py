@@ -6,8 +6,9 @@ system with atomic renames and one writer at a time.
 """
 
 import json
+import math
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,8 @@ from hopboard.storage import OwnPath, SharedPath
 # of pieces and the number of times a row is rewritten then grow only with the logarithm of the upserts.
 PIECES_PER_MERGE = 8
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def _evaluate(rows: DataFrame) -> None:
     """Compute rows that need no writing: a stream saves its state only when its batch is consumed."""
@@ -31,6 +34,25 @@ def dates_in(rows: DataFrame, date: Column) -> list[str]:
     return sorted(row[0] for row in rows.select(date.cast("string")).distinct().collect())
 
 
+def _drafted(rows: DataFrame, root: SharedPath) -> OwnPath:
+    draft = OwnPath(root, "_draft")
+    rows.write.parquet(str(draft))
+    return draft
+
+
+def replace_output(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` all that a Parquet reader finds in the folder ``path``, and return them as stored.
+
+    They lie in a subfolder ``run=N``. That of the run before is kept as ``_replaced-...``, which readers skip.
+    """
+    root = SharedPath(rows.sparkSession, path)
+    draft, earlier = _drafted(rows, root), root.labels("run")
+    for run in earlier:
+        (root / f"run={run}").hide()
+    draft.publish_as(root / f"run={max(map(int, earlier), default=0) + 1}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(draft))
+
+
 class BatchLog:
     """An append-only table with one folder ``batch=N`` per write. Any Parquet reader can open it."""
 
@@ -50,19 +72,47 @@ class BatchLog:
         if target.exists():
             _evaluate(rows)
         else:
-            draft = OwnPath(self._root, "_draft")
-            rows.write.parquet(str(draft))
-            draft.publish_as(target)
+            self._publish(rows, target)
         return self._spark.read.schema(rows.schema).parquet(str(target))
 
     def read(self) -> DataFrame:
         """All published rows."""
         return self._spark.read.parquet(str(self._root)).drop("batch")
 
+    def _publish(self, rows: DataFrame, target: SharedPath) -> OwnPath:
+        draft = _drafted(rows, self._root)
+        draft.publish_as(target)
+        return draft
+
+
+class Relay(BatchLog):
+    """A log from one stage of a job to the next. Batches that this run wrote are removed once they are consumed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._written: list[OwnPath] = []
+        self._seen_after: dict[OwnPath, float] = {}
+
     def stream(self, schema: StructType) -> DataFrame:
-        """Follow the published batches, from the first on."""
+        """Follow the published batches. Each micro-batch takes all that are new."""
         return self._spark.readStream.schema(schema).parquet(str(self._root.make_folder()), recursiveFileLookup=True)
 
+    def release(self, processed: float = math.inf) -> None:
+        """Note that the reader has ``processed`` the micro-batch of that number or, by default, committed all input.
+
+        What exists by now goes into its next micro-batch at the latest, which is committed before the one after
+        that. The newest batch always stays, since its writer may yet retry it.
+        """
+        for batch in self._written[:-1]:
+            if self._seen_after.setdefault(batch, processed) + 2 <= processed:
+                batch.remove()
+                self._written.remove(batch)
+                del self._seen_after[batch]
+
+    def _publish(self, rows: DataFrame, target: SharedPath) -> OwnPath:
+        self._written.append(batch := super()._publish(rows, target))
+        return batch
+
 
 class MergeKey(NamedTuple):
     """Of the rows that agree in ``columns``, the one with the greatest ``newest`` is current.
@@ -112,12 +162,18 @@ class Table:
         """The small values that were saved with the newest version, or the newest one below ``before``."""
         return self._newest(before).get("notes", {})
 
-    def read(self, dates: Collection[str] | None = None, before: int | None = None) -> DataFrame | None:
-        """The rows of the newest version, or of the newest one below ``before``; None if there is none."""
+    def read(
+        self, dates: Collection[str] | None = None, before: int | None = None, narrow: Narrowing | None = None
+    ) -> DataFrame | None:
+        """The rows of the newest version, or of the newest one below ``before``; None if there is none.
+
+        ``narrow`` selects whole keys before their current rows are worked out, which spares the others that shuffle.
+        """
         listing = self._newest(before)
         if "schema" not in listing:
             return None
-        return self._rows(listing, [piece for piece in listing["pieces"] if dates is None or piece.date in dates])
+        pieces = [piece for piece in listing["pieces"] if dates is None or piece.date in dates]
+        return self._rows(listing, pieces, narrow)
 
     def replace(
         self, rows: DataFrame, version: int | None = None, dates: Collection[str] | None = None, **notes: object
@@ -176,9 +232,10 @@ class Table:
         listing = self._listing(version)
         return self._rows(listing, listing["added"])
 
-    def _rows(self, listing: dict, pieces: list[_Piece]) -> DataFrame:
+    def _rows(self, listing: dict, pieces: list[_Piece], narrow: Narrowing | None = None) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(listing["schema"]))
         rows = reader.parquet(*[f"{self._root}/{piece.folder}" for piece in pieces])
+        rows = narrow(rows) if narrow else rows
         overlapping = len({piece.date for piece in pieces}) < len(pieces)
         return MergeKey(*listing["key"]).current(rows) if listing["key"] and overlapping else rows
 

@@ -5,12 +5,17 @@ import json
 import tempfile
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopboard.session import is_local
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_temporary_steps: ContextVar[list["OwnPath"]] = ContextVar("temporary_steps")
+
 
 class SharedPath:
     """A file or folder on any file system that Spark can reach."""
@@ -47,6 +52,11 @@ class SharedPath:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def hide(self) -> None:
+        """Keep this folder where it is, but under a name that Parquet readers skip."""
+        if not self._system.rename(self._path, self._path_class(self._path.getParent(), f"_replaced-{uuid4().hex}")):
+            raise OSError(f"cannot rename {self}")
+
     def add_file(self, name: str, text: str) -> "OwnPath":
         """Add a small file to this folder. It appears whole or not at all, and never replaces another."""
         draft = OwnPath(self, "_draft-")
@@ -57,7 +67,7 @@ class SharedPath:
 
 
 class OwnPath:
-    """A file or folder that this run makes under a new random name. Nothing else is ever moved or removed."""
+    """A file or folder that this run makes under a new random name. Nothing else is ever removed."""
 
     def __init__(self, parent: SharedPath, prefix: str):
         self.name = f"{prefix}{uuid4().hex}"
@@ -99,7 +109,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hopboard-"))
     return context.getCheckpointDir()
@@ -129,11 +139,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result has no lineage, outlives any executor, and has a measured size for choosing joins.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    folder = own_scratch(spark, "step")
+    _temporary_steps.get([]).append(folder)
+    path = f"{folder}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove what :func:`materialize` stores inside the block when it ends, rather than with the application."""
+    outer = _temporary_steps.set([])
+    try:
+        yield
+    finally:
+        for folder in _temporary_steps.get():
+            folder.remove()
+        _temporary_steps.reset(outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Lost blocks are recomputed from their lineage."""

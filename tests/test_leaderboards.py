@@ -13,7 +13,6 @@ from hopboard.operators.ranking import top_pages
 from hopboard.operators.windows import HOPPING_MINUTE, MINUTELY, Hopping
 from hopboard.plans import leaderboards
 from hopboard.schemas import CHANGE_LOG, VIEW_LOG
-from hopboard.sinks.tables import Table
 from tests.expected import assert_matches_sql, kept_views, ranking, rows_of
 from tests.logs import START, USERS, at, change, frame, profile, seconds_of, view
 
@@ -167,7 +166,7 @@ def test_a_rebuild_replaces_earlier_results(spark, tmp_path):
     for page in ("old", "new"):
         logs = frame(spark, [view(1, 0, "u1", page)], VIEW_LOG), frame(spark, USERS, CHANGE_LOG)
         leaderboards.rebuild_leaderboards(*logs, str(tmp_path), MINUTELY)
-    assert rows_of(Table(spark, str(tmp_path)).read(), "pageid") == [("new",)]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "pageid") == [("new",)]
 
 
 def test_the_sample_logs_match_sql(spark, sample_dir):

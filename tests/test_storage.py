@@ -3,14 +3,15 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hopboard.schemas import CHANGE_LOG
 from hopboard.sinks import tables
-from hopboard.sinks.tables import BatchLog, MergeKey, Table
+from hopboard.sinks.tables import BatchLog, MergeKey, Relay, Table, replace_output
 from hopboard.sources.logs import AVRO_FILES, read_log
-from hopboard.storage import checkpoint_root, scratch_folder
+from hopboard.storage import checkpoint_root, materialize, scratch_folder, temporary_steps
 from tests.expected import rows_of
 from tests.logs import USERS, frame
 
@@ -57,6 +58,30 @@ def test_a_log_takes_each_batch_once(spark, tmp_path):
     assert sorted(rows_of(log.read())) == [(0,), (0,), (1,)]
 
 
+def test_a_relay_keeps_batches_until_their_reader_has_committed_them(spark, tmp_path):
+    relay = Relay(spark, str(tmp_path))
+    for batch in range(2):
+        relay.append(spark.range(1), batch)
+    for processed, left in ((5, [0, 1]), (5, [0, 1]), (6, [0, 1]), (7, [1])):
+        relay.release(processed)
+        assert relay.batches() == left
+
+
+def test_any_reader_finds_a_replaced_output_once_and_no_earlier_file_is_lost(spark, tmp_path):
+    for size in (5, 2):
+        replace_output(spark.range(size).coalesce(1), str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path)), "id") == [(0,), (1,)]
+    assert pq.read_table(tmp_path)["id"].to_pylist() == [0, 1]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+
+def test_temporary_steps_go_and_others_stay(spark):
+    lasting = materialize(spark.range(1).coalesce(1)).inputFiles()
+    with temporary_steps():
+        passing = materialize(spark.range(1).coalesce(1)).inputFiles()
+    assert [Path(file.removeprefix("file:")).exists() for file in lasting + passing] == [True, False]
+
+
 def test_a_failed_write_stays_invisible(spark, tmp_path):
     log, table = BatchLog(spark, str(tmp_path / "log")), Table(spark, str(tmp_path / "table"))
     failing = spark.range(4, numPartitions=4).selectExpr("if(id = 3, raise_error('lost'), id) AS id")
