@@ -1,6 +1,7 @@
 """The wire format of messages: a zero byte, a four-byte schema id, then one Avro binary record."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -8,14 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from hopboard.functions import avro_record
+from hopboard.functions import avro_columns
 
 MAGIC = b"\x00"
 SCHEMA_ID_BYTES = 4
 HEADER_BYTES = len(MAGIC) + SCHEMA_ID_BYTES
 
 # The reader travels with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(avro_record)
+cloudpickle.register_pickle_by_value(avro_columns)
 
 
 def schema_id(payload: Column) -> Column:
@@ -29,22 +30,23 @@ def framed(body: Column, registered_id: int) -> Column:
     return F.concat(F.lit(MAGIC + registered_id.to_bytes(SCHEMA_ID_BYTES, "big")), body)
 
 
-def decode_record(payload: Column, schema_text: Column, fields: StructType) -> Column:
-    """A struct of ``status`` and the long and string ``fields``, read by name under each row's own schema."""
-    wanted = {field.name: int if field.dataType == LongType() else str for field in fields}
-    result = StructType([StructField("status", StringType()), *fields])
-    arrow_type = pa.struct([(name, pa.int64() if wanted.get(name) is int else pa.string()) for name in result.names])
+def decode_record(payload: Column, schema_texts: Mapping[bytes, str], fields: StructType) -> Column:
+    """A struct of ``status`` and the long and string ``fields``, read by name under the schema each payload names.
 
-    @F.arrow_udf(result)
+    Rows carry only the schema's id. A task checks each schema that it meets once.
+    """
+    wanted = {field.name: pa.int64() if field.dataType == LongType() else pa.string() for field in fields}
+
+    @F.arrow_udf(StructType([StructField("status", StringType()), *fields]))
     def decode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for bodies, texts in batches:
-            schemas = texts.dictionary_encode(null_encoding="encode")
-            readers = [avro_record.record_reader(text) for text in schemas.dictionary.to_pylist()]
-            rows = zip(schemas.indices.to_pylist(), bodies.to_pylist(), strict=True)
-            yield pa.array([avro_record.read_fields(readers[index], body, wanted) for index, body in rows], arrow_type)
+        reader_of = cache(avro_columns.record_reader)
+        for bodies, ids in batches:
+            named = ids.dictionary_encode(null_encoding="encode")
+            readers = [reader_of(schema_texts.get(name)) for name in named.dictionary.to_pylist()]
+            yield avro_columns.read_records(bodies, readers, named.indices.to_numpy(), wanted)
 
     # Marked so that the optimizer does not copy the call into the filters that follow it.
-    return decode.asNondeterministic()(F.substr(payload, F.lit(HEADER_BYTES + 1)), schema_text)
+    return decode.asNondeterministic()(F.substr(payload, F.lit(HEADER_BYTES + 1)), schema_id(payload))
 
 
 def _varint(number: str) -> str:

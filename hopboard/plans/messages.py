@@ -1,6 +1,7 @@
 """Jobs that start or end with encoded records: raw message logs and Avro files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,34 +12,30 @@ from hopboard.functions.clock import utc_date
 from hopboard.functions.keys import message_key
 from hopboard.operators.profiles import enrich, lookup_table
 from hopboard.operators.ranking import TOP, top_pages
-from hopboard.operators.skew import lookup_join
 from hopboard.operators.windows import HOPPING_MINUTE, Hopping
 from hopboard.plans.leaderboards import TOP_PAGES_SQL
 from hopboard.plans.users import current_profiles
 from hopboard.schemas import CHANGE_LOG, PROFILE, TOP_PAGE, TOP_PAGE_AVRO, VIEW, VIEW_LOG
-from hopboard.sinks.tables import Table
+from hopboard.sinks.tables import replace_output
 from hopboard.sources.logs import AVRO_FILES, read_changes, read_log, read_messages, read_views, read_writer_schemas
-from hopboard.sources.messages import Sorted, decode_messages, sort_changes, sort_views
+from hopboard.sources.messages import Sorted, decode_messages, schema_texts, sort_changes, sort_views
 from hopboard.storage import cached, scratch_folder
 
 
 def _land(decoded: DataFrame, sort: Callable[[DataFrame], Sorted], output: str) -> Sorted:
     with cached(decoded):
         log, rejects = sort(decoded)
-        spark = decoded.sparkSession
-        return Sorted(
-            Table(spark, f"{output}/decoded").replace(log), Table(spark, f"{output}/quarantine").replace(rejects)
-        )
+        return Sorted(replace_output(log, f"{output}/decoded"), replace_output(rejects, f"{output}/quarantine"))
 
 
 def land_view_messages(messages: DataFrame, writer_schemas: DataFrame, output: str) -> Sorted:
     """Decode view messages into the tables ``decoded`` and ``quarantine`` under ``output``."""
-    return _land(decode_messages(messages, writer_schemas, VIEW), sort_views, output)
+    return _land(decode_messages(messages, schema_texts(writer_schemas), VIEW), sort_views, output)
 
 
 def land_user_messages(messages: DataFrame, writer_schemas: DataFrame, output: str) -> Sorted:
     """Decode user messages into the tables ``decoded`` and ``quarantine`` under ``output``."""
-    return _land(decode_messages(messages, writer_schemas, PROFILE), sort_changes, output)
+    return _land(decode_messages(messages, schema_texts(writer_schemas), PROFILE), sort_changes, output)
 
 
 def rank_messages(
@@ -54,20 +51,23 @@ def rank_messages(
     changes = land_user_messages(user_messages, writer_schemas, f"{output}/users").log
     boards = top_pages(enrich(views, lookup_table(changes)), windows, top)
     records = boards.withColumns({"key": message_key(), "value": encode_record(TOP_PAGE)})
-    return Table(views.sparkSession, f"{output}/top_pages").replace(records)
+    return replace_output(records, f"{output}/top_pages")
 
 
-def schema_usage(messages: DataFrame, writer_schemas: DataFrame) -> DataFrame:
-    """Per arrival date, sender and schema id in the header, the number of messages. No body is decoded.
+def schema_usage(logs: Mapping[str, DataFrame], writer_schemas: DataFrame) -> DataFrame:
+    """Per ``log``, arrival date and schema id in the header, the number of messages. No body is decoded.
 
     ``subject`` and ``schema_version`` are null for an id that is not registered, and so is the id for a
-    message without a sound header.
+    message without a sound header. A schema that no log uses has one row, with 0 messages.
     """
-    counts = messages.groupBy(
-        utc_date("received_at").alias("arrival_date"), "record_key", schema_id(F.col("payload")).alias("schema_id")
-    ).agg(F.count("*").alias("messages"))
-    return lookup_join(counts, writer_schemas, ["schema_id"], "left").select(
-        "arrival_date", "record_key", F.hex("schema_id").alias("schema_id"), "subject", "schema_version", "messages"
+    header = utc_date("received_at").alias("arrival_date"), schema_id(F.col("payload")).alias("schema_id")
+    headers = reduce(DataFrame.union, (log.select(F.lit(name).alias("log"), *header) for name, log in logs.items()))
+    return (
+        headers.groupBy(*headers.columns)
+        .agg(F.count("*").alias("messages"))
+        .join(writer_schemas, "schema_id", "full")
+        .select("log", "arrival_date", F.hex("schema_id").alias("schema_id"), "subject", "schema_version", "messages")
+        .fillna({"messages": 0})
     )
 
 
@@ -93,8 +93,9 @@ def pageview_messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which nodes still send views under which schema version, to know when an old one can be retired."""
-    return schema_usage(read_messages(spark, data_dir, "pageview_messages"), read_writer_schemas(spark, data_dir))
+    """Which logs still receive which schema version, to know when an old one can be retired."""
+    logs = {name: read_messages(spark, data_dir, name) for name in ("pageview_messages", "user_messages")}
+    return schema_usage(logs, read_writer_schemas(spark, data_dir))
 
 
 def user_messages_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def user_messages_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "users")
     messages = read_messages(spark, data_dir, "user_messages")
     changes = land_user_messages(messages, read_writer_schemas(spark, data_dir), output).log
-    return Table(spark, f"{output}/lookup").replace(current_profiles(changes).drop("ts"))
+    return replace_output(current_profiles(changes).drop("ts"), f"{output}/lookup")
 
 
 def top_pages_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +130,10 @@ EXPORTED_PAGES_SQL = f"""
 SELECT window_start::DATE AS window_date, gender, pageid, total_viewtime, unique_users FROM ({TOP_PAGES_SQL})"""
 
 SCHEMA_USAGE_SQL = """
-SELECT make_timestamp(epoch_us(received_at))::DATE AS arrival_date, record_key, named_id AS schema_id,
-       subject, schema_version, count(*) AS messages
-FROM (SELECT *, nullif(regexp_extract(hex(payload), '^00(.{8})', 1), '') AS named_id FROM pageview_messages)
-LEFT JOIN writer_schemas ON hex(writer_schemas.schema_id) = named_id
+WITH logs AS (
+  SELECT 'pageview_messages' AS log, * FROM pageview_messages UNION ALL SELECT 'user_messages', * FROM user_messages)
+SELECT log, make_timestamp(epoch_us(received_at))::DATE AS arrival_date,
+       coalesce(named_id, hex(writer_schemas.schema_id)) AS schema_id, subject, schema_version, count(log) AS messages
+FROM (SELECT *, nullif(regexp_extract(hex(payload), '^00(.{8})', 1), '') AS named_id FROM logs)
+FULL JOIN writer_schemas ON hex(writer_schemas.schema_id) = named_id
 GROUP BY ALL"""

@@ -1,5 +1,6 @@
 """Turning logs of raw messages into typed logs, with a reason for every message that cannot be read."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hopboard.functions.avro import decode_record, schema_id
-from hopboard.operators.skew import lookup_join
 from hopboard.schemas import ENVELOPE, MESSAGE_LOG, PROFILE, VIEW_LOG
 
+# Schemas travel with the decoding tasks. This is room for tens of thousands of them.
+MAX_REGISTRY_BYTES = 64 << 20
+
 
 class Sorted(NamedTuple):
     """A typed log, and the messages left out of it with their bytes and ``status``."""
@@ -18,21 +21,29 @@ class Sorted(NamedTuple):
     rejects: DataFrame
 
 
-def decode_messages(messages: DataFrame, writer_schemas: DataFrame, fields: StructType) -> DataFrame:
+def schema_texts(writer_schemas: DataFrame) -> dict[bytes, str]:
+    """The registered schemas by id."""
+    texts, size = {}, 0
+    for name, text in writer_schemas.select("schema_id", "schema_text").dropna().toLocalIterator():
+        texts[bytes(name)] = text
+        if (size := size + len(name) + len(text)) > MAX_REGISTRY_BYTES:
+            raise ValueError(f"the registry exceeds {MAX_REGISTRY_BYTES} bytes; pass only the subjects in use")
+    return texts
+
+
+def decode_messages(messages: DataFrame, schemas: Mapping[bytes, str], fields: StructType) -> DataFrame:
     """Add ``fields`` and a ``status`` to each message, decoding it under the registered schema it names.
 
     The status is the first that applies of ``null_payload``, ``bad_header``, ``unknown_schema`` and
     ``bad_body``, or else ``ok``. A field that is absent or of another type is null.
     """
     payload = F.col("payload")
-    named = messages.withColumn("schema_id", schema_id(payload))
-    described = lookup_join(named, writer_schemas.select("schema_id", "schema_text"), ["schema_id"], "left")
     status = (
         F.when(payload.isNull(), "null_payload")
-        .when(F.col("schema_id").isNull(), "bad_header")
+        .when(schema_id(payload).isNull(), "bad_header")
         .otherwise(F.col("record.status"))
     )
-    return described.withColumn("record", decode_record(payload, F.col("schema_text"), fields)).select(
+    return messages.withColumn("record", decode_record(payload, schemas, fields)).select(
         *messages.columns, status.alias("status"), *[f"record.{name}" for name in fields.names]
     )
 

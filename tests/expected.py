@@ -26,7 +26,7 @@ def rows_of(result, *columns):
 
 def sql_table(data_dir, sql):
     with duckdb.connect() as database:
-        for table in ("pageviews", "user_changes", "pageview_messages", "writer_schemas"):
+        for table in ("pageviews", "user_changes", "pageview_messages", "user_messages", "writer_schemas"):
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return database.sql(sql).to_arrow_table()
 

@@ -4,17 +4,20 @@ import io
 import json
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hopboard.functions.avro import encode_record
-from hopboard.functions.avro_record import read_fields, record_reader
+from hopboard.functions.avro_columns import read_records, record_reader
 from hopboard.operators.windows import MINUTELY
 from hopboard.plans import messages
 from hopboard.plans.users import CURRENT_PROFILES_SQL
-from hopboard.schemas import MESSAGE_LOG, TOP_PAGE, TOP_PAGE_AVRO, WRITER_SCHEMAS
+from hopboard.schemas import MESSAGE_LOG, TOP_PAGE, TOP_PAGE_AVRO, VIEW, WRITER_SCHEMAS
 from hopboard.sources import registry
 from hopboard.sources.logs import AVRO_FILES, read_changes, read_views
+from hopboard.sources.messages import decode_messages, schema_texts
 from hopboard.sources.topics import FolderTopics, from_kafka_records
 from hopboard.streaming.broker import BrokerJob, top_pages_broker_stream
 from hopboard.streaming.job import StreamOptions
@@ -60,6 +63,8 @@ PAYLOADS = [
     (payload(1), "bad_body", NOTHING),
     (payload(1, 7, "u", "page")[:-1], "bad_body", NOTHING),
     (payload(1, 7, "u", 2, b"\xc3\x28"), "bad_body", NOTHING),
+    (payload(1, 7, "u", 3, b"\xed\xa0\x80"), "bad_body", NOTHING),
+    (payload(1, 7, "u\n", "😀\n"), "ok", (7, "u\n", "😀\n")),
     (payload(1, 7, "u", -1), "bad_body", NOTHING),
     (payload(1, 7, "u", 2**62), "bad_body", NOTHING),
     (payload(1, b"\xff" * 10 + b"\x01", "u", "p"), "bad_body", NOTHING),
@@ -92,16 +97,30 @@ def test_fields_of_any_type_are_skipped():
         viewtime={"type": "long", "logicalType": "time-micros"},
     )
     body = avro(1, "x", -1, 2, "y", 0, 2**60, 0, 1, "k", bytes(4), 0, 1, b"ab", 1, 1, 0, 42)
-    wanted = {"viewtime": int, "pageid": str}
-    assert read_fields(record_reader(schema), body, wanted) == {"status": "ok", "viewtime": 42}
-    assert {read_fields(record_reader(schema), body[:n], wanted)["status"] for n in range(len(body))} == {"bad_body"}
-
-
-@pytest.mark.parametrize("text", [None, "", "[]", "7", '{"type": "record"}', record_schema(userid="String")])
+    beginnings = pa.array([body[:n] for n in range(len(body) + 1)])
+    wanted = {"viewtime": pa.int64(), "pageid": pa.string()}
+    *cut, whole = read_records(beginnings, [record_reader(schema)], np.zeros(len(beginnings), int), wanted).to_pylist()
+    assert whole == {"status": "ok", "viewtime": 42, "pageid": None}
+    assert {record["status"] for record in cut} == {"bad_body"}
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        *(None, "", "[]", "7", '{"type": "record"}', '{"type": "record", "name": "r", "fields": {}}'),
+        *(record_schema(userid=kind) for kind in ("String", ["null", ["string"]], ["string", {"type": "string"}])),
+    ],
+)
 def test_invalid_schemas_have_no_reader(text):
     assert record_reader(text) is None
 
 
+def test_decoding_joins_and_shuffles_nothing(spark, large_cluster, capsys):
+    schemas = schema_texts(spark.createDataFrame(REGISTRY, WRITER_SCHEMAS))
+    decode_messages(frame(spark, [message(1, 0, b"")], MESSAGE_LOG), schemas, VIEW).explain()
+    assert not {"Exchange", "BroadcastExchange"} & set(capsys.readouterr().out.split())
+
+
 def test_unreadable_and_keyless_user_messages_change_nobody(spark, tmp_path):
     log = [
         as_message(change(1, 0, "kept", "MALE")),
@@ -188,7 +207,8 @@ def test_the_topic_job_can_resend_whole_rankings_for_late_views(spark, tmp_path)
     views, users = (Inbox(spark, tmp_path / f"{topic}.parquet", MESSAGE_LOG) for topic in ("pageviews", "users"))
     topics = FolderTopics(spark, str(tmp_path), str(tmp_path))
     schemas = registry.TableRegistry(frame(spark, REGISTRY, WRITER_SCHEMAS), f"{tmp_path}/registry")
-    job = BrokerJob(spark, topics, schemas, f"{tmp_path}/job", StreamOptions(MINUTELY, lateness=DAY), revised=True)
+    options = StreamOptions(MINUTELY, lateness=DAY, interval=0)
+    job = BrokerJob(spark, topics, schemas, f"{tmp_path}/job", options, revised=True)
 
     users.add(as_message(change(1, 0, "u1", "MALE")))
     views.add(as_message(view(1, 5, "u1", "a", 10)), as_message(view(2, 9000, "u1", "z")))
