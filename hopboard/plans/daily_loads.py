@@ -119,10 +119,10 @@ def top_pages_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch a user table up on all earlier dates, merge the latest date into it, and list the net changes."""
+    """Merge the changelog into a user table one arrival date at a time, and list each date's net changes."""
     changes = read_changes(spark, data_dir)
     loader = UserLoader(spark, scratch_folder(spark, "daily-users"))
-    for day in arrival_dates(changes)[-2:]:
+    for day in arrival_dates(changes):
         loader.load(changes, day)
     return loader.net_changes()
 

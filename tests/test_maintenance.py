@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,14 +11,20 @@ from pyspark.sql import functions as F
 from hopboard.operators.profiles import lookup_table
 from hopboard.operators.windows import HOPPING_MINUTE, MINUTELY
 from hopboard.plans.corrections import RestatableLeaderboards, ViewHistory
-from hopboard.plans.daily_loads import NET_USER_CHANGES_SQL, LeaderboardLoader, UserLoader, arrival_dates
+from hopboard.plans.daily_loads import (
+    NET_USER_CHANGES_SQL,
+    LeaderboardLoader,
+    UserLoader,
+    arrival_dates,
+    users_daily_merge,
+)
 from hopboard.plans.leaderboards import TOP_PAGES_SQL
 from hopboard.plans.users import CURRENT_PROFILES_SQL
 from hopboard.schemas import CHANGE_LOG, VIEW_LOG
 from hopboard.sinks.tables import Table
 from hopboard.sources.logs import read_changes, read_views
 from tests.expected import assert_matches_sql, rows_of
-from tests.logs import DAY, USERS, at, change, frame, view
+from tests.logs import DAY, USERS, at, change, frame, view, write_logs
 
 
 def files_in(folder):
@@ -76,6 +83,11 @@ def test_user_loads_date_by_date_survive_an_interruption(spark, odd_dir, tmp_pat
     assert assert_matches_sql(loader.read(), odd_dir, f"SELECT * EXCLUDE (ts) FROM ({CURRENT_PROFILES_SQL})")
 
 
+def test_the_daily_merge_loads_every_date_on_its_own(spark, tmp_path):
+    folder = write_logs(tmp_path, [], [change(day, day * DAY, "u1", f"G{day}") for day in range(4)])
+    assert len({Path(file).parent for file in users_daily_merge(spark, folder).inputFiles()}) == 4
+
+
 def test_restated_leaderboards_equal_a_full_rebuild(spark, odd_dir, tmp_path):
     views, changes = read_views(spark, odd_dir), read_changes(spark, odd_dir)
     known = changes.where(F.col("received_at") < at(4 * DAY))
