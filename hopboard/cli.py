@@ -17,6 +17,7 @@ from hopboard.operators.stream_time import RETENTION
 from hopboard.operators.windows import HOPPING_MINUTE, Hopping, approx_page_aggregation, exact_page_aggregation
 from hopboard.plans import (
     board_analysis,
+    cohorts,
     corrections,
     daily_loads,
     emissions,
@@ -32,11 +33,11 @@ from hopboard.plans import (
 )
 from hopboard.schemas import CHANGE_LOG, MESSAGE_LOG, VIEW_LOG, WRITER_SCHEMAS
 from hopboard.session import build_session
-from hopboard.sinks.tables import Table
+from hopboard.sinks.tables import Table, replace_output
 from hopboard.sources.logs import read_log, stream_log
 from hopboard.sources.registry import HttpRegistry
 from hopboard.sources.topics import KafkaTopics
-from hopboard.streaming import activity, broker, landing, live_profiles, retention, revisions, top_pages
+from hopboard.streaming import activity, broker, complete, landing, live_profiles, retention, revisions, top_pages
 from hopboard.streaming.job import StreamJob, StreamOptions
 
 Arguments = argparse.Namespace
@@ -68,6 +69,7 @@ REPORTS = {
         users.user_profile_history,
         users.audience_size_daily,
         users.user_identity_groups,
+        cohorts.signup_cohort_retention,
         window_stats.window_traffic,
         window_stats.window_page_stats_replay,
         window_stats.window_user_sets,
@@ -120,11 +122,21 @@ OPTIONS = {
     "revised": {"action": "store_true", "help": "produce rankings at once, and again whenever they change"},
     "date": {"type": date.fromisoformat, "required": True, "help": "UTC arrival date to load"},
     "published-at": {"type": _instant, "required": True, "help": "arrival time up to which the table knows profiles"},
-    "lateness": {"type": _seconds_or_any, "default": MINUTE, "help": "seconds that a view may be late, or 'any'"},
+    "lateness": {
+        "type": _seconds_or_any,
+        "default": argparse.SUPPRESS,
+        "help": f"seconds that a view may be late, or 'any' (default: any with --until finished, else {MINUTE})",
+    },
     "memory": {"type": int, "dest": "lateness", "help": "seconds to remember views, refusing older ones; else forever"},
-    "retention": {"type": int, "default": RETENTION, "help": "seconds after its start until a window refuses views"},
+    "retention": {
+        "type": int,
+        "default": argparse.SUPPRESS,
+        "help": f"seconds after its start until a window refuses views (default: {RETENTION}; with --until finished, "
+        "stream-revised and stream-stats refuse none)",
+    },
+    "disorder": {"type": int, "default": 0, "help": "seconds by which arrival times may step back within a log"},
     "patience": {"type": _seconds_or_any, "default": MINUTE, "help": "seconds to wait for a quiet changelog, or 'any'"},
-    "interval": {"type": int, "default": MINUTE, "help": "least seconds between micro-batches"},
+    "interval": {"type": int, "default": MINUTE, "help": "least seconds between micro-batches and between revisions"},
     "files-per-batch": {"type": int, "help": "most input files per micro-batch"},
     "console-rows": {"type": int, "default": 20, "help": "records to print"},
     "zone": {"default": "UTC", "help": "time zone of the record keys"},
@@ -159,10 +171,16 @@ def _windows(args: Arguments) -> Hopping:
     return Hopping(args.window, args.hop, args.bundle) if "window" in args else HOPPING_MINUTE
 
 
+def _retention(args: Arguments) -> int:
+    return getattr(args, "retention", RETENTION)
+
+
 def _options(args: Arguments) -> StreamOptions:
     given = {field.name: getattr(args, field.name) for field in fields(StreamOptions) if field.name in args}
-    if "retention" in args:
-        given["lateness"] = max(0, args.retention - args.window)
+    if args.until == "finished" and "retention" not in args:
+        given.setdefault("lateness", None)
+    elif "retention" in COMMANDS[args.command]:
+        given["lateness"] = max(0, _retention(args) - args.window)
     return StreamOptions(_windows(args), **given)
 
 
@@ -227,7 +245,7 @@ def restate(spark: SparkSession, args: Arguments) -> None:
     boards = corrections.RestatableLeaderboards(spark, f"{args.output}/top_pages", _windows(args), args.top)
     if not boards.table.versions():
         boards.publish(views, known)
-    Table(spark, f"{args.output}/corrections").replace(boards.restate(views, known, changes))
+    replace_output(boards.restate(views, known, changes), f"{args.output}/corrections")
 
 
 @command("views", "users", "format", "output")
@@ -236,7 +254,7 @@ def erase(spark: SparkSession, args: Arguments) -> None:
     history = corrections.ViewHistory(spark, f"{args.output}/views")
     if not history.table.versions():
         history.store(_views(spark, args))
-    Table(spark, f"{args.output}/erasures").replace(history.erase(_changes(spark, args)))
+    replace_output(history.erase(_changes(spark, args)), f"{args.output}/erasures")
     if leftovers := history.table.leftovers():
         raise RuntimeError(f"the erasure is complete once these folders of earlier runs are removed: {leftovers}")
 
@@ -244,7 +262,7 @@ def erase(spark: SparkSession, args: Arguments) -> None:
 @command("name", "data", "output")
 def report(spark: SparkSession, args: Arguments) -> None:
     """Compute a report from a data folder and store it as a table."""
-    Table(spark, args.output).replace(REPORTS[args.name](spark, args.data))
+    replace_output(REPORTS[args.name](spark, args.data), args.output)
 
 
 @command("table", "console-rows")
@@ -270,7 +288,7 @@ def stream_revised(spark: SparkSession, args: Arguments) -> StreamJob:
 @command("views", "users", *FILE_STREAM, *RANKING, "retention")
 def stream_settled(spark: SparkSession, args: Arguments) -> StreamJob:
     """Publish each leaderboard when its retention ends, with an exact cutoff for late views."""
-    return retention.BoundedRetentionJob(_kept_stream(spark, args), args.output, _options(args), args.retention)
+    return retention.BoundedRetentionJob(_kept_stream(spark, args), args.output, _options(args), _retention(args))
 
 
 @command("views", "users", *FILE_STREAM, *RANKING, "lateness", "patience")
@@ -280,6 +298,13 @@ def stream_live_profiles(spark: SparkSession, args: Arguments) -> StreamJob:
     return live_profiles.LiveProfilesJob(*streams, args.output, _options(args), args.patience)
 
 
+@command("views", "users", *FILE_STREAM, *RANKING, "retention", "patience", "disorder")
+def stream_complete(spark: SparkSession, args: Arguments) -> StreamJob:
+    """Follow both logs, and republish keyed rankings for late views until their retention ends."""
+    streams = _view_stream(spark, args), _change_stream(spark, args)
+    return complete.CompleteJob(*streams, args.output, _options(args), args.disorder, args.patience, _retention(args))
+
+
 @command("servers", "kafka", "registry", "topics", *STREAM, *RANKING, "lateness", "revised")
 def stream_topics(spark: SparkSession, args: Arguments) -> StreamJob:
     """Consume views and users from Kafka, and produce encoded leaderboard records."""

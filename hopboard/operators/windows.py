@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hopboard.functions.clock import DAY, HOUR, MINUTE, add_seconds
 from hopboard.operators.ordered import GroupOrder
 from hopboard.operators.stream_time import merge_copies
+from hopboard.storage import materialize
 
 # Wider bundles would take the aggregate out of whole-stage code generation.
 MAX_BUNDLE = 20
@@ -187,22 +188,47 @@ def page_totals(views: DataFrame, windows: Hopping = HOPPING_MINUTE, closed_unti
 
 def running_page_stats(views: DataFrame, windows: Hopping = HOPPING_MINUTE) -> DataFrame:
     """:func:`page_stats` as they stand after each ``log_offset``, for the windows and page it updates."""
-    layout, _ = _bundled(views, windows)
-    rows, inside = _bundled(merge_copies(views), windows)
+    rows, inside = _bundled(materialize(merge_copies(views)), windows)
     page = ["window_start", "gender", "pageid"]
 
     seen = {f"seen_{offset}": (F.max, inside[offset]) for offset in inside}
-    rows = GroupOrder(layout, [*page, "userid"], ["log_offset"]).preceding(rows, **seen)
+    rows = materialize(GroupOrder(rows, [*page, "userid"], ["log_offset"]).preceding(rows, **seen))
     steps = {}
     for offset, counted in inside.items():
         steps[f"total_viewtime_{offset}"] = F.when(counted, F.col("viewtime"))
         steps[f"unique_users_{offset}"] = (counted & ~F.col(f"seen_{offset}").eqNullSafe(True)).cast("long")
-    rows = GroupOrder(layout, page, ["log_offset"]).running_sums(rows, **steps)
+    rows = GroupOrder(rows, page, ["log_offset"]).running_sums(rows, **steps)
 
     keys = ["log_offset", "gender", "pageid"]
     return _unbundled(rows, windows, keys, ["total_viewtime", "unique_users"])
 
 
+def changing_page_stats(views: DataFrame, windows: Hopping, closed_until: str | None = None) -> DataFrame:
+    """:func:`page_stats` of a stream in update mode: the windows and pages that each micro-batch changes.
+
+    That mode allows one aggregation, which keeps a row per bundle and page. A deduplicated copy of the stream
+    supplies each user's first visit to a window to be counted. No state row grows with a page's audience.
+    """
+    bundled, inside = _bundled(views, windows, closed_until)
+    keys, batch_time = ["gender", "pageid"], F.unix_millis(F.current_timestamp())
+    page = [*window_keys(bundled), *keys]
+    offsets = F.explode(F.array(*[F.when(counted, offset) for offset, counted in inside.items()])).alias("visited")
+    first_visits = bundled.select(*page, "userid", offsets).where(F.isnotnull("visited")).dropDuplicates()
+    measures = {
+        "total_viewtime": lambda offset: F.sum(F.when(inside[offset], F.col("viewtime"))),
+        "unique_users": lambda offset: F.count_if(F.col("visited") == offset),
+        "changed_at": lambda offset: F.max(F.when(inside[offset], F.col("batch_time"))),
+    }
+    bundles = (
+        bundled.withColumn("batch_time", batch_time)
+        .unionByName(first_visits, allowMissingColumns=True)
+        .groupBy(*page)
+        .agg(*[measure(offset).alias(f"{name}_{offset}") for name, measure in measures.items() for offset in inside])
+    )
+    stats = _unbundled(bundles, windows, keys, list(measures))
+    return stats.where(F.col("changed_at") >= batch_time).drop("changed_at")
+
+
 def user_sketch(counted: Column | None = None) -> Column:
     """Aggregate ``userid`` into a HyperLogLog sketch. Ids are hashed first, as sketches skip empty text."""
     user = F.xxhash64("userid")

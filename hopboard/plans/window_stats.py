@@ -1,18 +1,12 @@
 """The window aggregates behind the leaderboards: site traffic, audiences and the log of updates."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopboard.operators.windows import HOPPING_MINUTE, Distinct, Hopping, page_stats, running_page_stats, window_totals
-from hopboard.plans.common import (
-    LOGS_SQL,
-    WITH_KEPT_SQL,
-    hopped_sql,
-    kept_views,
-    reusable_kept_views,
-    stats_sql,
-    stored,
-)
+from hopboard.plans.common import LOGS_SQL, WITH_KEPT_SQL, hopped_sql, kept_views, stats_sql, stored
 from hopboard.sources.logs import read_views
 
 
@@ -29,10 +23,10 @@ def audience_records(views: DataFrame, windows: Hopping = HOPPING_MINUTE) -> Dat
     """Per window, gender and page: ``total_viewtime`` and ``users``, a map from each user id to true.
 
     A record holds its whole audience by definition. Views are reduced to one row per user before that,
-    so only the audience itself, never the traffic, is gathered in one place.
+    and windows are not bundled, so only one audience, never the traffic, is gathered in one place.
     """
     sums, users = {"total_viewtime": F.col("viewtime")}, Distinct("users", "userid", F.collect_list)
-    records = window_totals(views, windows, ["gender", "pageid"], sums, users).result()
+    records = window_totals(views, replace(windows, bundle=1), ["gender", "pageid"], sums, users).result()
     members = F.sort_array("users")
     return records.withColumn("users", F.map_from_arrays(members, F.array_repeat(F.lit(True), F.size("users"))))
 
@@ -55,7 +49,7 @@ def window_user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_stats_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full change log of the hopping-minute aggregates: their values after every view."""
-    return running_page_stats(reusable_kept_views(spark, data_dir)).select(
+    return running_page_stats(kept_views(spark, data_dir)).select(
         "log_offset", "window_start", "window_end", "gender", "pageid", "total_viewtime", "unique_users"
     )
 

@@ -7,18 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopboard.operators.ordered import with_slice_number
-from hopboard.session import task_count
-from hopboard.storage import own_scratch, stored_bytes
+from hopboard.sources.logs import batch_bytes
+from hopboard.storage import OwnPath, own_scratch, stored_bytes
 
-# How much of the stored log one task takes on per micro-batch.
-BYTES_PER_TASK = 128 * 2**20
-# A replay in log order is meant to pass through intermediate results, however small the log.
+# A replay is meant to pass through intermediate results and to meet late rows, however small the log.
 MIN_ORDERED_SLICES = 3
+LAST_OFFSET = 2**63 - 1
 
 
 def slices_needed(log: DataFrame) -> int:
-    """Into how many micro-batches a stored log must be cut to keep each within the cluster's means."""
-    return 1 + stored_bytes(log) // (BYTES_PER_TASK * task_count(log.sparkSession))
+    """Into how many micro-batches a stored log is cut, so that each is within the cluster's means."""
+    return max(MIN_ORDERED_SLICES, 1 + stored_bytes(log) // batch_bytes(log.sparkSession))
 
 
 def even_cuts(log: DataFrame, position: Column, slices: int) -> list[int]:
@@ -29,6 +28,13 @@ def even_cuts(log: DataFrame, position: Column, slices: int) -> list[int]:
     return sorted(set(log.agg(F.percentile_approx(position, shares, 20 * slices)).first()[0] or []))
 
 
+def first_offsets(log: DataFrame, arrivals: list[int]) -> list[int]:
+    """For each of some ascending times in microseconds, the least offset that arrived then or later."""
+    sliced = with_slice_number(log, F.unix_micros("received_at"), F.lit(arrivals), len(arrivals), "slice")
+    least = dict(sliced.groupBy("slice").agg(F.min("log_offset")).collect())
+    return sorted(accumulate((least.get(number, LAST_OFFSET) for number in range(len(arrivals), 0, -1)), min))
+
+
 class Backlog:
     """A log cut into consecutive slices, which :meth:`deliver` hands to :meth:`stream` as whole micro-batches.
 
@@ -40,6 +46,7 @@ class Backlog:
         self._log = log
         self._sliced = with_slice_number(log, position, F.lit(list(cuts)), len(cuts), "slice")
         self.undelivered = list(range(len(cuts) + 1))
+        self._unreleased: list[OwnPath] = []
         folder = own_scratch(log.sparkSession, "backlog")
         self._waiting, self._delivered = folder.child("waiting"), (folder.path / "delivered").make_folder()
         self._sliced.write.partitionBy("slice").parquet(str(self._waiting))
@@ -48,11 +55,11 @@ class Backlog:
     def by_offset(cls, log: DataFrame) -> "Backlog":
         """Cut ``log`` evenly by ``log_offset``."""
         offset = F.col("log_offset")
-        return cls(log, offset, even_cuts(log, offset, max(MIN_ORDERED_SLICES, slices_needed(log))))
+        return cls(log, offset, even_cuts(log, offset, slices_needed(log)))
 
-    def lateness(self) -> int:
-        """A watermark delay that refuses no row: just over the most that any trails an earlier slice."""
-        second = F.unix_seconds("ts")
+    def lateness(self, clock: str = "ts") -> int:
+        """A delay that refuses no row: just over the most seconds by which any trails an earlier slice."""
+        second = F.unix_seconds(clock)
         spans = sorted(self._sliced.groupBy("slice").agg(F.min(second), F.max(second)).collect())
         reached = accumulate((last for _, _, last in spans[:-1]), max)
         return 2 + max([0, *(time - first for time, (_, first, _) in zip(reached, spans[1:], strict=True))])
@@ -63,9 +70,15 @@ class Backlog:
         return reader.parquet(str(self._delivered), recursiveFileLookup=True)
 
     def deliver(self) -> None:
-        """Make the next slice visible to the stream, all at once."""
+        """Make the next slice visible to the stream, all at once. The one before must have been committed."""
         number = self.undelivered.pop(0)
         part = self._waiting.child(f"slice={number}")
         if not part.path.exists():
             self._log.limit(0).write.parquet(str(part))
         part.publish_as(self._delivered / f"slice-{number}")
+        self._unreleased.append(part)
+
+    def release(self) -> None:
+        """Remove the copies of all delivered slices but the last."""
+        while len(self._unreleased) > 1:
+            self._unreleased.pop(0).remove()

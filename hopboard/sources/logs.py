@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hopboard.schemas import CHANGE_LOG, MESSAGE_LOG, VIEW_LOG, WRITER_SCHEMAS
+from hopboard.session import task_count
 from hopboard.storage import SharedPath, stored_bytes
 
 # Spark ships this file format, but registers its short name only with the optional Avro package.
 AVRO_FILES = "org.apache.spark.sql.avro.AvroFileFormat"
+# How much of a stored log one task takes on per micro-batch.
+BYTES_PER_TASK = 128 * 2**20
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one micro-batch may take."""
+    return BYTES_PER_TASK * task_count(spark)
 
 
 def _provider(file_format: str) -> str:
@@ -48,13 +56,13 @@ def stream_log(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow a log from its earliest file on. Files already there are checked as in :func:`read_log`."""
+    """Follow a log from its earliest file on, in bounded batches. Present files are checked by :func:`read_log`."""
     read_log(spark, path, schema, file_format)
     if SharedPath(spark, path).is_file():
         # The file stream source takes folders and patterns, so a single file is named by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(path, _provider(file_format), schema, recursiveFileLookup=True, **options)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes(spark)}
+    return spark.readStream.load(path, _provider(file_format), schema, recursiveFileLookup=True, **limit)
 
 
 def table_path(data_dir: str, table: str) -> str:

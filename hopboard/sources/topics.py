@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopboard.schemas import MESSAGE_LOG
+from hopboard.session import task_count
 from hopboard.sinks.tables import BatchLog
 from hopboard.sources.logs import stream_log, table_path
 
+# How many messages of a backlog one task takes on per micro-batch.
+MESSAGES_PER_TASK = 2_000_000
+
 
 class Topics(Protocol):
     """A set of named message logs."""
@@ -44,7 +48,8 @@ class KafkaTopics:
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def consume(self, topic: str) -> DataFrame:
-        options = {"startingOffsets": "earliest", **self._options, "subscribe": topic}
+        defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": MESSAGES_PER_TASK * task_count(self._spark)}
+        options = {**defaults, **self._options, "subscribe": topic}
         return from_kafka_records(self._spark.readStream.format("kafka").options(**options).load())
 
     def produce(self, topic: str, records: DataFrame, batch: int) -> None:

@@ -4,21 +4,24 @@ import threading
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hopboard.functions.avro import encode_record, framed
+from hopboard.functions.avro import encode_record, framed, schema_id
 from hopboard.functions.keys import message_key
-from hopboard.operators.profiles import enrich, latest_changes, lookup_table
+from hopboard.operators.membership import KeyFilter
+from hopboard.operators.profiles import enrich, latest_changes, lookup_key, lookup_table
 from hopboard.operators.ranking import BOARD_KEY
 from hopboard.schemas import CHANGE_LOG, ENRICHED_VIEW, PROFILE, TOP_PAGE, TOP_PAGE_AVRO, VIEW
 from hopboard.sinks.tables import LATEST_OFFSET, BatchLog, Table
 from hopboard.sources.logs import read_writer_schemas
-from hopboard.sources.messages import decode_messages, sort_changes, sort_views
+from hopboard.sources.messages import decode_messages, schema_texts, sort_changes, sort_views
 from hopboard.sources.registry import Registry, TableRegistry
 from hopboard.sources.topics import FolderTopics, Topics
 from hopboard.storage import cached, scratch_folder
 from hopboard.streaming.job import StreamJob, StreamOptions
-from hopboard.streaming.revisions import RevisionStage
-from hopboard.streaming.top_pages import add_ranking_stage
+from hopboard.streaming.revisions import STATS_STAGE, RevisionStage
+from hopboard.streaming.top_pages import RANKING_STAGE, add_ranking_stage
 
 # The views stage reads the user table while the users stage moves it on.
 KEPT_USER_VERSIONS = 60
@@ -35,9 +38,9 @@ class TopicNames(NamedTuple):
 class BrokerJob(StreamJob):
     """Follows the users topic into a table, joins each batch of views to it, and produces rankings.
 
-    A ranking is produced once its window has closed or, if ``revised``, anew after every change.
-    The users topic is caught up before the first view. Schemas are fetched anew for every batch, so
-    senders may move to new versions at any time; unreadable messages go to ``quarantine``.
+    A ranking is produced once its window has closed or, if ``revised``, anew after changes, once per interval.
+    The users topic is caught up before the first view. Schemas are kept by id and fetched anew when a batch names
+    another, so senders may move to new versions at any time; unreadable messages go to ``quarantine``.
     """
 
     def __init__(
@@ -54,7 +57,8 @@ class BrokerJob(StreamJob):
         self._topics, self._registry, self._names = topics, registry, names
         self._schema_id = registry.register(f"{names.top_pages}-value", TOP_PAGE_AVRO)
         self._users = Table(spark, f"{home}/users", key=LATEST_OFFSET)
-        self._enriched = BatchLog(spark, f"{home}/enriched_views")
+        self._schemas = schema_texts(registry.schemas())
+        self._enriched = self.add_relay("enriched_views", STATS_STAGE if revised else RANKING_STAGE)
         self.add_stage("users", topics.consume(names.users), self._merge_users)
         self.add_stage("views", topics.consume(names.views), self._enrich_views)
         add_last_stage = RevisionStage if revised else add_ranking_stage
@@ -68,21 +72,28 @@ class BrokerJob(StreamJob):
         """The messages of ``topic`` that could not be used, with their bytes and the reason."""
         return BatchLog(self.spark, f"{self.home}/quarantine/{topic}")
 
+    def _decoded(self, messages: DataFrame, fields: StructType) -> DataFrame:
+        schemas = self._schemas
+        if not messages.where(~schema_id(F.col("payload")).isin(list(schemas))).isEmpty():
+            schemas = self._schemas = schema_texts(self._registry.schemas())
+        return decode_messages(messages, schemas, fields)
+
     def _merge_users(self, messages: DataFrame, batch: int) -> None:
-        with cached(decode_messages(messages, self._registry.schemas(), PROFILE)) as decoded:
+        with cached(self._decoded(messages, PROFILE)) as decoded:
             changes, rejects = sort_changes(decoded)
             self.quarantine(self._names.users).append(rejects, batch)
             self._users.upsert(latest_changes(changes), batch)
         self._users.vacuum(KEPT_USER_VERSIONS)
 
     def _enrich_views(self, messages: DataFrame, batch: int) -> None:
-        changes = self._users.read()
-        if changes is None:
-            changes = self.spark.createDataFrame([], CHANGE_LOG)
-        with cached(decode_messages(messages, self._registry.schemas(), VIEW)) as decoded:
+        with cached(self._decoded(messages, VIEW)) as decoded:
             views, rejects = sort_views(decoded)
             self.quarantine(self._names.views).append(rejects, batch)
-            self._enriched.append(enrich(views, lookup_table(changes)).select(*ENRICHED_VIEW.names), batch)
+            with KeyFilter(views.select(lookup_key().alias("record_key"))) as viewers:
+                changes = self._users.read(narrow=viewers.narrow)
+                if changes is None:
+                    changes = self.spark.createDataFrame([], CHANGE_LOG)
+                self._enriched.append(enrich(views, lookup_table(changes)).select(*ENRICHED_VIEW.names), batch)
 
     def _produce(self, ranked: DataFrame, batch: int) -> None:
         # Records carry no rank, so each ranking is sent by one task, best page first.
@@ -98,6 +109,6 @@ def top_pages_broker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = FolderTopics(spark, data_dir, f"{home}/topics")
     registry = TableRegistry(read_writer_schemas(spark, data_dir), f"{home}/registry")
     names = TopicNames("pageview_messages", "user_messages")
-    BrokerJob(spark, topics, registry, home, StreamOptions(), names).finish()
+    BrokerJob(spark, topics, registry, home, StreamOptions(lateness=None), names).finish()
     produced = topics.produced(names.top_pages).read().toDF("message_key", "payload")
-    return decode_messages(produced, registry.schemas(), TOP_PAGE).select("message_key", *TOP_PAGE.names)
+    return decode_messages(produced, schema_texts(registry.schemas()), TOP_PAGE).select("message_key", *TOP_PAGE.names)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: settings, checkpoints, the clock, and ways to run and stop."""
 
+import json
 import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
@@ -14,18 +15,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hopboard.functions.clock import DAY, MINUTE
 from hopboard.operators.ranking import TOP
-from hopboard.operators.windows import HOPPING_MINUTE, Hopping, watermarked
-from hopboard.session import session_settings, task_count
+from hopboard.operators.windows import CLOCK_LEAD, HOPPING_MINUTE, Hopping, watermarked
+from hopboard.session import session_settings, state_partitions
+from hopboard.sinks.tables import BatchLog, Relay
 from hopboard.sources.backlog import Backlog
-from hopboard.storage import SharedPath, require_same_settings
+from hopboard.storage import SharedPath, cached, require_same_settings, temporary_steps
 
 # In seconds: a delay longer than the calendar, and an instant that is later still by more than that.
 FOREVER = 20_000 * 365 * DAY
 END_OF_TIME = 2 * FOREVER
 
-# In a replay, the stages after the first take this many slices at a time.
-SLICES_PER_LATER_BATCH = 3
-
 # Used unless the session sets them. RocksDB keeps state off the heap and checkpoints only what changed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,8 +42,9 @@ class StreamOptions:
     """Settings of a streaming job. Durations are in seconds.
 
     ``lateness`` is how far a view may trail the latest event time and still count; None accepts all.
-    ``interval`` is the least time between micro-batches of a live run. ``console_rows`` is how many
-    records of each batch to print, and ``zone`` is the time zone of record keys.
+    Later ones are stored in ``late_views``. Unset ``keep_late_views`` only where there can be none.
+    ``interval`` is the least time between micro-batches of a live run, and between revisions of a ranking.
+    ``console_rows`` is how many records of each batch to print, and ``zone`` is the time zone of record keys.
     """
 
     windows: Hopping = HOPPING_MINUTE
@@ -53,6 +53,7 @@ class StreamOptions:
     interval: int = MINUTE
     console_rows: int = 0
     zone: str = "UTC"
+    keep_late_views: bool = True
 
 
 class StreamJob:
@@ -65,11 +66,28 @@ class StreamJob:
         self.spark, self.home, self.options = spark, home, options
         self._stages: dict[str, DataStreamWriter] = {}
         self._clocks: dict[str, SharedPath] = {}
+        self._relays: dict[str, Relay] = {}
+        self._backlogs: Sequence[Backlog] = ()
+        self._timers: list[Callable[[bool], None]] = []
+        self._watched: DataFrame | None = None
+        self.late_views = BatchLog(spark, f"{home}/late_views")
         require_same_settings(spark, home, windows=astuple(options.windows), top=options.top)
 
     def add_stage(self, name: str, rows: DataFrame, sink: BatchSink, mode: str = "append") -> None:
         """Add a stage that passes each micro-batch and its number to ``sink``, again after a failure."""
-        self.add_writer(name, rows.writeStream.outputMode(mode).foreachBatch(sink))
+        if self._watched is not None:
+            rows, sink = self._keeping_late_views(name, rows, sink)
+
+        def process(batch_rows: DataFrame, batch: int) -> None:
+            with temporary_steps():
+                sink(batch_rows, batch)
+            # Input is removed from here, as the stage cannot be listing its files at the same time.
+            if name in self._relays:
+                self._relays[name].release(batch)
+            for backlog in self._backlogs if name == next(iter(self._stages)) else ():
+                backlog.release()
+
+        self.add_writer(name, rows.writeStream.outputMode(mode).foreachBatch(process))
 
     def add_writer(self, name: str, writer: DataStreamWriter) -> None:
         """Add a stage that writes to one of Spark's own sinks."""
@@ -82,13 +100,24 @@ class StreamJob:
         ticks = seconds.select(F.timestamp_seconds(F.col("value").cast("long")).alias(column))
         return rows.unionByName(ticks, allowMissingColumns=True)
 
-    def with_watermark(self, rows: DataFrame) -> DataFrame:
-        """Let state be dropped once event time has passed it by the allowed lateness."""
+    def with_watermark(self, views: DataFrame, ticking_stage: str | None = None) -> DataFrame:
+        """Let the next stage drop state once event time has passed it by the allowed lateness."""
+        self._watched = views if self.options.keep_late_views else None
+        rows = self.with_ticks(ticking_stage, views, "ts") if ticking_stage else views
         return watermarked(rows, FOREVER if self.options.lateness is None else self.options.lateness)
 
-    def with_clock(self, stage: str, rows: DataFrame) -> DataFrame:
+    def with_clock(self, stage: str, views: DataFrame) -> DataFrame:
         """A watermark that ticks can move too, for a stage that publishes windows only when they close."""
-        return self.with_watermark(self.with_ticks(stage, rows, "ts"))
+        return self.with_watermark(views, stage)
+
+    def add_relay(self, name: str, reading_stage: str) -> Relay:
+        """A log that passes rows on to a later stage, and shrinks as that consumes it."""
+        self._relays[reading_stage] = Relay(self.spark, f"{self.home}/{name}")
+        return self._relays[reading_stage]
+
+    def add_timer(self, timer: Callable[[bool], None]) -> None:
+        """Have ``timer`` called every second of a live run and after catching up, with whether the input is final."""
+        self._timers.append(timer)
 
     def echo(self, rows: DataFrame) -> None:
         """Print the first of the records that a batch has published."""
@@ -99,11 +128,14 @@ class StreamJob:
         """Process all input that is there now, stage by stage, and stop. Open windows stay open."""
         for stage in self._stages:
             self.catch_up_stage(stage)
+        self._call_timers(final=False)
 
     def catch_up_stage(self, stage: str) -> None:
         """Process all input that is there now in one stage."""
         with self._query(stage, availableNow=True) as query:
             query.awaitTermination()
+        if stage in self._relays:
+            self._relays[stage].release()
 
     def finish(self, until: datetime | None = None, rate_limited: bool = False) -> None:
         """Catch up, then move the clock to ``until``, or to the end of time, and publish what that closes.
@@ -117,10 +149,12 @@ class StreamJob:
                     self.catch_up_stage(stage)
                 self._clocks[stage].add_file(f"tick-{uuid4().hex}", str(seconds))
             self.catch_up_stage(stage)
+        self._call_timers(final=until is None)
 
     def feed(self, backlogs: Sequence[Backlog], slices: int) -> None:
         """Give the first stage the next ``slices`` of equally cut backlogs, one per micro-batch, and stop."""
         first_stage, *later_stages = self._stages
+        self._backlogs = backlogs
         with ExitStack() as running:
             for delivered in range(1, slices + 1):
                 for backlog in backlogs:
@@ -128,15 +162,15 @@ class StreamJob:
                 if delivered == 1:
                     query = running.enter_context(self._query(first_stage, processingTime="0 seconds"))
                 query.processAllAvailable()
-                if delivered % SLICES_PER_LATER_BATCH == 0:
-                    for stage in later_stages:
-                        self.catch_up_stage(stage)
+                for stage in later_stages:
+                    self.catch_up_stage(stage)
 
     def replay(self, *backlogs: Backlog) -> None:
         """Work off all that is left of the backlogs, and close every window."""
         slices = len(backlogs[0].undelivered)
         if not self._clocks:
             self.feed(backlogs, slices)
+            self._call_timers(final=True)
             return
         # The closing tick shares a micro-batch with the last slice.
         self.feed(backlogs, slices - 1)
@@ -154,12 +188,38 @@ class StreamJob:
             pace = f"{self.options.interval} seconds"
             queries = [running.enter_context(self._query(stage, processingTime=pace)) for stage in self._stages]
             while not stop.is_set() and not any(query.awaitTermination(1) for query in queries):
-                continue
+                self._call_timers(final=False)
+
+    def _call_timers(self, final: bool) -> None:
+        for timer in self._timers:
+            timer(final)
+
+    def _keeping_late_views(self, stage: str, rows: DataFrame, sink: BatchSink) -> tuple[DataFrame, BatchSink]:
+        """Lead the views past the stage's state as well, and store those that came behind the watermark.
+
+        Windows that had closed by their ``watermark_ms`` have refused them; any others have counted them.
+        """
+        views, self._watched = self._watched.select(F.struct("*").alias("_view")), None
+
+        def divide(mixed: DataFrame, batch: int) -> None:
+            watermark = self._watermark_ms(stage, batch)
+            with cached(mixed.where(F.isnull("_view") | (F.unix_millis("_view.ts") <= watermark))) as wanted:
+                sink(wanted.where(F.isnull("_view")).drop("_view"), batch)
+                late = wanted.where(F.isnotnull("_view")).selectExpr("_view.*", f"{watermark}L AS watermark_ms")
+                if batch == 0 or not late.isEmpty():
+                    self.late_views.append(late, batch)
+
+        return rows.unionByName(views, allowMissingColumns=True), divide
+
+    def _watermark_ms(self, stage: str, batch: int) -> int:
+        """The event time by which a batch's rows are judged late: the watermark saved with the batch before it."""
+        saved = SharedPath(self.spark, f"{self.home}/checkpoints/{stage}/offsets/{batch - 1}")
+        return (json.loads(saved.read_text().splitlines()[1])["batchWatermarkMs"] if batch else 0) - 1000 * CLOCK_LEAD
 
     @contextmanager
     def _query(self, stage: str, **trigger: object) -> Iterator[StreamingQuery]:
         settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-        settings["spark.sql.shuffle.partitions"] = str(task_count(self.spark))
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions(self.spark))
         # Only a stage with a clock has anything to publish in a batch without input.
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(stage in self._clocks)
         with session_settings(self.spark, settings):

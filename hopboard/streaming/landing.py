@@ -89,7 +89,7 @@ def pageviews_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pageviews_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove redeliveries and sender retries from the view stream, however far apart they arrive."""
-    return replay_by_offset(spark, data_dir, DeduplicationJob).views.read()
+    return replay_by_offset(spark, data_dir, DeduplicationJob, keyed=True).views.read()
 
 
 def users_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Running a streaming job to the end of a stored view log, so that no view is refused as late.
 
-Every way gives the job a watermark, so its state is bounded by the open windows and not by the log.
+The log is fed in several batches in the order of its arrival, whatever its size. The job's watermark trails
+by the greatest lateness found in the log, so its state is bounded by the windows that can still change.
 """
 
 from collections.abc import Callable
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopboard.operators.profiles import enrich_stream
-from hopboard.sources.backlog import Backlog, even_cuts, slices_needed
-from hopboard.sources.logs import read_changes, read_views, stream_views
+from hopboard.sources.backlog import Backlog, even_cuts, first_offsets, slices_needed
+from hopboard.sources.logs import read_changes, read_views
 from hopboard.storage import scratch_folder
 from hopboard.streaming.job import StreamJob, StreamOptions
 
@@ -33,40 +34,41 @@ def on_kept_views(build: JobFactory[Job], data_dir: str) -> JobFactory[Job]:
     return build_with_join
 
 
-def replay_by_event_time(
-    spark: SparkSession, data_dir: str, build: JobFactory[Job], options: StreamOptions = QUIET
-) -> Job:
-    """For jobs whose result does not depend on arrival order. A log that fits one batch is read in place."""
-    views, event_time = read_views(spark, data_dir), F.unix_micros("ts")
-    home, options = scratch_folder(spark, "replay"), replace(options, lateness=0)
-    if cuts := even_cuts(views, event_time, slices_needed(views)):
-        backlog = Backlog(views, event_time, cuts)
-        job = build(backlog.stream(), home, options)
-        job.replay(backlog)
-    else:
-        job = build(stream_views(spark, data_dir), home, options)
-        job.finish()
-    return job
+def refusing_nothing(options: StreamOptions, lateness: int) -> StreamOptions:
+    """The options for a log in which no view is later than the measured ``lateness``."""
+    return replace(options, lateness=lateness, keep_late_views=False)
 
 
-def replay_by_offset(spark: SparkSession, data_dir: str, build: JobFactory[Job], options: StreamOptions = QUIET) -> Job:
-    """For jobs that must meet the views in the order of the log, late ones included."""
-    backlog = Backlog.by_offset(read_views(spark, data_dir))
-    job = build(backlog.stream(), scratch_folder(spark, "replay"), replace(options, lateness=backlog.lateness()))
+def replay_by_offset(
+    spark: SparkSession, data_dir: str, build: JobFactory[Job], options: StreamOptions = QUIET, keyed: bool = False
+) -> Job:
+    """Meet the views in the order of the log, late ones included. Record keys are copied only if ``keyed``."""
+    views = read_views(spark, data_dir)
+    backlog = Backlog.by_offset(views if keyed else views.drop("record_key"))
+    job = build(backlog.stream(), scratch_folder(spark, "replay"), refusing_nothing(options, backlog.lateness()))
     job.replay(backlog)
     return job
 
 
-def replay_by_arrival(
-    spark: SparkSession, data_dir: str, build: Callable[[DataFrame, DataFrame, str, StreamOptions], Job]
-) -> Job:
+def replay_by_arrival(spark: SparkSession, data_dir: str, build: Callable[..., Job]) -> Job:
     """For jobs that follow the changelog too: both logs advance together, in order of arrival."""
     logs, arrival = (read_views(spark, data_dir), read_changes(spark, data_dir)), F.unix_micros("received_at")
-    cuts = even_cuts(logs[0], arrival, 1 + slices_needed(logs[0]))
+    cuts = even_cuts(logs[0], arrival, slices_needed(logs[0]))
     views, changes = (Backlog(log, arrival, cuts) for log in logs)
     # In this order a view trails another by no more than their delivery times differ.
     delay = F.unix_seconds("received_at") - F.unix_seconds("ts")
     lateness = 2 + (logs[0].agg(F.max(delay) - F.min(delay)).first()[0] or 0)
-    job = build(views.stream(), changes.stream(), scratch_folder(spark, "replay"), replace(QUIET, lateness=lateness))
+    job = build(views.stream(), changes.stream(), scratch_folder(spark, "replay"), refusing_nothing(QUIET, lateness))
+    job.replay(views, changes)
+    return job
+
+
+def replay_both_by_offset(spark: SparkSession, data_dir: str, build: Callable[..., Job]) -> Job:
+    """Like :func:`replay_by_arrival`, but in order of offset. The job is told how far that disorders arrivals."""
+    logs = read_views(spark, data_dir), read_changes(spark, data_dir)
+    times = even_cuts(logs[0], F.unix_micros("received_at"), slices_needed(logs[0]))
+    views, changes = (Backlog(log, F.col("log_offset"), first_offsets(log, times)) for log in logs)
+    disorder = max(views.lateness("received_at"), changes.lateness("received_at"))
+    job = build(views.stream(), changes.stream(), scratch_folder(spark, "replay"), ECHOED, disorder)
     job.replay(views, changes)
     return job

@@ -1,90 +1,92 @@
 """Results that are published at once and corrected as more views arrive."""
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopboard.functions.clock import utc_date
+from hopboard.operators.membership import KeyFilter
 from hopboard.operators.ranking import BOARD_KEY, ENTRY_KEY, rank_pages
-from hopboard.operators.skew import lookup_join
-from hopboard.operators.windows import Hopping, in_each_window, window_keys
+from hopboard.operators.windows import changing_page_stats
 from hopboard.plans.window_stats import PAGE_STATS_SQL
-from hopboard.sinks.tables import MergeKey, Table, dates_in
+from hopboard.sinks.tables import MergeKey, Table
 from hopboard.storage import cached
 from hopboard.streaming.job import BatchSink, StreamJob, StreamOptions
+from hopboard.streaming.publishing import Pace, Publisher, ranking_table, read_boards
 from hopboard.streaming.replay import ECHOED, on_kept_views, replay_by_offset
 
+STATS_STAGE = "stats"
 
-def changing_page_stats(views: DataFrame, windows: Hopping) -> DataFrame:
-    """View time and exact users per window, gender and page, in a form that update mode accepts.
 
-    That mode allows one aggregation, so a deduplicated copy of the stream supplies each user's first visit
-    to be counted. Every state row has a fixed size, however large a page's audience.
-    """
-    windowed, entry = in_each_window(views, windows), [*window_keys(views), "gender", "pageid"]
-    first_visits = windowed.select(*entry, "userid").dropDuplicates()
-    return (
-        windowed.select(*entry, "viewtime")
-        .unionByName(first_visits, allowMissingColumns=True)
-        .groupBy(*entry)
-        .agg(F.sum("viewtime").alias("total_viewtime"), F.count("userid").alias("unique_users"))
-        .select("window_start", windows.end(), "gender", "pageid", "total_viewtime", "unique_users")
-    )
-
-
-def add_stats_stage(job: StreamJob, views: DataFrame, forward: BatchSink) -> Table:
-    """Upsert the aggregates that each batch of enriched ``views`` changes into ``page_stats``, and ``forward`` them."""
+def add_stats_stage(
+    job: StreamJob, views: DataFrame, forward: BatchSink | None = None, closed_until: str | None = None
+) -> Table:
+    """Upsert the aggregates that each batch of enriched ``views`` changes into ``page_stats``, and pass them on."""
     table = Table(job.spark, f"{job.home}/page_stats", utc_date("window_start"), MergeKey(ENTRY_KEY))
 
-    def update(changed: DataFrame, batch: int) -> None:
-        forward(table.upsert(changed.withColumn("revision", F.lit(batch).cast("long")), batch), batch)
+    def update(changes: DataFrame, batch: int) -> None:
+        changed = table.upsert(changes.withColumn("revision", F.lit(batch).cast("long")), batch)
+        job.echo(changed)
+        if forward:
+            forward(changed, batch)
         table.vacuum()
 
-    job.add_stage("stats", changing_page_stats(job.with_watermark(views), job.options.windows), update, "update")
+    stats = changing_page_stats(job.with_watermark(views), job.options.windows, closed_until)
+    job.add_stage(STATS_STAGE, stats, update, "update")
     return table
 
 
 class RevisionStage:
-    """Republishes the whole ranking of each changed window and gender under the batch's ``revision``.
+    """Ranks each changed window and gender anew under the batch's ``revision``, and publishes that at some ``pace``.
 
     A new ranking normally follows from the old one and the changed pages. Only when negative view time
     pulls a ranked page down to the cut can an unchanged page move up; just those rankings go back to the
     totals of all their pages.
     """
 
-    def __init__(self, job: StreamJob, views: DataFrame, forward: BatchSink | None = None):
-        self._job, self._forward = job, forward
-        latest_revision = MergeKey(BOARD_KEY, whole_groups=True)
-        self.top_pages = Table(job.spark, f"{job.home}/top_pages", utc_date("window_start"), latest_revision)
-        self._page_stats = add_stats_stage(job, views, self._revise)
+    def __init__(
+        self,
+        job: StreamJob,
+        views: DataFrame,
+        forward: BatchSink | None = None,
+        pace: Pace | None = None,
+        closed_until: str | None = None,
+    ):
+        self._top, self._rankings = job.options.top, ranking_table(job, "rankings")
+        self._publisher = Publisher(job, self._rankings, pace or Pace(job.options.interval), forward)
+        self._page_stats = add_stats_stage(job, views, self._revise, closed_until)
+        self.top_pages = self._publisher.top_pages
 
     def _revise(self, changed: DataFrame, batch: int) -> None:
-        published = self.top_pages.read(dates_in(changed, utc_date("window_start")), before=batch)
-        if published is None:
-            self._store(changed, batch)
-            return
-        ranked = published.join(changed.select(*BOARD_KEY).distinct(), BOARD_KEY, "left_semi")
-        last_place = F.when(F.col("rank") == self._job.options.top, F.col("total_viewtime"))
+        with KeyFilter(changed.select(*BOARD_KEY)) as boards:
+            if batch == 0:
+                self._store(changed, batch)
+            else:
+                self._merge(changed, read_boards(self._rankings, boards, before=batch), batch)
+            self._publisher.hold(boards.keys, batch)
+        self._publisher.release()
+
+    def _merge(self, changed: DataFrame, ranked: DataFrame, batch: int) -> None:
+        last_place = F.when(F.col("rank") == self._top, F.col("total_viewtime"))
         updates = changed.select(*ENTRY_KEY, F.col("total_viewtime").alias("new_viewtime"))
         compared = ranked.withColumn("cut", F.max(last_place).over(Window.partitionBy(*BOARD_KEY)))
 
         with cached(compared.join(updates, ENTRY_KEY, "left")) as entries:
             new = F.col("new_viewtime")
             candidates = changed.unionByName(entries.where(new.isNull()).select(*changed.columns))
-            fell_to_cut = (new < F.col("total_viewtime")) & (new <= F.col("cut"))
-            unsure = entries.where(fell_to_cut).select(*BOARD_KEY).distinct()
-            if dates := dates_in(unsure, utc_date("window_start")):
-                all_pages = lookup_join(self._page_stats.read(dates), unsure, BOARD_KEY, typical_facts=changed)
-                outsiders = all_pages.where(F.col("revision") < batch).join(entries, ENTRY_KEY, "left_anti")
-                candidates = candidates.unionByName(outsiders)
-            self._store(candidates, batch)
+            fallen = entries.where((new < F.col("total_viewtime")) & (new <= F.col("cut")))
+            if fallen.count() == 0:
+                self._store(candidates, batch)
+                return
+            with KeyFilter(fallen.select(*BOARD_KEY)) as unsure:
+                unchanged = read_boards(self._page_stats, unsure).where(F.col("revision") < batch)
+                self._store(candidates.unionByName(unchanged.join(entries, ENTRY_KEY, "left_anti")), batch)
 
     def _store(self, candidates: DataFrame, batch: int) -> None:
-        rankings = rank_pages(candidates.drop("revision"), self._job.options.top)
-        published = self.top_pages.upsert(rankings.withColumn("revision", F.lit(batch).cast("long")), batch)
-        if self._forward:
-            self._forward(published, batch)
-        self._job.echo(published)
-        self.top_pages.vacuum()
+        rankings = rank_pages(candidates.drop("revision"), self._top)
+        self._rankings.upsert(rankings.withColumn("revision", F.lit(batch).cast("long")), batch)
 
 
 class PageStatsJob(StreamJob):
@@ -92,15 +94,15 @@ class PageStatsJob(StreamJob):
 
     def __init__(self, views: DataFrame, home: str, options: StreamOptions):
         super().__init__(views.sparkSession, home, options)
-        self.page_stats = add_stats_stage(self, views, lambda changed, batch: self.echo(changed))
+        self.page_stats = add_stats_stage(self, views)
 
 
 class RevisedTopPagesJob(StreamJob):
     """Keeps the table ``top_pages`` current from a stream of enriched views, revising at most once per interval."""
 
-    def __init__(self, views: DataFrame, home: str, options: StreamOptions):
+    def __init__(self, views: DataFrame, home: str, options: StreamOptions, clock: Callable[[], float] = time.time):
         super().__init__(views.sparkSession, home, options)
-        self.top_pages = RevisionStage(self, views).top_pages
+        self.top_pages = RevisionStage(self, views, pace=Pace(options.interval, clock)).top_pages
 
 
 def window_page_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +113,8 @@ def window_page_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_pages_revised_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish leaderboards without waiting, revise them for late views, and return their last revisions."""
-    return replay_by_offset(spark, data_dir, on_kept_views(RevisedTopPagesJob, data_dir)).top_pages.read()
+    job = replay_by_offset(spark, data_dir, on_kept_views(RevisedTopPagesJob, data_dir))
+    return job.top_pages.read().drop("message_key")
 
 
 # Once all views are in, the updated table equals the batch result.

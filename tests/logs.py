@@ -167,4 +167,7 @@ def odd_logs(seed=3):
         value = rng.choice([*[value] * 12, None, None, profile(None, None, None, None)])
         changes.append(change(0, t, key, value, t + rng.choice([0] * 6 + [30, 600, DAY])))
     changes += [change(0, 0, "robot", "FEMALE", 5 * DAY), change(0, 0, "u2", None, 5 * DAY)]
+    for position, row in enumerate(changes):
+        if row["profile"] and row["profile"]["registertime"] == 0 and row["record_key"] not in ("", "u1"):
+            row["profile"]["registertime"] = int(at(position // 3 % 3 * DAY - 1).timestamp() * 1000)
     return numbered(views), numbered(changes)

@@ -1,5 +1,6 @@
 """The command line, in this process and as a real one."""
 
+import os
 import shlex
 import signal
 import subprocess
@@ -10,11 +11,12 @@ from pathlib import Path
 import pytest
 
 from hopboard import cli
+from hopboard.plans.leaderboards import top_pages_replay
 from hopboard.sinks.tables import Table
 from hopboard.sources.logs import AVRO_FILES
 from hopboard.streaming.job import StreamJob
 from tests.expected import rows_of
-from tests.logs import USERS, at, change, view, write_logs
+from tests.logs import USERS, Inbox, at, change, view, write_logs
 
 VIEWS = [view(1, 5, "u1", "a", 10), view(2, 6, "u2", "b", 20), view(3, 900, "u3", "c")]
 FILE_STREAMS = [command for command, options in cli.COMMANDS.items() if "files-per-batch" in options]
@@ -33,7 +35,7 @@ def run(spark, line):
 
 def test_rebuild_takes_window_hop_and_ranking_size(spark, logs, tmp_path):
     run(spark, f"rebuild {logs} --window 30 --hop 15 --top 1")
-    boards = rows_of(Table(spark, f"{tmp_path}/out").read(), "window_start", "pageid")
+    boards = rows_of(spark.read.parquet(f"{tmp_path}/out").drop("run"), "window_start", "pageid")
     assert sorted(boards) == [(at(-15), "b"), (at(0), "b"), (at(885), "c"), (at(900), "c")]
 
 
@@ -43,6 +45,25 @@ def test_a_stream_can_be_run_to_its_end_and_shown(spark, logs, tmp_path, capsys)
     assert "2024-10-26T09:15:00:MALE" in capsys.readouterr().out
 
 
+def test_a_backlog_refuses_nothing_and_a_live_run_keeps_what_it_refuses(spark, tmp_path):
+    log = [view(1, 9000, "u1", "a"), view(2, 9001, "u1", "a"), view(3, 5, "u2", "late", received=9002)]
+    inbox = Inbox(spark, tmp_path / "files")
+    for number, row in enumerate(log, 1):
+        inbox.add(row)
+        os.utime(inbox.folder / f"{number}.parquet", (time.time() + number,) * 2)
+    line = f"stream --views {inbox.folder} --users {write_logs(tmp_path, log, USERS)}/user_changes.parquet"
+    rebuilt = top_pages_replay(spark, str(tmp_path))
+
+    run(spark, f"{line} --files-per-batch 1 --output {tmp_path}/backlog --until finished")
+    streamed = spark.read.parquet(f"{tmp_path}/backlog/top_pages")
+    assert sorted(rows_of(streamed, *rebuilt.columns)) == sorted(rows_of(rebuilt))
+    assert spark.read.parquet(f"{tmp_path}/backlog/late_views").isEmpty()
+
+    run(spark, f"{line} --files-per-batch 1 --output {tmp_path}/live --until caught-up")
+    late = spark.read.parquet(f"{tmp_path}/live/late_views")
+    assert rows_of(late, "log_offset", "watermark_ms") == [(3, 1000 * at(9000 - 60).timestamp())]
+
+
 def test_a_date_is_loaded(spark, logs, tmp_path):
     run(spark, f"load-views {logs} --hop 60 --date 2024-10-26")
     run(spark, f"load-users --users {tmp_path}/user_changes.parquet --output {tmp_path}/out --date 2024-10-26")
@@ -52,16 +73,16 @@ def test_a_date_is_loaded(spark, logs, tmp_path):
 def test_stored_leaderboards_are_restated(spark, logs, tmp_path):
     write_logs(tmp_path, VIEWS, [*USERS, change(9, 5000, "u3", None)])
     run(spark, f"restate {logs} --hop 60 --published-at 2024-10-26T01:00")
-    assert rows_of(Table(spark, f"{tmp_path}/out/corrections").read(), "pageid", "new_rank") == [("c", None)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/corrections"), "pageid", "new_rank") == [("c", None)]
 
 
 def test_encoded_inputs_are_ranked(spark, logs, tmp_path):
     messages = f"--views {tmp_path}/pageview_messages.parquet --users {tmp_path}/user_messages.parquet"
     run(spark, f"rebuild-from-messages {messages} --schemas {tmp_path}/writer_schemas.parquet --output {tmp_path}/out")
-    assert Table(spark, f"{tmp_path}/out/top_pages").read().count() == 18
+    assert spark.read.parquet(f"{tmp_path}/out/top_pages").count() == 18
 
     for log in ("views", "users"):
-        Table(spark, f"{tmp_path}/out/{log}/decoded").read().write.save(f"{tmp_path}/{log}", AVRO_FILES)
+        spark.read.parquet(f"{tmp_path}/out/{log}/decoded").write.save(f"{tmp_path}/{log}", AVRO_FILES)
     files = f"--views {tmp_path}/views --users {tmp_path}/users"
     run(spark, f"export-avro {files} --output {tmp_path}/export")
     run(spark, f"stream-stats {files} --format avro --output {tmp_path}/stats --until caught-up")
@@ -71,7 +92,7 @@ def test_encoded_inputs_are_ranked(spark, logs, tmp_path):
 
 def test_a_report_is_stored(spark, logs, tmp_path):
     run(spark, f"report --name dropped_views_report --data {tmp_path} --output {tmp_path}/out")
-    assert rows_of(Table(spark, f"{tmp_path}/out").read()) == [(at(0), "kept", 3, 3, 31)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out").drop("run")) == [(at(0), "kept", 3, 3, 31)]
 
 
 def test_an_erasure_fails_while_files_of_an_earlier_run_remain(spark, logs, tmp_path):

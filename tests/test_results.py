@@ -5,6 +5,7 @@ import pytest
 from hopboard.models import forecast, recommendations, segments
 from hopboard.plans import (
     board_analysis,
+    cohorts,
     corrections,
     daily_loads,
     emissions,
@@ -18,9 +19,9 @@ from hopboard.plans import (
     users,
     window_stats,
 )
-from hopboard.sources import backlog
+from hopboard.sources import backlog, logs
 from hopboard.sources.logs import read_views
-from hopboard.streaming import activity, broker, landing, live_profiles, retention, revisions, top_pages
+from hopboard.streaming import activity, broker, complete, landing, live_profiles, retention, revisions, top_pages
 from tests.expected import assert_matches_sql
 
 JOBS = {
@@ -58,6 +59,7 @@ JOBS = {
     users.user_profile_history: users.PROFILE_HISTORY_SQL,
     users.audience_size_daily: users.DAILY_AUDIENCE_SQL,
     users.user_identity_groups: users.IDENTITY_GROUPS_SQL,
+    cohorts.signup_cohort_retention: cohorts.COHORT_RETENTION_SQL,
     window_stats.window_traffic: window_stats.SITE_TRAFFIC_SQL,
     window_stats.window_page_stats_replay: window_stats.PAGE_STATS_SQL,
     window_stats.window_user_sets: window_stats.USER_SETS_SQL,
@@ -72,6 +74,7 @@ JOBS = {
     live_profiles.late_profile_recovery_stream: live_profiles.RECOVERED_VIEWS_SQL,
     retention.top_pages_late_cutoff_stream: retention.TOP_PAGES_WITHIN_RETENTION_SQL,
     revisions.window_page_stats_stream: revisions.FINAL_PAGE_STATS_SQL,
+    complete.top_pages_complete_stream: complete.LAST_PUBLISHED_SQL,
     top_pages.top_pages_stream: top_pages.KEYED_TOP_PAGES_SQL,
     top_pages.top_pages_restart_stream: top_pages.TOP_PAGES_ACROSS_RESTART_SQL,
     top_pages.top_pages_minute_report_stream: top_pages.MINUTE_REPORTS_SQL,
@@ -110,7 +113,7 @@ def test_odd_and_skewed_logs_on_a_large_cluster(spark, odd_dir, large_cluster, j
     ],
 )
 def test_logs_too_large_for_a_few_batches(spark, odd_dir, monkeypatch, job):
-    monkeypatch.setattr(backlog, "BYTES_PER_TASK", 3000)
+    monkeypatch.setattr(logs, "BYTES_PER_TASK", 3000)
     assert backlog.slices_needed(read_views(spark, odd_dir)) > backlog.MIN_ORDERED_SLICES
     assert assert_matches_sql(job(spark, odd_dir), odd_dir, JOBS[job]) > 0
 

@@ -3,23 +3,26 @@
 import threading
 from collections import Counter
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hopboard.operators.profiles import enrich_stream
-from hopboard.operators.windows import MINUTELY, Hopping
+from hopboard.operators.windows import MINUTELY, Hopping, approx_page_aggregation
 from hopboard.plans.leaderboards import TOP_PAGES_SQL
 from hopboard.schemas import CHANGE_LOG
+from hopboard.session import state_partitions
 from hopboard.sinks.tables import Table
 from hopboard.sources.backlog import Backlog
 from hopboard.sources.logs import read_views
 from hopboard.streaming import activity, landing
+from hopboard.streaming.complete import CompleteJob
 from hopboard.streaming.job import StreamJob, StreamOptions
 from hopboard.streaming.live_profiles import LiveProfilesJob, ProfileRecoveryJob
 from hopboard.streaming.retention import BoundedRetentionJob
-from hopboard.streaming.revisions import RevisedTopPagesJob, top_pages_revised_stream
+from hopboard.streaming.revisions import PageStatsJob, RevisedTopPagesJob, top_pages_revised_stream
 from hopboard.streaming.top_pages import TopPagesJob
 from tests.expected import assert_matches_sql, rows_of
 from tests.logs import DAY, HOUR, USERS, Inbox, at, change, frame, view
@@ -51,20 +54,24 @@ def home(tmp_path):
 
 @pytest.fixture
 def catch_up_with_crash(monkeypatch):
-    """Run a new job until its first stage has written a batch, lose it before the commit, and run it again."""
+    """Run a new job, losing each stage once between writing a batch and committing it, until it has caught up."""
 
     def run(build):
         def add_crashing_stage(job, name, rows, sink, *mode):
             def write_and_crash(batch_rows, batch):
                 sink(batch_rows, batch)
-                raise ConnectionError("the machine is gone")
+                if name not in crashed:
+                    crashed.add(name)
+                    raise ConnectionError("the machine is gone")
 
+            stages.add(name)
             add_stage(job, name, rows, write_and_crash, *mode)
 
-        add_stage = StreamJob.add_stage
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the machine is gone"):
-            patch.setattr(StreamJob, "add_stage", add_crashing_stage)
-            build().catch_up()
+        add_stage, stages, crashed = StreamJob.add_stage, set(), set()
+        while not stages or crashed < stages:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the machine is gone"):
+                patch.setattr(StreamJob, "add_stage", add_crashing_stage)
+                build().catch_up()
         build().catch_up()
 
     return run
@@ -102,11 +109,12 @@ def test_a_late_view_counts_only_in_windows_that_are_still_open(views, kept, hom
     job.finish(until=at(50))
     totals = dict(rows_of(job.top_pages.read().where("pageid = 'p1'"), "window_start", "total_viewtime"))
     assert totals == {at(-50): 10, at(-40): 10, at(-30): 10, at(-20): 1010, at(-10): 1010}
+    assert rows_of(job.late_views.read(), "log_offset", "viewtime") == [(3, 1000)]
 
 
 def test_revisions_displace_pages_and_bring_them_back(views, kept, home, catch_up_with_crash):
     def job():
-        return RevisedTopPagesJob(kept, home, replace(BY_MINUTE, top=2))
+        return RevisedTopPagesJob(kept, home, replace(BY_MINUTE, top=2, interval=0))
 
     def board(gender="FEMALE"):
         current = job().top_pages.read().where(F.col("gender") == gender)
@@ -126,6 +134,83 @@ def test_revisions_displace_pages_and_bring_them_back(views, kept, home, catch_u
     assert board("MALE") == [("m", 1, 1, 0)]
 
 
+def test_a_ranking_is_published_at_most_once_per_interval(views, kept, home):
+    def published_at(now, *arrivals, final=False):
+        job = RevisedTopPagesJob(kept, home, replace(BY_MINUTE, zone="Asia/Tokyo"), clock=lambda: now)
+        for arrival in arrivals:
+            views.add(arrival)
+        job.finish() if final else job.catch_up()
+        [(key, total)] = rows_of(job.top_pages.read(), "message_key", "total_viewtime")
+        assert key == "2024-10-26T09:00:00:FEMALE"
+        return total
+
+    assert published_at(1000, view(1, 5, "u1", "p", 1)) == 1
+    assert published_at(1059, view(2, 5, "u1", "p", 10)) == 1
+    assert published_at(1060) == 11
+    assert published_at(1061, view(3, 5, "u1", "p", 100), final=True) == 111
+
+
+def test_only_the_windows_that_change_are_updated_and_shown(spark, views, kept, home, capsys):
+    job = PageStatsJob(kept, home, replace(PATIENT, console_rows=20))
+    for arrival in (view(1, 5, "u1", "a page", 1), view(2, 45, "u2", "a page", 10)):
+        views.add(arrival)
+        job.catch_up()
+        assert capsys.readouterr().out.count("a page") == 6
+    stats = Counter(rows_of(job.page_stats.read(), "total_viewtime", "unique_users", "revision"))
+    assert stats == {(1, 1, 0): 4, (11, 2, 1): 2, (10, 1, 1): 4}
+    assert spark.read.load(f"{home}/checkpoints/stats", "statestore").count() == 2
+
+
+def test_the_whole_job_follows_a_profile_and_corrects_a_ranking_hours_later(views, changes, home, tmp_path, capsys):
+    def start():
+        return CompleteJob(views.stream(), changes.stream(), home, StreamOptions(MINUTELY, console_rows=9), patience=0)
+
+    def first_minute(job):
+        boards = job.top_pages.read().where(F.col("window_start") == at(0))
+        return sorted(rows_of(boards, "message_key", "pageid", "total_viewtime", "rank"))
+
+    job, male, other = start(), "2024-10-26T00:00:00:MALE", "2024-10-26T00:00:00:OTHER"
+    changes.add(change(1, -9, "u1", "MALE"), change(2, -9, "u2", "MALE"), change(3, HOUR, "u1", "OTHER"))
+    views.add(view(1, 5, "u1", "a", 10), view(2, 65, "u2", "z"))
+    job.catch_up()
+    shown = capsys.readouterr().out
+    assert job.top_pages.read() is None
+    assert "total_viewtime" in shown and male not in shown
+
+    views.add(view(3, 6, "u2", "b", 20, received=5 * HOUR))
+    job.catch_up()
+    assert first_minute(job) == [(male, "a", 10, 1)]
+    assert male in capsys.readouterr().out
+    assert [path.name for path in tmp_path.glob("job/stamped_views/batch=*")] == ["batch=1"]
+
+    late = view(4, 7, "u1", "c", 30, received=6 * HOUR), view(6, 8, "u2", "a", 99, received=DAY)
+    views.add(*late, view(5, DAY, "u2", "z"))
+    start().finish()
+    assert first_minute(job) == [(male, "a", 10, 2), (male, "b", 20, 1), (other, "c", 30, 1)]
+    assert rows_of(job.refused.read(), "log_offset") == [(6,)]
+
+
+def test_alerts_and_sketches_resume_and_are_written_once(views, kept, home):
+    def jobs():
+        options = StreamOptions(MINUTELY, lateness=0)
+        alerting = activity.HeavyViewersJob(views.stream(), f"{home}/alerts", options, min_views=3)
+        return alerting, TopPagesJob(kept, f"{home}/boards", options, approx_page_aggregation)
+
+    views.add(view(1, 1, "u1", "p"), view(2, 2, "u1", "p"))
+    for job in jobs():
+        job.catch_up()
+    views.add(view(3, 3, "u1", None, None), view(4, 4, "u2", "p"), view(5, 60, "u1", "p"))
+    for job in (*jobs(), *jobs()):
+        job.catch_up()
+    assert rows_of(jobs()[0].alerts.read()) == [(at(0), at(60), "u1", 3, 1, 2)]
+    assert rows_of(jobs()[1].top_pages.read(), "total_viewtime", "approx_users") == [(3, 2)]
+
+
+def test_a_cluster_must_state_its_number_of_state_partitions():
+    with pytest.raises(RuntimeError, match="spark.sql.shuffle.partitions"):
+        state_partitions(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={}))
+
+
 def test_last_revisions_equal_a_full_rebuild(spark, odd_dir, large_cluster):
     boards = top_pages_revised_stream(spark, odd_dir)
     assert assert_matches_sql(boards.drop("revision"), odd_dir, TOP_PAGES_SQL)
@@ -144,6 +229,7 @@ def test_retention_follows_stream_time_within_and_across_batches(spark, views, k
 
     totals = dict(rows_of(job().top_pages.read(), "window_start", "total_viewtime"))
     assert totals == {at(-50): 1, at(-40): 1, at(-30): 1, at(-20): 111, at(-10): 111, at(0): 111}
+    assert sorted(rows_of(job().refused.read(), "log_offset", "refusing_windows")) == [(3, 3), (4, 3), (6, 6)]
     state = spark.read.load(f"{home}/checkpoints/rank", "statestore")
     assert set(rows_of(state, "key.pageid")) == {("z",)}
 
