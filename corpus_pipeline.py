@@ -14,7 +14,7 @@ from hopboard.llm.near_duplicates import drop_near_duplicates
 from hopboard.llm.quality import drop_low_quality
 from hopboard.llm.queries import read_table
 from hopboard.llm.secret_scan import BlobLedger
-from hopboard.storage import materialize, scratch_folder
+from hopboard.storage import scratch_folder, temporary_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with temporary_steps():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
