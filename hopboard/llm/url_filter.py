@@ -25,7 +25,7 @@ MAX_DEPTH = 8
 MIN_SUPPORT = 5
 # The 95% point of chi-squared with one degree of freedom.
 DIFFERENT_FROM_SIBLINGS = 3.841
-# A template's purity is smoothed by this many pages of its host's purity, and that by as many of the corpus's.
+# A template's purity is smoothed by this many pages like its host's other ones, and theirs by the corpus's.
 PRIOR_PAGES = 4
 REJECT_PURITY = 0.6
 # A page is junk if it has fewer words than a document needs, or more symbols per word than this.
@@ -90,8 +90,8 @@ def _totals(prefix: str = "n") -> list[Column]:
     return [F.sum(f"n_{name}").alias(f"{prefix}_{name}") for name in ("pages", "labelled", "bad")]
 
 
-def _smoothed(prefix: str, prior: Column | float) -> Column:
-    return (F.col(f"{prefix}_bad") + PRIOR_PAGES * prior) / (F.col(f"{prefix}_labelled") + PRIOR_PAGES)
+def _smoothed(bad: Column, labelled: Column, prior: Column | float) -> Column:
+    return (bad + PRIOR_PAGES * prior) / (labelled + PRIOR_PAGES)
 
 
 def _log_likelihood(bad: Column, labelled: Column) -> Column:
@@ -162,8 +162,9 @@ def learn_templates(labelled: DataFrame) -> TemplateTree:
         paths = materialize(_descend(paths, branches[-1], level))
 
     leaves, hosts = paths.groupBy(*_NODE).agg(*_totals()), paths.groupBy("host").agg(*_totals("host"))
-    host_purity = _smoothed("host", all_bad / (all_labelled + 1))
-    purity = _smoothed("n", host_purity).alias("purity")
+    elsewhere = F.expr("host_bad - n_bad"), F.expr("host_labelled - n_labelled")
+    host_purity = _smoothed(*elsewhere, all_bad / (all_labelled + 1))
+    purity = _smoothed(F.col("n_bad"), F.col("n_labelled"), host_purity).alias("purity")
     templates = lookup_join(leaves, hosts, ["host"], typical_facts=paths).select(*leaves.columns, purity)
     return TemplateTree(branches, materialize(templates))
 

@@ -38,7 +38,7 @@ def test_templates_generalise_merge_and_reject_per_host(spark, large_cluster):
     judged = judge_urls(pages(spark, expected), learn(spark, rows))
     judged = sorted(rows_of(judged, "page_id", "template", "verdict", "purity"))
     assert [row[1:3] for row in judged] == list(expected.values())
-    host_purity = (40 + 4 * 81 / 182) / (100 + 4)
+    host_purity = (0 + 4 * 81 / 182) / (60 + 4)
     assert judged[0][3] == pytest.approx((40 + 4 * host_purity) / (40 + 4))
 
 
