@@ -33,7 +33,8 @@ from hopboard.plans import (
 )
 from hopboard.schemas import CHANGE_LOG, MESSAGE_LOG, VIEW_LOG, WRITER_SCHEMAS
 from hopboard.session import build_session
-from hopboard.sinks.tables import Table, replace_output
+from hopboard.sinks.folders import replace_output
+from hopboard.sinks.tables import Table
 from hopboard.sources.logs import read_log, stream_log
 from hopboard.sources.registry import HttpRegistry
 from hopboard.sources.topics import KafkaTopics

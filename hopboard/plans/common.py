@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopboard.operators.profiles import enrich, lookup_table
 from hopboard.operators.skew import fits_broadcast
-from hopboard.sinks.tables import replace_output
+from hopboard.sinks.folders import replace_output
 from hopboard.sources.logs import read_changes, read_views
 from hopboard.storage import materialize, scratch_folder
 

@@ -15,7 +15,8 @@ from hopboard.operators.ranking import BOARD_KEY, TOP, rerank, touched_boards
 from hopboard.operators.windows import HOPPING_MINUTE, Hopping
 from hopboard.plans.common import LOGS_SQL, WITH_KEPT_SQL, boards_sql, hopped_sql
 from hopboard.schemas import ENRICHED_VIEW
-from hopboard.sinks.tables import LATEST_OFFSET, BatchLog, MergeKey, Table, dates_in
+from hopboard.sinks.folders import BatchLog
+from hopboard.sinks.tables import LATEST_OFFSET, MergeKey, Table, dates_in
 from hopboard.sources.logs import read_changes, read_views
 from hopboard.storage import materialize, require_same_settings, scratch_folder
 

@@ -18,7 +18,7 @@ from hopboard.operators.skew import lookup_join
 from hopboard.operators.stream_time import RETENTION, merge_copies, with_stream_time
 from hopboard.operators.windows import HOPPING_MINUTE, Hopping, in_each_window
 from hopboard.plans.common import reusable_kept_views
-from hopboard.sinks.tables import BatchLog
+from hopboard.sinks.folders import BatchLog
 from hopboard.storage import materialize, scratch_folder
 
 HOLD_SECONDS = 60

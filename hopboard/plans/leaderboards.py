@@ -16,7 +16,7 @@ from hopboard.plans.common import (
     kept_views,
     reusable_kept_views,
 )
-from hopboard.sinks.tables import replace_output
+from hopboard.sinks.folders import replace_output
 from hopboard.sources.logs import read_changes, read_views
 from hopboard.storage import scratch_folder
 

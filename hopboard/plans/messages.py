@@ -16,7 +16,7 @@ from hopboard.operators.windows import HOPPING_MINUTE, Hopping
 from hopboard.plans.leaderboards import TOP_PAGES_SQL
 from hopboard.plans.users import current_profiles
 from hopboard.schemas import CHANGE_LOG, PROFILE, TOP_PAGE, TOP_PAGE_AVRO, VIEW, VIEW_LOG
-from hopboard.sinks.tables import replace_output
+from hopboard.sinks.folders import replace_output
 from hopboard.sources.logs import AVRO_FILES, read_changes, read_log, read_messages, read_views, read_writer_schemas
 from hopboard.sources.messages import Sorted, decode_messages, schema_texts, sort_changes, sort_views
 from hopboard.storage import cached, scratch_folder

@@ -70,15 +70,12 @@ class Backlog:
         return reader.parquet(str(self._delivered), recursiveFileLookup=True)
 
     def deliver(self) -> None:
-        """Make the next slice visible to the stream, all at once. The one before must have been committed."""
+        """Make the next slice visible to the stream, all at once. Only the one before may be uncommitted."""
+        while len(self._unreleased) > 1:
+            self._unreleased.pop(0).remove()
         number = self.undelivered.pop(0)
         part = self._waiting.child(f"slice={number}")
         if not part.path.exists():
             self._log.limit(0).write.parquet(str(part))
         part.publish_as(self._delivered / f"slice-{number}")
         self._unreleased.append(part)
-
-    def release(self) -> None:
-        """Remove the copies of all delivered slices but the last."""
-        while len(self._unreleased) > 1:
-            self._unreleased.pop(0).remove()

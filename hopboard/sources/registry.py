@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hopboard.functions.avro import SCHEMA_ID_BYTES
 from hopboard.schemas import WRITER_SCHEMAS
-from hopboard.sinks.tables import BatchLog
+from hopboard.sinks.folders import BatchLog
 
 REQUEST_TIMEOUT_SECONDS = 30
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hopboard.schemas import MESSAGE_LOG
 from hopboard.session import task_count
-from hopboard.sinks.tables import BatchLog
+from hopboard.sinks.folders import BatchLog
 from hopboard.sources.logs import stream_log, table_path
 
 # How many messages of a backlog one task takes on per micro-batch.

@@ -3,9 +3,10 @@
 import copy
 import json
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,11 +148,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_steps() -> Iterator[None]:
-    """Remove what :func:`materialize` stores inside the block when it ends, rather than with the application."""
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what :func:`materialize` stores inside the block when it ends, rather than with the application.
+
+    The block gets a function that stores its result as if from outside.
+    """
+    keep = partial(copy_context().run, materialize)
     outer = _temporary_steps.set([])
     try:
-        yield
+        yield keep
     finally:
         for folder in _temporary_steps.get():
             folder.remove()

@@ -13,7 +13,8 @@ from hopboard.operators.membership import KeyFilter
 from hopboard.operators.profiles import enrich, latest_changes, lookup_key, lookup_table
 from hopboard.operators.ranking import BOARD_KEY
 from hopboard.schemas import CHANGE_LOG, ENRICHED_VIEW, PROFILE, TOP_PAGE, TOP_PAGE_AVRO, VIEW
-from hopboard.sinks.tables import LATEST_OFFSET, BatchLog, Table
+from hopboard.sinks.folders import BatchLog
+from hopboard.sinks.tables import LATEST_OFFSET, Table
 from hopboard.sources.logs import read_writer_schemas
 from hopboard.sources.messages import decode_messages, schema_texts, sort_changes, sort_views
 from hopboard.sources.registry import Registry, TableRegistry

@@ -17,7 +17,7 @@ from hopboard.functions.clock import DAY, MINUTE
 from hopboard.operators.ranking import TOP
 from hopboard.operators.windows import CLOCK_LEAD, HOPPING_MINUTE, Hopping, watermarked
 from hopboard.session import session_settings, state_partitions
-from hopboard.sinks.tables import BatchLog, Relay
+from hopboard.sinks.folders import BatchLog, Relay
 from hopboard.sources.backlog import Backlog
 from hopboard.storage import SharedPath, cached, require_same_settings, temporary_steps
 
@@ -67,7 +67,7 @@ class StreamJob:
         self._stages: dict[str, DataStreamWriter] = {}
         self._clocks: dict[str, SharedPath] = {}
         self._relays: dict[str, Relay] = {}
-        self._backlogs: Sequence[Backlog] = ()
+        self._after_batch: dict[str, Callable[[int], None]] = {}
         self._timers: list[Callable[[bool], None]] = []
         self._watched: DataFrame | None = None
         self.late_views = BatchLog(spark, f"{home}/late_views")
@@ -81,11 +81,9 @@ class StreamJob:
         def process(batch_rows: DataFrame, batch: int) -> None:
             with temporary_steps():
                 sink(batch_rows, batch)
-            # Input is removed from here, as the stage cannot be listing its files at the same time.
-            if name in self._relays:
-                self._relays[name].release(batch)
-            for backlog in self._backlogs if name == next(iter(self._stages)) else ():
-                backlog.release()
+            # The stage's input is changed from here, as it cannot be listing its files at the same time.
+            if name in self._after_batch:
+                self._after_batch[name](batch)
 
         self.add_writer(name, rows.writeStream.outputMode(mode).foreachBatch(process))
 
@@ -112,8 +110,9 @@ class StreamJob:
 
     def add_relay(self, name: str, reading_stage: str) -> Relay:
         """A log that passes rows on to a later stage, and shrinks as that consumes it."""
-        self._relays[reading_stage] = Relay(self.spark, f"{self.home}/{name}")
-        return self._relays[reading_stage]
+        relay = self._relays[reading_stage] = Relay(self.spark, f"{self.home}/{name}")
+        self._after_batch[reading_stage] = relay.release
+        return relay
 
     def add_timer(self, timer: Callable[[bool], None]) -> None:
         """Have ``timer`` called every second of a live run and after catching up, with whether the input is final."""
@@ -144,39 +143,44 @@ class StreamJob:
         """
         seconds = END_OF_TIME if until is None else int(until.timestamp())
         for stage in self._stages:
-            if stage in self._clocks:
-                if rate_limited:
-                    self.catch_up_stage(stage)
-                self._clocks[stage].add_file(f"tick-{uuid4().hex}", str(seconds))
+            if rate_limited and stage in self._clocks:
+                self.catch_up_stage(stage)
+            self._tick(stage, seconds)
             self.catch_up_stage(stage)
         self._call_timers(final=until is None)
 
-    def feed(self, backlogs: Sequence[Backlog], slices: int) -> None:
-        """Give the first stage the next ``slices`` of equally cut backlogs, one per micro-batch, and stop."""
-        first_stage, *later_stages = self._stages
-        self._backlogs = backlogs
-        with ExitStack() as running:
-            for delivered in range(1, slices + 1):
+    def feed(self, backlogs: Sequence[Backlog], slices: int, closing: bool = False) -> None:
+        """Give the first stage the next ``slices`` of equally cut backlogs, one per micro-batch, and stop.
+
+        Each slice is delivered as the batch before it ends, so the stage never finds only a part of one.
+        If ``closing``, the last comes with a tick to the end of time.
+        """
+        stage = next(iter(self._stages))
+
+        def deliver(*finished_batch: int) -> None:
+            nonlocal slices
+            if (slices := slices - 1) >= 0:
                 for backlog in backlogs:
                     backlog.deliver()
-                if delivered == 1:
-                    query = running.enter_context(self._query(first_stage, processingTime="0 seconds"))
-                query.processAllAvailable()
-                for stage in later_stages:
-                    self.catch_up_stage(stage)
+                if closing and not slices:
+                    self._tick(stage, END_OF_TIME)
+
+        self._after_batch[stage] = deliver
+        deliver()
+        with self._query(stage, processingTime="0 seconds") as query:
+            query.processAllAvailable()
 
     def replay(self, *backlogs: Backlog) -> None:
-        """Work off all that is left of the backlogs, and close every window."""
-        slices = len(backlogs[0].undelivered)
-        if not self._clocks:
-            self.feed(backlogs, slices)
-            self._call_timers(final=True)
-            return
-        # The closing tick shares a micro-batch with the last slice.
-        self.feed(backlogs, slices - 1)
-        for backlog in backlogs:
-            backlog.deliver()
-        self.finish()
+        """Work off all that is left of the backlogs, and close every window. Later stages follow slice by slice."""
+        _, *later_stages = self._stages
+        while left := len(backlogs[0].undelivered):
+            slices = 1 if later_stages else left
+            self.feed(backlogs, slices, closing=slices == left)
+            for stage in later_stages:
+                if slices == left:
+                    self._tick(stage, END_OF_TIME)
+                self.catch_up_stage(stage)
+        self._call_timers(final=True)
 
     def run(self, stop: threading.Event | None = None) -> None:
         """Run all stages until ``stop`` is set or, without one, until SIGINT or SIGTERM. A failure is raised."""
@@ -190,6 +194,10 @@ class StreamJob:
             while not stop.is_set() and not any(query.awaitTermination(1) for query in queries):
                 self._call_timers(final=False)
 
+    def _tick(self, stage: str, seconds: int) -> None:
+        if stage in self._clocks:
+            self._clocks[stage].add_file(f"tick-{uuid4().hex}", str(seconds))
+
     def _call_timers(self, final: bool) -> None:
         for timer in self._timers:
             timer(final)

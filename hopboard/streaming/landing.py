@@ -7,7 +7,8 @@ from hopboard.functions.clock import utc_date
 from hopboard.operators.profiles import latest_changes
 from hopboard.operators.windows import STREAM_CLOCK
 from hopboard.plans.common import LOGS_SQL
-from hopboard.sinks.tables import LATEST_OFFSET, BatchLog, Table
+from hopboard.sinks.folders import BatchLog
+from hopboard.sinks.tables import LATEST_OFFSET, Table
 from hopboard.sources.backlog import Backlog
 from hopboard.sources.logs import read_changes, stream_views
 from hopboard.storage import scratch_folder

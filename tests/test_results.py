@@ -23,6 +23,7 @@ from hopboard.sources import backlog, logs
 from hopboard.sources.logs import read_views
 from hopboard.streaming import activity, broker, complete, landing, live_profiles, retention, revisions, top_pages
 from tests.expected import assert_matches_sql
+from tests.logs import REGISTRY
 
 JOBS = {
     leaderboards.top_pages_replay: leaderboards.TOP_PAGES_SQL,
@@ -119,5 +120,9 @@ def test_logs_too_large_for_a_few_batches(spark, odd_dir, monkeypatch, job):
 
 
 @pytest.mark.parametrize("job", [*JOBS, *JOBS_WITHOUT_SQL])
-def test_empty_logs_give_no_rows(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+def test_empty_logs_give_no_rows_but_unused_schemas(spark, empty_dir, job):
+    rows = job(spark, empty_dir).collect()
+    if job is messages.message_schema_usage:
+        assert [row["messages"] for row in rows] == [0] * len(REGISTRY)
+    else:
+        assert rows == []

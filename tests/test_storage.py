@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hopboard.schemas import CHANGE_LOG
 from hopboard.sinks import tables
-from hopboard.sinks.tables import BatchLog, MergeKey, Relay, Table, replace_output
+from hopboard.sinks.folders import BatchLog, Relay, replace_output
+from hopboard.sinks.tables import MergeKey, Table
 from hopboard.sources.logs import AVRO_FILES, read_log
 from hopboard.storage import checkpoint_root, materialize, scratch_folder, temporary_steps
 from tests.expected import rows_of
