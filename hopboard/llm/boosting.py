@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-TREES = 120
-DEPTH = 6
+TREES = 200
+DEPTH = 7
 LEARNING_RATE = 0.3
 BINS = 32
 L2 = 2.0

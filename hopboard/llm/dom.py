@@ -14,7 +14,7 @@ PURPOSES = {
     "content": "article body content entry main post prose story text",
     "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip toc toolbar topbar",
     "header": "banner head header logo masthead",
-    "footer": "colophon contentinfo copyright foot footer legal",
+    "footer": "bottom colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary more popular rail recommended related side sidebar tags teaser trending widget",
     "advert": "ad ads adsbygoogle advert advertisement promo share sharing social sponsor sponsored",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
@@ -40,6 +40,9 @@ UNSEEN = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BREAKS = frozenset(["br", "hr"])
+ROOTS = frozenset(["html", "body"])
+# Elements that usually hold blocks rather than text; the page itself has no name.
+CONTAINERS = frozenset(["", "article", "div", "main", "section"])
 # Opening one of these ends an open sibling of the given kinds.
 ENDS_SIBLING = {
     "li": ("li",),
@@ -54,10 +57,23 @@ _HINT = {token: 1 << bit for bit, tokens in enumerate(PURPOSES.values()) for tok
 _SHAPE = {tag: number for number, tags in enumerate(SHAPES.values()) for tag in tags.split()}
 _CONTENT = _HINT["content"]
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names that are run together, such as "topnav", and classes that describe a state or a topic, not a purpose.
+_GLUED = re.compile("(comment|content|footer|header|menu|nav|sidebar)s?(?:area|box|container|list|wrap|wrapper)?$")
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)-\S+")
 _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+def _hints(tag: str, attributes: dict[str, str | None]) -> int:
+    """A bit for each purpose that an element's tag or the tokens of its naming attributes point to."""
+    hints = _HINT.get(tag, 0) if tag in _SHAPE else 0
+    for name in attributes.keys() & {"class", "id", "role", "itemprop"}:
+        for token in map(str.lower, _TOKEN.findall(_MODIFIER.sub("", attributes[name] or ""))):
+            glued = token not in _HINT and _GLUED.search(token)
+            hints |= _HINT.get(glued[1] if glued else token, 0)
+    return hints
+
+
 class _Node(NamedTuple):
     """``hints`` has a bit for each purpose that the node hints at, ``inherited`` adds those of its ancestors, and
     ``hinted`` is the nearest of them with any. The last four fields are counts in a block of text."""
@@ -111,29 +127,33 @@ class _PageReader(HTMLParser):
         self._ends[node] = len(self._nodes)
         return tag
 
-    def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _enter(self, tag: str, hints: int) -> None:
         self._end_block()
         while self._open[-1][0] == "p" or self._open[-1][0] in ENDS_SIBLING.get(tag, ()):
             self._leave()
-        hints, parent, node = _HINT.get(tag, 0), self._open[-1][1], len(self._nodes)
-        for name in attributes.keys() & {"class", "id", "role", "itemprop"}:
-            for token in _TOKEN.findall(attributes[name] or ""):
-                hints |= _HINT.get(token.lower(), 0)
+        parent, node, shape = self._open[-1][1], len(self._nodes), _SHAPE.get(tag, _SHAPE["div"])
         outer = self._nodes[parent]
         hinted = node if hints else outer.hinted
-        self._nodes.append(_Node(parent, outer.depth + 1, _SHAPE[tag], hints, outer.inherited | hints, hinted))
+        self._nodes.append(_Node(parent, outer.depth + 1, shape, hints, outer.inherited | hints, hinted))
         self._open.append((tag, node))
         self._counts[tag] += 1
 
+    def _acts_as_block(self, tag: str, attributes: dict[str, str | None]) -> bool:
+        """Whether an inline element is named as furniture and stands between blocks, or lies in such an element."""
+        if self._counts[tag]:
+            return True
+        between_blocks = self._open[-1][0] in CONTAINERS and not any(map(str.strip, self._pieces))
+        return between_blocks and tag not in VOID | ROOTS and _hints(tag, attributes) > _CONTENT
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
         hidden = attrs and ("hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""))
         if self._unseen:
             self._unseen_open[tag] += 1
-        elif tag in UNSEEN or hidden and tag not in VOID and tag not in ("html", "body"):
+        elif tag in UNSEEN or hidden and tag not in VOID | ROOTS:
             self._unseen, self._unseen_open = tag, Counter([tag])
-        elif tag in _SHAPE:
-            self._enter(tag, attributes)
+        elif tag in _SHAPE or self._acts_as_block(tag, attributes):
+            self._enter(tag, _hints(tag, attributes))
         elif tag in BREAKS:
             self._end_block()
         else:
@@ -206,6 +226,17 @@ class Forest:
         scores = sum(np.bincount(ancestors, prose * worth, len(prose)) for ancestors, worth in generations)
         return scores / np.maximum.reduceat(scores, self.roots)[self.page].clip(min=1e-9)
 
+    def _titled_container(self, prose: np.ndarray) -> np.ndarray:
+        """Marks the element of each page that opens with a heading and has most prose close beneath it."""
+        first_text = np.minimum.accumulate(np.where(self.is_text, np.arange(len(prose)), len(prose) - 1)[::-1])[::-1]
+        opening = (2 * (self._shape == _SHAPE["h1"]) + (self._shape == _SHAPE["h2"])) * (prose > 0)
+        nearby, level = np.zeros(len(prose)), prose
+        for worth in (1, 1, 1, 0.7, 0.4):
+            level = np.bincount(self.parent, level * (self._depth > 0), len(prose))
+            nearby += worth * level
+        scores = opening[first_text] * nearby
+        return (scores > 0) & (scores == np.maximum.reduceat(scores, self.roots)[self.page])
+
     def features(self) -> np.ndarray:
         """One row per feature and one column per node."""
         parent, root, order = self.parent, self.roots[self.page], np.arange(len(self.parent))
@@ -215,13 +246,17 @@ class Forest:
         titles = (self._shape == _SHAPE["h1"]) & self.is_text
         has_title, content = self.beneath(titles) > 0, self._hints == _CONTENT
         has_content = self.beneath(content) > 0
-        # A hint at furniture is not believed on a wrapper around the title and much else, such as "has-sidebar".
-        furniture = (self._hints > _CONTENT) & ~(has_title & (has_content | (share > 0.5)))
+        # A hint at furniture is not believed on a wrapper around the heart of the page, such as "sidebar-layout".
+        all_content = has_content & (self.beneath(content) == self.beneath(content)[root])
+        wrapper = np.where(has_title[root], has_title & (has_content | (share > 0.5)), all_content & (share > 0.7))
+        furniture = (self._hints > _CONTENT) & ~wrapper
         in_furniture, in_content = self.above(furniture), self.above(content)
         prose = (self._characters - self._linked) * (in_furniture == 0)
+        prose_share = self.beneath(prose) / self.beneath(prose)[root].clip(min=1)
         holding = self._main_container(prose)
         headlines = titles & (self._linked == 0) & (in_furniture == 0)
         beside_headline = np.bincount(parent[parent[headlines]], minlength=len(order)) > 0
+        story = self._titled_container(prose)
         headlines_so_far, so_far = np.cumsum(headlines), np.cumsum(self._characters) - self._characters
 
         siblings = np.bincount(parent, minlength=len(order))[parent]
@@ -232,11 +267,13 @@ class Forest:
 
         density = [size, blocks, links, share, size / blocks.clip(min=1), size / self.beneath(self._inline + 1)]
         density += [self.beneath(self._punctuation) * per_character, self.beneath(prose) * per_character]
-        density += [holding, holding[parent], self.above(holding == 1), self.beneath(holding == 1)]
+        density += [prose_share, links[root], holding, self.above(holding == 1), self.beneath(holding == 1)]
         place = [self._depth, (so_far - so_far[root]) * per_character[root], headlines_so_far - headlines_so_far[root]]
         place += [has_title, self.above(beside_headline), self.beneath(headlines)[root]]
+        place += [self.above(story), self.beneath(story), np.cumsum(story) - (np.cumsum(story) - story)[root]]
         family = [siblings, np.bincount(kinds)[kinds] / siblings, (order - parent) / (self.end - order)[parent]]
         family += [size * per_character[parent], size[parent] / siblings, share[parent], links[parent]]
+        family += [values[elder] for values in (prose_share, holding, story) for elder in (parent, parent[parent])]
         family += [size[preceding], size[following], links[preceding], links[following]]
         tokens = [in_furniture, in_content, has_content, has_content[root], share[self._hinted], content[self._hinted]]
         tokens += [furniture, content, *(self._inherited >> bit & 1 for bit in range(1, len(PURPOSES)))]

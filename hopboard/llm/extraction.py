@@ -19,11 +19,11 @@ from hopboard.llm.layouts import Layout
 from hopboard.llm.words import text_chunks
 from hopboard.storage import materialize
 
-GENERATED_PAGES = 1200
+GENERATED_PAGES = 3800
 MARKED_PAGES = 200
 # The trees are fitted on at most this many pages, and this many nodes of each.
-TRAINING_PAGES = 2000
-NODES_PER_PAGE = 64
+TRAINING_PAGES = 4000
+NODES_PER_PAGE = 32
 CHUNK_BYTES = 1 << 20
 LABELLED_SCHEMA = "html string, main_text string"
 
@@ -66,7 +66,9 @@ def _examples(html: str, main_text: str) -> bytes:
     for first, _, count in SequenceMatcher(None, forest.blocks, main_text.split("\n")).get_matching_blocks():
         main[np.flatnonzero(forest.is_text)[first : first + count]] = True
     nodes = np.vstack([forest.features(), forest.beneath(main) > 0]).T
-    return np.random.default_rng(len(html)).permutation(nodes)[:NODES_PER_PAGE].tobytes()
+    # A mistake costs more the more lies beneath a node, so large subtrees are drawn more often.
+    draws = np.random.default_rng(len(html)).exponential(size=len(nodes)) / np.sqrt(forest.end - np.arange(len(nodes)))
+    return nodes[np.argsort(draws)[:NODES_PER_PAGE]].tobytes()
 
 
 def train_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES) -> list[Tree]:

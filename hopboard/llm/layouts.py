@@ -9,8 +9,9 @@ from random import Random
 from hopboard.llm.dom import PURPOSES
 
 _LANDMARKS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
+_TITLE_FRAMES = ["<header>{}</header>", '<header class="post-header">{}</header>', '<div class="post-head">{}</div>']
 _NEUTRAL_NAMES = ["wrapper", "container", "row", "col", "inner", "box", "c7"]
-_MISLEADING_NAMES = ["page has-sidebar", "site with-ads", "nav-open", "content", "main"]
+_MISLEADING_NAMES = ["sidebar-layout", "content-and-ads", "nav-open", "content", "main"]
 
 
 class Layout:
@@ -19,6 +20,10 @@ class Layout:
     def __init__(self, seed: int):
         self._random = Random(seed)
         self._semantic, self._named = self._chance(0.55), self._chance(0.8)
+        # Where nothing is named, only its headline identifies the article, so nothing else may pose as one.
+        self._marked = self._named or self._semantic
+        # Whether the article's blocks lie directly among the furniture, without an element of their own.
+        self._loose = self._chance(0.1)
         self._lines = []
 
     def _chance(self, probability: float) -> bool:
@@ -50,7 +55,7 @@ class Layout:
 
     def _box(self, inner: str, purpose: str | None = None, tag: str | None = None) -> str:
         landmark = self._semantic and (tag or _LANDMARKS.get(purpose))
-        named = purpose and (self._named and self._chance(0.5) if landmark else self._named or self._semantic)
+        named = purpose and (self._named and self._chance(0.5) if landmark else self._marked)
         name = self._random.choice(PURPOSES[purpose].split() if named else _NEUTRAL_NAMES)
         tag = landmark or self._random.choice(["div", "div", "section"])
         return f'<{tag} class="{name}">{self._box(inner) if self._chance(0.15) else inner}</{tag}>'
@@ -58,6 +63,14 @@ class Layout:
     def _widget(self) -> str:
         return self._links(9) if self._chance(0.6) else self._paragraphs(3)
 
+    def _teaser(self) -> str:
+        return self._box(f"<h3>{self._link(8)}</h3><p>{self._prose()}</p>", tag=self._random.choice(["article", None]))
+
+    def _unnamed(self) -> str:
+        """Sometimes, furniture that only its place outside the article gives away."""
+        teasers = self._maybe(f"<h2>{self._phrase()}</h2>", 0.6) + self._some(self._teaser, 1, 4)
+        return self._maybe(self._box(teasers if self._chance(0.5) else self._prose()), 0 if self._loose else 0.12)
+
     def _comment(self) -> str:
         body = self._paragraphs(3) if self._chance(0.7) else f"<p>{self._prose(12)}</p>"
         body = self._box(body, self._random.choice(["content", "comment", None])) if self._chance(0.5) else body
@@ -66,7 +79,8 @@ class Layout:
 
     def _furniture(self, purpose: str) -> str:
         heading = self._maybe(f"<h3>{self._phrase()}</h3>", 0.5)
-        brand = self._random.choice([f"<h1>{self._link()}</h1>", f"<div>{self._phrase()}</div>", self._link()])
+        brand = self._random.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"])
+        brand = brand.format(self._phrase() if self._marked and self._chance(0.4) else self._link())
         parts = {
             "menu": lambda: self._links(2),
             "header": lambda: brand + self._maybe(f"<p>{self._phrase(10)}</p>", 0.4) + self._maybe(self._links(2), 0.5),
@@ -105,22 +119,25 @@ class Layout:
             (0.5, lambda: "<blockquote>" + self._main("p", self._prose()) + "</blockquote>"),
             (0.5, lambda: "<table>" + self._some(row, 1, 3) + "</table>"),
         ]
-        if self._named or self._semantic:
+        if self._marked:
             intruders = ["advert", "sidebar", "form", "notice", "menu"]
             kinds.append((1.5, lambda: self._furniture(self._random.choice(intruders))))
         weights, parts = zip(*kinds)
         return self._random.choices(parts, weights)[0]()
 
     def _article(self) -> str:
-        title = self._main("h1", self._phrase(12)) if self._chance(0.85) else ""
-        if title and self._semantic and self._chance(0.2):
-            title = f"<header>{title}</header>"
+        rank = "h2" if self._marked and self._chance(0.2) else "h1"
+        title = self._main(rank, self._phrase(12)) if self._chance(0.85) else ""
+        if title and self._chance(0.3):
+            title = self._random.choice(_TITLE_FRAMES).format(title)
         tag = self._random.choice(["p"] * 6 + ["div", ""])
         body = self._main(tag, self._prose(6))
         body += self._some(lambda: self._passage(tag), 0, self._random.choice([1, 6, 14]))
         body = self._box(body, "content") if self._chance(0.3) else body
-        if self._named or self._semantic:
+        if self._marked:
             body += self._furnishings("advert footer comment", 0.15)
+        if self._loose:
+            return title + body
         if title.startswith("<h1>") and self._chance(0.15):
             return self._box(title + self._box(body, "content", "article"))
         purpose = "content" if self._chance(0.85) else None
@@ -128,7 +145,9 @@ class Layout:
 
     def page(self) -> tuple[str, str]:
         """The HTML of a page, and its main text."""
-        middle = self._furnishings("menu advert", 0.2) + self._article()
+        if self._loose and self._chance(0.4 if self._marked else 1):
+            return self._article(), "\n".join(self._lines)
+        middle = self._furnishings("menu advert", 0.2) + self._article() + self._unnamed()
         middle += self._furnishings("sidebar form comment", 0.3)
         if self._chance(0.5):
             middle = self._box(middle, self._random.choice(["content", None]), self._random.choice(["main", None]))
@@ -136,7 +155,7 @@ class Layout:
         middle = self._box(middle) if self._chance(0.4) else middle
         top = self._furnishings("notice", 0.25) + self._furnishings("header menu", 0.7)
         top += self._furnishings("advert", 0.3)
-        body = top + middle + self._furnishings("footer", 0.85) + self._furnishings("notice", 0.15)
+        body = top + middle + self._unnamed() + self._furnishings("footer", 0.85) + self._furnishings("notice", 0.15)
         if self._chance(0.3):
             tag = self._random.choice(["div", "div", "div", "form"])
             body = f'<{tag} class="{self._random.choice(_MISLEADING_NAMES + _NEUTRAL_NAMES)}">{body}</{tag}>'

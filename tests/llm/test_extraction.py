@@ -29,6 +29,8 @@ DESIGNS = [
     f"<table><tr><td>{MENU}<td>{STORY}<tr><td>All rights reserved.</table>",
     f"<article>{STORY}<aside>{OTHER}</aside><form><p>{OTHER}</p><input></form><p hidden>{OTHER}</p></article>",
     f"<nav>{MENU}</nav>{STORY}<footer>{OTHER}</footer>",
+    f"<article class='tag-ads'><ins class='adsbygoogle'><ins>Ad</ins>{OTHER}</ins>{STORY}</article>",
+    f"<div id='topnav'>{MENU}</div><div id='maincontent'>{STORY}<div id='usercomments'><p>{OTHER}</div></div>",
     STORY,
 ]
 
