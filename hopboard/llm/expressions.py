@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A substring is found by counting from the start, so a text with many edits is first cut into blocks.
+BLOCK_CHARACTERS = 1024
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -40,19 +43,22 @@ def replace_spans(text: Column, spans: Column, filler: str) -> Column:
     and come in any order. Without spans the text stays as it is.
     """
 
-    def rebuild(characters: Column, ordered: Column, ends: Column) -> Column:
+    def rebuild(blocks: Column, ordered: Column, ends: Column) -> Column:
         def piece(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = ((place / BLOCK_CHARACTERS).cast("int") for place in (start, end))
+            around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substring(around, start % BLOCK_CHARACTERS + 1, end - start)
 
         def lead_in(span: Column, i: Column) -> Column:
             covered = F.coalesce(F.get(ends, i - 1), F.lit(0))
             return F.when((i == 0) | (span["start"] > covered), F.concat(piece(covered, span["start"]), F.lit(filler)))
 
-        return F.concat(F.array_join(F.transform(ordered, lead_in), ""), piece(F.array_max(ends), F.size(characters)))
+        return F.concat(F.array_join(F.transform(ordered, lead_in), ""), piece(F.array_max(ends), F.length(text)))
 
     def in_order(ordered: Column) -> Column:
         ends = running(ordered["end"], F.greatest)
-        return let(F.split(text, ""), lambda characters: let(ends, lambda bound: rebuild(characters, ordered, bound)))
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARACTERS}}}+"), 0)
+        return let(blocks, lambda bound_blocks: let(ends, lambda bound: rebuild(bound_blocks, ordered, bound)))
 
     bounds = F.transform(spans, lambda span: F.struct(*(span[end].cast("int").alias(end) for end in ("start", "end"))))
     return F.when(F.size(spans) > 0, let(F.sort_array(bounds), in_order)).otherwise(text)

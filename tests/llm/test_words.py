@@ -35,7 +35,8 @@ def test_slices_cover_all_items_within_the_limit(sizes):
     assert all(sum(run[:-1]) <= 10 for run in runs)
 
 
-def test_overlapping_spans_are_replaced_once(spark):
+def test_overlapping_spans_are_replaced_once(spark, monkeypatch):
+    monkeypatch.setattr("hopboard.llm.expressions.BLOCK_CHARACTERS", 3)
     rng, text = random.Random(1), "a😀cdéfgh\njkl"
     cases = [[tuple(sorted(rng.sample(range(13), 2))) for _ in range(n % 6)] for n in range(60)]
     frame = spark.createDataFrame([(spans,) for spans in cases], "spans array<struct<start: long, end: long>>")
