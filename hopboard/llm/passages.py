@@ -5,16 +5,21 @@ paired with the first document that does, so a passage in a million documents gi
 square. That first document may hold only a fragment of the passage. Therefore stretches whose seeds all occur
 three times or more are seeded again at every word, with k-mers as long as the shortest passage. As a result no
 exact repeat is missed. Every pair is then chained and aligned; see :mod:`hopboard.llm.chaining`.
+
+Long texts take part as overlapping pieces, so that a pair's cost is bounded even if a book quotes thousands of
+documents. A passage that crosses from one piece into the next is reported as two that overlap.
 """
 
 from collections.abc import Callable, Iterator
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopboard.llm.chaining import shared_passages
+from hopboard.llm.expressions import let, running
 from hopboard.llm.selection import document_key, look_up, with_keys, with_spans_replaced
 from hopboard.llm.words import Words, find_sorted, gram_hashes, mix, offsets_of, text_chunks
 from hopboard.operators.skew import lookup_join
@@ -26,11 +31,37 @@ SEED_WORDS = 8
 # One of this many consecutive k-mers becomes a seed. A power of two.
 SEED_CHOICES = 16
 STRETCH_WORDS = SEED_WORDS + SEED_CHOICES - 1
+PIECE_WORDS = 4096
 
 _MEASURES = ("start", "end", "source_start", "source_end", "n_words", "n_edits")
 _PASSAGE_SCHEMA = ", ".join(f"{name} long" for name in ("doc_id", "version", "source_doc_id", *_MEASURES))
 
 
+def _pieces(documents: DataFrame, overlap: int) -> DataFrame:
+    """Cut texts every ``PIECE_WORDS``. A piece starts at its ``offset`` and runs ``overlap`` words into the next."""
+
+    def words(most: int) -> str:
+        return rf"(?:[\p{{ASCII}}&&\P{{Alnum}}]*+[\P{{ASCII}}\p{{Alnum}}]++){{1,{most}}}+"
+
+    def overlapping(blocks: Column) -> Column:
+        def piece(end: Column, i: Column) -> Column:
+            run_on = F.regexp_extract(F.get(blocks, i + 1), words(overlap), 0)
+            offset = end - F.length(blocks[i])
+            return F.struct(offset.alias("offset"), F.concat_ws("", blocks[i], run_on).alias("text"))
+
+        return F.transform(running(F.transform(blocks, lambda block: F.length(block)), add), piece)
+
+    whole = F.array(F.struct(F.lit(0).alias("offset"), "text"))
+    blocks = F.regexp_extract_all("text", F.lit(rf"\G{words(PIECE_WORDS)}"), 0)
+    pieces = F.when(F.octet_length("text") <= 2 * PIECE_WORDS, whole).otherwise(let(blocks, overlapping))
+    cut = documents.select("doc_id", document_key()["version"].alias("version"), pieces.alias("pieces"))
+    return cut.select("doc_id", "version", F.explode_outer("pieces").alias("cut")).select("doc_id", "version", "cut.*")
+
+
+def _piece() -> Column:
+    return F.struct("doc_id", "offset")
+
+
 def _minimizers(hashes: np.ndarray) -> np.ndarray:
     """The seed of the stretch that begins at each word."""
     least = gram_hashes(hashes, SEED_WORDS).view(np.int64)
@@ -44,7 +75,7 @@ def _within_one_text(owners: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero(owners[: 1 - length] == owners[length - 1 :])
 
 
-def _seed_rows(ids: pa.Array, owners: np.ndarray, seeds: np.ndarray) -> pa.RecordBatch:
+def _seed_rows(pieces: pa.RecordBatch, owners: np.ndarray, seeds: np.ndarray) -> pa.RecordBatch:
     """Each text's distinct seeds, with their ``reach``, the number of stretches they stand for."""
     pairs = seeds.view(np.uint64) ^ mix(owners)
     heads = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
@@ -52,7 +83,8 @@ def _seed_rows(ids: pa.Array, owners: np.ndarray, seeds: np.ndarray) -> pa.Recor
     reach = np.bincount(kind, np.diff(heads, append=len(pairs))).astype(np.int32)
     order = np.argsort(first)
     at = heads[first[order]]
-    return pa.record_batch({"doc_id": ids.take(owners[at]), "seed": seeds[at], "reach": reach[order]})
+    names = {name: pieces[name].take(owners[at]) for name in ("doc_id", "offset")}
+    return pa.record_batch({**names, "seed": seeds[at], "reach": reach[order]})
 
 
 def _short_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,17 +92,18 @@ def _short_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(chunk["text"])
         owners = words.owners()
         at = _within_one_text(owners, STRETCH_WORDS)
-        yield _seed_rows(chunk["doc_id"], owners[at], _minimizers(words.hashes())[at])
+        yield _seed_rows(chunk, owners[at], _minimizers(words.hashes())[at])
 
 
 def _shared_seeds(texts: DataFrame, seeding: Callable) -> DataFrame:
-    """The seeds that several documents hold, with the number of ``holders`` and the first as ``source_doc_id``."""
-    seeds = materialize(texts.mapInArrow(seeding, "doc_id long, seed long, reach int"))
+    """Each ``piece`` with its seeds that another document has too, their ``holders``, and the first as ``source``."""
+    seeds = materialize(texts.mapInArrow(seeding, "doc_id long, offset int, seed long, reach int"))
+    first = F.struct(F.min("doc_id").alias("doc_id"), F.min_by("offset", "doc_id").alias("offset"))
     firsts = seeds.groupBy(F.col("seed").alias("key")).agg(
-        F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("holders")
+        first.alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("holders")
     )
-    firsts = materialize(firsts.where("source_doc_id < last").drop("last"))
-    return look_up(seeds, F.col("seed"), firsts).select("row.*", "source_doc_id", "holders")
+    shared = look_up(seeds, F.col("seed"), materialize(firsts.where("source.doc_id < last").drop("last")))
+    return shared.select("row.*", "source", "holders").withColumn("piece", _piece()).drop("doc_id", "offset")
 
 
 def _crowded_pairs(texts: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
@@ -84,31 +117,30 @@ def _crowded_pairs(texts: DataFrame, shared: DataFrame, min_words: int) -> DataF
             crowded = find_sorted(np.sort(chunk["crowded"].flatten().to_numpy()), _minimizers(hashes)) >= 0
             so_far, at = offsets_of(crowded), _within_one_text(owners, min_words)
             at = at[so_far[at + stretches] - so_far[at] == stretches]
-            yield _seed_rows(chunk["doc_id"], owners[at], gram_hashes(hashes, min_words).view(np.int64)[at])
+            yield _seed_rows(chunk, owners[at], gram_hashes(hashes, min_words).view(np.int64)[at])
 
-    crowded = shared.where("holders > 2").groupBy(F.col("doc_id").alias("key"))
+    crowded = shared.where("holders > 2").groupBy(F.col("piece").alias("key"))
     crowded = crowded.agg(F.collect_set("seed").alias("crowded"), F.sum("reach").alias("reach"))
-    suspects = look_up(texts, F.col("doc_id"), materialize(crowded.where(F.col("reach") >= stretches)))
-    return _shared_seeds(suspects.select("row.*", "crowded"), long_seeds).select("doc_id", "source_doc_id")
+    suspects = look_up(texts, _piece(), materialize(crowded.where(F.col("reach") >= stretches)))
+    return _shared_seeds(suspects.select("row.*", "crowded"), long_seeds).select("piece", "source")
 
 
 def _candidate_pairs(texts: DataFrame, min_words: int) -> DataFrame:
     """Pairs that share two seeds, a seed that no third text has, or a long seed. One common phrase is no evidence."""
     shared = materialize(_shared_seeds(texts, _short_seeds))
     evidence = ((F.count("*") > 1) | (F.min("holders") == 2)).alias("evidence")
-    pairs = shared.groupBy("doc_id", "source_doc_id").agg(evidence).where("evidence").drop("evidence")
-    return materialize(pairs.union(_crowded_pairs(texts, shared, min_words)).where("source_doc_id < doc_id").distinct())
+    pairs = shared.groupBy("piece", "source").agg(evidence).where("evidence").drop("evidence")
+    return pairs.union(_crowded_pairs(texts, shared, min_words)).where("source.doc_id < piece.doc_id").distinct()
 
 
 def _paired_texts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    # A document has no more sources than words, so this list is bounded by its own length.
-    wanted = pairs.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list("source_doc_id").alias("sources"))
-    later = look_up(texts, F.col("doc_id"), materialize(wanted)).select("row.*", "sources")
-    version = document_key()["version"].alias("version")
-    later = later.select("doc_id", "text", version, F.explode("sources").alias("source_doc_id"))
-    earlier = with_keys(texts, F.col("doc_id"), pairs.select("source_doc_id")).toDF("source_doc_id", "source_text")
-    earlier = materialize(earlier.distinct())
-    return lookup_join(later, earlier, ["source_doc_id"], typical_facts=pairs, salt=F.col("doc_id"))
+    # A piece has no more sources than words, which bounds this list.
+    wanted = pairs.groupBy(F.col("piece").alias("key")).agg(F.collect_list("source").alias("sources"))
+    later = look_up(texts, _piece(), materialize(wanted)).select("row.*", F.explode("sources").alias("source"))
+    earlier = with_keys(texts, _piece(), pairs.select("source"))
+    earlier = materialize(earlier.select(_piece().alias("source"), F.col("text").alias("source_text")).distinct())
+    paired = lookup_join(later, earlier, ["source"], typical_facts=pairs, salt=_piece())
+    return paired.withColumns({f"source_{name}": F.col("source")[name] for name in ("doc_id", "offset")})
 
 
 def find_repeated_passages(
@@ -124,16 +156,17 @@ def find_repeated_passages(
     whole. Null and empty texts have no passages. Rows with a null id are left out. Rows that share an id are not
     compared with each other, and repeated rows are reported once. Other columns are ignored; no rows give no rows.
     """
-    if min_words < STRETCH_WORDS or not 0 < min_identity <= 1:
-        raise ValueError(f"min_words must be at least {STRETCH_WORDS}, and min_identity above 0 and at most 1")
+    if not (STRETCH_WORDS <= min_words <= PIECE_WORDS and 0 < min_identity <= 1):
+        raise ValueError(f"min_words must be from {STRETCH_WORDS} to {PIECE_WORDS}, and min_identity between 0 and 1")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             yield _align_pairs(chunk, min_words, min_identity)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    paired = _paired_texts(texts, _candidate_pairs(texts, min_words))
-    return paired.mapInArrow(align, f"{_PASSAGE_SCHEMA}, identity double").distinct()
+    texts = _pieces(texts, overlap=min_words - 1)
+    pairs = materialize(_candidate_pairs(texts, min_words))
+    return _paired_texts(texts, pairs).mapInArrow(align, f"{_PASSAGE_SCHEMA}, identity double").distinct()
 
 
 def _align_pairs(pairs: pa.RecordBatch, min_words: int, min_identity: float) -> pa.RecordBatch:
@@ -148,12 +181,12 @@ def _align_pairs(pairs: pa.RecordBatch, min_words: int, min_identity: float) ->
         np.array([(row, *passage) for row, passage in found], np.int64).reshape(-1, 6).T
     )
 
-    def in_characters(side: Words, first: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts, ends = side.character_spans()
-        return starts[side.offsets[row] + first], ends[side.offsets[row] + after - 1]
+    def in_characters(side: Words, offset: str, first: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        (starts, ends), origin = side.character_spans(), pairs[offset].to_numpy()[row]
+        return origin + starts[side.offsets[row] + first], origin + ends[side.offsets[row] + after - 1]
 
-    ranges = *in_characters(words, start, end), *in_characters(source_words, source_start, source_end)
-    measures = *ranges, end - start, edits
+    source_range = in_characters(source_words, "source_offset", source_start, source_end)
+    measures = *in_characters(words, "offset", start, end), *source_range, end - start, edits
     names = {name: pairs[name].take(row) for name in ("doc_id", "version", "source_doc_id")}
     identity = np.array([passage.identity for _, passage in found], float)
     return pa.record_batch({**names, **dict(zip(_MEASURES, measures)), "identity": identity})

@@ -41,7 +41,8 @@ def test_passages_are_sound_and_cover_exact_repeats_in_repetitive_text():
             assert end - start >= 25 and 5 * edits <= max(end - start, source_end - source_start)
 
 
-def test_no_exact_repeat_is_missed_behind_earlier_fragments(spark, large_cluster):
+def test_no_exact_repeat_is_missed_behind_earlier_fragments_or_between_pieces(spark, large_cluster, monkeypatch):
+    monkeypatch.setattr("hopboard.llm.passages.PIECE_WORDS", 64)
     rng, passage = random.Random(3), prose("passage", 160).split()
     spans = [(start, 45) for start in range(0, 120, 5)]
     spans += [(rng.randrange(100), rng.randrange(47, 60)) for _ in range(60)]
@@ -79,5 +80,12 @@ def test_fuzzy_and_common_passages_are_cut_from_all_but_their_first_document(spa
     assert Counter(rows_of(remove_passages(docs, passages))) == Counter(rows_of(cut))
 
 
+def test_a_book_that_quotes_thousands_of_documents(spark):
+    rows = [(n, prose(n, 100)) for n in range(3000)]
+    book = (3000, "?! ".join(text for _, text in rows) + "." * 100_000)
+    passages = find_repeated_passages(documents(spark, [*rows, book]))
+    assert set(rows_of(passages, "doc_id", "source_doc_id")) == {(3000, n) for n in range(3000)}
+
+
 def test_no_documents(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
