@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from hopboard.llm.words import offsets_of, slices_within
+from hopboard.llm.words import expand, offsets_of, slices_within
 
 EMBEDDING = 16
 HIDDEN = 24
@@ -22,10 +22,14 @@ START = RARE + 1
 
 # Gradients flow back through this many tokens. The state itself carries on.
 WINDOW = 32
-WINDOWS_PER_CHUNK = 128
+# Tokens advance in at most this many lanes side by side, and in fewer where that would leave too few updates.
+MAX_LANES = 384
+MIN_UPDATES = 128
 LEARNING_RATE = 0.01
 MAX_GRADIENT_NORM = 1.0
-TOKENS_SCORED_AT_ONCE = 4096
+TOKENS_SCORED_AT_ONCE = 8192
+# The output layer works on this many tokens at a time, whose logits stay in the processor's cache.
+ROWS_IN_CACHE = 600
 # The bias of tokens that a small vocabulary does not have.
 ABSENT = -40.0
 
@@ -51,6 +55,7 @@ _SHAPES = [
     (HIDDEN + 1, CLASSES),
     (CLASSES - 1, HIDDEN + 1, CLASS_SIZE),
 ]
+_CLASS_NUMBERS = np.arange(CLASSES, dtype=np.int16)
 _OFFSETS = offsets_of([math.prod(shape) for shape in _SHAPES]).tolist()
 
 
@@ -101,32 +106,38 @@ def _softmax(logits: np.ndarray, targets: np.ndarray, learning: bool) -> np.ndar
     return chosen - np.log(totals)
 
 
-def _output(
-    weights: Weights, states: np.ndarray, targets: np.ndarray, gradient: Weights | None = None
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of each target after its row of ``states``.
-
-    With ``gradient``, also fill in that of the output matrices and return that of the states.
-    """
-    order, places = np.argsort(targets.astype(np.int16), kind="stable"), np.empty(len(targets), np.int64)
-    places[order] = np.arange(len(targets))
-    states, (classes, members) = states.take(order, axis=0), np.divmod(targets[order], CLASS_SIZE)
-    bounds = np.searchsorted(classes, np.arange(CLASSES, dtype=classes.dtype)).tolist()
+def _predict(weights: Weights, states: np.ndarray, targets: np.ndarray, gradient: Weights | None) -> np.ndarray:
+    """The log probabilities of ascending ``targets``. With ``gradient``, adds to it and leaves theirs in ``states``."""
+    classes, members = np.divmod(targets, CLASS_SIZE)
+    bounds = np.searchsorted(classes, _CLASS_NUMBERS).tolist()
     groups = [(number, slice(a, b)) for number, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-
     by_class, by_member = states @ weights.to_class, np.empty((bounds[-1], CLASS_SIZE), states.dtype)
     for number, rows in groups:
         np.matmul(states[rows], weights.to_member[number], out=by_member[rows])
     log_probabilities = _softmax(by_class, classes, gradient is not None)
-    log_probabilities[: bounds[-1]] += _softmax(by_member, members[: bounds[-1]], gradient is not None)
-    if gradient is None:
-        return log_probabilities[places], None
+    if groups:
+        log_probabilities[: bounds[-1]] += _softmax(by_member, members[: bounds[-1]], gradient is not None)
 
-    gradient.to_class[:], errors = states.T @ by_class, by_class @ weights.to_class.T
-    for number, rows in groups:
-        gradient.to_member[number] = states[rows].T @ by_member[rows]
-        errors[rows] += by_member[rows] @ weights.to_member[number].T
-    return log_probabilities[places], errors.take(places, axis=0)
+    if gradient is not None:
+        gradient.to_class[:] += states.T @ by_class
+        errors = by_class @ weights.to_class.T.copy()
+        for number, rows in groups:
+            gradient.to_member[number] += states[rows].T @ by_member[rows]
+            errors[rows] += by_member[rows] @ weights.to_member[number].T
+        states[:] = errors
+    return log_probabilities
+
+
+def _output(
+    weights: Weights, states: np.ndarray, targets: np.ndarray, gradient: Weights | None = None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log probability of each target after its row of ``states`` and, with ``gradient``, the states' gradient."""
+    order, places = np.argsort(targets.astype(np.int16), kind="stable"), np.empty(len(targets), np.int64)
+    places[order] = np.arange(len(targets))
+    states, targets = states.take(order, axis=0), targets[order]
+    blocks = [slice(first, first + ROWS_IN_CACHE) for first in range(0, len(targets), ROWS_IN_CACHE)]
+    log_probabilities = np.concatenate([_predict(weights, states[rows], targets[rows], gradient) for rows in blocks])
+    return log_probabilities[places], None if gradient is None else states.take(places, axis=0)
 
 
 def window_gradient(
@@ -179,7 +190,7 @@ class Trainer:
 
     def learn(self, tokens: np.ndarray, lengths: np.ndarray) -> None:
         """Pass once over all tokens of texts with the given ``lengths``, cut into lanes that advance side by side."""
-        lanes = math.ceil(len(tokens) / (WINDOW * WINDOWS_PER_CHUNK))
+        lanes = min(MAX_LANES, math.ceil(len(tokens) / (WINDOW * MIN_UPDATES)))
         # The last lane is filled up from the beginning.
         shape = lanes, math.ceil(len(tokens) / lanes)
         inputs, targets = (np.resize(row, shape).T.copy() for row in (_inputs(tokens, lengths), tokens))
@@ -199,25 +210,27 @@ class Trainer:
         self.parameters -= rate / (1 - 0.9**self._steps) * self._mean / spread
 
 
-def log_likelihoods(parameters: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The natural log probability of each whole text.
-
-    Texts advance side by side, the longest first, one window of steps at a time, and each keeps its state
-    from its first token to its last.
-    """
-    weights, inputs = Weights.over(parameters), _inputs(tokens, lengths)
-    embeddings, order = _embeddings(weights), np.argsort(-lengths, kind="stable")
-    firsts = offsets_of(lengths)[order]
-    active = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    state, totals = np.zeros((HIDDEN, len(lengths)), parameters.dtype), np.zeros(len(lengths))
+def _lane_totals(
+    weights: Weights, inputs: np.ndarray, tokens: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """Score texts of falling ``lengths`` side by side, one window of steps at a time. A finished one drops out."""
+    embeddings, active = _embeddings(weights), len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    state, totals = np.zeros((HIDDEN, len(lengths)), embeddings.dtype), np.zeros(len(lengths))
     for window in slices_within(active, TOKENS_SCORED_AT_ONCE):
-        bounds = offsets_of(active[window])
-        time = np.repeat(np.arange(window.start, window.stop), active[window])
-        lane = np.arange(bounds[-1]) - bounds[time - window.start]
-        at = firsts[lane] + time
-        embedded, states = embeddings.take(inputs[at], axis=0), np.ones((len(at), HIDDEN + 1), parameters.dtype)
-        for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
+        bounds, (step, lane) = offsets_of(active[window]).tolist(), expand(active[window])
+        at = firsts[lane] + window.start + step
+        embedded, states = embeddings.take(inputs[at], axis=0), np.ones((len(at), HIDDEN + 1), embeddings.dtype)
+        for a, b in zip(bounds, bounds[1:]):
             state = _step(weights, embedded[a:b], state[:, : b - a])[0]
             states[a:b, :-1] = state.T
-        totals += np.bincount(order[lane], _output(weights, states, tokens[at])[0], len(lengths))
+        totals += np.bincount(lane, _output(weights, states, tokens[at])[0], len(lengths))
+    return totals
+
+
+def log_likelihoods(parameters: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The natural log probability of each whole text, which keeps its state from its first token to its last."""
+    weights, inputs, firsts = Weights.over(parameters), _inputs(tokens, lengths), offsets_of(lengths)
+    order, totals = np.argsort(-lengths, kind="stable"), np.empty(len(lengths))
+    for texts in np.split(order, range(MAX_LANES, len(order), MAX_LANES)):
+        totals[texts] = _lane_totals(weights, inputs, tokens, firsts[texts], lengths[texts])
     return totals

@@ -14,19 +14,21 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopboard.llm.gru import LEARNING_RATE, RARE, Trainer, initial_parameters, log_likelihoods
-from hopboard.llm.words import NON_SPACE, Words, find_sorted, offsets_of, text_chunks
+from hopboard.llm.words import NON_SPACE, Words, offsets_of, text_chunks
 from hopboard.operators.skew import lookup_join
 from hopboard.session import task_count
 from hopboard.storage import materialize
 
 END = 0
 AVERAGINGS = 3
-CHUNK_BYTES = 8 << 20
+# A task runs the network on this much numbered text at a time, at two bytes a token.
+POOL_BYTES = 24 << 20
 # At most this many counts are sent to every executor. The counts of all other words are joined.
 COMMON_WORDS = 1 << 19
 # A counting task merges its tallies at this many entries, and sends them on if half as many remain.
@@ -40,12 +42,6 @@ class CommonWords(NamedTuple):
     counts: np.ndarray
     numbers: np.ndarray
 
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's number and count; ``RARE`` and 0 if it is not listed."""
-        distinct = pa.array(tokens).dictionary_encode()
-        places, index = find_sorted(self.hashes, distinct.dictionary.to_numpy()), distinct.indices.to_numpy()
-        return np.append(self.numbers, np.int16(RARE))[places][index], np.append(self.counts, 0)[places][index]
-
 
 class LanguageModel(NamedTuple):
     """The ``counts`` (``token``, ``count``) of all training tokens, their sum and number, and the network."""
@@ -57,6 +53,16 @@ class LanguageModel(NamedTuple):
     parameters: np.ndarray
 
 
+class _Numbered(NamedTuple):
+    """Some ``rows`` with their ``lengths``, and per token its hash, number and count; ``RARE`` and 0 if not common."""
+
+    rows: pa.RecordBatch
+    lengths: np.ndarray
+    tokens: np.ndarray
+    numbers: np.ndarray
+    counts: np.ndarray
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and how many each text has."""
     words = Words(texts, NON_SPACE)
@@ -95,26 +101,56 @@ def _add_one_masses(common: CommonWords, n_tokens: int, n_distinct: int) -> tupl
     return frequent, n_tokens + n_distinct + 1 - int(frequent.sum())
 
 
+def _numbered(batches: Iterator[pa.RecordBatch], common: CommonWords) -> Iterator[_Numbered]:
+    index = pd.Index(common.hashes)
+    numbers, counts = np.append(common.numbers, np.int16(RARE)), np.append(common.counts, 0)
+    for chunk in text_chunks(batches):
+        tokens, lengths = _tokens(chunk["text"])
+        places = index.get_indexer(tokens)
+        yield _Numbered(chunk, lengths, tokens, numbers[places], counts[places])
+
+
+def _pooled(pieces: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Gather tuples of arrays and transpose them, so that there is enough text to keep the network's lanes full."""
+    pool, size = [], 0
+    for piece in pieces:
+        pool.append(piece)
+        if (size := size + sum(part.nbytes for part in piece)) >= POOL_BYTES:
+            yield list(zip(*pool))
+            pool, size = [], 0
+    if pool:
+        yield list(zip(*pool))
+
+
+def _weighted_mean(copies: pa.Table) -> pa.Table:
+    values = np.frombuffer(b"".join(copies["values"].to_pylist()), np.float32).reshape(len(copies), -1)
+    mean = np.average(values, axis=0, weights=copies["seen"].to_numpy()).astype(np.float32)
+    return pa.table({"part": copies["part"][:1], "values": [mean.tobytes()]})
+
+
 def _descend_and_average(texts: DataFrame, common: CommonWords, parameters: np.ndarray, rate: float) -> np.ndarray:
-    """Let each task learn from its texts, and average the results by their numbers of tokens."""
-    shared = texts.sparkSession.sparkContext.broadcast((*common, parameters))
+    """Let each task learn from its texts, and average the results by their numbers of tokens.
+
+    The parameters are cut into as many parts as there are tasks, so all copies of a part are one model's size.
+    """
+    shared, tasks = texts.sparkSession.sparkContext.broadcast((*common, parameters)), task_count(texts.sparkSession)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *vocabulary, start = shared.value
-        words, trainer, seen = CommonWords(*vocabulary), Trainer(start, rate), 0
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            tokens, lengths = _tokens(chunk["text"])
-            trainer.learn(words.look_up(tokens)[0], lengths)
-            seen += len(tokens)
+        trainer, seen = Trainer(start, rate), 0
+        pieces = ((piece.numbers, piece.lengths) for piece in _numbered(batches, CommonWords(*vocabulary)))
+        for numbers, lengths in _pooled(pieces):
+            trainer.learn(np.concatenate(numbers), np.concatenate(lengths))
+            seen += sum(map(len, numbers))
         if seen:
-            places = np.arange(len(start), dtype=np.int32)
-            yield pa.record_batch({"place": places, "value": trainer.parameters, "seen": np.full(len(start), seen)})
+            parts = [part.tobytes() for part in np.array_split(trainer.parameters, min(tasks, len(start)))]
+            yield pa.record_batch({"part": np.arange(len(parts)), "values": parts, "seen": np.full(len(parts), seen)})
 
-    results = texts.coalesce(task_count(texts.sparkSession)).mapInArrow(descend, "place int, value float, seen long")
-    mean = F.sum(F.col("value").cast("double") * F.col("seen")) / F.sum("seen")
-    averaged = results.groupBy("place").agg(mean.cast("float").alias("value")).toArrow().sort_by("place")
+    results = texts.coalesce(tasks).mapInArrow(descend, "part long, values binary, seen long")
+    averaged = results.groupBy("part").applyInArrow(_weighted_mean, "part long, values binary").toArrow()
     shared.destroy()
-    return averaged["value"].to_numpy() if len(averaged) else parameters
+    vector = b"".join(averaged.sort_by("part")["values"].to_pylist())
+    return np.frombuffer(vector, np.float32) if vector else parameters
 
 
 def train(documents: DataFrame, averagings: int = AVERAGINGS, common_words: int = COMMON_WORDS) -> LanguageModel:
@@ -134,22 +170,20 @@ def train(documents: DataFrame, averagings: int = AVERAGINGS, common_words: int
     return LanguageModel(counts, n_tokens, n_distinct, common, parameters)
 
 
-def _score_chunk(chunk: pa.RecordBatch, common: CommonWords, parameters: np.ndarray) -> pa.RecordBatch:
-    """The network's log10 probability, sums of log10(count + 1) over common words, and the words left to look up."""
-    tokens, lengths = _tokens(chunk["text"])
-    numbers, counts = common.look_up(tokens)
-    logs, rare, firsts = np.log10(counts + 1), numbers == RARE, offsets_of(lengths)[:-1]
-    unlisted = offsets_of(np.add.reduceat(counts == 0, firsts, dtype=np.int64)).astype(np.int32)
+def _frequency_sums(piece: _Numbered) -> pa.RecordBatch:
+    """Per text, sums of log10(count + 1) over its common words, and the words that are left to look up."""
+    logs, rare, firsts = np.log10(piece.counts + 1), piece.numbers == RARE, offsets_of(piece.lengths)[:-1]
+    unlisted = offsets_of(np.add.reduceat(piece.counts == 0, firsts, dtype=np.int64)).astype(np.int32)
     columns = {
-        "doc_id": chunk["doc_id"],
-        "n_tokens": lengths,
+        "doc_id": piece.rows["doc_id"],
+        "n_tokens": piece.lengths,
         "n_rare": np.add.reduceat(rare, firsts, dtype=np.int64),
-        "network": log_likelihoods(parameters, numbers, lengths) / math.log(10),
         "all_logs": np.add.reduceat(logs, firsts),
         "rare_logs": np.add.reduceat(logs * rare, firsts),
-        "unlisted": pa.ListArray.from_arrays(unlisted, tokens[counts == 0]),
+        "unlisted": pa.ListArray.from_arrays(unlisted, piece.tokens[piece.counts == 0]),
     }
-    return pa.record_batch(columns)
+    # The copy lets go of the incoming batch, in whose memory the ids lie beside the texts.
+    return pa.concat_batches([pa.record_batch(columns)])
 
 
 def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -164,12 +198,15 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *vocabulary, parameters = shared.value
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            yield _score_chunk(chunk, CommonWords(*vocabulary), parameters)
+        pieces = _numbered(batches, CommonWords(*vocabulary))
+        for numbers, sums in _pooled((piece.numbers, _frequency_sums(piece)) for piece in pieces):
+            rows = pa.concat_batches(sums)
+            network = log_likelihoods(parameters, np.concatenate(numbers), rows["n_tokens"].to_numpy())
+            yield rows.append_column("network", pa.array(network / math.log(10)))
 
-    sums = "network double, all_logs double, rare_logs double"
+    sums = "n_tokens long, n_rare long, all_logs double, rare_logs double"
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    partial = texts.mapInArrow(score_chunks, f"doc_id long, n_tokens long, n_rare long, {sums}, unlisted array<long>")
+    partial = texts.mapInArrow(score_chunks, f"doc_id long, {sums}, unlisted array<long>, network double")
     partial = partial.withColumns({"row": F.monotonically_increasing_id(), "n_unlisted": F.size("unlisted")})
     partial = materialize(partial)
     found = lookup_join(partial.select("row", F.explode("unlisted").alias("token")), model.counts, ["token"])
