@@ -23,7 +23,7 @@ from hopboard.llm.expressions import let, running
 from hopboard.llm.selection import document_key, look_up, with_keys, with_spans_replaced
 from hopboard.llm.words import Words, find_sorted, gram_hashes, mix, offsets_of, text_chunks
 from hopboard.operators.skew import lookup_join
-from hopboard.storage import materialize
+from hopboard.storage import materialize, temporary_steps
 
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
@@ -127,7 +127,8 @@ def _crowded_pairs(texts: DataFrame, shared: DataFrame, min_words: int) -> DataF
 
 def _candidate_pairs(texts: DataFrame, min_words: int) -> DataFrame:
     """Pairs that share two seeds, a seed that no third text has, or a long seed. One common phrase is no evidence."""
-    shared = materialize(_shared_seeds(texts, _short_seeds))
+    with temporary_steps() as keep:
+        shared = keep(_shared_seeds(texts, _short_seeds))
     evidence = ((F.count("*") > 1) | (F.min("holders") == 2)).alias("evidence")
     pairs = shared.groupBy("piece", "source").agg(evidence).where("evidence").drop("evidence")
     return pairs.union(_crowded_pairs(texts, shared, min_words)).where("source.doc_id < piece.doc_id").distinct()
@@ -165,7 +166,8 @@ def find_repeated_passages(
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     texts = _pieces(texts, overlap=min_words - 1)
-    pairs = materialize(_candidate_pairs(texts, min_words))
+    with temporary_steps() as keep:
+        pairs = keep(_candidate_pairs(texts, min_words))
     return _paired_texts(texts, pairs).mapInArrow(align, f"{_PASSAGE_SCHEMA}, identity double").distinct()
 
 
