@@ -19,7 +19,7 @@ from hopboard.llm.selection import document_key, without_keys
 from hopboard.llm.words import Words, text_chunks
 from hopboard.operators.skew import fits_broadcast
 from hopboard.session import task_count
-from hopboard.storage import materialize
+from hopboard.storage import materialize, temporary_steps
 
 WINDOW = 13
 # A document is contaminated once one word in this many is hit.
@@ -142,5 +142,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with all their columns."""
-    report = find_contamination(documents.select(document_key().alias("doc_id"), "text"), benchmark, window)
-    return without_keys(documents, document_key(), report.where("contaminated").select("doc_id"))
+    with temporary_steps() as keep:
+        report = find_contamination(documents.select(document_key().alias("doc_id"), "text"), benchmark, window)
+        contaminated = keep(report.where("contaminated").select("doc_id"))
+    return without_keys(documents, document_key(), contaminated)

@@ -28,7 +28,7 @@ from hopboard.llm.selection import look_up, one_row_per_key, without_keys
 from hopboard.llm.words import gram_hashes, text_chunks
 from hopboard.operators.components import connected_components
 from hopboard.operators.skew import lookup_join
-from hopboard.storage import materialize, stored_bytes
+from hopboard.storage import materialize, stored_bytes, temporary_steps
 
 THRESHOLD = 0.8
 # A pair at the threshold shares no band with probability (1 - 0.8**5)**32, about 3 in a million.
@@ -221,7 +221,8 @@ def find_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) ->
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Exactly one row of each class, with all its columns: of those with the least id, the least as JSON."""
-    grouped = materialize(find_near_duplicates(documents, threshold).where("class_size > 1"))
+    with temporary_steps() as keep:
+        grouped = keep(find_near_duplicates(documents, threshold).where("class_size > 1"))
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"))
     firsts = materialize(grouped.where("keep").select(F.struct("doc_id", "digest").alias("key")).distinct())
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json("row")))
