@@ -2,7 +2,8 @@
 
 Tokens are numbered by falling frequency, and each ``CLASS_SIZE`` of them form a class. A token's probability is
 that of its class times its own within the class, so a step costs two small softmaxes instead of one over the
-vocabulary. The last class holds the one token ``RARE``, which stands for all further words.
+vocabulary. The token ``RARE`` stands for all further words. Being the commonest by far, it is told from the
+others by a two-way choice that comes first, and needs neither softmax.
 """
 
 import math
@@ -14,9 +15,9 @@ from hopboard.llm.words import expand, offsets_of, slices_within
 
 EMBEDDING = 16
 HIDDEN = 24
-CLASSES = 64
+CLASSES = 63
 CLASS_SIZE = 64
-RARE = (CLASSES - 1) * CLASS_SIZE
+RARE = CLASSES * CLASS_SIZE
 # The input before a text's first token. It also clears the state.
 START = RARE + 1
 
@@ -32,6 +33,8 @@ TOKENS_SCORED_AT_ONCE = 8192
 ROWS_IN_CACHE = 600
 # The bias of tokens that a small vocabulary does not have.
 ABSENT = -40.0
+# With these (a, b), 1 + 2f / (a + b f^2 - f) is 2^f to within 5e-7 for f from -0.5 to 0.5.
+_POWER_OF_TWO = 2.88540811, 0.11523615
 
 
 class Weights(NamedTuple):
@@ -40,6 +43,7 @@ class Weights(NamedTuple):
     embedding: np.ndarray
     from_input: np.ndarray
     from_state: np.ndarray
+    to_rarity: np.ndarray
     to_class: np.ndarray
     to_member: np.ndarray
 
@@ -52,10 +56,11 @@ _SHAPES = [
     (START + 1, EMBEDDING),
     (3 * HIDDEN, EMBEDDING + 1),
     (3 * HIDDEN, HIDDEN),
+    (HIDDEN + 1, 2),
     (HIDDEN + 1, CLASSES),
-    (CLASSES - 1, HIDDEN + 1, CLASS_SIZE),
+    (CLASSES, HIDDEN + 1, CLASS_SIZE),
 ]
-_CLASS_NUMBERS = np.arange(CLASSES, dtype=np.int16)
+_CLASS_NUMBERS = np.arange(CLASSES + 1, dtype=np.int16)
 _OFFSETS = offsets_of([math.prod(shape) for shape in _SHAPES]).tolist()
 
 
@@ -66,7 +71,8 @@ def initial_parameters(frequent: np.ndarray, rare: float, seed: int = 0) -> np.n
     for matrix in (weights.embedding, weights.from_input, weights.from_state):
         matrix[:] = random.normal(0, matrix.shape[1] ** -0.5, matrix.shape)
     mass = np.pad(frequent.astype(float), (0, RARE - len(frequent))).reshape(-1, CLASS_SIZE)
-    for biases, masses in ((weights.to_class[-1], np.append(mass.sum(axis=1), rare)), (weights.to_member[:, -1], mass)):
+    choices = weights.to_rarity[-1], weights.to_class[-1], weights.to_member[:, -1]
+    for biases, masses in zip(choices, (np.array([mass.sum(), rare]), mass.sum(axis=1), mass)):
         shares = masses / masses.sum(axis=-1, keepdims=True).clip(min=1)
         biases[:] = np.log(shares.clip(min=math.exp(ABSENT)))
     return vector
@@ -93,13 +99,39 @@ def _step(weights: Weights, embedded: np.ndarray, state: np.ndarray) -> tuple[np
     return proposal + kept, keep, kept, reset, recalled, proposal
 
 
+def exponentiate(values: np.ndarray) -> np.ndarray:
+    """``np.exp`` in place, for values up to 80. In single precision, no result is less than 2^-100.
+
+    On some processors NumPy exponentiates one number at a time, which takes twice as long as this vector arithmetic.
+    """
+    if values.dtype != np.float32:
+        return np.exp(values, out=values)
+    values *= math.log2(math.e)
+    if values.min() < -100:
+        values.clip(min=-100, out=values)
+    whole = np.rint(values)
+    values -= whole
+    divisor = values * values
+    divisor *= _POWER_OF_TWO[1]
+    divisor += _POWER_OF_TWO[0]
+    divisor -= values
+    values /= divisor
+    values += values
+    values += 1
+    # The whole part of the power goes straight into the numbers' exponent bits.
+    exponents, bits = whole.astype(np.int32), values.view(np.int32)
+    exponents <<= 23
+    bits += exponents
+    return values
+
+
 def _softmax(logits: np.ndarray, targets: np.ndarray, learning: bool) -> np.ndarray:
     """The log probability of each row's target. When ``learning``, leaves its negative's gradient in ``logits``."""
     cells = np.arange(len(targets)) * logits.shape[1] + targets
     if logits.max(initial=0) > 60:
         logits -= logits.max(axis=1, keepdims=True)
     chosen = logits.take(cells)
-    totals = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
+    totals = exponentiate(logits) @ np.ones(logits.shape[1], logits.dtype)
     if learning:
         logits *= (1 / totals)[:, None]
         logits.reshape(-1)[cells] -= 1
@@ -107,16 +139,18 @@ def _softmax(logits: np.ndarray, targets: np.ndarray, learning: bool) -> np.ndar
 
 
 def _predict(weights: Weights, states: np.ndarray, targets: np.ndarray, gradient: Weights | None) -> np.ndarray:
-    """The log probabilities of ascending ``targets``. With ``gradient``, adds to it and leaves theirs in ``states``."""
+    """The log probabilities of ascending ``targets`` among the frequent tokens.
+
+    With ``gradient``, adds to it and leaves the states' own gradient in ``states``.
+    """
     classes, members = np.divmod(targets, CLASS_SIZE)
     bounds = np.searchsorted(classes, _CLASS_NUMBERS).tolist()
     groups = [(number, slice(a, b)) for number, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-    by_class, by_member = states @ weights.to_class, np.empty((bounds[-1], CLASS_SIZE), states.dtype)
+    by_class, by_member = states @ weights.to_class, np.empty((len(states), CLASS_SIZE), states.dtype)
     for number, rows in groups:
         np.matmul(states[rows], weights.to_member[number], out=by_member[rows])
     log_probabilities = _softmax(by_class, classes, gradient is not None)
-    if groups:
-        log_probabilities[: bounds[-1]] += _softmax(by_member, members[: bounds[-1]], gradient is not None)
+    log_probabilities += _softmax(by_member, members, gradient is not None)
 
     if gradient is not None:
         gradient.to_class[:] += states.T @ by_class
@@ -132,12 +166,20 @@ def _output(
     weights: Weights, states: np.ndarray, targets: np.ndarray, gradient: Weights | None = None
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The log probability of each target after its row of ``states`` and, with ``gradient``, the states' gradient."""
-    order, places = np.argsort(targets.astype(np.int16), kind="stable"), np.empty(len(targets), np.int64)
-    places[order] = np.arange(len(targets))
-    states, targets = states.take(order, axis=0), targets[order]
-    blocks = [slice(first, first + ROWS_IN_CACHE) for first in range(0, len(targets), ROWS_IN_CACHE)]
-    log_probabilities = np.concatenate([_predict(weights, states[rows], targets[rows], gradient) for rows in blocks])
-    return log_probabilities[places], None if gradient is None else states.take(places, axis=0)
+    rare, by_rarity, errors = targets == RARE, states @ weights.to_rarity, None
+    log_probabilities = _softmax(by_rarity, rare, gradient is not None)
+    if gradient is not None:
+        gradient.to_rarity[:] += states.T @ by_rarity
+        errors = by_rarity @ weights.to_rarity.T
+
+    frequent = np.argsort(targets.astype(np.int16), kind="stable")[: len(targets) - np.count_nonzero(rare)]
+    for first in range(0, len(frequent), ROWS_IN_CACHE):
+        rows = frequent[first : first + ROWS_IN_CACHE]
+        block = states.take(rows, axis=0)
+        log_probabilities[rows] += _predict(weights, block, targets[rows], gradient)
+        if gradient is not None:
+            errors[rows] = block + errors.take(rows, axis=0)
+    return log_probabilities, errors
 
 
 def window_gradient(

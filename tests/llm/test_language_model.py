@@ -30,6 +30,23 @@ def test_gradients_equal_finite_differences(parameters):
         assert (above - below) / 2 == pytest.approx(gradient @ direction, rel=1e-5)
 
 
+def test_vector_exponentials_keep_single_precision():
+    values = np.linspace(-60, 80, 100_001, dtype=np.float32)
+    errors = gru.exponentiate(values.copy()) / np.exp(values.astype(float)) - 1
+    assert (np.abs(errors) < 1e-6 + 1e-7 * np.abs(values)).all()
+    assert gru.exponentiate(np.array([0, -1e30], np.float32)).tolist() == [1, 2.0**-100]
+
+
+@pytest.mark.parametrize("tokens", [[1, 2, 70, gru.RARE - 1, gru.RARE], [gru.RARE], [5]])
+def test_single_and_double_precision_agree(parameters, tokens):
+    rng = np.random.default_rng(4)
+    (inputs, targets), state = rng.choice(tokens, (2, 32, 40)), rng.normal(size=(gru.HIDDEN, 40))
+    double = gru.window_gradient(parameters, inputs, targets, state)
+    single = gru.window_gradient(parameters.astype(np.float32), inputs, targets, state.astype(np.float32))
+    assert single[0] == pytest.approx(double[0], rel=1e-5)
+    assert np.linalg.norm(single[1] - double[1]) < 1e-3 * np.linalg.norm(double[1])
+
+
 def test_the_factored_softmax_sums_to_one(parameters):
     tokens = np.arange(gru.RARE + 1)
     assert np.exp(gru.log_likelihoods(parameters, tokens, np.ones_like(tokens))).sum() == pytest.approx(1)
