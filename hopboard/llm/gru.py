@@ -2,8 +2,9 @@
 
 Tokens are numbered by falling frequency, and each ``CLASS_SIZE`` of them form a class. A token's probability is
 that of its class times its own within the class, so a step costs two small softmaxes instead of one over the
-vocabulary. The token ``RARE`` stands for all further words. Being the commonest by far, it is told from the
-others by a two-way choice that comes first, and needs neither softmax.
+vocabulary. The token ``RARE`` stands for all further words. It and the first class make up most of any text, so a
+choice among three *tiers* comes first: the first class, the later classes, or ``RARE``. Only a token of the
+middle tier then needs both softmaxes.
 """
 
 import math
@@ -15,7 +16,8 @@ from hopboard.llm.words import expand, offsets_of, slices_within
 
 EMBEDDING = 16
 HIDDEN = 24
-CLASSES = 63
+# The first class and 64 later ones, a width that fills the processor's vectors.
+CLASSES = 65
 CLASS_SIZE = 64
 RARE = CLASSES * CLASS_SIZE
 # The input before a text's first token. It also clears the state.
@@ -28,13 +30,15 @@ MAX_LANES = 384
 MIN_UPDATES = 128
 LEARNING_RATE = 0.01
 MAX_GRADIENT_NORM = 1.0
-TOKENS_SCORED_AT_ONCE = 8192
+TOKENS_SCORED_AT_ONCE = 32768
 # The output layer works on this many tokens at a time, whose logits stay in the processor's cache.
-ROWS_IN_CACHE = 600
+ROWS_IN_CACHE = 2048
 # The bias of tokens that a small vocabulary does not have.
 ABSENT = -40.0
-# With these (a, b), 1 + 2f / (a + b f^2 - f) is 2^f to within 5e-7 for f from -0.5 to 0.5.
-_POWER_OF_TWO = 2.88540811, 0.11523615
+# With these (a, b), 1 + f / (a + b f^2 - f / 2) is 2^f to within 5e-7 for f from -0.5 to 0.5.
+_POWER_OF_TWO = 1.442704055, 0.057618075
+# Added in single precision, this rounds a number to an integer and leaves that in the lowest bits.
+_ROUNDER = 1.5 * 2**23
 
 
 class Weights(NamedTuple):
@@ -43,7 +47,7 @@ class Weights(NamedTuple):
     embedding: np.ndarray
     from_input: np.ndarray
     from_state: np.ndarray
-    to_rarity: np.ndarray
+    to_tier: np.ndarray
     to_class: np.ndarray
     to_member: np.ndarray
 
@@ -56,8 +60,8 @@ _SHAPES = [
     (START + 1, EMBEDDING),
     (3 * HIDDEN, EMBEDDING + 1),
     (3 * HIDDEN, HIDDEN),
-    (HIDDEN + 1, 2),
-    (HIDDEN + 1, CLASSES),
+    (3, HIDDEN + 1),
+    (HIDDEN + 1, CLASSES - 1),
     (CLASSES, HIDDEN + 1, CLASS_SIZE),
 ]
 _CLASS_NUMBERS = np.arange(CLASSES + 1, dtype=np.int16)
@@ -71,8 +75,9 @@ def initial_parameters(frequent: np.ndarray, rare: float, seed: int = 0) -> np.n
     for matrix in (weights.embedding, weights.from_input, weights.from_state):
         matrix[:] = random.normal(0, matrix.shape[1] ** -0.5, matrix.shape)
     mass = np.pad(frequent.astype(float), (0, RARE - len(frequent))).reshape(-1, CLASS_SIZE)
-    choices = weights.to_rarity[-1], weights.to_class[-1], weights.to_member[:, -1]
-    for biases, masses in zip(choices, (np.array([mass.sum(), rare]), mass.sum(axis=1), mass)):
+    tiers = np.array([mass[0].sum(), mass[1:].sum(), rare])
+    choices = weights.to_tier[:, -1], weights.to_class[-1], weights.to_member[:, -1]
+    for biases, masses in zip(choices, (tiers, mass[1:].sum(axis=1), mass)):
         shares = masses / masses.sum(axis=-1, keepdims=True).clip(min=1)
         biases[:] = np.log(shares.clip(min=math.exp(ABSENT)))
     return vector
@@ -82,44 +87,58 @@ def _embeddings(weights: Weights) -> np.ndarray:
     return np.pad(weights.embedding, [(0, 0), (0, 1)], constant_values=1)
 
 
+def _squash(values: np.ndarray) -> np.ndarray:
+    """Apply x / sqrt(1 + x^2) in place, which is shaped like tanh and much cheaper. Returns the divisor."""
+    divisor = np.square(values)
+    divisor += 1
+    values /= np.sqrt(divisor, out=divisor)
+    return divisor
+
+
+def _back_through_squash(errors: np.ndarray, divisor: np.ndarray) -> None:
+    cube = np.square(divisor)
+    cube *= divisor
+    errors /= cube
+
+
 def _step(weights: Weights, embedded: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
     """Advance each column of ``state`` by a row of ``embedded``. Returns the new state and what its gradient needs."""
     drive, echo = weights.from_input @ embedded.T, weights.from_state @ state
-    gates, proposal = drive[: 2 * HIDDEN], drive[2 * HIDDEN :]
+    gates, proposal, recalled = drive[: 2 * HIDDEN], drive[2 * HIDDEN :], echo[2 * HIDDEN :]
     gates += echo[: 2 * HIDDEN]
-    # A logistic function, in a form that cannot overflow.
-    np.tanh(gates, out=gates)
+    gate_divisor = _squash(gates)
     gates += 1
     gates *= 0.5
     keep, reset = gates[:HIDDEN], gates[HIDDEN:]
-    recalled = reset * echo[2 * HIDDEN :]
-    proposal += recalled
-    np.tanh(proposal, out=proposal)
-    kept = keep * (state - proposal)
-    return proposal + kept, keep, kept, reset, recalled, proposal
+    proposal += reset * recalled
+    proposal_divisor = _squash(proposal)
+    gap = np.subtract(state, proposal, out=echo[:HIDDEN])
+    after = keep * gap
+    after += proposal
+    return after, keep, gap, reset, recalled, gate_divisor, proposal_divisor
 
 
 def exponentiate(values: np.ndarray) -> np.ndarray:
     """``np.exp`` in place, for values up to 80. In single precision, no result is less than 2^-100.
 
-    On some processors NumPy exponentiates one number at a time, which takes twice as long as this vector arithmetic.
+    On some processors NumPy exponentiates one number at a time, which takes longer than this vector arithmetic.
     """
     if values.dtype != np.float32:
         return np.exp(values, out=values)
     values *= math.log2(math.e)
-    if values.min() < -100:
+    if values.min(initial=0) < -100:
         values.clip(min=-100, out=values)
-    whole = np.rint(values)
-    values -= whole
-    divisor = values * values
-    divisor *= _POWER_OF_TWO[1]
+    rounded = values + _ROUNDER
+    divisor = rounded - _ROUNDER
+    values -= divisor
+    np.multiply(values, _POWER_OF_TWO[1], out=divisor)
+    divisor -= 0.5
+    divisor *= values
     divisor += _POWER_OF_TWO[0]
-    divisor -= values
     values /= divisor
-    values += values
     values += 1
     # The whole part of the power goes straight into the numbers' exponent bits.
-    exponents, bits = whole.astype(np.int32), values.view(np.int32)
+    exponents, bits = rounded.view(np.int32), values.view(np.int32)
     exponents <<= 23
     bits += exponents
     return values
@@ -146,19 +165,19 @@ def _predict(weights: Weights, states: np.ndarray, targets: np.ndarray, gradient
     classes, members = np.divmod(targets, CLASS_SIZE)
     bounds = np.searchsorted(classes, _CLASS_NUMBERS).tolist()
     groups = [(number, slice(a, b)) for number, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-    by_class, by_member = states @ weights.to_class, np.empty((len(states), CLASS_SIZE), states.dtype)
+    later = slice(bounds[1], None)
+    by_class, by_member = states[later] @ weights.to_class, np.empty((len(states), CLASS_SIZE), states.dtype)
     for number, rows in groups:
-        np.matmul(states[rows], weights.to_member[number], out=by_member[rows])
-    log_probabilities = _softmax(by_class, classes, gradient is not None)
-    log_probabilities += _softmax(by_member, members, gradient is not None)
+        np.dot(states[rows], weights.to_member[number], out=by_member[rows])
+    log_probabilities = _softmax(by_member, members, gradient is not None)
+    log_probabilities[later] += _softmax(by_class, classes[later] - 1, gradient is not None)
 
     if gradient is not None:
-        gradient.to_class[:] += states.T @ by_class
-        errors = by_class @ weights.to_class.T.copy()
+        gradient.to_class[:] += states[later].T @ by_class
         for number, rows in groups:
-            gradient.to_member[number] += states[rows].T @ by_member[rows]
-            errors[rows] += by_member[rows] @ weights.to_member[number].T
-        states[:] = errors
+            gradient.to_member[number] += np.dot(states[rows].T, by_member[rows])
+            np.dot(by_member[rows], weights.to_member[number].T, out=states[rows])
+        states[later] += by_class @ weights.to_class.T.copy()
     return log_probabilities
 
 
@@ -166,11 +185,17 @@ def _output(
     weights: Weights, states: np.ndarray, targets: np.ndarray, gradient: Weights | None = None
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The log probability of each target after its row of ``states`` and, with ``gradient``, the states' gradient."""
-    rare, by_rarity, errors = targets == RARE, states @ weights.to_rarity, None
-    log_probabilities = _softmax(by_rarity, rare, gradient is not None)
+    rare, by_tier, errors = targets == RARE, weights.to_tier @ states.T, None
+    cells = ((targets >= CLASS_SIZE).astype(np.int64) + rare) * len(targets) + np.arange(len(targets))
+    by_tier -= by_tier.max(axis=0)
+    log_probabilities = by_tier.take(cells)
+    totals = exponentiate(by_tier).sum(axis=0)
+    log_probabilities -= np.log(totals)
     if gradient is not None:
-        gradient.to_rarity[:] += states.T @ by_rarity
-        errors = by_rarity @ weights.to_rarity.T
+        by_tier /= totals
+        by_tier.reshape(-1)[cells] -= 1
+        gradient.to_tier[:] += by_tier @ states
+        errors = by_tier.T @ weights.to_tier
 
     frequent = np.argsort(targets.astype(np.int16), kind="stable")[: len(targets) - np.count_nonzero(rare)]
     for first in range(0, len(frequent), ROWS_IN_CACHE):
@@ -199,18 +224,25 @@ def window_gradient(
     log_probabilities, errors = _output(weights, states.reshape(inputs.size, -1), targets.ravel(), gradient)
     errors, error = errors.reshape(states.shape), np.zeros_like(state)
     input_errors = np.empty((EMBEDDING, *inputs.shape), vector.dtype)
-    for time in reversed(range(len(tape))):
-        before, keep, kept, reset, recalled, proposal = tape[time]
+    at_drive = np.empty((3 * HIDDEN, state.shape[1]), vector.dtype)
+    at_gates, (at_keep, at_reset, at_proposal) = at_drive[: 2 * HIDDEN], np.split(at_drive, 3)
+    for time in reversed(range(len(inputs))):
+        before, keep, gap, reset, recalled, gate_divisor, proposal_divisor = tape.pop()
         error += errors[time, :, :-1].T
-        passed = error * (1 - keep)
-        at_proposal = passed * (1 - proposal * proposal)
-        at_gates = np.concatenate([passed * kept, at_proposal * recalled * (1 - reset), at_proposal])
-        at_gates[: 2 * HIDDEN] *= 2
-        gradient.from_input[:] += at_gates @ embedded[time]
-        input_errors[:, time] = weights.from_input[:, :-1].T @ at_gates
-        at_gates[2 * HIDDEN :] *= reset
-        gradient.from_state[:] += at_gates @ before.T
-        error = (error - passed + weights.from_state.T @ at_gates) * carries[time]
+        np.multiply(error, gap, out=at_keep)
+        keep *= error
+        np.subtract(error, keep, out=at_proposal)
+        _back_through_squash(at_proposal, proposal_divisor)
+        np.multiply(at_proposal, recalled, out=at_reset)
+        _back_through_squash(at_gates, gate_divisor)
+        at_gates *= 0.5
+        gradient.from_input[:] += at_drive @ embedded[time]
+        np.matmul(weights.from_input[:, :-1].T, at_drive, out=input_errors[:, time])
+        at_proposal *= reset
+        gradient.from_state[:] += at_drive @ before.T
+        np.matmul(weights.from_state.T, at_drive, out=error)
+        error += keep
+        error *= carries[time]
     rows = inputs.ravel().astype(np.int64)
     for column, column_errors in enumerate(input_errors):
         gradient.embedding[:, column] = np.bincount(rows, column_errors.ravel(), START + 1)

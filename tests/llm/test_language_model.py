@@ -37,7 +37,7 @@ def test_vector_exponentials_keep_single_precision():
     assert gru.exponentiate(np.array([0, -1e30], np.float32)).tolist() == [1, 2.0**-100]
 
 
-@pytest.mark.parametrize("tokens", [[1, 2, 70, gru.RARE - 1, gru.RARE], [gru.RARE], [5]])
+@pytest.mark.parametrize("tokens", [[1, 2, 70, gru.RARE - 1, gru.RARE], [gru.RARE], [5], [gru.CLASS_SIZE]])
 def test_single_and_double_precision_agree(parameters, tokens):
     rng = np.random.default_rng(4)
     (inputs, targets), state = rng.choice(tokens, (2, 32, 40)), rng.normal(size=(gru.HIDDEN, 40))
