@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ ANCHOR_WORDS = 4
 GAP_COST = 0.25
 # Text longer than this between two matches is new content rather than an edit, and ends a passage.
 MAX_GAP_WORDS = 20
-# A passage may run on for this many words beyond its outermost matches.
+# A passage may run on for this many words beyond its outermost matches, and for those it lacks in length.
 FLANK_WORDS = 8
 
 
@@ -146,21 +147,25 @@ def _gap_edits(text: np.ndarray, source: np.ndarray, before: Match, after: Match
     return math.inf if max(len(own), len(other)) > MAX_GAP_WORDS else edit_table(own.tolist(), other.tolist())[-1][-1]
 
 
-def _flank(text: np.ndarray, source: np.ndarray) -> tuple[int, int, int]:
-    """How many leading words of both sequences align with more matches than edits, and those edits."""
-    own, other = text[:FLANK_WORDS].tolist(), source[:FLANK_WORDS].tolist()
+def _flanks(text: np.ndarray, source: np.ndarray, width: int) -> list[tuple[int, int, int]]:
+    """The numbers of leading words of both sequences that align with at most half edited, and the edits, best first."""
+    own, other = text[:width].tolist(), source[:width].tolist()
+    known = [i for i, word in enumerate(own, 1) if word in other]
+    own = own[: max((i for count, i in enumerate(known, 1) if i <= 2 * count), default=0)]
     ends = [(i, j) for i, word in enumerate(own, 1) for j, partner in enumerate(other, 1) if word == partner]
     table = edit_table(own, other) if ends else [[0]]
-    i, j = max([(0, 0), *ends], key=lambda end: sum(end) - 4 * table[end[0]][end[1]])
-    return i, j, table[i][j]
+    flanks = [(i, j, table[i][j]) for i, j in [(0, 0), *ends] if 4 * table[i][j] <= i + j]
+    return sorted(flanks, key=lambda flank: 4 * flank[2] - flank[0] - flank[1])
 
 
-def _extended(text: np.ndarray, source: np.ndarray, core: Passage) -> Passage:
-    back, source_back, edits_before = _flank(text[: core.start][::-1], source[: core.source_start][::-1])
-    on, source_on, edits_after = _flank(text[core.end :], source[core.source_end :])
-    edits = edits_before + core.edits + edits_after
-    source_range = core.source_start - source_back, core.source_end + source_on
-    return Passage(core.start - back, core.end + on, *source_range, edits)
+def _extensions(text: np.ndarray, source: np.ndarray, core: Passage, width: int) -> Iterator[Passage]:
+    """The ways to widen ``core`` by up to ``width`` words on each side. One of them leaves it as it is."""
+    before = _flanks(text[: core.start][::-1], source[: core.source_start][::-1], width)
+    after = _flanks(text[core.end :], source[core.source_end :], width)
+    for (back, source_back, edits_before), (on, source_on, edits_after) in product(before, after):
+        edits = int(edits_before + core.edits + edits_after)
+        source_range = core.source_start - source_back, core.source_end + source_on
+        yield Passage(core.start - back, core.end + on, *source_range, edits)
 
 
 def _aligned(
@@ -179,9 +184,11 @@ def _aligned(
             worst = first + int(gaps[first:last].argmax())
             pieces += [(first, worst), (worst + 1, last)]
             continue
-        passage = wider if (wider := _extended(text, source, core)).identity >= min_identity else core
-        if passage.end - passage.start >= min_words:
-            yield passage._replace(edits=int(passage.edits))
+        lacking = max(min_words - (core.end - core.start), 0)
+        for passage in _extensions(text, source, core, FLANK_WORDS + lacking):
+            if passage.end - passage.start >= min_words and passage.identity >= min_identity:
+                yield passage
+                break
 
 
 def shared_passages(text: np.ndarray, source: np.ndarray, min_words: int, min_identity: float) -> list[Passage]:

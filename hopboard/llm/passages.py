@@ -1,6 +1,6 @@
 """Passages that repeat across documents, exactly or with edits, by seeding, collinear chaining and alignment.
 
-Seeds are minimizers: the least hash of eight words in every stretch of 23. Each document that holds a seed is
+Every run of four words is a seed, since a passage may have no longer one. Each document that holds a seed is
 paired with the first document that does, so a passage in a million documents gives a million pairs, not their
 square. That first document may hold only a fragment of the passage. Therefore stretches whose seeds all occur
 three times or more are seeded again at every word, with k-mers as long as the shortest passage. As a result no
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopboard.llm.chaining import shared_passages
+from hopboard.llm.chaining import ANCHOR_WORDS, shared_passages
 from hopboard.llm.expressions import let, running
 from hopboard.llm.selection import document_key, look_up, with_keys, with_spans_replaced
 from hopboard.llm.words import Words, find_sorted, gram_hashes, mix, offsets_of, text_chunks
@@ -27,9 +27,9 @@ from hopboard.storage import materialize, temporary_steps
 
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
-SEED_WORDS = 8
+SEED_WORDS = ANCHOR_WORDS
 # One of this many consecutive k-mers becomes a seed. A power of two.
-SEED_CHOICES = 16
+SEED_CHOICES = 1
 STRETCH_WORDS = SEED_WORDS + SEED_CHOICES - 1
 PIECE_WORDS = 4096
 

@@ -17,6 +17,15 @@ def chain_score(chain):
     return sum(match.length for match in chain) - GAP_COST * sum(gaps) if collinear else -1
 
 
+def word_ranges(spark, texts):
+    """For each pair of a text and a source, the first word and the end of the passages found."""
+    passages, ranges = find_repeated_passages(documents(spark, list(enumerate(texts)))), defaultdict(set)
+    for n, source, start, n_words in rows_of(passages, "doc_id", "source_doc_id", "start", "n_words"):
+        first = len(texts[n][:start].split())
+        ranges[n, source].add((first, first + n_words))
+    return ranges
+
+
 def test_the_first_chain_is_the_best_of_all_subsets():
     rng = random.Random(1)
     for _ in range(100):
@@ -87,5 +96,18 @@ def test_a_book_that_quotes_thousands_of_documents(spark):
     assert set(rows_of(passages, "doc_id", "source_doc_id")) == {(3000, n) for n in range(3000)}
 
 
+def test_short_edited_copies_are_found_if_their_edit_distance_allows(spark):
+    rng, texts = random.Random(4), []
+    for size in (50, 60, 75, 100):
+        edits = [range(2, size - 1, step) for step in (2, 5, 8, 10, 20)]
+        edits += [rng.sample(range(3, size - 3), size // share) for share in (5, 7, 10, 20) for _ in range(5)]
+        for places in edits:
+            passage = prose(len(texts), size)
+            texts += [passage, edited(passage, places, "e")]
+    pairs = {(n + 1, n): (texts[n + 1].split(), texts[n].split()) for n in range(0, len(texts), 2)}
+    expected = {pair for pair, (text, source) in pairs.items() if 5 * edit_table(text, source)[-1][-1] <= len(text)}
+    assert set(word_ranges(spark, texts)) == expected
+
+
 def test_no_documents(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
