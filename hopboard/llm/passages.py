@@ -126,11 +126,10 @@ def _crowded_pairs(texts: DataFrame, shared: DataFrame, min_words: int) -> DataF
 
 
 def _candidate_pairs(texts: DataFrame, min_words: int) -> DataFrame:
-    """Pairs that share two seeds, a seed that no third text has, or a long seed. One common phrase is no evidence."""
+    """Each piece with the first holders of its short and long seeds."""
     with temporary_steps() as keep:
         shared = keep(_shared_seeds(texts, _short_seeds))
-    evidence = ((F.count("*") > 1) | (F.min("holders") == 2)).alias("evidence")
-    pairs = shared.groupBy("piece", "source").agg(evidence).where("evidence").drop("evidence")
+    pairs = shared.select("piece", "source")
     return pairs.union(_crowded_pairs(texts, shared, min_words)).where("source.doc_id < piece.doc_id").distinct()
 
 

@@ -109,5 +109,15 @@ def test_short_edited_copies_are_found_if_their_edit_distance_allows(spark):
     assert set(word_ranges(spark, texts)) == expected
 
 
+def test_an_edited_passage_that_many_hold_is_found_by_a_single_seed(spark):
+    passage = prose("licence", 60)
+    words = passage.split()
+    # The fragments come first with every seed of the passage but the one at word 28.
+    texts = [" ".join(words[:31]), " ".join(words[29:]), passage]
+    texts += [edited(passage, {10, 20, 45}, f"copy{n}") for n in range(40)]
+    found = word_ranges(spark, texts)
+    assert all(found[n, 2] == {(0, 60)} for n in range(3, len(texts)))
+
+
 def test_no_documents(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
