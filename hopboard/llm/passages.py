@@ -1,16 +1,16 @@
 """Passages that repeat across documents, exactly or with edits, by seeding, collinear chaining and alignment.
 
-Every run of four words is a seed, since a passage may have no longer one. Each document that holds a seed is
-paired with the first document that does, so a passage in a million documents gives a million pairs, not their
-square. That first document may hold only a fragment of the passage. Therefore stretches whose seeds all occur
-three times or more are seeded again at every word, with k-mers as long as the shortest passage. As a result no
-exact repeat is missed. Every pair is then chained and aligned; see :mod:`hopboard.llm.chaining`.
+Every run of four words is a seed, since a passage with a fifth of its words edited may have no longer one. A text is
+first aligned with the first holders of its seeds and of its exact runs, so a passage in a million documents gives a
+million pairs, not their square; see :mod:`hopboard.llm.chaining`. Those may hold only fragments. The seeds that no
+passage has reached therefore go on to ever more of their holders, until none is left. A holder is passed over only if
+the seeds it shares are too close together for the aligner.
 
 Long texts take part as overlapping pieces, so that a pair's cost is bounded even if a book quotes thousands of
 documents. A passage that crosses from one piece into the next is reported as two that overlap.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from operator import add
 
 import numpy as np
@@ -18,21 +18,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopboard.llm.chaining import ANCHOR_WORDS, shared_passages
+from hopboard.llm.chaining import ANCHOR_WORDS, FLANK_WORDS, MAX_GAP_WORDS, shared_passages
 from hopboard.llm.expressions import let, running
 from hopboard.llm.selection import document_key, look_up, with_keys, with_spans_replaced
-from hopboard.llm.words import Words, find_sorted, gram_hashes, mix, offsets_of, text_chunks
+from hopboard.llm.words import Words, expand, gram_hashes, offsets_of, slices_within, text_chunks
 from hopboard.operators.skew import lookup_join
+from hopboard.session import task_count
 from hopboard.storage import materialize, temporary_steps
 
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
-SEED_WORDS = ANCHOR_WORDS
-# One of this many consecutive k-mers becomes a seed. A power of two.
-SEED_CHOICES = 1
-STRETCH_WORDS = SEED_WORDS + SEED_CHOICES - 1
 PIECE_WORDS = 4096
-
+# Each pass reaches this many times as many holders of a seed as the one before.
+HOLDER_GROWTH = 32
+# A task handles about this many seeds, or neighbours of seeds, at a time.
+SEEDS_AT_ONCE = 1 << 18
+
+# Successive seeds of a passage begin at most this many words apart.
+_SEED_STEP = MAX_GAP_WORDS + ANCHOR_WORDS
+_PLACE_BITS = 20
 _MEASURES = ("start", "end", "source_start", "source_end", "n_words", "n_edits")
 _PASSAGE_SCHEMA = ", ".join(f"{name} long" for name in ("doc_id", "version", "source_doc_id", *_MEASURES))
 
@@ -55,92 +59,174 @@ def _pieces(documents: DataFrame, overlap: int) -> DataFrame:
     blocks = F.regexp_extract_all("text", F.lit(rf"\G{words(PIECE_WORDS)}"), 0)
     pieces = F.when(F.octet_length("text") <= 2 * PIECE_WORDS, whole).otherwise(let(blocks, overlapping))
     cut = documents.select("doc_id", document_key()["version"].alias("version"), pieces.alias("pieces"))
-    return cut.select("doc_id", "version", F.explode_outer("pieces").alias("cut")).select("doc_id", "version", "cut.*")
+    cut = cut.select("doc_id", "version", F.explode_outer("pieces").alias("cut")).select("doc_id", "version", "cut.*")
+    return cut.withColumn("piece", F.xxhash64("doc_id", "version", "offset"))
 
 
-def _piece() -> Column:
-    return F.struct("doc_id", "offset")
+def _least_spread(min_words: int) -> int:
+    """How far apart the first and the last seed of a chain must begin for the aligner to take it up."""
+    return min_words - 2 * FLANK_WORDS - ANCHOR_WORDS
 
 
-def _minimizers(hashes: np.ndarray) -> np.ndarray:
-    """The seed of the stretch that begins at each word."""
-    least = gram_hashes(hashes, SEED_WORDS).view(np.int64)
-    for power in range(SEED_CHOICES.bit_length() - 1):
-        least = np.minimum(least[: -(1 << power)], least[1 << power :])
-    return least
+def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        words = Words(chunk["text"])
+        row, place = expand((words.counts - ANCHOR_WORDS + 1).clip(min=0))
+        seeds = gram_hashes(words.hashes(), ANCHOR_WORDS).view(np.int64)[words.offsets[row] + place]
+        names = {name: chunk[name].take(row) for name in ("doc_id", "piece")}
+        yield pa.record_batch({**names, "place": place.astype(np.int32), "seed": seeds})
 
 
-def _within_one_text(owners: np.ndarray, length: int) -> np.ndarray:
-    """The words at which ``length`` words of one text begin."""
-    return np.flatnonzero(owners[: 1 - length] == owners[length - 1 :])
+def _shared(seeds: DataFrame) -> DataFrame:
+    """The seeds that another document has too, their ``holders``, the first as ``source``, and if it is earlier."""
+    firsts = seeds.groupBy(F.col("seed").alias("key")).agg(
+        F.min("doc_id").alias("first"),
+        F.max("doc_id").alias("last"),
+        F.min_by("piece", "doc_id").alias("source"),
+        F.count("*").alias("holders"),
+    )
+    shared = look_up(seeds, F.col("seed"), materialize(firsts.where("first < last").drop("last")))
+    return shared.select("row.*", "source", "holders", (F.col("first") < F.col("row.doc_id")).alias("repeated"))
 
 
-def _seed_rows(pieces: pa.RecordBatch, owners: np.ndarray, seeds: np.ndarray) -> pa.RecordBatch:
-    """Each text's distinct seeds, with their ``reach``, the number of stretches they stand for."""
-    pairs = seeds.view(np.uint64) ^ mix(owners)
-    heads = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
-    _, first, kind = np.unique(pairs[heads], return_index=True, return_inverse=True)
-    reach = np.bincount(kind, np.diff(heads, append=len(pairs))).astype(np.int32)
-    order = np.argsort(first)
-    at = heads[first[order]]
-    names = {name: pieces[name].take(owners[at]) for name in ("doc_id", "offset")}
-    return pa.record_batch({**names, "seed": seeds[at], "reach": reach[order]})
+def _seed_index(texts: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    """One row for each piece, with its shared ``seeds`` in order, where they spread enough for a passage or source."""
+    spread = int(min_identity * (_least_spread(min_words) + ANCHOR_WORDS)) - ANCHOR_WORDS
 
+    def chainable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, seeds in _unpacked(batches):
+            first, last = _stretches(seeds["row"], seeds["place"])
+            kept = np.repeat(seeds["place"][last] - seeds["place"][first] >= spread, last - first + 1)
+            rows, sizes = np.unique(seeds["row"][kept], return_counts=True)
+            lists = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), chunk["seeds"].flatten().filter(kept))
+            yield chunk.select(["doc_id", "piece"]).take(rows).append_column("seeds", lists)
 
-def _short_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        words = Words(chunk["text"])
-        owners = words.owners()
-        at = _within_one_text(owners, STRETCH_WORDS)
-        yield _seed_rows(chunk, owners[at], _minimizers(words.hashes())[at])
+    shared = _shared(texts.mapInArrow(_seeds, "doc_id long, piece long, place int, seed long"))
+    seeds = F.collect_set(F.struct("place", "seed", "holders", "source", "repeated"))
+    index = shared.groupBy("doc_id", "piece").agg(F.sort_array(seeds).alias("seeds"))
+    return index.mapInArrow(chainable, index.schema)
 
 
-def _shared_seeds(texts: DataFrame, seeding: Callable) -> DataFrame:
-    """Each ``piece`` with its seeds that another document has too, their ``holders``, and the first as ``source``."""
-    seeds = materialize(texts.mapInArrow(seeding, "doc_id long, offset int, seed long, reach int"))
-    first = F.struct(F.min("doc_id").alias("doc_id"), F.min_by("offset", "doc_id").alias("offset"))
-    firsts = seeds.groupBy(F.col("seed").alias("key")).agg(
-        first.alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("holders")
-    )
-    shared = look_up(seeds, F.col("seed"), materialize(firsts.where("source.doc_id < last").drop("last")))
-    return shared.select("row.*", "source", "holders").withColumn("piece", _piece()).drop("doc_id", "offset")
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict[str, np.ndarray]]]:
+    """Chunks of the index with the fields of their seeds, each one's ``row``, and places that ascend across rows."""
+    for batch in batches:
+        sizes = batch["seeds"].value_lengths().to_numpy()
+        for rows in slices_within(sizes, SEEDS_AT_ONCE):
+            flat, row = batch[rows]["seeds"].flatten(), expand(sizes[rows])[0]
+            seeds = {field.name: flat.field(field.name).to_numpy(zero_copy_only=False) for field in flat.type}
+            yield batch[rows], {**seeds, "row": row, "place": (row << _PLACE_BITS) + seeds["place"]}
 
 
-def _crowded_pairs(texts: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
-    """Pair each run of ``min_words`` words whose seeds all have over two holders with the first text that has it."""
-    stretches = min_words - STRETCH_WORDS + 1
+def _stretches(groups: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last of each run of seeds of one group that are close enough to be chained."""
+    apart = np.ones(len(places) + 1, bool)
+    apart[1:-1] = (groups[1:] != groups[:-1]) | (np.diff(places) > _SEED_STEP)
+    return np.flatnonzero(apart[:-1]), np.flatnonzero(apart[1:])
 
-    def long_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = Words(chunk["text"])
-            hashes, owners = words.hashes(), words.owners()
-            crowded = find_sorted(np.sort(chunk["crowded"].flatten().to_numpy()), _minimizers(hashes)) >= 0
-            so_far, at = offsets_of(crowded), _within_one_text(owners, min_words)
-            at = at[so_far[at + stretches] - so_far[at] == stretches]
-            yield _seed_rows(chunk, owners[at], gram_hashes(hashes, min_words).view(np.int64)[at])
 
-    crowded = shared.where("holders > 2").groupBy(F.col("piece").alias("key"))
-    crowded = crowded.agg(F.collect_set("seed").alias("crowded"), F.sum("reach").alias("reach"))
-    suspects = look_up(texts, _piece(), materialize(crowded.where(F.col("reach") >= stretches)))
-    return _shared_seeds(suspects.select("row.*", "crowded"), long_seeds).select("piece", "source")
+def _first_pairs(index: DataFrame, min_words: int) -> DataFrame:
+    """Each ``piece`` with each ``source`` that is the first to hold a stretch of its seeds or an exact run."""
+    run = min_words - ANCHOR_WORDS + 1
 
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, seeds in _unpacked(batches):
+            at = np.flatnonzero(seeds["repeated"])
+            at = at[np.argsort(seeds["source"][at], kind="stable")]
+            first, last = (at[ends] for ends in _stretches(seeds["source"][at], seeds["place"][at]))
+            at = first[seeds["place"][last] - seeds["place"][first] >= _least_spread(min_words)]
+            yield pa.record_batch({"piece": chunk["piece"].take(seeds["row"][at]), "source": seeds["source"][at]})
+
+    def exact_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, seeds in _unpacked(batches):
+            runs = gram_hashes(seeds["seed"].view(np.uint64), run).view(np.int64)
+            at = np.flatnonzero(seeds["place"][run - 1 :] - seeds["place"][: len(runs)] == run - 1)
+            names = {name: chunk[name].take(seeds["row"][at]) for name in ("doc_id", "piece")}
+            yield pa.record_batch({**names, "seed": runs[at]})
+
+    exact = _shared(index.mapInArrow(exact_runs, "doc_id long, piece long, seed long")).where("repeated")
+    return index.mapInArrow(stretches, "piece long, source long").union(exact.select("piece", "source")).distinct()
 
-def _candidate_pairs(texts: DataFrame, min_words: int) -> DataFrame:
-    """Each piece with the first holders of its short and long seeds."""
-    with temporary_steps() as keep:
-        shared = keep(_shared_seeds(texts, _short_seeds))
-    pairs = shared.select("piece", "source")
-    return pairs.union(_crowded_pairs(texts, shared, min_words)).where("source.doc_id < piece.doc_id").distinct()
 
+def _in_passages(chunk: pa.RecordBatch, places: np.ndarray) -> np.ndarray:
+    """Whether the seed at each place has a word in one of its piece's ``spans``."""
+    origins = expand(chunk["spans"].value_lengths().fill_null(0).to_numpy())[0] << _PLACE_BITS
+    starts, ends = (np.sort(origins + side.to_numpy()) for side in chunk["spans"].flatten().flatten())
+    return np.searchsorted(starts, places + ANCHOR_WORDS) > np.searchsorted(ends, places, "right")
 
-def _paired_texts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    # A piece has no more sources than words, which bounds this list.
-    wanted = pairs.groupBy(F.col("piece").alias("key")).agg(F.collect_list("source").alias("sources"))
-    later = look_up(texts, _piece(), materialize(wanted)).select("row.*", F.explode("sources").alias("source"))
-    earlier = with_keys(texts, _piece(), pairs.select("source"))
-    earlier = materialize(earlier.select(_piece().alias("source"), F.col("text").alias("source_text")).distinct())
-    paired = lookup_join(later, earlier, ["source"], typical_facts=pairs, salt=_piece())
-    return paired.withColumns({f"source_{name}": F.col("source")[name] for name in ("doc_id", "offset")})
+
+def _open_seeds(index: DataFrame, found: DataFrame, min_words: int, reached: int) -> DataFrame:
+    """The seeds with over ``reached`` holders that may lead to a new passage, and the seeds ``near`` them.
+
+    It is enough to look for a passage by the rarest of its seeds outside the ``found`` ones. So a seed counts only
+    on neighbours that are more common or in a found passage, and a short common line is not looked up at all.
+    """
+    spread = _least_spread(min_words)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, seeds in _unpacked(batches):
+            row, place, seed, holders = (seeds[name][seeds["repeated"]] for name in ("row", "place", "seed", "holders"))
+            settled = _in_passages(chunk, place)
+            rank = np.argsort(np.lexsort((holders, settled)))
+            wanted = np.flatnonzero(~settled & (holders > reached))
+            low, high = (np.searchsorted(place, place[wanted] + side * (spread + _SEED_STEP)) for side in (-1, 1))
+            for part in slices_within(high - low, SEEDS_AT_ONCE):
+                group, step = expand(high[part] - low[part])
+                own, near = wanted[part][group], low[part][group] + step
+                own, near = np.stack([own, near])[:, rank[near] >= rank[own]]
+                first, last = _stretches(own, place[near])
+                around = (near[first] <= own[first]) & (own[first] <= near[last])
+                first, last = np.stack([first, last])[:, around & (place[near[last]] - place[near[first]] >= spread)]
+                (group, step), offsets = expand(last - first + 1), offsets_of(last - first + 1).astype(np.int32)
+                own, near = own[first], near[first[group] + step]
+                names = {name: chunk[name].take(row[own]) for name in ("doc_id", "piece")}
+                # Half a hash will do for neighbours: a collision only adds a pair, which the aligner rejects.
+                halves, distances = seed[near] >> 32, place[near] - place[own[group]]
+                lists = {"near": halves.astype(np.int32), "places": distances.astype(np.int16)}
+                lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in lists.items()}
+                yield pa.record_batch({**names, "seed": seed[own], **lists})
+
+    span = F.struct("first_word", (F.col("first_word") + F.col("n_words")).alias("end"))
+    known = index.join(found.groupBy("piece").agg(F.collect_set(span).alias("spans")), "piece", "left")
+    return known.mapInArrow(select, "doc_id long, piece long, seed long, near array<int>, places array<short>")
+
+
+def _further_pairs(index: DataFrame, wanted: DataFrame, min_words: int, turns: range) -> DataFrame:
+    """Pair the ``wanted`` seeds with the earlier holders whose turn it is, if those have a chain's worth of seeds.
+
+    A seed's first holder has turn 0. The others draw one below the number of holders, alike for all their seeds.
+    """
+    draw = F.floor(F.pmod("piece", F.lit(1 << 32)) / (1 << 32) * F.col("holders"))
+    turn = F.when(F.col("piece") == F.col("source"), 0).otherwise(draw)
+    holders = index.select("doc_id", "piece", F.inline("seeds")).where(turn.between(turns[0], turns[-1]))
+    holders = holders.select("seed", F.col("piece").alias("source"), F.col("doc_id").alias("source_doc_id"))
+    holders = materialize(with_keys(holders, F.col("seed"), wanted.select("seed")).distinct())
+    hits = lookup_join(wanted, holders, ["seed"], salt=F.col("piece")).where("source_doc_id < doc_id")
+    halves = F.transform("seeds.seed", lambda seed: F.shiftright(seed, 32).cast("int"))
+    held = with_keys(index.select("piece", halves.alias("held")), F.col("piece"), holders.select("source"))
+    held = materialize(held.select(F.col("piece").alias("source"), F.array_distinct("held").alias("held")))
+    hits = lookup_join(hits, held, ["source"], salt=F.col("piece"))
+
+    def spread(common: Column) -> Column:
+        places = F.filter("places", lambda _, i: F.array_contains(common, F.col("near")[i]))
+        return let(places, lambda shared: F.array_max(shared) - F.array_min(shared))
+
+    chainable = let(F.array_intersect("held", "near"), spread) >= _least_spread(min_words)
+    return hits.where(chainable).select("piece", "source").distinct()
+
+
+def _passages_of(texts: DataFrame, pairs: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            yield _align_pairs(chunk, min_words, min_identity)
+
+    needed = with_keys(texts, F.col("piece"), pairs.select(F.explode(F.array("piece", "source"))))
+    needed = materialize(needed.dropDuplicates(["piece"]))
+    sources = needed.toDF(*(f"source_{name}" for name in needed.columns)).withColumnRenamed("source_piece", "source")
+    # A pair is small to store but costly to align, so the number of tasks must not follow from the bytes.
+    dealt = pairs.repartition(task_count(pairs.sparkSession), "piece", "source")
+    later = lookup_join(dealt, needed, ["piece"], typical_facts=pairs, salt=F.col("source"))
+    paired = lookup_join(later, sources, ["source"], typical_facts=pairs, salt=F.col("piece"))
+    return paired.mapInArrow(align, f"{_PASSAGE_SCHEMA}, identity double, piece long, first_word long")
 
 
 def find_repeated_passages(
@@ -152,22 +238,30 @@ def find_repeated_passages(
     the same in the source, in code points from 0 with the end excluded, ``n_words``, ``n_edits`` and ``identity``,
     the share of words that need no edit. Passages from different sources may overlap.
 
+    A passage rests on runs of four unedited words. These are at most 20 words apart and span at least ``min_words``
+    less 16. Beyond the outermost of them, it takes in words only if at most half of those are edited.
+
     Words are runs of digits, ASCII letters and non-ASCII characters, with A-Z lower-cased, and texts are read
     whole. Null and empty texts have no passages. Rows with a null id are left out. Rows that share an id are not
     compared with each other, and repeated rows are reported once. Other columns are ignored; no rows give no rows.
     """
-    if not (STRETCH_WORDS <= min_words <= PIECE_WORDS and 0 < min_identity <= 1):
-        raise ValueError(f"min_words must be from {STRETCH_WORDS} to {PIECE_WORDS}, and min_identity between 0 and 1")
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            yield _align_pairs(chunk, min_words, min_identity)
+    shortest = 2 * FLANK_WORDS + ANCHOR_WORDS
+    if not (shortest <= min_words <= PIECE_WORDS and 0 < min_identity <= 1):
+        raise ValueError(f"min_words must be from {shortest} to {PIECE_WORDS}, and min_identity between 0 and 1")
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     texts = _pieces(texts, overlap=min_words - 1)
     with temporary_steps() as keep:
-        pairs = keep(_candidate_pairs(texts, min_words))
-    return _paired_texts(texts, pairs).mapInArrow(align, f"{_PASSAGE_SCHEMA}, identity double").distinct()
+        with temporary_steps() as keep_index:
+            index = keep_index(_seed_index(texts, min_words, min_identity))
+        tried = materialize(_first_pairs(index, min_words))
+        found, turns = keep(_passages_of(texts, tried, min_words, min_identity)), range(HOLDER_GROWTH)
+        while not (wanted := materialize(_open_seeds(index, found, min_words, turns.start))).isEmpty():
+            pairs = materialize(_further_pairs(index, wanted, min_words, turns).join(tried, tried.columns, "anti"))
+            if not pairs.isEmpty():
+                found = found.union(keep(_passages_of(texts, pairs, min_words, min_identity)))
+            tried, turns = tried.union(pairs), range(turns.stop, turns.stop * HOLDER_GROWTH)
+    return found.drop("piece", "first_word").distinct()
 
 
 def _align_pairs(pairs: pa.RecordBatch, min_words: int, min_identity: float) -> pa.RecordBatch:
@@ -190,7 +284,8 @@ def _align_pairs(pairs: pa.RecordBatch, min_words: int, min_identity: float) ->
     measures = *in_characters(words, "offset", start, end), *source_range, end - start, edits
     names = {name: pairs[name].take(row) for name in ("doc_id", "version", "source_doc_id")}
     identity = np.array([passage.identity for _, passage in found], float)
-    return pa.record_batch({**names, **dict(zip(_MEASURES, measures)), "identity": identity})
+    in_piece = {"piece": pairs["piece"].take(row), "first_word": start}
+    return pa.record_batch({**names, **dict(zip(_MEASURES, measures)), "identity": identity, **in_piece})
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:

@@ -119,5 +119,21 @@ def test_an_edited_passage_that_many_hold_is_found_by_a_single_seed(spark):
     assert all(found[n, 2] == {(0, 60)} for n in range(3, len(texts)))
 
 
+def test_edited_copies_are_found_behind_any_number_of_fragments(spark):
+    texts, copies = [], []
+    for n_fragments in (1, 3, 100):
+        passage = prose(f"behind {n_fragments}", 70)
+        texts += [" ".join(passage.split()[:48]), " ".join(passage.split()[-48:])] * n_fragments
+        texts += [passage, edited(passage, {35}, "e")]
+        copies.append(len(texts) - 1)
+    assert word_ranges(spark, texts) == {(n, n - 1): {(0, 70)} for n in copies}
+
+
+def test_a_passage_is_followed_beyond_the_part_that_its_first_holder_has(spark):
+    passage = prose("longer", 90)
+    texts = [" ".join(passage.split()[:70]), " ".join(passage.split()[60:]), passage, edited(passage, {20, 55}, "e")]
+    assert word_ranges(spark, texts)[3, 2] == {(0, 90)}
+
+
 def test_no_documents(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
