@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from hopboard.llm.words import gram_hashes
+from hopboard.llm.words import expand, gram_hashes
 
 ANCHOR_WORDS = 4
 # A chain earns 1 for each matched word and pays this for each word that it skips, in either text.
@@ -68,54 +68,90 @@ class PrefixMaximum:
         return best
 
 
-def _runs(text: np.ndarray, source: np.ndarray, length: int) -> tuple[list[Match], bool]:
-    """Maximal runs of shared k-mers, and whether any k-mer had a choice of partners in the source.
+def _match_ends(wanted: np.ndarray, offered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in two sequences of positive numbers where they agree, but do not one place on."""
+    base = max(wanted.max(), offered.max()) + 2
+    own, other = wanted * base + np.append(wanted[1:], 0), offered * base + np.append(offered[1:], base - 1)
+    order = np.argsort(other)
+    bounds = np.searchsorted(other[order], [wanted * base, own + 1, own, (wanted + 1) * base])
+    low, high = bounds.reshape(2, -1)
+    group, step = expand(high - low)
+    return group % len(wanted), order[low[group] + step]
 
-    The n-th occurrence of a k-mer takes the n-th partner, so repetitive text gives few runs, not a square number.
+
+def _maximal_matches(text: np.ndarray, source: np.ndarray) -> list[Match]:
+    """In order, the matches of at least an anchor's length on every diagonal.
+
+    Only their ends are listed, so two periodic runs cost one match per diagonal, not one per pair of words.
     """
-    wanted, offered = gram_hashes(text, length), gram_hashes(source, length)
-    order = np.argsort(offered, kind="stable")
-    first, last = (np.searchsorted(offered[order], wanted, side) for side in ("left", "right"))
-    at = np.flatnonzero(last > first)
-    if not len(at):
-        return [], False
-    choices, turn = (last - first)[at], np.zeros(len(at), np.int64)
-    if ambiguous := bool(choices.max() > 1):
-        by_kmer = np.argsort(first[at], kind="stable")
-        kmers = first[at][by_kmer]
-        turn[by_kmer] = np.arange(len(at)) - np.searchsorted(kmers, kmers)
-    partner = order[first[at] + turn % choices]
-    jumps = (at[1:] != at[:-1] + 1) | (partner[1:] != partner[:-1] + 1)
-    heads = np.flatnonzero(np.concatenate([[True], jumps, [True]]))
-    lengths = heads[1:] - heads[:-1] + length - 1
-    return list(map(Match, at[heads[:-1]].tolist(), partner[heads[:-1]].tolist(), lengths.tolist())), ambiguous
-
-
-def _outermost(spans: list) -> list:
-    """In order, the matches or passages that no other one contains."""
+    wanted, offered = gram_hashes(text, ANCHOR_WORDS), gram_hashes(source, ANCHOR_WORDS)
+    if not len(wanted) or not len(offered):
+        return []
+    numbers = np.unique(np.concatenate([wanted, offered]), return_inverse=True)[1] + 1
+    wanted, offered = numbers[: len(wanted)], numbers[len(wanted) :]
+    last, source_last = _match_ends(wanted, offered)
+    back, source_back = _match_ends(wanted[::-1], offered[::-1])
+    first, source_first = len(wanted) - 1 - back, len(offered) - 1 - source_back
+    heads, tails = np.lexsort((first, source_first - first)), np.lexsort((last, source_last - last))
+    lengths = last[tails] - first[heads] + ANCHOR_WORDS
+    return sorted(map(Match, first[heads].tolist(), source_first[heads].tolist(), lengths.tolist()))
+
+
+def _outermost(passages: list[Passage]) -> list[Passage]:
+    """In order, the passages that no other one contains."""
+    kept = []
+    for passage in sorted(passages, key=lambda passage: (passage.start, -passage.end)):
+        if not kept or passage.end > kept[-1].end:
+            kept.append(passage)
+    return kept
+
+
+def _fewest(passages: list[Passage]) -> list[Passage]:
+    """Drop outermost passages that their neighbours cover between them, such as the shifts of a periodic run."""
     kept = []
-    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
-        if not kept or span.end > kept[-1].end:
-            kept.append(span)
+    for passage in passages:
+        if len(kept) > 1 and passage.start < kept[-2].end:
+            kept.pop()
+        kept.append(passage)
     return kept
 
 
-def chains(matches: list[Match]) -> Iterator[list[Match]]:
-    """Split matches, whose starts and ends both ascend, into collinear chains, the best first, in O(n log n).
+def _near_gain(before: Match, score: float, after: Match, max_gap: int) -> float:
+    """What ``after`` gains from a chain that ends in ``before``, which it may overlap by any length."""
+    gaps = after.start - before.end, after.source_start - before.source_end
+    overlap = max(0, -min(gaps))
+    if overlap >= min(before.length, after.length) or max(gaps) + overlap > max_gap:
+        return 0
+    return score - overlap - GAP_COST * (sum(gaps) + 2 * overlap)
+
+
+def chains(matches: list[Match], max_gap: int | None = None, lead: int = 0) -> Iterator[list[Match]]:
+    """Split matches, whose starts ascend, into collinear chains, the best first, in O(n log n).
 
     The cost of a gap is linear, so it splits into a term of the earlier match, which is kept in the tree by
     its end in the source, and a term of the later one. Neighbours may overlap by less than an anchor.
+    If the tree's choice is not within ``max_gap``, the latest matches on the diagonals nearby are tried instead.
+    A chain that branches off a better one shares that one's matches in the ``lead`` words before the fork.
     """
     overlap = ANCHOR_WORDS - 1
     source_ends = sorted(match.source_end for match in matches)
-    tree, scores, previous, offered = PrefixMaximum(len(matches)), [], [], 0
-    for match in matches:
-        while (done := matches[offered]).end - overlap <= match.start:
-            credit = scores[offered] + GAP_COST * (done.end + done.source_end)
-            tree.offer(bisect_right(source_ends, done.source_end) - 1, (credit, offered))
-            offered += 1
+    ends = [(match.end, match.source_end) for match in matches]
+    waiting = sorted(range(len(matches)), key=ends.__getitem__, reverse=True)
+    tree, scores, previous, diagonals = PrefixMaximum(len(matches)), [], [], {}
+    for number, match in enumerate(matches):
+        while (done := matches[waiting[-1]]).end - overlap <= match.start:
+            credit = scores[waiting[-1]] + GAP_COST * (done.end + done.source_end)
+            tree.offer(bisect_right(source_ends, done.source_end) - 1, (credit, waiting.pop()))
         credit, earlier = tree.best(bisect_right(source_ends, match.source_start + overlap))
         gain = credit - GAP_COST * (match.start + match.source_start)
+        if max_gap is not None:
+            diagonal = match.source_start - match.start
+            if gain <= 0 or _near_gain(matches[earlier], scores[earlier], match, max_gap) <= 0:
+                near = [n for shift in range(-max_gap, max_gap + 1) for n in diagonals.get(diagonal + shift, ())]
+                end, source_end = ends[number]
+                near = [n for n in near if ends[n][0] < end and ends[n][1] < source_end]
+                gain, earlier = max([(0, -1), *((_near_gain(matches[n], scores[n], match, max_gap), n) for n in near)])
+            diagonals[diagonal] = [*diagonals.get(diagonal, [])[-1:], number]
         scores.append(match.length + max(gain, 0))
         previous.append(earlier if gain > 0 else -1)
 
@@ -127,6 +163,10 @@ def chains(matches: list[Match]) -> Iterator[list[Match]]:
             chain.append(matches[link])
             link = previous[link]
         if chain:
+            fork = chain[-1].start
+            while link >= 0 and fork - chain[-1].start < lead:
+                chain.append(matches[link])
+                link = previous[link]
             yield chain[::-1]
 
 
@@ -193,8 +233,10 @@ def _aligned(
 
 def shared_passages(text: np.ndarray, source: np.ndarray, min_words: int, min_identity: float) -> list[Passage]:
     """The passages of ``text`` that ``source`` has too. They cover every exact repeat of ``min_words`` words."""
-    matches, ambiguous = _runs(text, source, ANCHOR_WORDS)
-    if ambiguous:
-        matches += _runs(text, source, min_words)[0]
-    found = (_aligned(text, source, chain, min_words, min_identity) for chain in chains(_outermost(matches)))
-    return _outermost([passage for passages in found for passage in passages])
+    if len(text) >= min_words and np.array_equal(text, source):
+        return [Passage(0, len(text), 0, len(source), 0)]
+    found = []
+    for chain in chains(_maximal_matches(text, source), MAX_GAP_WORDS, lead=min_words):
+        if not any(passage.start <= chain[0].start and chain[-1].end <= passage.end for passage in found):
+            found = _outermost([*found, *_aligned(text, source, chain, min_words, min_identity)])
+    return _fewest(found)

@@ -135,5 +135,22 @@ def test_a_passage_is_followed_beyond_the_part_that_its_first_holder_has(spark):
     assert word_ranges(spark, texts)[3, 2] == {(0, 90)}
 
 
+def test_an_edited_passage_is_found_although_its_source_repeats_a_part_elsewhere():
+    a, b, c, other = (list(range(first, first + size)) for first, size in [(100, 30), (200, 30), (300, 18), (400, 100)])
+    original, copy = [*a, 1, *b], [*a, 2, *b]
+    for text, source, expected in [
+        (copy, a + other + original, (0, 61, 130, 191, 1)),
+        (c + copy, c + a + other[:22] + original, (18, 79, 70, 131, 1)),
+        (copy + c, original + other[:22] + b + c, (0, 61, 0, 61, 1)),
+        (a + c[:6] + b, a + 2 * c[:6] + b, (0, 66, 0, 72, 6)),
+    ]:
+        assert shared_passages(np.array(text, np.uint64), np.array(source, np.uint64), 50, 0.8) == [expected]
+
+
+def test_a_periodic_run_is_not_reported_once_per_shift():
+    found = shared_passages(np.ones(100, np.uint64), np.ones(60, np.uint64), 50, 0.8)
+    assert found == [(0, 60, 0, 60, 0), (40, 100, 0, 60, 0)]
+
+
 def test_no_documents(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
