@@ -17,9 +17,9 @@ PATTERNS = [
 ]
 
 
-def brute_force(text):
+def brute_force(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -83,9 +83,21 @@ def test_no_versions(spark, tmp_path):
 def test_the_digests_of_the_sample_corpus(spark, larger_sample_dir):
     expected = []
     for row in read_rows(larger_sample_dir, "documents"):
-        spans = brute_force(row["text"])
+        spans = brute_force(row["text"], whole_matches=True)
         listing, kinds = ",".join(":".join(map(str, span)) for span in spans), [span[0] for span in spans]
         counts = [kinds.count(kind) for kind, *_ in PATTERNS]
         expected.append((row["doc_id"], *counts, hashlib.sha256(listing.encode()).hexdigest(), listing))
     assert sorted(rows_of(secret_findings(spark, larger_sample_dir))) == sorted(expected)
     assert any(row[-1] for row in expected)
+
+
+def test_a_reported_assignment_begins_at_its_keyword(spark, tmp_path):
+    listings = {
+        f'😀 Token = "{"ab" * 16}"': "assign:2:43,hex:11:43",
+        "secret=AKIA0123456789AB passwd=short": "assign:0:23,access:7:23",
+        f"{'0' * 31}api_key:12345678": "hex:0:32,assign:31:47",
+        None: "",
+    }
+    documents(spark, list(enumerate(listings))).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(n, spans, hashlib.sha256(spans.encode()).hexdigest()) for n, spans in enumerate(listings.values())]
+    assert sorted(rows_of(secret_findings(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")) == expected
