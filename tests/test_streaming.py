@@ -13,7 +13,7 @@ from hopboard.operators.profiles import enrich_stream
 from hopboard.operators.windows import MINUTELY, Hopping, approx_page_aggregation
 from hopboard.plans.leaderboards import TOP_PAGES_SQL
 from hopboard.schemas import CHANGE_LOG
-from hopboard.session import state_partitions
+from hopboard.session import session_settings, state_partitions
 from hopboard.sinks.tables import Table
 from hopboard.sources.backlog import Backlog
 from hopboard.sources.logs import read_views
@@ -207,8 +207,17 @@ def test_alerts_and_sketches_resume_and_are_written_once(views, kept, home):
 
 
 def test_a_cluster_must_state_its_number_of_state_partitions():
-    with pytest.raises(RuntimeError, match="spark.sql.shuffle.partitions"):
-        state_partitions(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={}))
+    starting = SimpleNamespace(master="yarn", defaultParallelism=2)
+    assert state_partitions(SimpleNamespace(sparkContext=starting, conf={})) == 48
+    assert state_partitions(SimpleNamespace(sparkContext=starting, conf={"spark.sql.shuffle.partitions": "7"})) == 7
+
+
+def test_a_stream_runs_on_a_cluster_with_default_settings(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("hopboard.session.is_local", lambda session: False)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        views = landing.pageviews_ingest_stream(spark, odd_dir)
+    assert assert_matches_sql(views, odd_dir, landing.CHECKED_VIEWS_SQL) > 0
 
 
 def test_last_revisions_equal_a_full_rebuild(spark, odd_dir, large_cluster):
