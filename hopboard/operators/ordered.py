@@ -34,13 +34,14 @@ class GroupOrder:
     Hot groups are cut into consecutive slices at positions taken from a sample of ``rows``. Each slice
     runs its own window, seeded with the totals of the slices before it. Without hot groups this is a
     plain window function. One instance serves any DataFrame that has the key and order columns; within
-    a group, the order columns must identify every row that contributes a value.
+    a group, the order columns must identify every row that contributes a value. Unset ``split`` where
+    the groups are already known not to be hot.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], split: bool = True):
         self._keys, self._order = list(keys), list(order)
         self._position = F.struct(key_hash(keys).alias("_group"), *order)
-        self._hot = find_hot_keys(rows, keys)
+        self._hot = find_hot_keys(rows, keys) if split else []
         self._cuts, self._cut_groups = F.array(), []
         if self._hot:
             self._choose_cuts(rows)

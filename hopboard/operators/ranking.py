@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopboard.functions.clock import add_seconds, floor_time
-from hopboard.operators.skew import lookup_join
+from hopboard.operators.skew import in_one_shuffle, lookup_join
 from hopboard.operators.windows import HOPPING_MINUTE, Hopping, in_each_window, page_stats
 from hopboard.session import task_count
+from hopboard.storage import materialize
 
 TOP = 10
 BOARD_KEY = ["window_start", "gender"]
@@ -46,6 +47,7 @@ def top_k_at_each_step(
     ``most_steps``. Copying each row to all its steps would be quadratic. As in a segment tree, ranges are
     cut into aligned blocks whose widths are powers of two. A row that is not among the first ``k`` of a
     block can rank at none of its steps, so only block winners are copied: ``k`` per step and width.
+    The copies are made and ranked after the last shuffle.
     """
     columns = [name for name in versions.columns if name not in ("first_step", "end_step")]
     low, high = F.expr("(first_step + width - 1) div width"), F.expr("end_step div width")
@@ -62,9 +64,16 @@ def top_k_at_each_step(
     step = F.col("step")
     if most_steps > STEPS_PER_ROW:
         stretches = F.explode(F.sequence(step, step + F.col("width") - 1, F.lit(STEPS_PER_ROW)))
-        winners = winners.withColumn("step", stretches).repartition(task_count(versions.sparkSession), *groups, "step")
-    each_step = F.explode(F.sequence(step, step + F.least("width", F.lit(STEPS_PER_ROW)) - 1))
-    return top_k(winners.select(*columns, each_step.alias("step")), [*groups, "step"], order, k)
+        winners = winners.withColumn("step", stretches).withColumn("width", F.least("width", F.lit(STEPS_PER_ROW)))
+    winners = materialize(winners.select(*columns, "step", "width"))
+
+    def rank_steps(blocks: DataFrame, hot: bool) -> DataFrame:
+        each_step = F.explode(F.sequence(step, step + F.col("width") - 1)).alias("step")
+        copies = blocks.select(*columns, "stretch", each_step)
+        return top_k(copies, [*groups, "step", "stretch"], order, k).drop("stretch")
+
+    stretched = winners.withColumn("stretch", F.floor(step / STEPS_PER_ROW))
+    return in_one_shuffle(stretched, [*groups, "stretch"], rank_steps, winners.agg(F.avg("width")).first()[0] or 1)
 
 
 def longest_viewed() -> list[Column]:

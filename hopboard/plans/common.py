@@ -18,10 +18,13 @@ def kept_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(read_views(spark, data_dir), lookup_table(read_changes(spark, data_dir)))
 
 
-def reusable_kept_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`kept_views` for jobs that make several passes: stored first, unless the join is a cheap broadcast."""
+def reusable_kept_views(spark: SparkSession, data_dir: str, *unused: str) -> DataFrame:
+    """:func:`kept_views` for jobs that make several passes: stored first, unless the join is a cheap broadcast.
+
+    The region and any ``unused`` columns are left out.
+    """
     users = lookup_table(read_changes(spark, data_dir))
-    views = enrich(read_views(spark, data_dir), users).drop("regionid")
+    views = enrich(read_views(spark, data_dir), users).drop("regionid", *unused)
     return views if fits_broadcast(users) else materialize(views)
 
 

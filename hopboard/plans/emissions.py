@@ -13,13 +13,22 @@ from pyspark.sql import functions as F
 
 from hopboard.functions.clock import add_seconds
 from hopboard.operators.ordered import GroupOrder
-from hopboard.operators.ranking import BOARD_KEY, ENTRY_KEY, TOP, longest_viewed, top_k_at_each_step
+from hopboard.operators.ranking import BOARD_KEY, ENTRY_KEY, TOP, longest_viewed, top_k, top_k_at_each_step
 from hopboard.operators.skew import lookup_join
 from hopboard.operators.stream_time import RETENTION, merge_copies, with_stream_time
-from hopboard.operators.windows import HOPPING_MINUTE, Hopping, in_each_window
+from hopboard.operators.windows import (
+    HOPPING_MINUTE,
+    Hopping,
+    by_part,
+    in_each_window,
+    unrolled,
+    window_number,
+    with_window_range,
+)
 from hopboard.plans.common import reusable_kept_views
+from hopboard.session import small_tasks
 from hopboard.sinks.folders import BatchLog
-from hopboard.storage import materialize, scratch_folder
+from hopboard.storage import materialize, scratch_folder, temporary_steps
 
 HOLD_SECONDS = 60
 
@@ -65,23 +74,68 @@ def _number_late_updates(updates: DataFrame) -> DataFrame:
     return counted.select(*ENTRY_KEY, "userid", "viewtime", emission.alias("emission"))
 
 
-def _page_versions(early: DataFrame, late: DataFrame) -> DataFrame:
-    """A page's totals at each ``emission`` that changes them, and the ``next_emission`` that does."""
-    # A user arrives with their first emission, which also shows all of their early view time.
-    arrivals = (
-        early.select(*ENTRY_KEY, "userid", "viewtime", F.lit(1).alias("emission"))
-        .unionByName(late.withColumn("viewtime", F.lit(0)))
-        .groupBy(*ENTRY_KEY, "userid")
-        .agg(F.min("emission").alias("emission"), F.sum("viewtime").alias("viewtime"))
+def _numbered_ranges(timed: DataFrame, windows: Hopping, hold: int, retention: int) -> DataFrame:
+    """The views with ranges of the windows that accept them, and the ``emission`` that first shows them there."""
+    # No timer can run out before the window's start plus the hold, so earlier updates are in emission 1.
+    is_early = F.isnull("time_before") | (F.col("time_before") < add_seconds("window_start", hold))
+    updates = (
+        in_each_window(timed, windows)
+        .where(F.col("stream_time") < add_seconds("window_start", retention))
+        .withColumns({"early": is_early, "due": add_seconds("ts", hold)})
+    )
+    number = window_number("window_start", windows)
+    late = materialize(_number_late_updates(updates)).withColumns({"first_window": number, "last_window": number})
+    late_until = F.greatest(add_seconds("time_before", -hold), add_seconds("stream_time", -retention))
+    early = with_window_range(timed, windows, late_until).withColumn("emission", F.lit(1))
+    columns = ["first_window", "last_window", "gender", "pageid", "userid", "viewtime", "emission"]
+    return early.select(*columns).union(late.select(*columns))
+
+
+def _page_versions(ranges: DataFrame, windows: Hopping) -> DataFrame:
+    """A page's totals at each ``emission`` that changes them, and the ``next_emission`` that does.
+
+    The pages of a first emission also have their ``least_viewtime`` over all emissions.
+    """
+    entry = [*ENTRY_KEY, "part"]
+
+    def versions(parts: DataFrame, hot: bool) -> DataFrame:
+        visits = updates = unrolled(parts, windows)
+        if hot:
+            visits = updates.groupBy(*entry, "userid", "emission").agg(F.sum("viewtime").alias("viewtime"))
+            visits = updates = materialize(visits)
+        visits = GroupOrder(updates, [*entry, "userid"], ["emission"], hot).preceding(visits, seen=(F.max, F.lit(True)))
+        gains = visits.groupBy(*entry, "emission").agg(
+            F.sum("viewtime").alias("viewtime"), F.count_if(F.isnull("seen")).alias("new_users")
+        )
+        order = GroupOrder(updates, entry, ["emission"], hot)
+        totals = order.running_sums(gains, total_viewtime=F.col("viewtime"), unique_users=F.col("new_users"))
+        later = {"next_emission": (F.min, F.col("emission")), "least_later": (F.min, F.col("total_viewtime"))}
+        least = F.when(F.col("emission") == 1, F.least("total_viewtime", "least_later")).alias("least_viewtime")
+        measures = ["emission", "next_emission", "total_viewtime", "unique_users", least]
+        return order.following(totals, **later).select(*ENTRY_KEY, *measures)
+
+    return by_part(ranges, windows, versions, windows.overlap)
+
+
+def _contenders(versions: DataFrame, top: int) -> DataFrame:
+    """The versions that may rank, each valid for a range of steps, which count a ranking's emissions from 0.
+
+    If ``top`` pages never fall below some view time, no page ranks with less.
+    """
+    first = versions.where("emission = 1").select(*BOARD_KEY, F.col("least_viewtime").alias("floor"))
+    floors = top_k(first, BOARD_KEY, [F.desc("floor")], top).where(F.col("rank") == top)
+    boards = materialize(
+        versions.unionByName(floors, allowMissingColumns=True)
+        .groupBy(*BOARD_KEY)
+        .agg(F.max("emission").alias("emissions"), F.max("floor").alias("floor"))
     )
-    gains = (
-        arrivals.unionByName(late.drop("userid"), allowMissingColumns=True)
-        .groupBy(*ENTRY_KEY, "emission")
-        .agg(F.sum("viewtime").alias("viewtime"), F.count("userid").alias("new_users"))
+    steps = {"first_step": F.col("emission") - 1, "end_step": F.coalesce(F.col("next_emission") - 1, "emissions")}
+    return (
+        lookup_join(versions, boards, BOARD_KEY)
+        .where(F.isnull("floor") | (F.col("total_viewtime") >= F.col("floor")))
+        .withColumns(steps)
+        .select(*ENTRY_KEY, "total_viewtime", "unique_users", *steps)
     )
-    order = GroupOrder(late, ENTRY_KEY, ["emission"])
-    totals = order.running_sums(gains, total_viewtime=F.col("viewtime"), unique_users=F.col("new_users"))
-    return order.following(totals.drop("viewtime", "new_users"), next_emission=(F.min, F.col("emission")))
 
 
 def held_emissions(
@@ -92,26 +146,14 @@ def held_emissions(
     retention: int = RETENTION,
 ) -> DataFrame:
     """Every emission of every ranking of the enriched ``views``, numbered from 1 per window and gender."""
-    timed = materialize(with_stream_time(merge_copies(views), views))
-    # No timer can run out before the window's start plus the hold, so earlier updates are in emission 1.
-    early = F.isnull("time_before") | (F.col("time_before") < add_seconds("window_start", hold))
-    updates = (
-        in_each_window(timed, windows)
-        .where(F.col("stream_time") < add_seconds("window_start", retention))
-        .withColumns({"early": early, "due": add_seconds("ts", hold)})
-    )
-    late = materialize(_number_late_updates(updates))
-    counts = late.groupBy(*BOARD_KEY).agg(F.max("emission").alias("emissions"))
-    most_emissions = late.agg(F.max("emission")).first()[0] or 1
-
-    versions = lookup_join(_page_versions(updates.where("early"), late), counts, BOARD_KEY, "left", updates).select(
-        *ENTRY_KEY,
-        "total_viewtime",
-        "unique_users",
-        (F.col("emission") - 1).alias("first_step"),
-        F.coalesce(F.col("next_emission") - 1, "emissions", F.lit(1)).alias("end_step"),
-    )
-    return top_k_at_each_step(versions, BOARD_KEY, longest_viewed(), top, most_emissions).select(
+    with small_tasks(views.sparkSession):
+        with temporary_steps() as keep:
+            timed = materialize(with_stream_time(merge_copies(views), views))
+            versions = materialize(_page_versions(_numbered_ranges(timed, windows, hold, retention), windows))
+            contenders = keep(_contenders(versions, top))
+        most_emissions = contenders.agg(F.max("end_step")).first()[0] or 1
+        ranked = top_k_at_each_step(contenders, BOARD_KEY, longest_viewed(), top, most_emissions)
+    return ranked.select(
         *BOARD_KEY, (F.col("step") + 1).alias("emission"), "pageid", "total_viewtime", "unique_users", "rank"
     )
 
@@ -119,4 +161,4 @@ def held_emissions(
 def top_pages_emission_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log of rankings held for a minute of stream time and sent again after late views."""
     log = BatchLog(spark, scratch_folder(spark, "emissions"))
-    return log.append(held_emissions(reusable_kept_views(spark, data_dir)))
+    return log.append(held_emissions(reusable_kept_views(spark, data_dir, "received_at")))

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from hopboard.operators.profiles import enrich, lookup_table
+from hopboard.operators.ranking import top_k_at_each_step
 from hopboard.plans.emissions import held_emissions, top_pages_emission_log
 from hopboard.schemas import CHANGE_LOG, VIEW_LOG
 from hopboard.storage import materialize
@@ -38,3 +39,18 @@ def test_heavy_disorder_chains_many_timers(spark, hold):
     kept = materialize(enrich(frame(spark, views, VIEW_LOG), lookup_table(frame(spark, USERS, CHANGE_LOG))))
     expected = emissions(kept_views(views, USERS), top=3, hold=timedelta(seconds=hold))
     assert Counter(rows_of(held_emissions(kept, top=3, hold=hold))) == Counter(expected)
+
+
+def test_pages_that_can_never_rank_are_not_copied_to_emissions(spark, monkeypatch):
+    ranked_pages = set()
+
+    def rank(versions, *settings):
+        ranked_pages.update(page for (page,) in rows_of(versions, "pageid"))
+        return top_k_at_each_step(versions, *settings)
+
+    monkeypatch.setattr("hopboard.plans.emissions.top_k_at_each_step", rank)
+    views = [view(n, 0, "u1", f"p{n}", n) for n in range(100)] + [view(100, 1000, "u1", "later")]
+    views += [view(101, 0, "u2", "p99", -99), view(102, 0, "u2", "p5", 200), view(103, 0, "u2", "p6")]
+    kept = materialize(enrich(frame(spark, views, VIEW_LOG), lookup_table(frame(spark, USERS, CHANGE_LOG))))
+    assert Counter(rows_of(held_emissions(kept, top=2))) == Counter(emissions(kept_views(views, USERS), top=2))
+    assert ranked_pages == {"p99", "p98", "p97", "p5", "later"}
