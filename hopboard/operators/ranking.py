@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from hopboard.functions.clock import add_seconds, floor_time
 from hopboard.operators.skew import in_one_shuffle, lookup_join
-from hopboard.operators.windows import HOPPING_MINUTE, Hopping, in_each_window, page_stats
-from hopboard.session import task_count
+from hopboard.operators.windows import (
+    CLOCK_LEAD,
+    HOPPING_MINUTE,
+    Hopping,
+    in_each_window,
+    page_stat_spans,
+    page_stats,
+    stored_for_windows,
+)
+from hopboard.session import small_tasks, task_count
 from hopboard.storage import materialize
 
 TOP = 10
@@ -43,7 +51,7 @@ def top_k_at_each_step(
 ) -> DataFrame:
     """Rank rows that are valid for a range of steps: the first ``k`` of each group at every ``step``.
 
-    A row is valid from ``first_step`` up to, not including, ``end_step``; no group has more than
+    A row is valid from ``first_step`` up to, not including, ``end_step``; no row is valid for more than
     ``most_steps``. Copying each row to all its steps would be quadratic. As in a segment tree, ranges are
     cut into aligned blocks whose widths are powers of two. A row that is not among the first ``k`` of a
     block can rank at none of its steps, so only block winners are copied: ``k`` per step and width.
@@ -93,6 +101,18 @@ def top_pages(
     return rank_pages(page_stats(views, windows, segment), top, segment)
 
 
+def most_visited_pages(views: DataFrame, windows: Hopping, top: int = TOP) -> DataFrame:
+    """Per window and gender, the pages with the most distinct users. Made for windows that overlap many times."""
+    with small_tasks(views.sparkSession):
+        spans = page_stat_spans(stored_for_windows(views, windows), windows)
+        # Steps cannot be negative, as the numbers of windows before 1970 are.
+        spans = spans.withColumns({name: F.col(name) + CLOCK_LEAD for name in ("first_step", "end_step")})
+        order = [F.desc("unique_users"), *longest_viewed()]
+        ranked = top_k_at_each_step(spans, ["gender"], order, top, windows.overlap)
+    ranked = ranked.withColumn("window_start", F.timestamp_seconds((F.col("step") - CLOCK_LEAD) * windows.hop))
+    return ranked.select("window_start", windows.end(), "gender", "pageid", "total_viewtime", "unique_users", "rank")
+
+
 def touched_boards(views: DataFrame, windows: Hopping) -> DataFrame:
     """The ``window_start`` and ``gender`` of every leaderboard that enriched ``views`` count toward."""
     hops = views.select(floor_time("ts", math.gcd(windows.size, windows.hop)).alias("ts"), "gender").distinct()

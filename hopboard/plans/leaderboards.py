@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from hopboard.functions.clock import DAY, HOUR, MINUTE
 from hopboard.functions.keys import composite_key, key_head, message_key
 from hopboard.operators.profiles import enrich, enrich_asof, lookup_table
-from hopboard.operators.ranking import BOARD_KEY, TOP, longest_viewed, top_k, top_pages
-from hopboard.operators.windows import HOPPING_MINUTE, HOURLY, Distinct, Hopping, page_stats, window_totals
+from hopboard.operators.ranking import BOARD_KEY, TOP, most_visited_pages, top_pages
+from hopboard.operators.windows import HOPPING_MINUTE, HOURLY, Distinct, Hopping, window_totals
 from hopboard.plans.common import (
     WITH_KEPT_ASOF_SQL,
     WITH_KEPT_SQL,
@@ -88,8 +88,7 @@ def top_pages_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_pages_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute, each gender's ten pages with the most distinct users in the past hour."""
-    stats = page_stats(kept_views(spark, data_dir), Hopping(HOUR, MINUTE))
-    return top_k(stats, BOARD_KEY, [F.desc("unique_users"), *longest_viewed()], TOP)
+    return most_visited_pages(kept_views(spark, data_dir), Hopping(HOUR, MINUTE))
 
 
 def top_pages_local_keys(spark: SparkSession, data_dir: str, zone: str = "Europe/Berlin") -> DataFrame:
