@@ -5,8 +5,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopboard.operators.windows import HOPPING_MINUTE, Distinct, Hopping, page_stats, running_page_stats, window_totals
+from hopboard.operators.windows import (
+    HOPPING_MINUTE,
+    Distinct,
+    Hopping,
+    page_stats,
+    page_totals_by_part,
+    running_page_stats,
+    stored_for_windows,
+    window_totals,
+)
 from hopboard.plans.common import LOGS_SQL, WITH_KEPT_SQL, hopped_sql, kept_views, stats_sql, stored
+from hopboard.session import small_tasks
 from hopboard.sources.logs import read_views
 
 
@@ -23,10 +33,10 @@ def audience_records(views: DataFrame, windows: Hopping = HOPPING_MINUTE) -> Dat
     """Per window, gender and page: ``total_viewtime`` and ``users``, a map from each user id to true.
 
     A record holds its whole audience by definition. Views are reduced to one row per user before that,
-    and windows are not bundled, so only one audience, never the traffic, is gathered in one place.
+    and windows are not bundled, so only one audience, never the traffic, is gathered in one row.
     """
-    sums, users = {"total_viewtime": F.col("viewtime")}, Distinct("users", "userid", F.collect_list)
-    records = window_totals(views, replace(windows, bundle=1), ["gender", "pageid"], sums, users).result()
+    users = Distinct("users", "userid", F.collect_list)
+    records = page_totals_by_part(stored_for_windows(views, windows), replace(windows, bundle=1), users)
     members = F.sort_array("users")
     return records.withColumn("users", F.map_from_arrays(members, F.array_repeat(F.lit(True), F.size("users"))))
 
@@ -43,7 +53,8 @@ def window_page_stats_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the aggregate records with their audiences, and list each record's users in order."""
-    records = stored(audience_records(kept_views(spark, data_dir)), "audiences")
+    with small_tasks(spark):
+        records = stored(audience_records(kept_views(spark, data_dir)), "audiences")
     return records.withColumn("users", F.map_keys("users"))
 
 

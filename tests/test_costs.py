@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hopboard.operators.ranking import BOARD_KEY, longest_viewed, most_visited_pages, top_k
 from hopboard.operators.windows import Hopping, page_stats
-from hopboard.plans import leaderboards
+from hopboard.plans import leaderboards, window_stats
 from hopboard.plans.common import kept_views
 from hopboard.storage import materialize
 from tests.expected import assert_matches_sql, rows_of
@@ -50,3 +50,9 @@ def test_reach_in_windows_that_are_no_multiple_of_their_hop(spark, odd_dir):
     views, windows = kept_views(spark, odd_dir), Hopping(50, 15)
     expected = top_k(page_stats(views, windows), BOARD_KEY, [F.desc("unique_users"), *longest_viewed()], 2)
     assert Counter(rows_of(most_visited_pages(views, windows, 2))) == Counter(rows_of(expected))
+
+
+def test_audiences_are_not_shuffled_once_per_window(spark, busy_dir):
+    records, shuffled = run_measured(spark, window_stats.window_user_sets, busy_dir)
+    assert_matches_sql(records, busy_dir, window_stats.USER_SETS_SQL)
+    assert shuffled < 60
