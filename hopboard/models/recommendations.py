@@ -7,9 +7,10 @@ from hopboard.functions.clock import midnight
 from hopboard.models.holdout import held_out_day
 from hopboard.operators.ordered import GroupOrder
 from hopboard.operators.ranking import TOP, top_k
-from hopboard.operators.skew import lookup_join
+from hopboard.operators.skew import in_one_shuffle, lookup_join
 from hopboard.operators.visits import identified_views, page_moves
 from hopboard.plans.common import stored
+from hopboard.session import small_tasks
 from hopboard.sources.logs import read_views
 from hopboard.storage import materialize
 
@@ -33,10 +34,21 @@ def fit_neighbours(views: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     )
 
 
-def _popular_pages(history: DataFrame, top: int) -> DataFrame:
+def _catalogue(history: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each page with a ``number`` that sorts like its id, its neighbours' ``numbers`` and their ``affinities``."""
+    named = history.unionByName(neighbours.select(F.col("neighbour").alias("pageid")), allowMissingColumns=True)
+    pages = materialize(named.groupBy("pageid").agg((-F.count("userid")).alias("obscurity")))
+    pages = materialize(GroupOrder(pages, [], ["pageid"]).running_sums(pages, number=F.lit(1)))
+    numbered = lookup_join(neighbours, pages.select(F.col("pageid").alias("neighbour"), "number"), ["neighbour"])
+    ties = F.sort_array(F.collect_list(F.struct("affinity", "number")))
+    lists = numbered.groupBy("pageid").agg(ties["number"].alias("numbers"), ties["affinity"].alias("affinities"))
+    return pages.join(lists, "pageid", "left")
+
+
+def _popular_pages(history: DataFrame, catalogue: DataFrame, top: int) -> DataFrame:
     """For each user, just enough of the most popular pages to contain ``top`` unseen ones, scored below zero."""
-    pages = materialize(history.groupBy("pageid").agg((-F.count("*")).alias("obscurity")))
-    places = GroupOrder(pages, [], ["obscurity", "pageid"]).running_sums(pages, place=F.lit(1))
+    pages = catalogue.where("obscurity < 0").select("number", "obscurity")
+    places = GroupOrder(pages, [], ["obscurity", "number"]).running_sums(pages, place=F.lit(1))
     # Joining on the square root of the place keeps both the lists of blocks and the blocks small.
     blocks = materialize(places.withColumn("block", F.floor(F.sqrt("place"))))
     needs = (
@@ -47,7 +59,7 @@ def _popular_pages(history: DataFrame, top: int) -> DataFrame:
     return (
         lookup_join(needs, blocks, ["block"])
         .where(F.col("place") <= F.col("needed"))
-        .select("userid", "pageid", (1 / F.col("obscurity")).alias("fallback"))
+        .select("userid", "number", (1 / F.col("obscurity")).alias("fallback"))
     )
 
 
@@ -56,25 +68,36 @@ def recommend(views: DataFrame, neighbours: DataFrame, top: int = TOP) -> DataFr
 
     Each page in a user's history votes for its :func:`fit_neighbours`. All pages without a vote follow in
     order of popularity, so a list is short only when the user has seen nearly everything.
+
+    Neighbours reach a user's task as one list per page. Single votes are cast and counted only there.
     """
     history = materialize(identified_views(views).groupBy("userid", "pageid").agg(F.count("*").alias("views")))
-    vote = F.ceil(F.sqrt("views") * F.col("affinity") * VOTE_UNITS)
-    votes = lookup_join(history, neighbours, ["pageid"]).select(
-        "userid", F.col("neighbour").alias("pageid"), vote.alias("vote")
-    )
-    scores = (
-        votes.unionByName(_popular_pages(history, top), allowMissingColumns=True)
-        .unionByName(history, allowMissingColumns=True)
-        .groupBy("userid", "pageid")
-        .agg(F.coalesce(F.sum("vote") / VOTE_UNITS, F.max("fallback")).alias("score"), F.max("views").alias("seen"))
-        .where(F.isnull("seen"))
-        .drop("seen")
-    )
-    return top_k(scores, ["userid"], [F.desc("score"), "pageid"], top)
+    catalogue = materialize(_catalogue(history, neighbours))
+    ballots = lookup_join(history, catalogue, ["pageid"]).select("userid", "number", "views", "numbers", "affinities")
+
+    def best_unseen(rows: DataFrame, hot: bool) -> DataFrame:
+        named = F.concat(F.array("number"), F.coalesce("numbers", F.array()))
+        is_own = F.col("place") == 0
+        vote = F.ceil(F.sqrt("views") * F.get("affinities", F.col("place") - 1) * VOTE_UNITS)
+        score = F.coalesce(F.sum(vote) / VOTE_UNITS, F.max(F.when(is_own, F.col("fallback"))))
+        scores = (
+            rows.select("userid", "views", "affinities", "fallback", F.posexplode(named).alias("place", "number"))
+            .groupBy("userid", "number")
+            .agg(score.alias("score"), F.max(F.when(is_own, F.col("views"))).alias("seen"))
+            .where(F.isnull("seen"))
+            .drop("seen")
+        )
+        return top_k(scores, ["userid"], [F.desc("score"), "number"], top)
+
+    offers = ballots.unionByName(_popular_pages(history, catalogue, top), allowMissingColumns=True)
+    lists = materialize(in_one_shuffle(offers, ["userid"], best_unseen, NEIGHBOURS, history))
+    named_lists = lookup_join(lists, catalogue.select("number", "pageid"), ["number"])
+    return named_lists.select("userid", "pageid", "score", "rank")
 
 
 def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from all days but the last, and store ten unseen pages for each user."""
     views = identified_views(read_views(spark, data_dir))
     past = views.where(F.col("ts") < midnight(held_out_day(views)))
-    return stored(recommend(past, stored(fit_neighbours(past), "neighbours")), "recommendations")
+    with small_tasks(spark):
+        return stored(recommend(past, stored(fit_neighbours(past), "neighbours")), "recommendations")

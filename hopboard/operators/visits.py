@@ -22,8 +22,9 @@ def page_moves(views: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     views = identified_views(views).select("userid", "ts", "log_offset", "pageid")
     order = GroupOrder(views, ["userid"], ["ts", "log_offset"])
     previous = F.col("previous")
+    # A copy follows its original, on the same page, so it makes no move.
     return (
-        order.preceding(views.distinct(), views, previous=(F.max, F.struct("ts", "log_offset", "pageid")))
+        order.preceding(views, previous=(F.max, F.struct("ts", "log_offset", "pageid")))
         .where((previous["pageid"] != F.col("pageid")) & (F.col("ts") <= add_seconds(previous["ts"], gap)))
         .select("userid", previous["pageid"].alias("from_page"), F.col("pageid").alias("to_page"))
     )

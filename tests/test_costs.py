@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from hopboard.models.recommendations import page_recommendations
 from hopboard.operators.ranking import BOARD_KEY, longest_viewed, most_visited_pages, top_k
 from hopboard.operators.windows import Hopping, page_stats
 from hopboard.plans import leaderboards, window_stats
@@ -56,3 +57,43 @@ def test_audiences_are_not_shuffled_once_per_window(spark, busy_dir):
     records, shuffled = run_measured(spark, window_stats.window_user_sets, busy_dir)
     assert_matches_sql(records, busy_dir, window_stats.USER_SETS_SQL)
     assert shuffled < 60
+
+
+def test_single_votes_are_not_shuffled(spark, tmp_path):
+    rng = random.Random(2)
+    views = [view(n, n // 5, f"u{n // 12}", f"p{rng.randrange(1000)}") for n in range(VIEWS)]
+    data_dir = write_logs(tmp_path, [*views, view(VIEWS, 100_000, "u0", "next day")], [])
+    lists, shuffled = run_measured(spark, page_recommendations, data_dir)
+    assert lists.count() == 1000 * 10
+    assert shuffled < 250
+
+
+def test_a_large_load_takes_more_tasks_than_the_session_has_partitions(spark, busy_dir, monkeypatch):
+    boards, tasks = most_tasks(spark, daily_loads.top_pages_incremental_load, busy_dir, monkeypatch)
+    assert_matches_sql(boards, busy_dir, daily_loads.LOADED_LEADERBOARDS_SQL)
+    assert tasks > 8
+
+
+def test_running_totals_shuffle_a_view_about_once(spark, busy_dir):
+    updates, shuffled = run_measured(spark, window_stats.window_stats_updates, busy_dir)
+    assert_matches_sql(updates, busy_dir, window_stats.STATS_UPDATES_SQL)
+    assert shuffled < 60
+
+
+def test_documents_rank_and_count_their_pages_from_one_shuffle(spark, busy_dir):
+    documents, shuffled = run_measured(spark, leaderboards.leaderboard_documents, busy_dir)
+    assert_matches_sql(documents, busy_dir, leaderboards.LEADERBOARD_DOCUMENTS_SQL)
+    assert shuffled < 155
+
+
+def test_heavy_pages_join_only_the_columns_that_they_use(spark, busy_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        heavy, shuffled = run_measured(spark, summaries.heavy_pages_approx, busy_dir)
+    assert_matches_sql(heavy, busy_dir, summaries.HEAVY_PAGES_SQL)
+    assert shuffled < 30
+
+
+def test_large_audiences_take_more_tasks_than_the_session_has_partitions(spark, busy_dir, monkeypatch):
+    affinities, tasks = most_tasks(spark, pages.page_gender_affinity, busy_dir, monkeypatch)
+    assert_matches_sql(affinities, busy_dir, pages.GENDER_AFFINITY_SQL)
+    assert tasks > 8
