@@ -1,15 +1,25 @@
 """All pairs of similar sets, found through their rarest members (prefix filtering; Xiao et al., 2008)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopboard.operators.ordered import GroupOrder
-from hopboard.operators.skew import lookup_join
+from hopboard.operators.skew import in_one_shuffle, lookup_join
+from hopboard.session import small_tasks
 from hopboard.storage import materialize
 
 PAIR = ["item_a", "item_b", "size_a", "size_b"]
 # Filters are loosened by this factor, so that rounding cannot lose a pair that lies on the threshold.
 SLACK = 1 - 1e-12
+# The share of their needed overlap that two sets must show in their fronts before they are compared in full.
+EVIDENCE = 0.2
+
+
+def _with_count(rows: DataFrame, key: str, name: str, hot: bool) -> DataFrame:
+    """Add how many rows share each row's ``key``."""
+    if hot:
+        return lookup_join(rows, materialize(rows.groupBy(key).agg(F.count("*").alias(name))), [key])
+    return rows.withColumn(name, F.count("*").over(Window.partitionBy(key)))
 
 
 def candidate_pairs(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -18,22 +28,32 @@ def candidate_pairs(members: DataFrame, threshold: float, min_size: int) -> Data
     Every set is ordered from its rarest member to its most common. From their first common member on, two similar
     sets must both have enough members left for the overlap they need. So only the fronts of the sets are joined,
     and members of nearly all sets, such as crawlers, come too late to pair anything.
+
+    Large sets nearly always have some rare member in common. The fronts are therefore long enough for a similar
+    pair to have more than ``EVIDENCE`` of its needed overlap in them, and pairs with less are dropped.
     """
-    sizes = members.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    sized = materialize(lookup_join(members, sizes, ["item"]))
-    counted = materialize(lookup_join(sized, sized.groupBy("member").agg(F.count("*").alias("sets")), ["member"]))
-    placed = GroupOrder(counted, ["item"], ["sets", "member"]).running_sums(counted, place=F.lit(1))
-    fronts = placed.where("sets > 1").select("member", "item", "size", F.expr("size - place + 1").alias("rest"))
-    fronts = materialize(fronts.where(F.col("rest") >= SLACK * threshold * F.col("size")))
+    beyond = 1 - EVIDENCE
+
+    def front(rows: DataFrame, hot: bool) -> DataFrame:
+        sized = _with_count(rows, "item", "size", hot).where(F.col("size") >= min_size)
+        placed = GroupOrder(rows, ["item"], ["sets", "member"], hot).running_sums(sized, place=F.lit(1))
+        shared = placed.where("sets > 1").select("member", "item", "size", F.expr("size - place + 1").alias("rest"))
+        return shared.where(F.col("rest") >= beyond * SLACK * threshold * F.col("size"))
+
+    counted = in_one_shuffle(members, ["member"], lambda rows, hot: _with_count(rows, "member", "sets", hot))
+    fronts = materialize(in_one_shuffle(materialize(counted), ["item"], front))
 
     share = SLACK * threshold / (1 + threshold)
+    needed = share * (F.col("size_a") + F.col("size_b"))
     smaller, larger = (fronts.toDF("member", f"item_{side}", f"size_{side}", f"rest_{side}") for side in "ab")
     return (
-        lookup_join(larger, smaller.where(F.col("rest_a") >= 2 * share * F.col("size_a")), ["member"])
-        .where(F.struct("size_a", "item_a") < F.struct("size_b", "item_b"))
-        .where(F.least("rest_a", "rest_b") >= share * (F.col("size_a") + F.col("size_b")))
+        lookup_join(larger, smaller.where(F.col("rest_a") >= beyond * 2 * share * F.col("size_a")), ["member"])
+        .where((F.struct("size_a", "item_a") < F.struct("size_b", "item_b")) & (F.col("size_a") >= needed))
+        .where(F.least("rest_a", "rest_b") >= beyond * needed)
+        .groupBy(*PAIR)
+        .count()
+        .where(F.col("count") >= EVIDENCE * needed)
         .select(*PAIR)
-        .distinct()
     )
 
 
@@ -45,14 +65,16 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> Dat
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    distinct = materialize(memberships.distinct())
-    candidates = materialize(candidate_pairs(distinct, threshold, min_size))
+    with small_tasks(memberships.sparkSession):
+        distinct = materialize(memberships.distinct())
+        candidates = materialize(candidate_pairs(distinct, threshold, min_size))
+    partners = materialize(candidates.select("item_b").distinct())
     shared = F.count("*")
     sides = [F.struct(F.col(f"item_{side}").alias("item"), F.col(f"size_{side}").alias("size")) for side in "ab"]
     in_order = [pick(*sides)[field] for field in ("item", "size") for pick in (F.least, F.greatest)]
     return (
         lookup_join(distinct.withColumnRenamed("item", "item_a"), candidates, ["item_a"])
-        .join(distinct.withColumnRenamed("item", "item_b"), ["item_b", "member"])
+        .join(lookup_join(distinct.withColumnRenamed("item", "item_b"), partners, ["item_b"]), ["item_b", "member"])
         .groupBy(*PAIR)
         .agg(shared.alias("shared"), (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("jaccard"))
         .where(F.col("jaccard") >= threshold)

@@ -125,6 +125,14 @@ def test_crawlers_make_no_candidates(spark):
     assert candidate_pairs(members, threshold=0.5, min_size=10).isEmpty()
 
 
+def test_large_sets_with_a_few_rare_members_in_common_are_not_compared(spark):
+    rng = random.Random(1)
+    sets = [rng.sample(range(1500), 200) for _ in range(30)]
+    sets.append(sets[0][:134] + list(range(2000, 2066)))
+    members = spark.createDataFrame([(n, m) for n, held in enumerate(sets) for m in held], "item long, member long")
+    assert rows_of(candidate_pairs(members, threshold=0.5, min_size=10)) == [(0, 30, 200, 200)]
+
+
 def stationary_scores(nodes, links):
     index = {node: position for position, node in enumerate(nodes)}
     weights = np.zeros((len(nodes), len(nodes)))
