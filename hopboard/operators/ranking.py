@@ -15,6 +15,7 @@ from hopboard.operators.windows import (
     in_each_window,
     page_stat_spans,
     page_stats,
+    page_totals_by_part,
     stored_for_windows,
 )
 from hopboard.session import small_tasks, task_count
@@ -125,7 +126,7 @@ def rerank(views: DataFrame, boards: DataFrame, windows: Hopping, top: int = TOP
     covered = boards.select("*", F.explode(F.sequence(F.lit(0), F.lit(windows.size - 1), F.lit(step))).alias("offset"))
     hops = covered.select(add_seconds("window_start", F.col("offset")).alias("ts"), "gender").distinct()
     needed = lookup_join(views.withColumn("ts", floor_time("ts", step)), hops, ["ts", "gender"])
-    ranked = top_pages(needed, windows, top)
+    ranked = rank_pages(page_totals_by_part(stored_for_windows(needed, windows), windows), top)
     return ranked.join(boards, BOARD_KEY, "left_semi").select(*ranked.columns)
 
 

@@ -15,10 +15,11 @@ from hopboard.operators.ranking import BOARD_KEY, TOP, rerank, touched_boards
 from hopboard.operators.windows import HOPPING_MINUTE, Hopping
 from hopboard.plans.common import LOGS_SQL, WITH_KEPT_SQL, boards_sql, hopped_sql
 from hopboard.schemas import ENRICHED_VIEW
+from hopboard.session import small_tasks
 from hopboard.sinks.folders import BatchLog
 from hopboard.sinks.tables import LATEST_OFFSET, MergeKey, Table, dates_in
 from hopboard.sources.logs import read_changes, read_views
-from hopboard.storage import materialize, require_same_settings, scratch_folder
+from hopboard.storage import materialize, require_same_settings, scratch_folder, temporary_steps
 
 ONE_DAY = timedelta(days=1)
 
@@ -42,7 +43,8 @@ class LeaderboardLoader:
         """Add the views received on ``day``, joined to the lookup table ``users``. Dates must come in order."""
         unfinished = set(self._views.versions()) - set(self._boards.versions())
         for version in sorted((unfinished | {day.toordinal()}) - set(self._boards.versions())):
-            self._apply(views, users, date.fromordinal(version))
+            with small_tasks(views.sparkSession), temporary_steps():
+                self._apply(views, users, date.fromordinal(version))
 
     def read(self) -> DataFrame:
         """The stored leaderboards, each with the date of the ``last_load`` that touched it."""
