@@ -6,19 +6,21 @@ from pyspark.sql import functions as F
 from hopboard.functions.clock import DAY, HOUR, MINUTE
 from hopboard.functions.keys import composite_key, key_head, message_key
 from hopboard.operators.profiles import enrich, enrich_asof, lookup_table
-from hopboard.operators.ranking import BOARD_KEY, TOP, most_visited_pages, top_pages
-from hopboard.operators.windows import HOPPING_MINUTE, HOURLY, Distinct, Hopping, window_totals
-from hopboard.plans.common import (
-    WITH_KEPT_ASOF_SQL,
-    WITH_KEPT_SQL,
-    boards_sql,
-    hopped_sql,
-    kept_views,
-    reusable_kept_views,
+from hopboard.operators.ranking import BOARD_KEY, TOP, most_visited_pages, rank_pages, top_pages
+from hopboard.operators.windows import (
+    HOPPING_MINUTE,
+    HOURLY,
+    Distinct,
+    Hopping,
+    page_totals_by_part,
+    stored_for_windows,
+    window_totals,
 )
+from hopboard.plans.common import WITH_KEPT_ASOF_SQL, WITH_KEPT_SQL, boards_sql, hopped_sql, kept_views
+from hopboard.session import small_tasks
 from hopboard.sinks.folders import replace_output
 from hopboard.sources.logs import read_changes, read_views
-from hopboard.storage import scratch_folder
+from hopboard.storage import materialize, scratch_folder
 
 
 def rebuild_leaderboards(
@@ -49,9 +51,12 @@ def board_documents(views: DataFrame, windows: Hopping = HOPPING_MINUTE, top: in
     """One row per leaderboard: its ordered ``entries``, and totals over all pages, ranked or not."""
     entry = F.struct("pageid", "total_viewtime", "unique_users").alias("entry")
     viewtime = {"all_viewtime": F.col("viewtime")}
-    ranked = top_pages(views, windows, top).select(*BOARD_KEY, F.struct("rank", entry).alias("ranked"))
+    views = stored_for_windows(views, windows)
+    stats = page_totals_by_part(views, windows)
+    ranked = rank_pages(stats, top).select(*BOARD_KEY, F.struct("rank", entry).alias("ranked"))
     audience = window_totals(views, windows, ["gender"], viewtime, Distinct("all_users", "userid")).result()
-    catalogue = window_totals(views, windows, ["gender"], viewtime, Distinct("page_count", "pageid")).result()
+    # Every page has users. Counting by them needs the same columns as the ranking, so both share one shuffle.
+    catalogue = stats.groupBy(*BOARD_KEY).agg(F.count_if(F.col("unique_users") > 0).alias("page_count"))
     return (
         ranked.unionByName(audience, allowMissingColumns=True)
         .unionByName(catalogue, allowMissingColumns=True)
@@ -98,7 +103,8 @@ def top_pages_local_keys(spark: SparkSession, data_dir: str, zone: str = "Europe
 
 def leaderboard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hopping-minute leaderboard as one record, ready to serve."""
-    return board_documents(reusable_kept_views(spark, data_dir))
+    with small_tasks(spark):
+        return materialize(board_documents(kept_views(spark, data_dir)))
 
 
 TOP_PAGES_SQL = f"{WITH_KEPT_SQL} {boards_sql(hopped_sql())}"
