@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hopboard.functions.clock import HOUR, floor_time, utc_date
 from hopboard.operators.skew import lookup_join
 from hopboard.operators.windows import user_sketch
-from hopboard.plans.common import WITH_KEPT_SQL, kept_views, reusable_kept_views, stored
+from hopboard.plans.common import WITH_KEPT_SQL, kept_views, stored
 from hopboard.plans.pages import periods
 from hopboard.storage import materialize
 
@@ -57,8 +57,8 @@ def heavy_pages(views: DataFrame, one_in: int = 100) -> DataFrame:
     pages that pass this test. No heavy page is missed, and the reported totals are exact.
     """
     group = ["view_date", "gender"]
-    positive = views.where(F.col("viewtime") > 0).select(
-        utc_date("ts").alias("view_date"), "gender", "pageid", "viewtime"
+    positive = materialize(
+        views.where(F.col("viewtime") > 0).select(utc_date("ts").alias("view_date"), "gender", "pageid", "viewtime")
     )
     is_heavy = F.col("viewtime").cast("decimal(20, 0)") * one_in >= F.col("group_viewtime")
     first_row_viewtime = F.when(F.col("cell") < SKETCH_WIDTH, F.col("viewtime"))
@@ -97,7 +97,7 @@ def reach_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_pages_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that hold 1% or more of a gender's daily view time, found without a total for every page."""
-    return heavy_pages(reusable_kept_views(spark, data_dir))
+    return heavy_pages(kept_views(spark, data_dir))
 
 
 def viewtime_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
