@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hopboard.functions.clock import DAY, HOUR, floor_time
 from hopboard.operators.skew import lookup_join
 from hopboard.plans.common import WITH_KEPT_SQL, kept_views
+from hopboard.session import small_tasks
 from hopboard.storage import materialize
 
 
@@ -57,11 +58,9 @@ def stats_rollup(views: DataFrame) -> DataFrame:
 
 def gender_affinity(views: DataFrame) -> DataFrame:
     """Each gender's share of a page's views, and its ``lift`` over that gender's share of all views."""
-    pages = materialize(
-        views.groupBy("gender", "pageid").agg(
-            F.count("*").alias("views"), F.count_distinct("userid").alias("unique_users")
-        )
-    )
+    counts = F.count("*").alias("views"), F.count_distinct("userid").alias("unique_users")
+    with small_tasks(views.sparkSession):
+        pages = materialize(views.groupBy("gender", "pageid").agg(*counts))
     site_share = (F.col("views") / pages.agg(F.sum("views")).scalar()).alias("site_share")
     genders = pages.groupBy("gender").agg(F.sum("views").alias("views")).select("gender", site_share)
     return (

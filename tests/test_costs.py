@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hopboard.models.recommendations import page_recommendations
 from hopboard.operators.ranking import BOARD_KEY, longest_viewed, most_visited_pages, top_k
 from hopboard.operators.windows import Hopping, page_stats
-from hopboard.plans import daily_loads, leaderboards, summaries, window_stats
+from hopboard.plans import daily_loads, leaderboards, pages, summaries, window_stats
 from hopboard.plans.common import kept_views
 from hopboard.session import SMALL_TASK_BYTES, session_settings
 from hopboard.storage import materialize
@@ -103,3 +103,9 @@ def test_heavy_pages_join_only_the_columns_that_they_use(spark, busy_dir):
         heavy, shuffled = run_measured(spark, summaries.heavy_pages_approx, busy_dir)
     assert_matches_sql(heavy, busy_dir, summaries.HEAVY_PAGES_SQL)
     assert shuffled < 30
+
+
+def test_large_audiences_take_more_tasks_than_the_session_has_partitions(spark, busy_dir, monkeypatch):
+    affinities, tasks = most_tasks(spark, pages.page_gender_affinity, busy_dir, monkeypatch)
+    assert_matches_sql(affinities, busy_dir, pages.GENDER_AFFINITY_SQL)
+    assert tasks > 8
