@@ -1,3 +1,5 @@
+import cProfile
+import pstats
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -152,5 +154,15 @@ def test_a_periodic_run_is_not_reported_once_per_shift():
     assert found == [(0, 60, 0, 60, 0), (40, 100, 0, 60, 0)]
 
 
+def test_the_work_on_a_periodic_run_grows_with_its_length_not_its_square():
+    def calls(n_words):
+        with cProfile.Profile() as profile:
+            found = shared_passages(np.ones(n_words, np.uint64), np.ones(60, np.uint64), 50, 0.8)
+        assert {n for passage in found for n in range(passage.start, passage.end)} == set(range(n_words))
+        return pstats.Stats(profile).total_calls
+
+    assert calls(2000) < 5 * calls(500)
+
+
 def test_no_documents(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
