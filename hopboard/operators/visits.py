@@ -55,7 +55,9 @@ def join_fragments(fragments: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """
     slotted = fragments.withColumn("slot", floor_time("first.ts", gap))
     in_order = Window.partitionBy("userid").orderBy("slot")
-    continues = F.col("begins") <= add_seconds(F.lag("ends").over(in_order), gap)
+    # A merged fragment stays in the slot of its first view, and may end after those of later slots.
+    reached = F.max("ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("begins") <= add_seconds(reached, gap)
     slots = (
         slotted.groupBy("userid", "slot")
         .agg(F.min("first.ts").alias("begins"), F.max("last.ts").alias("ends"))

@@ -322,6 +322,20 @@ def test_a_late_view_joins_two_sessions(spark, views, home, catch_up_with_crash)
     assert rows_of(job().sessions.read().where("userid = 'u1'")) == [("u1", at(0), at(HOUR), "a", "b", 3, 2, 3)]
 
 
+def test_a_session_that_returned_to_an_earlier_page_goes_on_in_a_later_batch(views, home):
+    def job():
+        return activity.SessionsJob(views.stream(), home, StreamOptions(lateness=1800))
+
+    visit = [(0, "a"), (1800, "b"), (3600, "a"), (5400, "a"), (7000, "a")]
+    views.add(*[view(n, t, "u1", page) for n, (t, page) in enumerate(visit)], view(5, 9010, "u2", "a"))
+    job().catch_up()
+    assert rows_of(job().sessions.read(), "userid", "session_end") == [("u1", at(7000))]
+
+    views.add(view(6, 7300, "u1", "c"))
+    job().finish()
+    assert rows_of(job().sessions.read().where("userid = 'u1'")) == [("u1", at(0), at(7300), "a", "c", 6, 3, 6)]
+
+
 @pytest.mark.parametrize(
     ("job_class", "output", "sql"),
     [
