@@ -1,5 +1,6 @@
 """Streaming behaviour that final results do not show: timing, lateness, restarts, retries and stopping."""
 
+import re
 import threading
 from collections import Counter
 from dataclasses import replace
@@ -161,6 +162,36 @@ def test_only_the_windows_that_change_are_updated_and_shown(spark, views, kept,
     assert spark.read.load(f"{home}/checkpoints/stats", "statestore").count() == 2
 
 
+def test_a_user_takes_a_state_row_per_bundle_and_counts_once_per_window(spark, views, kept, home, catch_up_with_crash):
+    def job():
+        return PageStatsJob(kept, home, PATIENT)
+
+    views.add(view(1, 5, "u1", "p", 1), view(2, 6, "u1", "p", 1))
+    job().catch_up()
+    views.add(view(3, 25, "u1", "p", 10), view(4, 15, "u2", "p", 100))
+    catch_up_with_crash(job)
+    stats = rows_of(job().page_stats.read().orderBy("window_start"), "total_viewtime", "unique_users")
+    assert stats == [(2, 1), (102, 2), *[(112, 2)] * 4, (110, 2), (10, 1)]
+    assert spark.read.load(f"{home}/checkpoints/stats", "statestore", operatorId=1).count() == 4
+
+
+def test_a_user_does_not_count_again_after_the_clock_steps_back(views, kept, home, tmp_path, monkeypatch):
+    views.add(view(1, 5, "u1", "p", 1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="division by zero"):
+        patch.setattr(Table, "upsert", lambda *_: 1 / 0)
+        PageStatsJob(kept, home, PATIENT).catch_up()
+    # The first batch is retried under a made-up time in the year 2255.
+    planned = tmp_path / "job/checkpoints/stats/offsets/0"
+    planned.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', str(9 * 10**12), planned.read_text()))
+    planned.with_name(".0.crc").unlink(missing_ok=True)
+
+    job = PageStatsJob(kept, home, PATIENT)
+    job.catch_up()
+    views.add(view(2, 15, "u1", "p", 10))
+    job.catch_up()
+    assert Counter(rows_of(job.page_stats.read(), *ENTRY)) == {("p", 1, 1): 1, ("p", 11, 1): 5, ("p", 10, 1): 1}
+
+
 def test_the_whole_job_follows_a_profile_and_corrects_a_ranking_hours_later(views, changes, home, tmp_path, capsys):
     def start():
         return CompleteJob(views.stream(), changes.stream(), home, StreamOptions(MINUTELY, console_rows=9), patience=0)
