@@ -4,6 +4,7 @@ import re
 import threading
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -25,6 +26,7 @@ from hopboard.streaming.live_profiles import LiveProfilesJob, ProfileRecoveryJob
 from hopboard.streaming.retention import BoundedRetentionJob
 from hopboard.streaming.revisions import PageStatsJob, RevisedTopPagesJob, top_pages_revised_stream
 from hopboard.streaming.top_pages import TopPagesJob
+from tests.disk import shuffle_files
 from tests.expected import assert_matches_sql, rows_of
 from tests.logs import DAY, HOUR, USERS, Inbox, at, change, frame, view
 
@@ -135,6 +137,15 @@ def test_revisions_displace_pages_and_bring_them_back(views, kept, home, catch_u
     assert board("MALE") == [("m", 1, 1, 0)]
 
 
+def test_updating_the_state_leaves_no_shuffle_files_behind(spark, views, kept, home):
+    job = PageStatsJob(kept, home, BY_MINUTE)
+    views.add(view(1, 5, "u1", "p", 10))
+    earlier = shuffle_files(spark)
+    job.catch_up()
+    assert rows_of(job.page_stats.read(), *ENTRY) == [("p", 10, 1)]
+    assert not shuffle_files(spark) - earlier
+
+
 def test_a_ranking_is_published_at_most_once_per_interval(views, kept, home):
     def published_at(now, *arrivals, final=False):
         job = RevisedTopPagesJob(kept, home, replace(BY_MINUTE, zone="Asia/Tokyo"), clock=lambda: now)
