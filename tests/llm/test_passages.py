@@ -7,8 +7,10 @@ from itertools import combinations
 import numpy as np
 
 from hopboard.llm.chaining import ANCHOR_WORDS, GAP_COST, Match, chains, edit_table, shared_passages
-from hopboard.llm.passages import find_repeated_passages, remove_passages
+from hopboard.llm.passages import _pieces, _seed_index, find_repeated_passages, remove_passages
+from hopboard.llm.seeds import recurring_seeds
 from hopboard.storage import materialize
+from tests.disk import shuffle_files
 from tests.expected import rows_of
 from tests.llm.corpus import documents, edited, odd_rows, plain_words, prose
 
@@ -164,5 +166,30 @@ def test_the_work_on_a_periodic_run_grows_with_its_length_not_its_square():
     assert calls(2000) < 5 * calls(500)
 
 
+def test_every_occurrence_of_a_recurring_seed_is_kept_and_no_other(spark):
+    rng = random.Random(5)
+    texts = [rng.choices("abcdefgh", k=rng.randrange(40)) for _ in range(150)] + [["z"] * 500, ["y"] * 5, []]
+    pieces = _pieces(documents(spark, list(enumerate(map(" ".join, texts)))).repartition(5), 49)
+    runs = {(n, k): tuple(words[k : k + 4]) for n, words in enumerate(texts) for k in range(len(words) - 3)}
+    copies = Counter(runs.values())
+    found = rows_of(recurring_seeds(pieces, 10**8, 4), "doc_id", "place")
+    assert sorted(found) == [place for place, run in runs.items() if copies[run] > 1]
+
+
+def test_seeds_that_occur_once_are_not_shuffled_as_rows(spark):
+    docs = materialize(documents(spark, [(n, " ".join(f"w{n}x{k}" for k in range(500))) for n in range(200)]))
+    earlier = shuffle_files(spark)
+    assert materialize(_seed_index(_pieces(docs, 49), 10**6, 50, 0.8)).isEmpty()
+    assert sum(path.stat().st_size for path in shuffle_files(spark) - earlier) < 15 * 200 * 500
+
+
+def test_a_search_leaves_no_shuffle_files_behind(spark):
+    docs = materialize(documents(spark, [(n, prose("twice", 60)) for n in range(2)]))
+    earlier = shuffle_files(spark)
+    passages = find_repeated_passages(docs)
+    assert not shuffle_files(spark) - earlier
+    assert rows_of(passages, "doc_id", "source_doc_id", "n_words") == [(1, 0, 60)]
+
+
 def test_no_documents(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
